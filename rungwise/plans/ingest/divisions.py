@@ -8,8 +8,8 @@ from rungwise.operators.skew import lookup
 from rungwise.plans.ingest.quarantine import quarantining, rejects
 from rungwise.sources.feeds import is_sound, parse_runs
 from rungwise.sources.scratch import checkpoint
-from rungwise.sources.tables import read_table
-from rungwise.sources.warehouse import Warehouse, Write, scratch_warehouse
+from rungwise.sources.tables import read_table, working_copy
+from rungwise.sources.warehouse import Warehouse, Write
 
 LOADED_RUNS = "loaded_runs"
 
@@ -45,6 +45,6 @@ def division_writes(warehouse: Warehouse, import_runs: DataFrame) -> list[Write]
 
 def division_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the divisions table after merging in the landed league responses."""
-    warehouse = scratch_warehouse(spark).seed(data_dir, "divisions")
+    warehouse = working_copy(spark, data_dir, "divisions")
     warehouse.commit(*division_writes(warehouse, read_table(spark, data_dir, "import_runs")))
     return warehouse.read("divisions")

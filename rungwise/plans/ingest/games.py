@@ -12,8 +12,8 @@ from rungwise.operators.skew import lookup
 from rungwise.plans.ingest.quarantine import quarantining, rejects
 from rungwise.sources.feeds import archive_entries, fetches, is_sound, parse_archives, parse_runs
 from rungwise.sources.scratch import checkpoint
-from rungwise.sources.tables import columns_of, read_tables
-from rungwise.sources.warehouse import Warehouse, Write, scratch_warehouse
+from rungwise.sources.tables import columns_of, read_tables, working_copy
+from rungwise.sources.warehouse import Warehouse, Write
 
 LOADED_ARCHIVES = "loaded_archives"
 
@@ -78,4 +78,4 @@ def load_games(warehouse: Warehouse, data_dir: str) -> DataFrame:
 
 def games_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games that the landed archives add to a copy of the games table."""
-    return load_games(scratch_warehouse(spark).seed(data_dir, "games"), data_dir)
+    return load_games(working_copy(spark, data_dir, "games"), data_dir)

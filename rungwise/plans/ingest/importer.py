@@ -10,7 +10,7 @@ from rungwise.plans.ingest.quarantine import quarantining, rejects
 from rungwise.plans.ingest.standings import LOADED_PAGES, parse_new_pages, snapshot_writes
 from rungwise.sources.feeds import fetches, is_sound
 from rungwise.sources.scratch import checkpoint
-from rungwise.sources.tables import read_table
+from rungwise.sources.tables import copy_missing, read_table
 from rungwise.sources.warehouse import Warehouse, Write, scratch_warehouse
 
 
@@ -22,7 +22,7 @@ def run_import(warehouse: Warehouse, data_dir: str) -> DataFrame:
     among the games thus keeps the standings. Running again, also after a stop, loads what is left.
     """
     spark = warehouse.spark
-    warehouse.seed(data_dir, "divisions", "division_stats", "games")
+    copy_missing(warehouse, data_dir, "divisions", "division_stats", "games")
     warehouse.commit(*division_writes(warehouse, read_table(spark, data_dir, "import_runs")))
     runs = warehouse.read(LOADED_RUNS)
     pages = read_table(spark, data_dir, "standings_pages")

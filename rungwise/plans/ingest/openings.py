@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rungwise.sources.csv_files import parse_csv_lines
-from rungwise.sources.tables import SCHEMAS, read_table
-from rungwise.sources.warehouse import Warehouse, scratch_warehouse
+from rungwise.sources.tables import SCHEMAS, read_table, working_copy
+from rungwise.sources.warehouse import Warehouse
 
 
 def refresh_openings(warehouse: Warehouse, opening_lines: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def refresh_openings(warehouse: Warehouse, opening_lines: DataFrame) -> DataFram
 
 def opening_list_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the openings table after a full refresh, with each code's previous name."""
-    warehouse = scratch_warehouse(spark).seed(data_dir, "openings")
+    warehouse = working_copy(spark, data_dir, "openings")
     previous = warehouse.read("openings").withColumnRenamed("name", "previous_name")
     edition = refresh_openings(warehouse, read_table(spark, data_dir, "opening_lines"))
     return edition.join(previous, "code", "left")

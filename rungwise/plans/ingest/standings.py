@@ -7,8 +7,8 @@ from rungwise.operators.ids import with_ids_above
 from rungwise.plans.ingest.quarantine import quarantining, rejects
 from rungwise.sources.feeds import is_sound, parse_pages
 from rungwise.sources.scratch import checkpoint
-from rungwise.sources.tables import columns_of, read_table
-from rungwise.sources.warehouse import Warehouse, Write, scratch_warehouse
+from rungwise.sources.tables import columns_of, read_table, working_copy
+from rungwise.sources.warehouse import Warehouse, Write
 
 LOADED_PAGES = "loaded_pages"
 
@@ -60,7 +60,7 @@ def standings_writes(warehouse: Warehouse, standings_pages: DataFrame) -> list[W
 
 def standings_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the landed pages add to a copy of the standings table."""
-    warehouse = scratch_warehouse(spark).seed(data_dir, "division_stats")
+    warehouse = working_copy(spark, data_dir, "division_stats")
     before = warehouse.version
     warehouse.commit(*standings_writes(warehouse, read_table(spark, data_dir, "standings_pages")))
     appended = warehouse.read_new("division_stats", before)

@@ -16,21 +16,22 @@ from rungwise.sources.tables import read_table
 from rungwise.sources.warehouse import Warehouse
 
 TARGETS = ("dev", "prod")
+BUILD_INPUTS = ("divisions", "division_stats", "games", "opening_lines")
 
 
 def build_target(sources: dict[str, DataFrame], root: str, target: str = "dev") -> DataFrame:
     """Build the warehouse ``root/target``, and return each relation's row and test counts.
 
-    ``sources`` holds divisions, division_stats, games and opening_lines. The models replace their
-    earlier versions together, so a build that stops leaves nothing half done. Failing tests are
-    recorded in ``test_results``; they neither stop the build nor remove rows.
+    ``sources`` holds the ``BUILD_INPUTS``. The models replace their earlier versions together, so a
+    build that stops leaves nothing half done. Failing tests are recorded in ``test_results``; they
+    neither stop the build nor remove rows.
     """
     if target not in TARGETS:
         raise ValueError(f"target must be one of {TARGETS}, not {target!r}")
-    divisions, stats, games = (sources[name] for name in ("divisions", "division_stats", "games"))
+    divisions, stats, games, opening_lines = (sources[name] for name in BUILD_INPUTS)
     spark = divisions.sparkSession
     warehouse = Warehouse(spark, f"{root}/{target}")
-    openings = refresh_openings(warehouse, sources["opening_lines"])
+    openings = refresh_openings(warehouse, opening_lines)
 
     builders = {
         "active_standings": lambda: align_standings(stats, divisions),
@@ -64,5 +65,5 @@ def build_summary(warehouse: Warehouse) -> DataFrame:
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of a full build into a new development target."""
-    sources = {name: read_table(spark, data_dir, name) for name in (*SOURCE_TESTS, "opening_lines")}
+    sources = {name: read_table(spark, data_dir, name) for name in BUILD_INPUTS}
     return build_target(sources, scratch_folder(spark))

@@ -19,8 +19,8 @@ from rungwise.plans.models.games import PLAYER_KEYS, count_streaks
 from rungwise.plans.models.standings import build_overview
 from rungwise.plans.readings import active_divisions
 from rungwise.sources.scratch import checkpoint
-from rungwise.sources.tables import read_table
-from rungwise.sources.warehouse import Warehouse, scratch_warehouse
+from rungwise.sources.tables import read_table, working_copy
+from rungwise.sources.warehouse import Warehouse
 
 
 def refresh_overview(warehouse: Warehouse) -> DataFrame:
@@ -38,7 +38,7 @@ def _overview_by_page(stats: DataFrame, divisions: DataFrame) -> DataFrame:
 
 def overview_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview of the stored tables, refreshed with the landed responses and pages."""
-    warehouse = scratch_warehouse(spark).seed(data_dir, "divisions", "division_stats")
+    warehouse = working_copy(spark, data_dir, "divisions", "division_stats")
     refresh_overview(warehouse)
     warehouse.commit(*division_writes(warehouse, read_table(spark, data_dir, "import_runs")))
     warehouse.commit(*standings_writes(warehouse, read_table(spark, data_dir, "standings_pages")))
@@ -69,7 +69,7 @@ def streak_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def streaks_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the landed archives change the streaks of the stored games."""
-    warehouse = scratch_warehouse(spark).seed(data_dir, "divisions", "games")
+    warehouse = working_copy(spark, data_dir, "divisions", "games")
     refresh_streaks(warehouse)
     load_games(warehouse, data_dir)
     return refresh_streaks(warehouse)

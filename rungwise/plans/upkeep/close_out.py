@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from rungwise.operators.skew import lookup
 from rungwise.plans.readings import SERIES_KEYS, complete_rows
 from rungwise.sources.scratch import checkpoint
-from rungwise.sources.tables import read_table
-from rungwise.sources.warehouse import Warehouse, scratch_warehouse
+from rungwise.sources.tables import read_table, working_copy
+from rungwise.sources.warehouse import Warehouse
 
 FINAL_STANDINGS = "final_standings"
 
@@ -57,5 +57,5 @@ def close_divisions(warehouse: Warehouse, stats: DataFrame) -> DataFrame:
 
 def division_close_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final standings of ended divisions, which are switched off in a copy of the table."""
-    warehouse = scratch_warehouse(spark).seed(data_dir, "divisions")
+    warehouse = working_copy(spark, data_dir, "divisions")
     return close_divisions(warehouse, read_table(spark, data_dir, "division_stats"))

@@ -25,8 +25,8 @@ from rungwise.plans.readings import (
     with_minute,
 )
 from rungwise.sources.scratch import checkpoint
-from rungwise.sources.tables import read_table, read_tables
-from rungwise.sources.warehouse import Warehouse, scratch_warehouse
+from rungwise.sources.tables import read_table, read_tables, working_copy
+from rungwise.sources.warehouse import Warehouse
 
 _GAP = ["division", "before"]
 
@@ -151,7 +151,7 @@ def fill_gaps(warehouse: Warehouse, divisions: DataFrame) -> DataFrame:
 
 def standings_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the gap repair adds to a copy of the standings table."""
-    warehouse = scratch_warehouse(spark).seed(data_dir, "division_stats")
+    warehouse = working_copy(spark, data_dir, "division_stats")
     return fill_gaps(warehouse, read_table(spark, data_dir, "divisions"))
 
 

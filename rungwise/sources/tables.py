@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rungwise.sources.warehouse import Warehouse, scratch_warehouse
+
 SCHEMAS = {
     # What the importer has stored.
     "divisions": """
@@ -33,7 +35,14 @@ def columns_of(table: str) -> list[str]:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``data_dir/TABLE.parquet``, which may be one file or a folder of files."""
+    """Read ``data_dir/TABLE.parquet``, which may be one file or a folder of files.
+
+    If ``data_dir`` is a warehouse that has the table, its current version is read instead, so every
+    job also runs on what the importer has loaded.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    if table in warehouse:
+        return warehouse.read(table).select(*columns_of(table))
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
@@ -52,3 +61,21 @@ def stream_table(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{data_dir}/{{{table}.parquet}}")
     )
+
+
+def copy_missing(warehouse: Warehouse, data_dir: str, *tables: str) -> None:
+    """Copy those of the named input tables into a warehouse that it does not have yet."""
+    copies = [
+        warehouse.replacing(table, read_table(warehouse.spark, data_dir, table))
+        for table in tables
+        if table not in warehouse
+    ]
+    if copies:
+        warehouse.commit(*copies)
+
+
+def working_copy(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
+    """A scratch warehouse with copies of input tables, for a run that changes them."""
+    warehouse = scratch_warehouse(spark)
+    copy_missing(warehouse, data_dir, *tables)
+    return warehouse

@@ -21,7 +21,6 @@ from rungwise.operators.skew import broadcast_if_small, match_keys
 from rungwise.session import shuffle_partitions
 from rungwise.sources.manifests import Manifests
 from rungwise.sources.scratch import checkpoint, scratch_folder
-from rungwise.sources.tables import read_table
 
 _PART = "_part"
 
@@ -159,13 +158,6 @@ class Warehouse:
         self._manifests.publish(self.version + 1, {"tables": tables, "notes": notes})
         self.version, self._tables, self.notes = self.version + 1, tables, notes
 
-    def seed(self, data_dir: str, *tables: str) -> "Warehouse":
-        """Copy in those of the named input tables that the warehouse does not have yet."""
-        missing = [table for table in tables if table not in self]
-        if missing:
-            self.commit(*(self.replacing(t, read_table(self.spark, data_dir, t)) for t in missing))
-        return self
-
     def _merge(self, table: str, rows: DataFrame, stale: DataFrame, part_by: str) -> Write:
         touched = self._parts_of(table, stale.unionByName(rows.select(*stale.columns)))
         rewritten = set(self._folders_of_parts(table, touched))

@@ -9,7 +9,7 @@ from rungwise.plans.ingest.games import BY_LANDING, game_writes
 from rungwise.plans.ingest.standings import standings_writes
 from rungwise.sources.feeds import parse_runs
 from rungwise.sources.scratch import checkpoint
-from rungwise.sources.tables import read_table, stream_table
+from rungwise.sources.tables import read_table, stream_table, working_copy
 from rungwise.sources.warehouse import Warehouse, scratch_warehouse
 from rungwise.streaming.sink import follow
 
@@ -21,7 +21,7 @@ def follow_runs(warehouse: Warehouse, import_runs: DataFrame, every: str | None
 
 def stream_division_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the divisions table after following the stream of league responses."""
-    warehouse = scratch_warehouse(spark).seed(data_dir, "divisions")
+    warehouse = working_copy(spark, data_dir, "divisions")
     follow_runs(warehouse, stream_table(spark, data_dir, "import_runs"))
     return warehouse.read("divisions")
 
@@ -49,7 +49,7 @@ def follow_archives(
 
 def stream_games_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games that the stream of archives adds to a copy of the games table."""
-    warehouse = scratch_warehouse(spark).seed(data_dir, "games")
+    warehouse = working_copy(spark, data_dir, "games")
     before = warehouse.version
     archives = stream_table(spark, data_dir, "game_archives")
     follow_archives(warehouse, archives, read_table(spark, data_dir, "import_runs"))

@@ -5,14 +5,17 @@ import pytest
 
 from rungwise.operators.skew import BROADCAST_BYTES_SETTING, HOT_GROUP_ROWS_SETTING
 from rungwise.session import create_session
-from tests.support import session_settings
+from rungwise.sources.tables import SCHEMAS
+from rungwise.sources.warehouse import Warehouse
+from tests.odd_rows import odd_rows
+from tests.support import land, session_settings, stored_rows
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "2",
         "spark.ui.showConsoleProgress": "false",
         # This zone changes its clocks within the tables' weeks; no result may depend on it.
         "spark.sql.session.timeZone": "Europe/Berlin",
@@ -27,6 +30,27 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(spark, data_root, tmp_path_factory):
+    """The smallest sample tables, with odd rows added."""
+    folder = tmp_path_factory.mktemp("sample")
+    land(folder, **{table: stored_rows(data_root / "sf0.001", table) for table in SCHEMAS})
+    land(folder, **odd_rows())
+    return folder
+
+
+@pytest.fixture
+def landing(spark, tmp_path):
+    """A folder in which every table is empty."""
+    land(tmp_path / "landing", **dict.fromkeys(SCHEMAS, ()))
+    return tmp_path / "landing"
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, tmp_path / "warehouse")
+
+
 @pytest.fixture
 def at_scale(spark):
     """Make small data take the ways meant for large data: groups are hot, nothing is broadcast."""

@@ -1,15 +1,53 @@
 """Building small tables, and comparing results with their SQL definitions."""
 
 from contextlib import contextmanager
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rungwise.definitions import definition
 from rungwise.sources.tables import SCHEMAS
 
 
+def _arrow_table(schema, rows):
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
+    rows = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(rows, schema)
+
+
+def frame(spark, schema, rows):
+    """A DataFrame of dicts or tuples, with a table's name or a DDL string as its schema."""
+    return spark.createDataFrame(_arrow_table(schema, rows), SCHEMAS.get(schema, schema))
+
+
+def land(data_dir, **tables):
+    """Add one file of rows to each named table in a folder."""
+    for table, rows in tables.items():
+        folder = data_dir / f"{table}.parquet"
+        folder.mkdir(parents=True, exist_ok=True)
+        pq.write_table(_arrow_table(table, rows), folder / f"{uuid4().hex}.parquet")
+
+
+def stored_rows(data_dir, table):
+    return pq.read_table(data_dir / f"{table}.parquet").to_pylist()
+
+
+def values(result, *columns):
+    """The named columns as tuples, in the order of those columns."""
+    return [tuple(row) for row in result.select(*columns).orderBy(*columns).collect()]
+
+
+def evaluate(spark, expression, *texts):
+    """An expression's value for each text."""
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    return [value for (value,) in rows.select(expression("text")).collect()]
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {key: spark.conf.get(key, None) for key in settings}
@@ -32,7 +70,7 @@ def run_sql(data_dir, statement):
             path = data_dir / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS FROM '{files}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def _sorted_rows(table):
