@@ -93,7 +93,7 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rungwise")
-    parser.add_argument("--output", help="write the result to this new folder instead of showing it")
+    parser.add_argument("--output", help="write the result to this new folder, not to the screen")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(action, *folders: str) -> argparse.ArgumentParser:
@@ -104,13 +104,14 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{folder}", required=True, metavar="FOLDER")
         return subparser
 
-    command(_run, "data").add_argument("job", choices=jobs.__all__, metavar="JOB", help="%(choices)s")
+    run = command(_run, "data")
+    run.add_argument("job", choices=jobs.__all__, metavar="JOB", help="%(choices)s")
     command(_import, "data", "warehouse")
     for upkeep in (_repair, _close, _refresh):
         command(upkeep, "warehouse")
     build = command(_build, "data", "root")
     build.add_argument("--target", choices=TARGETS, default=TARGETS[0])
-    build.add_argument("--openings", metavar="FOLDER", help="where opening_lines is, if not in --data")
+    build.add_argument("--openings", metavar="FOLDER", help="has opening_lines, if --data lacks it")
     export = command(_export, "data", "target")
     export.add_argument("--top", type=int, default=TOP_RANKS, help="the ranks to show")
     export.add_argument("--watch", nargs="*", default=[WATCHED_PLAYER], help="players always shown")

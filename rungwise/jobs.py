@@ -13,7 +13,12 @@ from rungwise.plans.games.results import (
     player_result_totals,
     results_by_rating_gap,
 )
-from rungwise.plans.games.sequences import duration_percentiles, longest_win_streaks, play_sessions
+from rungwise.plans.games.sequences import (
+    duration_percentiles,
+    longest_win_streaks,
+    play_sessions,
+    session_fatigue,
+)
 from rungwise.plans.games.tracked import tracked_player_games
 from rungwise.plans.ingest.archives import (
     archive_fetch_plan,
@@ -56,6 +61,7 @@ from rungwise.plans.standings.levels import (
     approx_distinct_players,
     approx_trophy_quantiles,
     level_transitions,
+    place_thresholds,
 )
 from rungwise.plans.standings.progress import (
     daily_trophy_gain,
@@ -68,7 +74,9 @@ from rungwise.plans.upkeep.close_out import division_close_out
 from rungwise.plans.upkeep.condense import standings_change_history, standings_compaction
 from rungwise.plans.upkeep.gaps import (
     active_division_coverage,
+    gap_fill_accuracy,
     overview_after_repair,
+    poll_slots,
     standings_gap_fill,
     standings_gaps,
 )
@@ -108,6 +116,7 @@ __all__ = [
     "games_insert_if_absent",
     "games_with_duration",
     "games_with_standing",
+    "gap_fill_accuracy",
     "head_to_head",
     "import_run_replay",
     "late_standings",
@@ -130,15 +139,18 @@ __all__ = [
     "pace_projection",
     "payload_quarantine",
     "pgn_tags",
+    "place_thresholds",
     "play_schedule_clusters",
     "play_sessions",
     "player_result_totals",
     "player_strengths",
+    "poll_slots",
     "ranking_audit",
     "rest_periods",
     "rest_prediction",
     "results_by_rating_gap",
     "rival_overtakes",
+    "session_fatigue",
     "similar_repertoires",
     "source_tests",
     "standings_append",

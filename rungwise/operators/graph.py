@@ -1,88 +1,98 @@
 """Iterative graph algorithms as joins and aggregations.
 
-Lineage is cut in the shared folder, so the loss of an executor costs a few iterations at most. A
-hub's edges are salted in every join and aggregated map-side, so they never meet in one task.
+Every iteration ends in the shared folder, so the loss of an executor costs one at most. A hub's
+edges are salted in joins and aggregated map-side, so they never meet in one task.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rungwise.operators.skew import hot_keys, lookup, salted_join
+from rungwise.operators.skew import fits_broadcast, hot_keys, lookup, salted_join
 from rungwise.sources.scratch import checkpoint, scratch_table
 
-_STEPS_PER_CHECKPOINT = 5
+_ITERATIONS_PER_TABLE = 8
 
 
-def iterate[T](
-    state: DataFrame, step: Callable[[DataFrame, T], DataFrame], inputs: Iterable[T]
-) -> DataFrame:
-    """Apply a step once per input. It must use the state once, so that plans grow linearly."""
-    for done, value in enumerate(inputs):
-        if done and done % _STEPS_PER_CHECKPOINT == 0:
-            state = checkpoint(state)
-        state = step(state, value)
+def _save(state: DataFrame, iteration: int) -> DataFrame:
+    """Cut a loop's lineage.
+
+    A checkpoint inherits the planner's size estimate, which every self join squares. Writing a
+    table now and then resets it, before the arithmetic on it takes longer than the work.
+    """
+    return checkpoint(state) if iteration % _ITERATIONS_PER_TABLE else scratch_table(state)
+
+
+def iterate(state: DataFrame, step: Callable[..., DataFrame], inputs: Iterable) -> DataFrame:
+    """Apply ``step(state, input)`` once per input, saving each result."""
+    for iteration, value in enumerate(inputs, 1):
+        state = _save(step(state, value), iteration)
     return state
 
 
-class Links:
-    """Directed edges from ``source`` to ``target`` that are joined to node values many times."""
+class NodeJoin:
+    """Joins edges to values of their nodes, in a way that is chosen once for a whole loop.
 
-    def __init__(self, edges: DataFrame, source: str, target: str):
-        """``edges`` must be stored already, as they are read again for every join."""
-        self.edges, self.source, self.target = edges, source, target
-        self._hubs = hot_keys(edges.select(source))
+    ``ends`` are the edges' two node columns, and the first column of ``nodes`` names the node. The
+    nodes are broadcast if they measure small; otherwise the hubs at each end are found and salted.
+    """
 
-    def leaving(self, nodes: DataFrame, edges: DataFrame | None = None, how: str = "inner") -> DataFrame:
-        """The edges, or a selection of them, with the columns of their source in ``nodes``.
+    def __init__(self, edges: DataFrame, ends: Sequence[str], nodes: DataFrame):
+        self._ends = ends
+        self._broadcast = fits_broadcast(nodes)
+        self._hubs = {} if self._broadcast else {end: hot_keys(edges.select(end)) for end in ends}
 
-        A 'right' join also keeps the nodes that have no edge.
-        """
-        edges = self.edges if edges is None else edges
-        # The edges' shuffle is then the same in every step of a plan, and Spark does it once.
-        nodes = nodes.hint("merge")
-        return salted_join(edges, nodes, [self.source], self._hubs, [self.target], how)
+    def at(self, end: str, edges: DataFrame, nodes: DataFrame, value: str) -> DataFrame:
+        """The edges whose ``end`` is among the nodes, with its value as ``END_VALUE``."""
+        values = nodes.select(nodes.columns[0], value).toDF(end, f"{end}_{value}")
+        if self._broadcast:
+            return edges.join(F.broadcast(values), end)
+        return salted_join(edges, values, [end], self._hubs[end], self._ends)
 
-    def with_far_end(self, joined: DataFrame, value: str, name: str) -> DataFrame:
-        """Add, as ``name``, the ``value`` that each edge's reverse got from its own source.
+    def at_both_ends(self, edges: DataFrame, nodes: DataFrame, value: str) -> DataFrame:
+        """The edges between the nodes, with the value of each end."""
+        for end in self._ends:
+            edges = self.at(end, edges, nodes, value)
+        return edges
 
-        The two directions of a pair meet in a group of two, which spares a second join.
-        """
-        ends = [self.source, self.target]
-        pair = Window.partitionBy("_low", "_high").orderBy(self.source)
-        paired = joined.withColumns({"_low": F.least(*ends), "_high": F.greatest(*ends)})
-        far_value = F.coalesce(F.lag(value).over(pair), F.lead(value).over(pair))
-        return paired.withColumn(name, far_value).drop("_low", "_high")
+
+def with_end_values(edges: DataFrame, nodes: DataFrame, value: str) -> DataFrame:
+    """The edges ``a``-``b`` between the nodes, with ``a_VALUE`` and ``b_VALUE``."""
+    nodes = nodes.select(nodes.columns[0], value)
+    return NodeJoin(edges, ["a", "b"], nodes).at_both_ends(edges, nodes, value)
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
-    """Undirected edges of ``a`` and ``b`` as two rows each, of ``node`` and ``neighbour``."""
+    """Undirected edges ``a``-``b`` as two rows each, of ``node`` and ``neighbour``."""
     ends = F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour")
     return edges.select(*edges.drop("a", "b").columns, ends)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the stored, undirected edges ``a``-``b``, with a ``label`` for its component.
+    """Each ``node`` of stored, undirected edges ``a``-``b``, with a ``label`` for its component.
 
     Every node joins the neighbour, or itself, that comes first in a hashed order, and the groups so
     formed are the nodes of the next, smaller graph. As the order is unrelated to the graph's shape,
     even a long chain shrinks by a constant factor each time. Compare Bögeholz, Brand and Todor,
     "In-database connected component analysis" (2020).
     """
+
+    def hashed(end: str) -> Column:
+        return F.struct(F.xxhash64(end).alias("place"), F.col(end).alias("name"))
+
+    label = F.min(F.least(hashed("node"), hashed("neighbour")))["name"].alias("label")
     contractions = []
-    while not contractions or not edges.isEmpty():
-        ranked = [F.struct(F.xxhash64(end).alias("place"), F.col(end).alias("name")) for end in ("node", "neighbour")]
-        first = F.min(F.least(*ranked))["name"]
-        labels = scratch_table(both_ways(edges).groupBy("node").agg(first.alias("label")))
-        contractions.append(labels)
-        for end, other_end in (("a", "b"), ("b", "a")):
-            edges = lookup(edges, labels.toDF(end, f"label_{end}"), [end], spread_by=[other_end])
-        ends = ["label_a", "label_b"]
-        edges = edges.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-        edges = checkpoint(edges.where("a <> b").distinct())
+    for iteration in count(1):
+        contractions.append(checkpoint(both_ways(edges).groupBy("node").agg(label)))
+        between_groups = with_end_values(edges, contractions[-1], "label").select(
+            F.least("a_label", "b_label").alias("a"), F.greatest("a_label", "b_label").alias("b")
+        )
+        edges = _save(between_groups.where("a <> b").distinct(), iteration)
+        if edges.isEmpty():
+            break
 
     def expand(coarse: DataFrame, fine: DataFrame) -> DataFrame:
         merged = lookup(fine, coarse.toDF("label", "merged_into"), ["label"], "left", ["node"])
@@ -111,5 +121,5 @@ def shortest_paths(edges: DataFrame, start: str) -> DataFrame:
         if frontier.isEmpty():
             return reached
         reached = reached.unionByName(frontier.withColumn("hops", F.lit(hops)))
-        if hops % _STEPS_PER_CHECKPOINT == 0:
-            reached = checkpoint(reached.hint("rebalance"))
+        if hops % _ITERATIONS_PER_TABLE == 0:
+            reached = scratch_table(reached.hint("rebalance"))

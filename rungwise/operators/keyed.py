@@ -19,6 +19,15 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) ->
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def in_id_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows between a batch's least and greatest id.
+
+    Ids rise in the order of landing, so the scan can skip nearly all earlier files.
+    """
+    lowest, highest = (batch.agg(bound(key)).scalar() for bound in (F.min, F.max))
+    return stored.where(F.col(key).between(lowest, highest))
+
+
 def absent_from(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming rows whose key no stored row has. Their keys should be cheap to compute.
 
@@ -26,6 +35,9 @@ def absent_from(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) ->
     of a small batch. Such a batch first picks out the few stored keys that it could clash with.
     """
     stored_keys, incoming_keys = stored.select(*keys), incoming.select(*keys)
+    for key, key_type in incoming_keys.dtypes:
+        if key_type == "bigint":
+            stored_keys = in_id_range(stored_keys, incoming_keys, key)
     if fits_broadcast(incoming_keys):
         stored_keys = stored_keys.join(F.broadcast(incoming_keys), list(keys), "semi")
     return incoming.join(stored_keys, list(keys), "anti").select(*incoming.columns)

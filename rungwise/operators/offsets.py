@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rungwise.functions.columns import all_present
 from rungwise.operators.series import Series
-from rungwise.operators.skew import hot_group_rows, hot_keys, split_hot
+from rungwise.operators.skew import balanced_join, hot_group_rows, hot_keys, split_hot
 from rungwise.sources.scratch import checkpoint
 
 # A range frame is scanned anew for every row, so it only suits series well below the hot limit.
@@ -42,13 +42,14 @@ def match_by_joins(
     rows: DataFrame, keys: Sequence[str], time: str, value: Column, offsets: Mapping[str, int]
 ) -> DataFrame:
     """The result of :func:`match_by_frames` through joins, which spread a series by its times."""
-    matched = rows
+    has_crowded_moment = hot_keys(rows.select(*keys, time)) is not None
+    matched, moment = rows, [*keys, time]
     for name, offset in offsets.items():
-        # Shifting the left side gives every join its own shuffle, which adaptive execution can
-        # split where one moment holds very many copies.
-        earlier = rows.select(*keys, F.col(time).alias("_then"), value.alias(name))
-        matched = matched.withColumn("_then", F.col(time) - offset)
-        matched = matched.join(earlier, [*keys, "_then"], "left").drop("_then")
+        earlier = rows.select(*keys, (F.col(time) + offset).alias(time), value.alias(name))
+        if has_crowded_moment:
+            matched = checkpoint(balanced_join(matched, earlier, moment, "left"))
+        else:
+            matched = matched.join(earlier, moment, "left")
     return matched
 
 

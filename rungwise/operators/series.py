@@ -175,7 +175,7 @@ class Series:
         before = slices.rowsBetween(Window.unboundedPreceding, -1)
         sliced = self._with_carry(
             F.struct(*(aggregate(column).alias(name) for name, column in columns.items())),
-            F.struct(*(aggregate(F.col(_CARRY)[name]).over(before).alias(name) for name in columns)),
+            F.struct(*(aggregate(F.col(_CARRY)[n]).over(before).alias(n) for n in columns)),
         )
         whole = {name: combine(own, F.col(_CARRY)[name]) for name, own in so_far(_SLICE).items()}
         return replace(result, sliced=sliced.withColumns(whole).drop(_CARRY))

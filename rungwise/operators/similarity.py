@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rungwise.operators.graph import with_end_values
 from rungwise.operators.skew import hot_group_rows, lookup
 from rungwise.sources.scratch import checkpoint
 
@@ -22,77 +23,78 @@ def similar_sets(sets: DataFrame, threshold: float, miss_rate: float = 0.002) ->
     """
     owners = checkpoint(sets.withColumn("set", F.unhex(F.sha2(F.to_json("items"), 256))))
     distinct = checkpoint(
-        owners.groupBy("set").agg(F.first("items").alias("items"), F.count("*").alias("owners"))
+        owners.groupBy("set").agg(F.first("items").alias("items"), F.count("*").alias("count"))
     )
-    bands = math.ceil(math.log(miss_rate) / math.log1p(-min(threshold, 0.99) ** _HASHES_PER_BAND))
+    band_hit_rate = min(threshold, 0.99) ** _HASHES_PER_BAND
+    bands = math.ceil(math.log(miss_rate) / math.log1p(-band_hit_rate))
     buckets = distinct.select(
         "set", F.size("items").alias("size"), F.explode(_band_hashes(bands)).alias("bucket")
     )
-    candidates = _bucket_mates(checkpoint(buckets), threshold).union(
-        distinct.where("owners > 1").select("set", "set")
-    )
+    with_themselves = distinct.where(F.col("count") > 1).select("set", "set")
+    candidates = _bucket_mates(checkpoint(buckets), threshold).union(with_themselves)
 
-    for side, other_side in (("a", "b"), ("b", "a")):
-        items = distinct.select(F.col("set").alias(f"set_{side}"), F.col("items").alias(side))
-        candidates = lookup(candidates, items, [f"set_{side}"], spread_by=[f"set_{other_side}"])
-    shared = F.size(F.array_intersect("a", "b")).cast("long")
+    either = F.size("a_items") + F.size("b_items") - F.col("shared")
     matches = (
-        candidates.withColumn("shared", shared)
-        .withColumn("similarity", F.col("shared") / (F.size("a") + F.size("b") - F.col("shared")))
+        with_end_values(candidates, distinct, "items")
+        .withColumn("shared", F.size(F.array_intersect("a_items", "b_items")).cast("long"))
+        .select("a", "b", "shared", (F.col("shared") / either).alias("similarity"))
         .where(F.col("similarity") >= threshold)
-        .drop("a", "b")
     )
-    return _name_pairs(checkpoint(matches), owners.drop("items"), distinct.drop("items"))
+    return _pairs_of_owners(checkpoint(matches), owners.drop("items"), distinct.drop("items"))
 
 
 def _band_hashes(bands: int) -> Column:
     """One hash per band, of that band's least item hashes."""
 
-    def band_hash(band: Column) -> Column:
-        def least_hash(seed: int) -> Column:
-            return F.array_min(F.transform("items", lambda item: F.xxhash64(item, band, F.lit(seed))))
+    def least_hash(band: Column, seed: int) -> Column:
+        return F.array_min(F.transform("items", lambda item: F.xxhash64(item, band, F.lit(seed))))
+
+    return F.transform(
+        F.sequence(F.lit(1), F.lit(bands)),
+        lambda band: F.xxhash64(*(least_hash(band, seed) for seed in range(_HASHES_PER_BAND))),
+    )
 
-        return F.xxhash64(*map(least_hash, range(_HASHES_PER_BAND)))
 
-    return F.transform(F.sequence(F.lit(1), F.lit(bands)), band_hash)
+def _tiling(groups: DataFrame) -> DataFrame:
+    """Replace each group's ``count`` by the ``tiles`` it needs for two tiles to suit one task."""
+    side = math.isqrt(hot_group_rows(groups.sparkSession))
+    return groups.withColumn("tiles", F.ceil(F.col("count") / side)).drop("count")
 
 
-def _tile_side(rows: DataFrame) -> int:
-    """How many members a tile has on each side, so that its pairs suit one task."""
-    return math.isqrt(hot_group_rows(rows.sparkSession))
+def _every_tile(tiles: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(tiles) - 1))
 
 
 def _bucket_mates(buckets: DataFrame, threshold: float) -> DataFrame:
-    """The distinct pairs of sets that share a bucket and are close enough in size.
+    """The distinct pairs of sets ``a`` and ``b`` that share a bucket and are close enough in size.
 
     A crowded bucket is cut into tiles that go to different tasks; no candidate is dropped.
     """
     shared = buckets.groupBy("bucket").count().where(F.col("count") > 1)
-    tiling = shared.select("bucket", F.ceil(F.col("count") / _tile_side(buckets)).alias("tiles"))
-    members = lookup(buckets, checkpoint(tiling), ["bucket"], spread_by=["set"])
-    own_tile = F.pmod(F.xxhash64("set"), "tiles")
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    tile = ["bucket", "row", "column"]
-    left = members.select("bucket", own_tile, every_tile, "set", "size").toDF(*tile, "set_a", "size_a")
-    right = members.select("bucket", every_tile, own_tile, "set", "size").toDF(*tile, "set_b", "size_b")
-    comparable = F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b")
-    pairs = left.join(right, tile).where((F.col("set_a") < F.col("set_b")) & comparable)
-    return checkpoint(pairs.select("set_a", "set_b").distinct())
-
-
-def _name_pairs(matches: DataFrame, owners: DataFrame, popularity: DataFrame) -> DataFrame:
+    members = lookup(buckets, checkpoint(_tiling(shared)), ["bucket"], spread_by=["set"])
+    own, every = F.pmod(F.xxhash64("set"), "tiles"), _every_tile("tiles")
+    cell = ["bucket", "a_tile", "b_tile"]
+    left = members.select("bucket", own, every, "set", "size").toDF(*cell, "a", "a_size")
+    right = members.select("bucket", every, own, "set", "size").toDF(*cell, "b", "b_size")
+    comparable = F.least("a_size", "b_size") >= threshold * F.greatest("a_size", "b_size")
+    pairs = left.join(right, cell).where((F.col("a") < F.col("b")) & comparable)
+    return checkpoint(pairs.select("a", "b").distinct())
+
+
+def _pairs_of_owners(matches: DataFrame, owners: DataFrame, owner_counts: DataFrame) -> DataFrame:
     """Turn pairs of sets into the pairs of their owners, a tile of owners at a time."""
-    tiling = popularity.select("set", F.ceil(F.col("owners") / _tile_side(owners)).alias("tiles"))
+    tiling = _tiling(owner_counts)
     tiled = lookup(owners, tiling, ["set"], spread_by=["name"]).select(
-        "set", F.pmod(F.xxhash64("name"), "tiles").alias("tile"), "name"
+        "set", F.pmod(F.xxhash64("name"), "tiles"), "name"
     )
-    for side, other_side in (("a", "b"), ("b", "a")):
-        key = f"set_{side}"
-        matches = lookup(matches, tiling.toDF(key, f"tiles_{side}"), [key], spread_by=[f"set_{other_side}"])
-    for side in ("a", "b"):
-        tile = [f"set_{side}", f"tile_{side}"]
-        every_tile = F.explode(F.sequence(F.lit(0), F.col(f"tiles_{side}") - 1))
-        matches = matches.withColumn(tile[1], every_tile).join(tiled.toDF(*tile, side), tile)
-    return matches.where((F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b"))).select(
-        F.least("a", "b").alias("name_a"), F.greatest("a", "b").alias("name_b"), "shared", "similarity"
+    pairs = with_end_values(matches, tiling, "tiles")
+    for end in ("a", "b"):
+        tile = [end, f"{end}_tile"]
+        pairs = pairs.withColumn(f"{end}_tile", _every_tile(f"{end}_tiles"))
+        pairs = pairs.join(tiled.toDF(*tile, f"{end}_name"), tile)
+    return pairs.where("a <> b OR a_name < b_name").select(
+        F.least("a_name", "b_name").alias("name_a"),
+        F.greatest("a_name", "b_name").alias("name_b"),
+        "shared",
+        "similarity",
     )

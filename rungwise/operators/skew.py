@@ -126,3 +126,21 @@ def lookup(
     if how in ("inner", "semi"):
         rows = rows.where(all_present(*keys))
     return salted_join(rows, table, keys, hot_keys(rows.select(*keys)), spread_by, how)
+
+
+def balanced_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An 'inner' or 'left' join of stored rows in which either side may have hot keys.
+
+    Each hot key is scattered on the side where it is hot, by a hash of whole rows, so rows should
+    carry an id. Even one row's matches are thus produced by many tasks.
+    """
+    right = right.where(all_present(*keys))
+    hot_on_right = hot_keys(right.select(*keys))
+    left, facing_crowd = split_hot(left, hot_on_right)
+    right, crowd = split_hot(right, hot_on_right)
+    joined = salted_join(left, right, keys, hot_keys(left.select(*keys)), left.columns, how)
+    if crowd is None:
+        return joined
+    return joined.unionByName(salted_join(crowd, facing_crowd, keys, hot_on_right, crowd.columns))

@@ -1,5 +1,6 @@
 WITH daily AS (
-    SELECT username, rules, time_class, (end_time + INTERVAL 1 HOUR)::DATE AS day, count(*) AS games,
+    SELECT username, rules, time_class, (end_time + INTERVAL 1 HOUR)::DATE AS day, count(*)
+        AS games,
         first(user_rating ORDER BY end_time, id) AS first_rating, max(user_rating) AS high_rating,
         min(user_rating) AS low_rating, last(user_rating ORDER BY end_time, id) AS last_rating
     FROM (${user_sides})

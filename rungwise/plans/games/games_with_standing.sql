@@ -8,6 +8,7 @@ WITH polls AS (
     FROM games g LEFT JOIN polls p ON p.division = g.division AND p.player = lower(g.username)
     GROUP BY g.id
 )
-SELECT id, earlier.ts AS before_ts, earlier.trophy AS before_trophy, earlier.ranking AS before_ranking,
+SELECT id, earlier.ts AS before_ts, earlier.trophy AS before_trophy, earlier.ranking
+    AS before_ranking,
     later.ts AS after_ts, later.trophy AS after_trophy, later.ranking AS after_ranking
 FROM matched

@@ -4,7 +4,8 @@ WITH records AS (
 ), played AS (
     SELECT white_result, black_result, list_filter(
         regexp_split_to_array(regexp_replace(
-            array_to_string(lines[list_position(lines, '') + 1:], ' '), '\{[^}]*\}', ' ', 'g'), '\s+'),
+            array_to_string(lines[list_position(lines, '') + 1:], ' '), '\{[^}]*\}', ' ', 'g'),
+            '\s+'),
         lambda word: word NOT SIMILAR TO '\d+\.+' AND word NOT IN ('', '1-0', '0-1', '1/2-1/2', '*')
     ) AS line
     FROM records

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from rungwise.functions import pgn
 from rungwise.functions.columns import all_present
 from rungwise.functions.sides import (
+    RATINGS,
+    RESULTS,
     expected_points,
     is_win,
     opposing,
@@ -14,7 +16,6 @@ from rungwise.functions.sides import (
     user_color,
     user_won,
 )
-from rungwise.plans.games.results import RATINGS, RESULTS
 from rungwise.plans.ingest.archives import first_sightings
 from rungwise.plans.models.games import STANDARD_RULES, with_opening_names
 from rungwise.sources.tables import read_table, read_tables

@@ -30,14 +30,15 @@ def _as_moments(games: DataFrame, *columns: Column | str) -> DataFrame:
 def _polls_of_players(rows: DataFrame, games: DataFrame) -> DataFrame:
     """The standings rows of the few players whose games are stored."""
     players = checkpoint(_as_moments(games).select(*_PLAYER).distinct())
-    rows = rows.select("division", F.lower("username").alias("player"), "ts", "id", "trophy", "ranking")
+    rows = rows.withColumn("player", F.lower("username")).drop("username")
     return checkpoint(lookup(rows, players, _PLAYER, "semi"))
 
 
 def attach_standings(games: DataFrame, stats: DataFrame) -> DataFrame:
     """Per game, the player's standing at the last poll before its end and at the next one."""
     polls = _polls_of_players(complete_rows(stats), games)
-    matched = surrounding_readings(_as_moments(games, "id"), polls, _PLAYER, "ts", ["trophy", "ranking"])
+    moments = _as_moments(games, "id")
+    matched = surrounding_readings(moments, polls, _PLAYER, "ts", ["trophy", "ranking"])
     standings = [
         F.col(side)[field].alias(f"{side}_{field}")
         for side in ("before", "after")

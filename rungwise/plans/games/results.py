@@ -5,14 +5,11 @@ from pyspark.sql import functions as F
 
 from rungwise.functions.clock import dashboard_day
 from rungwise.functions.columns import ALL, all_present, difference, floor_div
-from rungwise.functions.sides import opposing, own, points, user_color
+from rungwise.functions.sides import RATINGS, RESULTS, opposing, own, points, user_color
 from rungwise.plans.pairings import pairings
 from rungwise.sources.scratch import checkpoint
 from rungwise.sources.tables import read_table
 
-RESULTS = ["white_result", "black_result"]
-RATINGS = ["white_rating", "black_rating"]
-
 # What each outcome is worth.
 OUTCOMES = {"wins": 1.0, "draws": 0.5, "losses": 0.0}
 
@@ -53,7 +50,10 @@ def pair_records(games: DataFrame) -> DataFrame:
     """The record of every two players who have met; ``player_a`` has the smaller name."""
     white_points = points(*RESULTS)
     a_points = F.when(F.col("white") < F.col("black"), white_points).otherwise(1 - white_points)
-    pair = [F.least("white", "black").alias("player_a"), F.greatest("white", "black").alias("player_b")]
+    pair = [
+        F.least("white", "black").alias("player_a"),
+        F.greatest("white", "black").alias("player_b"),
+    ]
     return pairings(games.where(all_present(*RESULTS))).groupBy(*pair).agg(
         F.count("*").alias("games"),
         F.count_if(a_points == OUTCOMES["wins"]).alias("a_wins"),

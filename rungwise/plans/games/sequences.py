@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rungwise.functions.clock import dashboard_time, whole_seconds_between
 from rungwise.functions.columns import all_present
-from rungwise.functions.sides import user_won
+from rungwise.functions.sides import RESULTS, expected_points, opposing, own, points, user_won
 from rungwise.operators.series import Series, rank_within
 from rungwise.operators.spans import merge_spans
 from rungwise.plans.models.games import BREAK_SECONDS, PLAYER_KEYS, with_duration
@@ -44,7 +44,7 @@ def win_runs(played: DataFrame) -> DataFrame:
 
 
 def rank_longest_runs(games: DataFrame) -> DataFrame:
-    """Each player's longest run of wins in a division, the earliest among equals, with its place."""
+    """Each player's longest run of wins in a division, the earliest among equals, and its place."""
     runs = win_runs(outcomes(games.where(all_present("division")))).where(F.col("wins") > 0)
     best = F.max(F.struct("wins", -F.col("run"), "first_win", "last_game"))
     longest = runs.groupBy("division", "username").agg(
@@ -98,6 +98,40 @@ def play_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_sessions(read_table(spark, data_dir, "games"))
 
 
+def score_by_game_number(games: DataFrame) -> DataFrame:
+    """Per time class and number of a game in its sitting, the score beside the expected one.
+
+    Where ``surplus`` turns negative, players do worse than their ratings say and should pause.
+    Games with an unknown rating or result are not scored, but still count in the numbering.
+    """
+    scores = {
+        "earned": F.when(all_present(*RESULTS), points(own("result"), opposing("result"))),
+        "expected": expected_points(own("rating"), opposing("rating")),
+    }
+    played = outcomes(games.withColumns(scores), "time_class", *scores)
+    continues = F.col("end_time") - F.col("previous_end") <= LONGEST_PAUSE
+    return (
+        Series.of(played, PLAYER_KEYS, ["end_time", "id"])
+        .previous(previous_end="end_time")
+        .running_sum(place=F.lit(1))
+        .running_max(sat_down=F.when(continues, None).otherwise(F.col("place")))
+        .rows()
+        .where(all_present("time_class", *scores))
+        .groupBy("time_class", (F.col("place") - F.col("sat_down") + 1).alias("game_no"))
+        .agg(
+            F.count("*").alias("games"),
+            F.avg("earned").alias("score"),
+            F.avg("expected").alias("expected_score"),
+            F.avg(F.col("earned") - F.col("expected")).alias("surplus"),
+        )
+    )
+
+
+def session_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether results fall off as a sitting goes on."""
+    return score_by_game_number(read_table(spark, data_dir, "games"))
+
+
 def summarise_durations(games: DataFrame) -> DataFrame:
     """Per time control: exact percentiles of the games' lengths, and wins per hour of play.
 

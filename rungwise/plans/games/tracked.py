@@ -29,9 +29,12 @@ def games_of_tracked_players(games: DataFrame) -> DataFrame:
 
     names = ("username", "white_username", "black_username")
     sides = games.withColumns({name: casefold(name) for name in names}).select(
-        "id", F.inline(F.array(side("white", "black"), side("black", "white"))), "end_time", "username"
+        "id",
+        F.inline(F.array(side("white", "black"), side("black", "white"))),
+        "end_time",
+        "username",
     )
-    tracked = checkpoint(games.select("username").distinct().select(casefold("username").alias("player")))
+    tracked = checkpoint(games.select(casefold("username").alias("player")).distinct())
     return lookup(sides, tracked, ["player"], "semi").select(
         *sides.drop("username").columns,
         F.col("player").eqNullSafe(F.col("username")).alias("fetched_for_player"),

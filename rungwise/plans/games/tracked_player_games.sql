@@ -9,7 +9,8 @@ WITH folded AS (
         white_result AS result, black_rating AS opponent_rating, end_time, fetched_for
     FROM folded
     UNION ALL
-    SELECT id, 'black', black, white, black_rating, black_result, white_rating, end_time, fetched_for
+    SELECT id, 'black', black, white, black_rating, black_result, white_rating, end_time,
+        fetched_for
     FROM folded
 )
 SELECT * EXCLUDE (fetched_for), coalesce(fetched_for = player, false) AS fetched_for_player

@@ -16,12 +16,12 @@ from rungwise.sources.feeds import (
     parse_runs,
     sound_entries,
 )
-from rungwise.sources.tables import read_table, read_tables
+from rungwise.sources.tables import columns_of, read_table, read_tables
 from rungwise.sources.warehouse import scratch_warehouse
 
 ARCHIVE_URL = "https://api.ladder.example/pub/player/%s/games/%04d/%02d"
 
-_SIDES = [f"{side}_{field}" for side in ("white", "black") for field in ("username", "rating", "result")]
+_SIDES = [column for column in columns_of("games") if column.startswith(("white_", "black_"))]
 _COMPARED = sorted([*_SIDES, "end_time", "rules", "time_class", "time_control", "url"])
 
 
@@ -120,7 +120,8 @@ def reconcile_archives(game_archives: DataFrame, games: DataFrame) -> DataFrame:
     )
     stored = games.select("id", F.struct(*_COMPARED).alias("stored"))
     differences = [
-        F.when(~F.col("archived")[name].eqNullSafe(F.col("stored")[name]), name) for name in _COMPARED
+        F.when(~F.col("archived")[name].eqNullSafe(F.col("stored")[name]), name)
+        for name in _COMPARED
     ]
     status = (
         F.when(F.col("stored").isNull(), "not_stored")

@@ -44,7 +44,8 @@ def _one_page_per_run(warehouse: Warehouse, raw_pages: DataFrame, runs: DataFram
 
 def run_report(warehouse: Warehouse) -> DataFrame:
     """One row per run: 'loaded', 'inactive' or 'rejected', and how many rows it added."""
-    status = F.when(~is_sound(), "rejected").when(F.col("is_active"), "loaded").otherwise("inactive")
+    status = F.when(F.col("is_active"), "loaded").otherwise("inactive")
+    status = F.when(is_sound(), status).otherwise("rejected")
     report = warehouse.read(LOADED_RUNS).select(
         "run_id", F.when(is_sound(), F.col("division")).alias("division"), status.alias("status")
     )

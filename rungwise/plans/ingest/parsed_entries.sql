@@ -24,7 +24,8 @@ WITH lists AS (
         CASE WHEN json_type(e, '/url') = 'VARCHAR' THEN e ->> '/url' END AS url,
         CASE WHEN json_type(e, '/time_control') = 'VARCHAR'
             THEN e ->> '/time_control' END AS time_control,
-        CASE WHEN json_type(e, '/time_class') = 'VARCHAR' THEN e ->> '/time_class' END AS time_class,
+        CASE WHEN json_type(e, '/time_class') = 'VARCHAR' THEN e ->> '/time_class' END
+            AS time_class,
         CASE WHEN json_type(e, '/rules') = 'VARCHAR' THEN e ->> '/rules' END AS rules,
         CASE WHEN json_type(e, '/end_time') LIKE '%BIGINT'
             THEN make_timestamp((e ->> '/end_time')::BIGINT * 1000000) END AS end_time,

@@ -26,6 +26,7 @@ SELECT page_id, run_id, fetched_at, split_part(url, '/', -1) AS division, entrie
     WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'unreadable'
     WHEN json_type(doc, '/divisionData/standings') IS DISTINCT FROM 'ARRAY' THEN 'incomplete'
     WHEN len(list_filter(entries,
-        lambda e: e.username IS NULL OR e.trophy IS NULL OR e.ranking IS NULL)) > 0 THEN 'incomplete'
+        lambda e: e.username IS NULL OR e.trophy IS NULL OR e.ranking IS NULL)) > 0
+            THEN 'incomplete'
     END AS reason
 FROM listed

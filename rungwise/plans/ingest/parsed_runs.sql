@@ -20,7 +20,8 @@ WITH documents AS (
 SELECT run_id, fetched_at, username, run_mode, reason,
     substr(d ->> '/name', 2) AS division,
     d ->> '/league/code' AS level,
-    (d ->> '/league/name') || ' - ' || (d ->> '/year') || ' Week ' || (d ->> '/week') AS description,
+    (d ->> '/league/name') || ' - ' || (d ->> '/year') || ' Week ' || (d ->> '/week')
+        AS description,
     (d ->> '/inProgress')::BOOLEAN AS is_active,
     make_timestamp(((d ->> '/endTime')::BIGINT - 604799) * 1000000) AS start_time,
     make_timestamp((d ->> '/endTime')::BIGINT * 1000000) AS end_time

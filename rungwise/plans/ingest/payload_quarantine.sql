@@ -4,7 +4,8 @@ UNION ALL
 SELECT 'standings_pages', page_id, 0, fetched_at, reason
 FROM (${parsed_pages}) WHERE reason IS NOT NULL
 UNION ALL
-SELECT DISTINCT 'game_archives', archive_id, 0, fetched_at, if(body IS NULL, 'missing', 'unreadable')
+SELECT DISTINCT 'game_archives', archive_id, 0, fetched_at,
+    if(body IS NULL, 'missing', 'unreadable')
 FROM game_archives
 WHERE json_type(CASE WHEN json_valid(body) THEN body::JSON END) IS DISTINCT FROM 'OBJECT'
 UNION ALL

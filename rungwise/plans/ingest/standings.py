@@ -30,7 +30,8 @@ def appending_standings(warehouse: Warehouse, rows: DataFrame) -> Write:
 
     Because ids rise from write to write, the newest folder that has rows holds the highest.
     """
-    highest = (part.agg(F.max("id")).first()[0] for part in warehouse.read_newest_first("division_stats"))
+    folders = warehouse.read_newest_first("division_stats")
+    highest = (folder.agg(F.max("id")).first()[0] for folder in folders)
     above = next((found for found in highest if found is not None), 0)
     return warehouse.appending("division_stats", with_ids_above(rows, above))
 

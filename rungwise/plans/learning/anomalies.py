@@ -12,25 +12,25 @@ from rungwise.sources.tables import read_tables
 # Each measure, what a high value suggests, and the least spread assumed for it. That floor keeps a
 # population that is nearly uniform from making outliers of small differences.
 SIGNALS = {
-    "longest_stint_hours": ("shared", 1.0),
+    "longest_awake_hours": ("shared", 1.0),
     "busiest_day_hours": ("shared", 1.0),
     "peak_hourly_gain": ("automated", 5.0),
     "peak_hourly_games": ("automated", 2.0),
 }
 
+SHORTEST_SLEEP_HOURS = 4
+
 # In a normal distribution, the 90th percentile lies so many deviations above the median.
 _P90_DEVIATIONS = 1.2816
 
 
-def measure_accounts(stats: DataFrame, games: DataFrame) -> DataFrame:
-    """Per lower-cased player, over all divisions: the hours observed and the ``SIGNALS``.
-
-    An hour is active if the score rose or a game ended in it. A stint is a run of active hours, and
-    the busiest day is the 24 hours with the most of them. Windows see one row per hour.
-    """
+def _player_hours(stats: DataFrame, games: DataFrame) -> DataFrame:
+    """Per lower-cased player and hour observed: the ``gain``, the ``games``, and if ``active``."""
     player = F.lower("username").alias("player")
-    scored = steps(stats).groupBy("division", "username", epoch_hour("ts").alias("hour")).agg(
-        F.sum(F.greatest("gain", F.lit(0))).alias("gain")
+    scored = (
+        steps(stats)
+        .groupBy("division", "username", epoch_hour("ts").alias("hour"))
+        .agg(F.sum(F.greatest("gain", F.lit(0))).alias("gain"))
     )
     played = (
         games.where(all_present("username", "end_time"))
@@ -38,28 +38,40 @@ def measure_accounts(stats: DataFrame, games: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("games"))
     )
     # A game may score in two divisions at once, so an hour's gain is their greatest, not their sum.
-    hours = (
+    return (
         scored.select(player, "hour", "gain")
         .unionByName(played, allowMissingColumns=True)
         .groupBy("player", "hour")
         .agg(F.max("gain").alias("gain"), F.max("games").alias("games"))
         .withColumn("active", F.greatest("gain", "games") > 0)
     )
-    alike = Window.partitionBy("player", "active").orderBy("hour")
-    stints = (
-        hours.withColumn("stint", F.col("hour") - F.row_number().over(alike))
-        .withColumn("in_last_day", F.count_if("active").over(alike.rangeBetween(-23, 0)))
-        .groupBy("player", "active", "stint")
-        .agg(F.count("*").alias("hours"), *(F.max(c).alias(c) for c in ("in_last_day", "gain", "games")))
-    )
-    active_hours = F.when(F.col("active"), F.col("hours")).otherwise(0)
-    return stints.groupBy("player").agg(
-        F.sum("hours").alias("observed_hours"),
-        F.sum(active_hours).alias("active_hours"),
-        F.max(active_hours).alias("longest_stint_hours"),
-        F.max("in_last_day").alias("busiest_day_hours"),
-        F.max("gain").alias("peak_hourly_gain"),
-        F.max("games").alias("peak_hourly_games"),
+
+
+def measure_accounts(stats: DataFrame, games: DataFrame) -> DataFrame:
+    """Per player, over all divisions: the hours observed, those active, and the ``SIGNALS``.
+
+    A player is awake from one active hour to the next unless they could have slept in between; an
+    hour that was not observed may have been sleep. Windows see one row per player and hour.
+    """
+    by_hour = Window.partitionBy("player").orderBy("hour")
+    active_hour = F.when(F.col("active"), F.col("hour"))
+    last_active = F.max(active_hour).over(by_hour.rowsBetween(Window.unboundedPreceding, -1))
+    wakes = F.coalesce(F.col("hour") - last_active > SHORTEST_SLEEP_HOURS, F.lit(True))
+    woke_at = F.max(F.when(F.col("wakes"), active_hour)).over(by_hour)
+    return (
+        _player_hours(stats, games)
+        .withColumn("wakes", wakes)
+        .withColumn("awake", F.zeroifnull(active_hour - woke_at + 1))
+        .withColumn("in_last_day", F.count_if("active").over(by_hour.rangeBetween(-23, 0)))
+        .groupBy("player")
+        .agg(
+            F.count("*").alias("observed_hours"),
+            F.count_if("active").alias("active_hours"),
+            F.max("awake").alias("longest_awake_hours"),
+            F.max("in_last_day").alias("busiest_day_hours"),
+            F.max("gain").alias("peak_hourly_gain"),
+            F.max("games").alias("peak_hourly_games"),
+        )
     )
 
 
@@ -73,14 +85,17 @@ def score_accounts(
     the threshold, ``flagged`` is true and ``suspicion`` is 'shared' (no time left for sleep) or
     'automated' (faster than people play). A flag is a lead for a person to check, not a verdict.
     """
-    accounts = checkpoint(measure_accounts(stats, games).where(F.col("observed_hours") >= fewest_hours))
+    accounts = measure_accounts(stats, games)
+    accounts = checkpoint(accounts.where(F.col("observed_hours") >= fewest_hours))
     norms = accounts.agg(*(F.percentile_approx(name, [0.5, 0.9]) for name in SIGNALS)).first()
     scores = []
     for (name, (suspicion, least_spread)), norm in zip(SIGNALS.items(), norms):
         median, p90 = norm or (0, 0)
         deviations = (F.col(name) - median) / max((p90 - median) / _P90_DEVIATIONS, least_spread)
         scores.append(
-            F.struct(deviations.alias("z"), F.lit(name).alias("signal"), F.lit(suspicion).alias("kind"))
+            F.struct(
+                deviations.alias("z"), F.lit(name).alias("signal"), F.lit(suspicion).alias("kind")
+            )
         )
     worst = F.greatest(*scores)
     flagged = worst["z"] > threshold

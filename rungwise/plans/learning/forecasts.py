@@ -23,6 +23,9 @@ STANDINGS_SPLIT = datetime(2024, 4, 6, 12)
 # No play earns more in an hour. Features are held to this, so a corrupt score cannot sway a fit.
 _MOST_PER_HOUR = 500
 
+# A gain from this minute of the hour on suggests that the player is still at the board.
+_LATE_FROM_MINUTE = 40
+
 
 def hourly_points(stats: DataFrame) -> DataFrame:
     """Per series and ``hour``: the last ``trophy``, the ``gain`` in the hour, and its late part.
@@ -32,25 +35,27 @@ def hourly_points(stats: DataFrame) -> DataFrame:
     points = readings(stats).groupBy(epoch_hour("ts").alias("hour"), *SERIES_KEYS).agg(
         F.max(F.struct("ts", "id", "trophy"))["trophy"].alias("trophy"),
         F.min("trophy").alias("lowest"),
-        F.max(F.when(F.minute("ts") < 40, F.col("trophy"))).alias("early"),
+        F.max(F.when(F.minute("ts") < _LATE_FROM_MINUTE, F.col("trophy"))).alias("early"),
     )
     start = F.coalesce(_during(F.max("trophy"), -1, -1), "lowest")
+    late_gain = difference("trophy", F.coalesce("early", start))
     return points.select(
         *SERIES_KEYS,
         "hour",
         "trophy",
         clamp(difference("trophy", start), 0, _MOST_PER_HOUR).alias("gain"),
-        clamp(difference("trophy", F.coalesce("early", start)), 0, _MOST_PER_HOUR).alias("late_gain"),
+        clamp(late_gain, 0, _MOST_PER_HOUR).alias("late_gain"),
     )
 
 
 def _during(aggregate: Column, first: int, last: int) -> Column:
     """An aggregate over the series' points from so many hours after this one to so many."""
-    return aggregate.over(Window.partitionBy(*SERIES_KEYS).orderBy("hour").rangeBetween(first, last))
+    by_hour = Window.partitionBy(*SERIES_KEYS).orderBy("hour")
+    return aggregate.over(by_hour.rangeBetween(first, last))
 
 
 def _examples(stats: DataFrame, hours: int) -> tuple[DataFrame, list[Column]]:
-    """The points that have one ``hours`` later, with the ``actual_gain`` until then; and features."""
+    """The points that have one ``hours`` later, with their ``actual_gain``; and the features."""
     scored = F.signum("gain")
     same_hours_yesterday = (1 - 24, hours - 24)
     history = {
@@ -82,7 +87,9 @@ def _split(examples: DataFrame, hours: int, split: datetime) -> tuple[DataFrame,
     return examples.where(labelled_in_time), examples.where(F.col("hour_start") >= instant(split))
 
 
-def forecast_gains(stats: DataFrame, hours: int = 3, split: datetime = STANDINGS_SPLIT) -> DataFrame:
+def forecast_gains(
+    stats: DataFrame, hours: int = 3, split: datetime = STANDINGS_SPLIT
+) -> DataFrame:
     """The predicted and actual gain over the next hours, for every point from ``split`` on."""
     examples, features = _examples(stats, hours)
     past, later = _split(examples, hours, split)
@@ -98,7 +105,8 @@ def trophy_gain_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_rest(stats: DataFrame, split: datetime = STANDINGS_SPLIT) -> DataFrame:
     """The chance of gaining nothing in the next hour, for every point from ``split`` on."""
     examples, features = _examples(stats, 1)
-    past, later = _split(examples.withColumn("rested", (F.col("actual_gain") <= 0).cast("int")), 1, split)
+    examples = examples.withColumn("rested", (F.col("actual_gain") <= 0).cast("int"))
+    past, later = _split(examples, 1, split)
     probability = fit_probability(past, features, "rested").alias("probability")
     return later.select(*SERIES_KEYS, "hour_start", "rested", probability)
 

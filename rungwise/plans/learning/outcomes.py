@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from rungwise.functions.clock import instant
 from rungwise.functions.columns import all_present, clamp, difference
-from rungwise.functions.sides import is_win, opposing, own, points
+from rungwise.functions.sides import RATINGS, RESULTS, is_win, opposing, own, points
 from rungwise.plans.games.polls import poll_intervals
-from rungwise.plans.games.results import RATINGS, RESULTS
 from rungwise.plans.learning.regression import fit_probability
 from rungwise.plans.models.games import STANDARD_RULES
 from rungwise.sources.tables import read_table, read_tables

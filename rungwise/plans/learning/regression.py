@@ -4,49 +4,43 @@ Training is a distributed aggregation, and only the coefficients come back. Scor
 inside generated code. Features must not be null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rungwise.sources.scratch import checkpoint
+
 # A light ridge penalty keeps rare and collinear features harmless.
 _PENALTY = 0.002
 
 
 def fit_mean(examples: DataFrame, features: Sequence[Column], label: str) -> Column:
-    """An expression for the label's expected value, by ridge regression in one pass."""
-    constant = _constant_label(examples, label, 0.0)
-    if constant is not None:
-        return constant
-    learner = LinearRegression(regParam=_PENALTY, solver="normal")
-    return _linear_score(learner.fit(_vectors(examples, features, label)), features)
+    """An expression for the label's expected value, by ridge regression."""
+    return _fit(examples, features, label, "gaussian", lambda score: score)
 
 
 def fit_probability(examples: DataFrame, features: Sequence[Column], label: str) -> Column:
     """An expression for the chance that a label of 0 or 1 is 1, by logistic regression."""
-    constant = _constant_label(examples, label, 0.5)
-    if constant is not None:
-        return constant
-    learner = LogisticRegression(regParam=_PENALTY, tol=1e-4)
-    return 1 / (1 + F.exp(-_linear_score(learner.fit(_vectors(examples, features, label)), features)))
-
-
-def _constant_label(examples: DataFrame, label: str, without_examples: float) -> Column | None:
-    """The only possible prediction if the examples leave nothing to learn."""
-    lowest, highest = examples.agg(F.min(label), F.max(label)).first()
-    if lowest != highest:
-        return None
-    return F.lit(without_examples if lowest is None else float(lowest))
-
-
-def _vectors(examples: DataFrame, features: Sequence[Column], label: str) -> DataFrame:
-    vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
-    return examples.select(vector.alias("features"), F.col(label).cast("double").alias("label"))
-
-
-def _linear_score(model, features: Sequence[Column]) -> Column:
-    terms = (float(weight) * feature.cast("double") for weight, feature in zip(model.coefficients, features))
-    return sum(terms, F.lit(float(model.intercept)))
+    return _fit(examples, features, label, "binomial", lambda score: 1 / (1 + F.exp(-score)))
+
+
+def _fit(
+    examples: DataFrame,
+    features: Sequence[Column],
+    label: str,
+    family: str,
+    response: Callable[[Column], Column],
+) -> Column:
+    """Fit a generalised linear model, or give a constant if there is nothing to learn from."""
+    features = [feature.cast("double") for feature in features]
+    vector = array_to_vector(F.array(*features)).alias("features")
+    training = checkpoint(examples.select(vector, F.col(label).cast("double").alias("label")))
+    lowest, highest = training.agg(F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        return response(F.lit(0.0)) if lowest is None else F.lit(lowest)
+    model = GeneralizedLinearRegression(family=family, regParam=_PENALTY, tol=1e-3).fit(training)
+    terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features))
+    return response(sum(terms, F.lit(float(model.intercept))))

@@ -20,11 +20,12 @@ _PRIOR_PLAYERS = 3
 
 
 def repertoires(games: DataFrame) -> DataFrame:
-    """One row per lower-cased ``player`` and ``opening_code`` of standard games, with its ``games``.
+    """The number of standard ``games`` per lower-cased ``player`` and ``opening_code``.
 
     However many games a player has, their rows here are bounded by the list of codes.
     """
-    standard = games.where(all_present("username", "opening_code") & (F.col("rules") == STANDARD_RULES))
+    named = games.where(all_present("username", "opening_code"))
+    standard = named.where(F.col("rules") == STANDARD_RULES)
     played = standard.groupBy(F.lower("username").alias("player"), "opening_code")
     return played.agg(F.count("*").alias("games"))
 
@@ -64,15 +65,18 @@ def recommend_openings(
         )
     )
     own = played.select("player", "opening_code")
-    styles = played.where(F.col("preference") <= mainstays).withColumnRenamed("opening_code", "mainstay")
+    styles = played.where(F.col("preference") <= mainstays)
+    styles = styles.withColumnRenamed("opening_code", "mainstay")
     followers = styles.groupBy("mainstay").agg(F.count("*").alias("followers"))
     share = F.col("count") / (F.col("followers") + _PRIOR_PLAYERS)
+    # Decimals add up alike in any order, so ties between candidates break the same way every time.
+    score = (share * share).cast("decimal(13,12)")
     affinities = checkpoint(
         styles.join(own, "player")
         .groupBy("mainstay", "opening_code")
         .count()
         .join(followers, "mainstay")
-        .select("mainstay", "opening_code", (share * share).alias("score"))
+        .select("mainstay", "opening_code", score.alias("score"))
     )
 
     advised = styles.where(F.col("codes") >= fewest_codes)
@@ -86,7 +90,7 @@ def recommend_openings(
     return (
         by_style.unionByName(by_popularity, allowMissingColumns=True)
         .groupBy("player", "opening_code")
-        .agg(F.sum(F.col("score").cast("decimal(18,12)")).alias("score"), F.min("popularity").alias("popularity"))
+        .agg(F.sum("score").alias("score"), F.min("popularity").alias("popularity"))
         .join(own, ["player", "opening_code"], "anti")
         .select("player", F.row_number().over(best_first).alias("place"), "opening_code")
         .where(F.col("place") <= places)
@@ -97,7 +101,7 @@ def _popularity(own: DataFrame) -> DataFrame:
     """Each code's place, from 1, by the number of players who use it."""
     codes = own.groupBy("opening_code").agg((-F.count("*")).alias("rarity"), F.lit(0).alias("list"))
     ranked = Series.of(checkpoint(codes), ["list"], ["rarity", "opening_code"])
-    return checkpoint(ranked.running_sum(popularity=F.lit(1)).rows().select("popularity", "opening_code"))
+    return checkpoint(ranked.running_sum(popularity=F.lit(1)).rows().drop("list", "rarity"))
 
 
 def opening_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def cluster_schedules(
     """
     profiles = checkpoint(scoring_profiles(stats, fewest_rises))
     blocks = {
-        block: -sum((F.col("profile")[h] for h in _HOURS if h * clusters // 24 == block), F.lit(0.0))
+        block: -sum(F.col("profile")[hour] for hour in _HOURS if hour * clusters // 24 == block)
         for block in range(clusters)
     }
     cluster = _cheapest(blocks)

@@ -105,4 +105,5 @@ def count_streaks(games: DataFrame, divisions: DataFrame) -> DataFrame:
 
 def win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each player's streaks in the active divisions."""
-    return publish("win_streaks", count_streaks(*read_tables(spark, data_dir, "games", "divisions")))
+    tables = read_tables(spark, data_dir, "games", "divisions")
+    return publish("win_streaks", count_streaks(*tables))

@@ -22,5 +22,6 @@ LEFT JOIN polls d ON d.division = p.division AND d.username = p.username
 LEFT JOIN polls e ON e.division = p.division AND e.username = p.username
     AND e.ts + to_minutes(2880) = p.ts
 WINDOW series AS (
-    PARTITION BY p.division, p.username ORDER BY p.ts NULLS LAST, p.id, a.id, b.id, c.id, d.id, e.id)
+    PARTITION BY p.division, p.username ORDER BY p.ts NULLS LAST, p.id, a.id, b.id, c.id, d.id,
+    e.id)
 QUALIFY p.ranking <= 20 OR p.username = 'AmberHeron7'

@@ -31,7 +31,10 @@ LOOKBACKS = {
     "trophy_1d": MINUTES_PER_DAY,
     "trophy_2d": 2 * MINUTES_PER_DAY,
 }
+
+# How many rows each sum of rest covers: the polls of a day or two, and the row itself.
 _POLLS_PER_DAY = MINUTES_PER_DAY // POLL_MINUTES
+REST_SUM_ROWS = {"downtime_1d": _POLLS_PER_DAY + 1, "downtime_2d": 2 * _POLLS_PER_DAY + 1}
 
 
 def align_standings(stats: DataFrame, divisions: DataFrame) -> DataFrame:
@@ -64,9 +67,8 @@ def build_overview(
     """Trophy gains and rolling rest time in active divisions, for the top and the watched players.
 
     Gains compare with the poll exactly an hour, a day and two days earlier, and are null without
-    one. A player stored twice in such a minute multiplies the row. The rest sums cover a day's or
-    two days' worth of earlier rows, plus the row itself. Rows outside the top still count in them,
-    so the filter comes last. ``carry`` names further columns of ``stats`` to keep.
+    one. A player stored twice in such a minute multiplies the row. Rows outside the top still count
+    in the sums of rest, so the filter comes last. ``carry`` names further columns to keep.
     """
     last_polls = stats.groupBy("division").agg(epoch_minute(F.max("ts")).alias("last_minute"))
     last_polls = checkpoint(last_polls.join(active_divisions(divisions), "division", "semi"))
@@ -82,7 +84,7 @@ def build_overview(
     return (
         match_exact_offsets(rows, stats.select(*SERIES_KEYS), "minute", "trophy", LOOKBACKS)
         .with_columns(downtime=downtime("trophy_5min", "trophy_15min"))
-        .trailing_sums("downtime", downtime_1d=_POLLS_PER_DAY + 1, downtime_2d=2 * _POLLS_PER_DAY + 1)
+        .trailing_sums("downtime", **REST_SUM_ROWS)
         .rows()
         .where((F.col("ranking") <= top_ranks) | F.col("username").isin(list(watched)))
         .select(

@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rungwise.operators.graph import both_ways, connected_components, shortest_paths
+from rungwise.operators.graph import (
+    both_ways,
+    connected_components,
+    shortest_paths,
+    with_end_values,
+)
 from rungwise.operators.skew import lookup
 from rungwise.plans.models.standings import WATCHED_PLAYER
 from rungwise.plans.pairings import meetings, victories
@@ -14,8 +19,8 @@ from rungwise.sources.tables import read_table
 def _named_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its component's smallest ``name`` and its ``size``."""
     labels = connected_components(edges.select("a", "b"))
-    components = labels.groupBy("label").agg(F.min("node").alias("name"), F.count("*").alias("size"))
-    return lookup(labels, checkpoint(components), ["label"], spread_by=["node"]).drop("label")
+    names = labels.groupBy("label").agg(F.min("node").alias("name"), F.count("*").alias("size"))
+    return lookup(labels, checkpoint(names), ["label"], spread_by=["node"]).drop("label")
 
 
 def find_pools(games: DataFrame) -> DataFrame:
@@ -45,11 +50,11 @@ def find_circles(
     """
     met = checkpoint(meetings(games))
     totals = checkpoint(both_ways(met).groupBy("node").agg(F.sum("games").alias("total")))
-    ties = _with_both_ends(met.where(F.col("games") >= tie_games), totals, "total")
-    ties = ties.where(F.col("games") >= tie_share * F.greatest("total_a", "total_b"))
+    ties = with_end_values(met.where(F.col("games") >= tie_games), totals, "total")
+    ties = ties.where(F.col("games") >= tie_share * F.greatest("a_total", "b_total"))
     members = checkpoint(_named_components(checkpoint(ties)))
 
-    inside = _with_both_ends(met, members, "name").where("name_a = name_b")
+    inside = with_end_values(met, members, "name").where("a_name = b_name")
     inside = both_ways(inside).groupBy("node").agg(F.sum("games").alias("inside_games"))
     members = checkpoint(members.join(totals, "node").join(inside, "node"))
     circles = members.groupBy("name").agg(
@@ -68,14 +73,6 @@ def find_circles(
     )
 
 
-def _with_both_ends(edges: DataFrame, nodes: DataFrame, value: str) -> DataFrame:
-    """The edges between the given nodes, with ``VALUE_a`` and ``VALUE_b``."""
-    for end, other_end in (("a", "b"), ("b", "a")):
-        values = nodes.select(F.col("node").alias(end), F.col(value).alias(f"{value}_{end}"))
-        edges = lookup(edges, values, [end], spread_by=[other_end])
-    return edges
-
-
 def opponent_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close circles of players who mostly play each other, as leads on arranged games."""
     return find_circles(read_table(spark, data_dir, "games"))

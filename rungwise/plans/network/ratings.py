@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rungwise.functions.columns import all_present
 from rungwise.functions.sides import expected_points
-from rungwise.operators.graph import Links, iterate
+from rungwise.operators.graph import NodeJoin, iterate
 from rungwise.operators.skew import lookup
 from rungwise.plans.pairings import scorecards, victories
 from rungwise.sources.scratch import checkpoint, scratch_table
@@ -15,59 +15,66 @@ from rungwise.sources.tables import read_table
 
 ITERATIONS = 20
 
+# The name of a helper node. It is upper-case, unlike that of any player.
+_POOL = "POOL"
+
 # Elo: everyone's first rating, the K factor, and the most that K times a day's games may be.
 FIRST_RATING = 1500.0
 K_FACTOR = 20
 DAILY_K_BUDGET = 700
 
 
-def rank_by_wins(games: DataFrame, damping: float = 0.85, iterations: int = ITERATIONS) -> DataFrame:
-    """PageRank in which every lost game passes a share of the loser's score to the winner.
+def rank_by_wins(
+    games: DataFrame, iterations: int = ITERATIONS, damping: float = 0.85
+) -> DataFrame:
+    """PageRank in which every lost game passes an equal share of the loser's score to the winner.
 
-    Unbeaten players pass their score to everyone. To spare each iteration a separate pass for that
-    sum, it is the score of one more node, the pool: whatever an unbeaten player receives, the pool
-    receives too, and it has an edge to every player. Its name is upper-case, unlike any player's.
+    Unbeaten players pass theirs to everyone, so the scores always add up to 1.
     """
-    pool = F.lit("POOL")
     beat = checkpoint(victories(games))
-    sides = F.stack(F.lit(2), "winner", F.lit(True), "loser", F.lit(False)).alias("player", "won")
+    none = F.lit(0).cast("long")
+    sides = F.stack(F.lit(2), "winner", "games", none, "loser", none, "games")
     players = checkpoint(
-        beat.select("games", sides)
+        beat.select(sides.alias("player", "wins", "losses"))
         .groupBy("player")
-        .agg(
-            F.sum(F.when(F.col("won"), F.col("games")).otherwise(0)).alias("wins"),
-            F.sum(F.when(F.col("won"), 0).otherwise(F.col("games"))).alias("losses"),
-        )
+        .agg(F.sum("wins").alias("wins"), F.sum("losses").alias("losses"))
     )
     size, unbeaten = players.agg(F.count("*"), F.count_if(F.col("losses") == 0)).first()
-    share = 1 / max(size, 1)
+    even_share = 1 / max(size, 1)
+    even_score = F.when(F.col("player") == _POOL, unbeaten * even_share).otherwise(even_share)
+    flows = checkpoint(_score_flows(beat, players, even_share))
+    equals = flows.select("player").distinct().withColumn("score", even_score)
 
-    losses = players.select(F.col("player").alias("loser"), "losses")
-    passed = lookup(beat, losses, ["loser"], spread_by=["winner"]).select(
-        F.col("loser").alias("player"), "winner", (F.col("games") / F.col("losses")).alias("weight")
-    )
-    passed = passed.union(players.select(pool, "player", F.lit(share)))
-    never_beaten = players.where("losses = 0").select(F.col("player").alias("winner"))
-    pooled = (
-        lookup(passed, never_beaten, ["winner"], "semi", ["player"])
-        .groupBy("player")
-        .agg(pool.alias("winner"), F.sum("weight").alias("weight"))
-    )
-    # This loop keeps the pool among the nodes even if everybody has lost a game.
-    loop = players.limit(1).select(pool, pool, F.lit(0.0))
-    links = Links(checkpoint(passed.union(pooled).union(loop)), "player", "winner")
-
-    even_score = F.when(F.col("player") == pool, unbeaten * share).otherwise(share)
+    join = NodeJoin(flows, ["giver", "player"], equals)
+    received = F.sum(F.col("giver_score") * F.col("share"))
+    update = ((1 - damping) * even_score + damping * received).alias("score")
 
     def step(scores: DataFrame, _: int) -> DataFrame:
-        received = F.sum(F.col("score") * F.col("weight")).alias("received")
-        score = (1 - damping) * even_score + damping * F.col("received")
-        totals = links.leaving(scores).groupBy(F.col("winner").alias("player")).agg(received)
-        return totals.select("player", score.alias("score"))
+        return join.at("giver", flows, scores, "score").groupBy("player").agg(update)
+
+    return players.join(iterate(equals, step, range(iterations)), "player")
 
-    nodes = players.select("player").union(loop.select(pool))
-    scores = iterate(nodes.withColumn("score", even_score), step, range(iterations))
-    return players.join(scores, "player")
+
+def _score_flows(beat: DataFrame, players: DataFrame, even_share: float) -> DataFrame:
+    """The ``share`` of each ``giver``'s score that each ``player`` receives.
+
+    The total score of the unbeaten is carried by one more node, so that no iteration needs a pass
+    of its own to sum it. This pool receives whatever they receive, and gives to all players alike.
+    """
+    pool = F.lit(_POOL)
+    losses = players.select(F.col("player").alias("loser"), "losses")
+    to_players = (
+        lookup(beat, losses, ["loser"], spread_by=["winner"])
+        .select("loser", "winner", F.col("games") / F.col("losses"))
+        .union(players.select(pool, "player", F.lit(even_share)))
+        .toDF("giver", "player", "share")
+    )
+    unbeaten = players.where("losses = 0").select("player")
+    to_unbeaten = lookup(to_players, unbeaten, ["player"], "semi", ["giver"])
+    to_pool = to_unbeaten.groupBy("giver").agg(pool, F.sum("share"))
+    # An empty loop keeps the pool among the nodes even if everybody has lost a game.
+    loop = players.sparkSession.range(1, numPartitions=1).select(pool, pool, F.lit(0.0))
+    return to_players.union(to_pool).union(loop)
 
 
 def win_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,28 +83,24 @@ def win_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_strengths(games: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
-    """Bradley-Terry strengths, by the update of Hunter, "MM algorithms" (2004).
+    """Bradley-Terry strengths by the minorise-maximise update of Hunter (2004).
 
     Everyone gets one virtual win and one loss against strength 1, which keeps the unbeaten finite
     and the winless positive.
     """
-    links = Links(checkpoint(scorecards(games)), "player", "opponent")
+    cards = checkpoint(scorecards(games))
+    equals = checkpoint(cards.select("player").distinct()).withColumn("strength", F.lit(1.0))
+    join = NodeJoin(cards, ["player", "opponent"], equals)
+    exposure = F.sum(F.col("games") / (F.col("player_strength") + F.col("opponent_strength")))
+    update = [
+        F.sum("games").alias("games"),
+        F.sum("points").alias("points"),
+        ((1 + F.sum("points")) / (2 / (F.max("player_strength") + 1) + exposure)).alias("strength"),
+    ]
 
     def step(players: DataFrame, _: int) -> DataFrame:
-        cards = links.leaving(players.select("player", "strength"))
-        exposure = F.sum(F.col("games") / (F.col("strength") + F.col("opposing")))
-        strength = (1 + F.sum("points")) / (2 / (F.max("strength") + 1) + exposure)
-        return (
-            links.with_far_end(cards, "strength", "opposing")
-            .groupBy("player")
-            .agg(
-                F.sum("games").alias("games"),
-                F.sum("points").alias("points"),
-                strength.alias("strength"),
-            )
-        )
-
-    equals = links.edges.select("player").distinct().withColumn("strength", F.lit(1.0))
+        return join.at_both_ends(cards, players, "strength").groupBy("player").agg(*update)
+
     return iterate(equals, step, range(iterations))
 
 
@@ -109,36 +112,31 @@ def player_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_elo(games: DataFrame) -> DataFrame:
     """Elo ratings after replaying the games with one rating period per UTC day.
 
-    Days must follow each other, but within one all players are rated at once. The games are stored
-    by day first, so each step reads only its own.
+    Days must follow each other, but within one all players are rated at once. The games are first
+    stored in the order of days, so each step reads only its own.
     """
     dated = games.where(all_present("end_time")).withColumn("day", F.col("end_time").cast("date"))
-    cards = scratch_table(scorecards(dated, "day").sortWithinPartitions("day"))
-    links = Links(cards, "player", "opponent")
+    cards = scratch_table(scorecards(dated, "day").orderBy("day", "player", "opponent"))
     days = sorted(day for (day,) in cards.select("day").distinct().collect())
-    players = checkpoint(
-        cards.groupBy("player").agg(
-            F.sum("games").alias("games"), F.count_distinct("day").alias("days_played")
-        )
+    totals = [F.sum("games").alias("games"), F.count_distinct("day").alias("days_played")]
+    players = checkpoint(cards.groupBy("player").agg(*totals))
+    newcomers = players.select("player").withColumns(
+        {"rating": F.lit(FIRST_RATING), "peak_rating": F.lit(None).cast("double")}
     )
+    join = NodeJoin(cards, ["player", "opponent"], newcomers)
+
+    expected = F.col("games") * expected_points("player_rating", "opponent_rating")
+    k_factor = F.least(F.lit(K_FACTOR), DAILY_K_BUDGET / F.sum("games"))
+    after_playing = F.max("rating") + k_factor * F.sum(F.col("points") - expected)
+    update = [
+        F.coalesce(after_playing, F.max("rating")).alias("rating"),
+        F.greatest(after_playing, F.max("peak_rating")).alias("peak_rating"),
+    ]
 
     def step(ratings: DataFrame, day: date) -> DataFrame:
-        played = links.leaving(ratings, cards.where(F.col("day") == day), "right")
-        expected = F.col("games") * expected_points("rating", "opposing")
-        k_factor = F.least(F.lit(K_FACTOR), DAILY_K_BUDGET / F.sum("games"))
-        rated = F.max("rating") + k_factor * F.sum(F.col("points") - expected)
-        return (
-            links.with_far_end(played, "rating", "opposing")
-            .groupBy("player")
-            .agg(
-                F.coalesce(rated, F.max("rating")).alias("rating"),
-                F.greatest(rated, F.max("peak_rating")).alias("peak_rating"),
-            )
-        )
-
-    newcomers = players.select(
-        "player", F.lit(FIRST_RATING).alias("rating"), F.lit(None).cast("double").alias("peak_rating")
-    )
+        played = join.at_both_ends(cards.where(F.col("day") == day), ratings, "rating")
+        return ratings.unionByName(played, allowMissingColumns=True).groupBy("player").agg(*update)
+
     return players.join(iterate(newcomers, step, days), "player")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rungwise.functions.columns import all_present
-from rungwise.functions.sides import is_win, points
+from rungwise.functions.sides import RESULTS, is_win, points
 
 
 def pairings(games: DataFrame) -> DataFrame:
@@ -34,10 +34,10 @@ def victories(games: DataFrame) -> DataFrame:
 
 def scorecards(games: DataFrame, *per: str) -> DataFrame:
     """The ``games`` and ``points`` of each ``player`` against each ``opponent``, both ways."""
-    white_points = points("white_result", "black_result")
+    white_points = points(*RESULTS)
     sides = F.stack(F.lit(2), "white", "black", white_points, "black", "white", 1 - white_points)
     return (
-        pairings(games.where(all_present("white_result", "black_result")))
+        pairings(games.where(all_present(*RESULTS)))
         .select(*per, sides.alias("player", "opponent", "points"))
         .groupBy(*per, "player", "opponent")
         .agg(F.count("*").alias("games"), F.sum("points").alias("points"))

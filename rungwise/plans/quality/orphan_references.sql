@@ -4,7 +4,8 @@ SELECT table_name, column_name, missing_value, count(*) AS child_rows FROM (
     UNION ALL
     SELECT 'games', 'division', division FROM games ANTI JOIN divisions d ON d.id = division
     UNION ALL
-    SELECT 'games', 'opening_code', opening_code FROM games ANTI JOIN openings ON code = opening_code
+    SELECT 'games', 'opening_code', opening_code FROM games
+    ANTI JOIN openings ON code = opening_code
     UNION ALL
     SELECT 'standings_pages', 'run_id', run_id::VARCHAR
     FROM standings_pages ANTI JOIN import_runs USING (run_id)

@@ -6,7 +6,7 @@ were how high, and when.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rungwise.functions.clock import epoch_minute
@@ -32,10 +32,9 @@ def complete_rows(stats: DataFrame) -> DataFrame:
     return readings(stats).where(all_present("ranking"))
 
 
-def reading_series(rows: DataFrame, sized_by: DataFrame | None = None) -> Series:
+def reading_series(rows: DataFrame) -> Series:
     """Standings rows as series in the order of polling, then of storing."""
-    keyed = None if sized_by is None else sized_by.select(*SERIES_KEYS)
-    return Series.of(rows, SERIES_KEYS, ["ts", "id"], keyed)
+    return Series.of(rows, SERIES_KEYS, ["ts", "id"])
 
 
 def steps(stats: DataFrame) -> DataFrame:
@@ -60,6 +59,16 @@ def last_stored_per_minute(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, ["minute", *SERIES_KEYS], F.desc("id"))
 
 
+def by_minute() -> WindowSpec:
+    """A series that has one row per ``minute`` at most, so that the calendar bounds its size."""
+    return Window.partitionBy(*SERIES_KEYS).orderBy("minute")
+
+
+def trophy_ago(minutes: int) -> Column:
+    """The trophies exactly so many minutes earlier, among rows that are unique per ``minute``."""
+    return F.max("trophy").over(by_minute().rangeBetween(-minutes, -minutes))
+
+
 def active_divisions(divisions: DataFrame) -> DataFrame:
     """The ids of the divisions being watched, in a column ``division``."""
     return divisions.where("is_active").select(F.col("id").alias("division"))

@@ -50,7 +50,7 @@ def latest_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_lead_spells(stats: DataFrame) -> DataFrame:
     """One row per run of snapshots with the same leader. It ends when the next spell starts."""
     firsts = stats.where((F.col("ranking") == 1) & all_present(*SERIES_KEYS, "ts"))
-    leaders = first_per_key(firsts.select("id", "ts", *SERIES_KEYS), ["ts", "division"], F.desc("id"))
+    leaders = first_per_key(firsts.drop("trophy", "ranking"), ["ts", "division"], F.desc("id"))
     takes_over = ~F.col("username").eqNullSafe(F.col("predecessor"))
     return (
         Series.of(checkpoint(leaders), ["division"], ["ts"])
@@ -86,17 +86,19 @@ def find_overtakes(
     listed = divisions.select(F.col("id").alias("division"), F.explode("players").alias("username"))
     listed = listed.withColumn("username", F.lower("username"))
     watched = divisions.where(F.size("players") > 0).select(F.col("id").alias("division"))
-    rows = lookup(stats.where(all_present("username", "ts", "ranking")), watched, ["division"], "semi")
+    ranked = stats.where(all_present("username", "ts", "ranking"))
+    rows = lookup(ranked, watched, ["division"], "semi")
     moves = _banded_moves(rows.withColumn("username", F.lower("username")), narrowest_band)
 
+    band = ["division", "ts", "band"]
     rivals = moves.select(
-        "division", "ts", "band", F.struct("username", "was", "ranking", "first_band").alias("rival")
+        *band, F.struct("username", "was", "ranking", "first_band").alias("rival")
     )
     was_behind = F.signum(difference("was", "rival.was"))
     is_behind = F.signum(difference("ranking", "rival.ranking"))
     return (
         lookup(moves, listed, SERIES_KEYS, "semi", spread_by=["ts"])
-        .join(rivals, ["division", "ts", "band"])
+        .join(rivals, band)
         .where(was_behind * is_behind < 0)
         .where(F.col("band") == F.greatest("first_band", "rival.first_band"))
         .select(

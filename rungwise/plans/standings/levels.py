@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rungwise.functions.clock import dashboard_day, dashboard_time, whole_seconds_between
 from rungwise.functions.columns import ALL, all_present, floor_div
-from rungwise.plans.readings import SERIES_KEYS, steps, with_division_columns
+from rungwise.operators.skew import lookup
+from rungwise.plans.readings import SERIES_KEYS, complete_rows, steps, with_division_columns
 from rungwise.sources.scratch import checkpoint
 from rungwise.sources.tables import read_tables
 
@@ -20,7 +21,7 @@ _QUANTILE_ACCURACY = 1000
 
 
 def scoring_by_hour(stats: DataFrame, divisions: DataFrame) -> DataFrame:
-    """Per level, weekday (Monday is 1) and dashboard hour: how often a step between polls scores."""
+    """Per level, weekday (Monday is 1) and dashboard hour: how often the steps of polls score."""
     local, scores = dashboard_time("ts"), F.col("gain") > 0
     cell = {"weekday": F.weekday(local.cast("date")) + 1, "hour": F.hour(local)}
     per_player = (
@@ -76,6 +77,38 @@ def level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_transitions(*read_tables(spark, data_dir, "division_stats", "divisions"))
 
 
+def trophies_by_place(
+    stats: DataFrame, divisions: DataFrame, closing_span: timedelta = timedelta(days=1)
+) -> DataFrame:
+    """Per level and ranking, the trophies that the place took at the close of a week.
+
+    An ended division counts with its last snapshot, if that lies within ``closing_span`` before the
+    end. Where several rows claim a place, the least of their scores was enough for it.
+    """
+    ended = checkpoint(divisions.where(F.col("end_time") < stats.agg(F.max("ts")).scalar()))
+    closing = with_division_columns(complete_rows(stats), ended, "level", "end_time").where(
+        F.col("ts").between(F.col("end_time") - closing_span, F.col("end_time"))
+    )
+    last_polls = checkpoint(closing.groupBy("division").agg(F.max("ts").alias("ts")))
+    return (
+        lookup(closing, last_polls, ["division", "ts"], "semi")
+        .groupBy("level", "ranking", "division")
+        .agg(F.min("trophy").alias("trophy"))
+        .groupBy("level", "ranking")
+        .agg(
+            F.count("*").alias("divisions"),
+            F.min("trophy").alias("lowest_trophy"),
+            F.avg("trophy").alias("mean_trophy"),
+            F.max("trophy").alias("highest_trophy"),
+        )
+    )
+
+
+def place_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trophies each finishing place has taken, as a target for a player's pace."""
+    return trophies_by_place(*read_tables(spark, data_dir, "division_stats", "divisions"))
+
+
 def estimate_players(stats: DataFrame, divisions: DataFrame) -> DataFrame:
     """Distinct players per level and day, with totals.
 

@@ -33,7 +33,8 @@ def gains_since_nearest(
     Unlike the overview, this compares with the nearest reading within a tolerance, so slow and
     missed polls leave no holes and repeated rows multiply nothing.
     """
-    rows = in_active_divisions(readings(stats), divisions).select("id", *SERIES_KEYS, "ts", "trophy")
+    rows = in_active_divisions(readings(stats), divisions)
+    rows = rows.select("id", *SERIES_KEYS, "ts", "trophy")
     matched = match_nearest_offsets(
         rows.withColumn("micros", epoch_micros("ts")),
         stats.select(*SERIES_KEYS),

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rungwise.functions.clock import MINUTES_PER_DAY, dashboard_minute, whole_seconds_between
@@ -11,25 +11,17 @@ from rungwise.operators.keyed import with_one_shuffle
 from rungwise.plans.models.standings import downtime
 from rungwise.plans.readings import (
     SERIES_KEYS,
+    by_minute,
     in_active_divisions,
     last_stored_per_minute,
     reading_series,
     readings,
+    trophy_ago,
     with_minute,
 )
 from rungwise.sources.tables import read_table, read_tables
 
 
-def _by_minute() -> WindowSpec:
-    """A series that has one row per minute at most, so that the calendar bounds its size."""
-    return Window.partitionBy(*SERIES_KEYS).orderBy("minute")
-
-
-def trophy_ago(minutes: int) -> Column:
-    """The trophies exactly so many minutes earlier, among rows that are unique per minute."""
-    return F.max("trophy").over(_by_minute().rangeBetween(-minutes, -minutes))
-
-
 def rest_by_clock(stats: DataFrame, divisions: DataFrame) -> DataFrame:
     """Per player and minute in active divisions, the rest and readings of the last 24 and 48 hours.
 
@@ -38,8 +30,8 @@ def rest_by_clock(stats: DataFrame, divisions: DataFrame) -> DataFrame:
     """
 
     def over_last(days: int, total: Column) -> Column:
-        until_now = total.over(_by_minute().rangeBetween(Window.unboundedPreceding, 0))
-        cutoff = _by_minute().rangeBetween(Window.unboundedPreceding, -days * MINUTES_PER_DAY)
+        until_now = total.over(by_minute().rangeBetween(Window.unboundedPreceding, 0))
+        cutoff = by_minute().rangeBetween(Window.unboundedPreceding, -days * MINUTES_PER_DAY)
         return until_now - F.coalesce(total.over(cutoff), F.lit(0))
 
     def sum_rest(rows: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 WITH marked AS (
     SELECT *, lead(id) OVER series IS NULL AS is_last,
-        if(trophy = lag(trophy) OVER series AND ts <= lag(ts) OVER series + INTERVAL 15 MINUTE, 0, 1)
+        if(trophy = lag(trophy) OVER series AND ts <= lag(ts) OVER series + INTERVAL 15 MINUTE, 0,
+            1)
             AS opens
     FROM (${readings})
     WINDOW series AS (PARTITION BY division, username ORDER BY ts, id)
 ), numbered AS (
-    SELECT *, sum(opens) OVER (PARTITION BY division, username ORDER BY ts, id) AS stretch FROM marked
+    SELECT *, sum(opens) OVER (PARTITION BY division, username ORDER BY ts, id) AS stretch
+    FROM marked
 )
 SELECT division, username, min(ts) AS rest_start, max(ts) AS rest_end,
     (epoch_us(max(ts)) - epoch_us(min(ts))) // 60000000 AS rest_minutes, trophy,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rungwise.operators.series import Series
+from rungwise.operators.skew import lookup
 from rungwise.plans.readings import with_division_columns
 from rungwise.sources.scratch import checkpoint
 from rungwise.sources.tables import read_tables
@@ -27,24 +28,15 @@ def find_divisions(games: DataFrame, divisions: DataFrame, stats: DataFrame) ->
         F.lit(_GAME).alias("event"),
     )
     listed = divisions.select(F.col("id").alias("division"), F.explode("players").alias("username"))
-    members = (
-        stats.select("division", "username")
-        .union(listed)
-        .distinct()
-        .select("division", F.lower("username").alias("player"))
-        .distinct()
-        .join(unassigned.select("player").distinct(), "player", "semi")
-    )
-    weeks = with_division_columns(
-        checkpoint(members),
-        divisions.where("start_time <= end_time"),
-        "start_time",
-        "end_time",
-        spread_by="player",
-    )
+    members = stats.select("division", "username").union(listed)
+    members = checkpoint(members.select("division", F.lower("username").alias("player")).distinct())
+    concerned = unassigned.select("player").distinct()
+    members = lookup(members, concerned, ["player"], "semi", spread_by=["division"])
+    proper = divisions.where("start_time <= end_time")
+    weeks = with_division_columns(members, proper, "start_time", "end_time", spread_by="player")
     bounds = F.stack(F.lit(2), "start_time", F.lit(_OPENS), "end_time", F.lit(_CLOSES))
     events = weeks.select("player", "division", "end_time", bounds.alias("at", "event"))
-    events = events.unionByName(unassigned, allowMissingColumns=True)
+    events = checkpoint(events.unionByName(unassigned, allowMissingColumns=True))
 
     # If just one week is open, it is the one that ends last among those that have opened.
     opened = F.when(F.col("event") == _OPENS, F.struct("end_time", "division"))

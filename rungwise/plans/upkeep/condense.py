@@ -22,7 +22,8 @@ def compact_standings(warehouse: Warehouse, stats: DataFrame) -> DataFrame:
 
 def standings_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standings rewritten as a clean table with one row per player and minute."""
-    return compact_standings(scratch_warehouse(spark), read_table(spark, data_dir, "division_stats"))
+    stats = read_table(spark, data_dir, "division_stats")
+    return compact_standings(scratch_warehouse(spark), stats)
 
 
 def validity_periods(stats: DataFrame) -> DataFrame:

@@ -3,25 +3,31 @@
 A division's slots run every five minutes from its first polled minute up to its last. A slot is
 present if any row was polled in that minute. Polls off that rhythm neither fill nor anchor a gap.
 
-No grid of slots is ever built: gaps are the distances between consecutive polled minutes. Windows
+Gaps are found without a grid of slots, as the distances between consecutive polled minutes. Windows
 run over those distinct minutes, which the calendar bounds however many players a division has.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rungwise.functions.clock import from_epoch_minute
-from rungwise.functions.columns import all_present, difference, floor_div
+from rungwise.functions.columns import ColumnOrName, all_present, as_column, difference, floor_div
+from rungwise.operators.keyed import with_one_shuffle
 from rungwise.operators.series import Series
-from rungwise.operators.skew import lookup
+from rungwise.operators.skew import balanced_join, hot_keys, lookup, split_hot
 from rungwise.plans.ingest.standings import appending_standings
 from rungwise.plans.models.standings import build_overview
 from rungwise.plans.readings import (
     POLL_MINUTES,
+    SERIES_KEYS,
     active_divisions,
     complete_rows,
     in_active_divisions,
     last_stored_per_minute,
+    readings,
+    trophy_ago,
     with_minute,
 )
 from rungwise.sources.scratch import checkpoint
@@ -41,21 +47,35 @@ def _polled_minutes(stats: DataFrame, divisions: DataFrame) -> DataFrame:
     )
 
 
-def _gaps(stats: DataFrame, divisions: DataFrame) -> DataFrame:
-    """Runs of absent slots, with the present slot ``before`` and, if any, ``after`` them."""
+def _present_slots(stats: DataFrame, divisions: DataFrame) -> DataFrame:
+    """Each present slot as ``before``, with the ``missing_slots`` up to the one ``after``."""
     slots = _polled_minutes(stats, divisions).where("on_slot").withColumnRenamed("minute", "before")
     after = F.lead("before").over(Window.partitionBy("division").orderBy("before"))
     unpolled = F.coalesce(F.col("after") - 1, "last") - F.col("before")
-    return (
-        slots.withColumn("after", after)
-        .select(*_GAP, "after", floor_div(unpolled, POLL_MINUTES).alias("missing_slots"))
-        .where(F.col("missing_slots") > 0)
-    )
+    missing_slots = floor_div(unpolled, POLL_MINUTES).alias("missing_slots")
+    return slots.withColumn("after", after).select(*_GAP, "after", missing_slots)
+
+
+def _gaps(stats: DataFrame, divisions: DataFrame) -> DataFrame:
+    """The present slots that are followed by absent ones, computed once."""
+    return checkpoint(_present_slots(stats, divisions).where(F.col("missing_slots") > 0))
+
+
+def _slot_time() -> Column:
+    return from_epoch_minute(F.col("before") + F.col("slot") * POLL_MINUTES)
+
+
+def _interpolate(
+    first: ColumnOrName, last: ColumnOrName, step: Column | int, steps: Column | int
+) -> Column:
+    """The trophies after so many of the equal steps between two counts, cut downward."""
+    return (as_column(first) + floor_div(difference(last, first) * step, steps)).cast("int")
 
 
 def _anchor_rows(stats: DataFrame, gaps: DataFrame) -> DataFrame:
     """The named players' rows at both ends of closed gaps, each with its gap."""
-    ends = gaps.where(all_present("after")).withColumn("minute", F.explode(F.array("before", "after")))
+    closed = gaps.where(all_present("after"))
+    ends = closed.withColumn("minute", F.explode(F.array("before", "after")))
     rows = with_minute(stats.where(all_present("ts", "username")))
     return lookup(rows, ends, ["division", "minute"]).select(
         *_GAP, "missing_slots", "minute", "id", "username", "trophy"
@@ -85,9 +105,31 @@ def active_division_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_coverage(*read_tables(spark, data_dir, "division_stats", "divisions"))
 
 
+def list_slots(stats: DataFrame, divisions: DataFrame) -> DataFrame:
+    """Every slot of the active divisions, with the nearest present slots at or around it."""
+    is_present = F.col("slot") == 0
+    slot = F.explode(F.sequence(F.lit(0), "missing_slots"))
+    return (
+        _present_slots(stats, divisions)
+        .withColumn("slot", slot)
+        .select(
+            "division",
+            _slot_time().alias("ts"),
+            is_present.alias("is_present"),
+            from_epoch_minute("before").alias("last_available"),
+            from_epoch_minute(F.expr("if(slot = 0, before, after)")).alias("next_available"),
+        )
+    )
+
+
+def poll_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An unbroken time axis for each active division, on which to chart its polls and outages."""
+    return list_slots(*read_tables(spark, data_dir, "division_stats", "divisions"))
+
+
 def describe_gaps(stats: DataFrame, divisions: DataFrame) -> DataFrame:
     """Each gap with its anchors and the number of players seen at both."""
-    gaps = checkpoint(_gaps(stats, divisions))
+    gaps = _gaps(stats, divisions)
     shared = (
         _anchor_rows(stats, gaps)
         .groupBy(*_GAP, "username")
@@ -116,25 +158,26 @@ def interpolate_gaps(stats: DataFrame, divisions: DataFrame) -> DataFrame:
     Trophies are interpolated in whole numbers, always downward. Players may have passed each other
     in the gap, so every slot is ranked afresh, with unknown scores first and ties by name.
     """
-    anchors = checkpoint(_anchor_rows(stats, checkpoint(_gaps(stats, divisions))))
-    opens_gap = F.col("minute") == F.col("before")
-    later = anchors.where(~opens_gap).select(
+    anchors = checkpoint(_anchor_rows(stats, _gaps(stats, divisions)))
+    crowded = hot_keys(anchors.select(*_GAP))
+    earlier = anchors.where("minute = before")
+    later = anchors.where("minute > before").select(
         *_GAP, "username", F.col("id").alias("later_id"), F.col("trophy").alias("later_trophy")
     )
-    gained = difference("later_trophy", "trophy") * F.col("slot")
-    trophy = F.col("trophy") + floor_div(gained, F.col("missing_slots") + 1)
+    join = DataFrame.join if crowded is None else balanced_join
+    trophy = _interpolate("trophy", "later_trophy", F.col("slot"), F.col("missing_slots") + 1)
     filled = (
-        anchors.where(opens_gap)
-        .join(later, [*_GAP, "username"])
+        join(earlier, later, [*_GAP, "username"])
         .withColumn("slot", F.explode(F.sequence(F.lit(1), "missing_slots")))
-        .withColumn("trophy", trophy.cast("int"))
+        .withColumn("trophy", trophy)
         .withColumn("deficit", F.bitwise_not("trophy"))
     )
     order = ["deficit", "username", "id", "later_id"]
-    ranked = Series.of(filled, [*_GAP, "slot"], order, sized_by=anchors.select(*_GAP))
-    return ranked.running_sum(ranking=F.lit(1)).rows().select(
+    slots = Series.of_parts(*split_hot(filled, crowded), [*_GAP, "slot"], order)
+    ranked = slots.running_sum(ranking=F.lit(1)).rows()
+    return ranked.select(
         "division",
-        from_epoch_minute(F.col("before") + F.col("slot") * POLL_MINUTES).alias("ts"),
+        _slot_time().alias("ts"),
         "username",
         "trophy",
         F.col("ranking").cast("int"),
@@ -155,6 +198,40 @@ def standings_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_gaps(warehouse, read_table(spark, data_dir, "divisions"))
 
 
+def backtest_interpolation(stats: DataFrame, spans: Sequence[int] = (10, 30, 120)) -> DataFrame:
+    """How well the repair would have guessed each real reading, had it been missed.
+
+    For each span, in minutes, a reading is taken to be the middle of a gap that long, and compared
+    with the value interpolated between the readings at both ends.
+    """
+
+    def errors(rows: DataFrame) -> DataFrame:
+        guesses = {
+            str(span): _interpolate(trophy_ago(span // 2), trophy_ago(-span // 2), 1, 2)
+            for span in spans
+        }
+        guessed = last_stored_per_minute(rows).withColumns(guesses)
+        return guessed.unpivot("trophy", list(guesses), "span", "guess")
+
+    error = F.abs(difference("guess", "trophy"))
+    return (
+        with_one_shuffle(with_minute(readings(stats)), stats.select(*SERIES_KEYS), errors)
+        .where(all_present("guess"))
+        .groupBy(F.col("span").cast("int").alias("span_minutes"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.avg((error == 0).cast("int")).alias("exact_share"),
+            F.avg(error).alias("mean_error"),
+            F.max(error).alias("max_error"),
+        )
+    )
+
+
+def gap_fill_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far interpolated trophies can be trusted as gaps get longer."""
+    return backtest_interpolation(read_table(spark, data_dir, "division_stats"))
+
+
 def build_repaired_overview(stats: DataFrame, divisions: DataFrame) -> DataFrame:
     """The overview of standings with one row per minute and no gaps; see ``is_filled``."""
     complete = in_active_divisions(complete_rows(stats), divisions)

@@ -116,7 +116,8 @@ def archive_entries(archives: DataFrame) -> DataFrame:
         required[f"{side}_username"] = json_text(entry[side]["username"])
         required[f"{side}_rating"] = json_number(entry[side]["rating"])
         required[f"{side}_result"] = json_text(entry[side]["result"])
-    optional = {n: json_text(entry[n]) for n in ("url", "time_control", "time_class", "rules", "pgn")}
+    texts = ("url", "time_control", "time_class", "rules", "pgn")
+    optional = {name: json_text(entry[name]) for name in texts}
 
     entries = _evaluate_once(listed, "entry", F.try_variant_get("item", "$", ARCHIVE_ENTRY))
     entries = entries.select(

@@ -34,7 +34,8 @@ class Manifests:
 
     def names_in(self, folder: str) -> list[str]:
         """The names in a folder below the root."""
-        return sorted(item.getPath().getName() for item in self._files.listStatus(self._path(folder)))
+        listing = self._files.listStatus(self._path(folder))
+        return sorted(item.getPath().getName() for item in listing)
 
     def latest_version(self) -> int:
         """The newest version, or 0. Versions have no gaps, so a search replaces a long listing."""

@@ -183,7 +183,8 @@ class Warehouse:
         folder = f"{write.table}/{self.version + 1:012d}-{uuid4().hex[:8]}"
         if write.part_by:
             parted = write.rows.withColumn(_PART, _part_column(write.part_by))
-            parted.hint("rebalance", _PART).write.partitionBy(_PART).parquet(f"{self.root}/{folder}")
+            writer = parted.hint("rebalance", _PART).write.partitionBy(_PART)
+            writer.parquet(f"{self.root}/{folder}")
             names = self._manifests.names_in(folder)
             folders = [f"{folder}/{name}" for name in names if name.startswith(_PART)]
         else:

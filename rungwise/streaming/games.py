@@ -38,7 +38,8 @@ def follow_form(warehouse: Warehouse, games: DataFrame, every: str | None = None
             opposing("rating").alias("rating_sum"),
             opposing("rating").isNotNull().cast("int").alias("rated_games"),
         )
-        return [warehouse.accumulating(SLIDING_FORM, rows, keys, summarise, "to_date(window_start)")]
+        part_by = "to_date(window_start)"
+        return [warehouse.accumulating(SLIDING_FORM, rows, keys, summarise, part_by)]
 
     follow(SLIDING_FORM, games, warehouse, plan, every)
 
@@ -59,7 +60,8 @@ def follow_sessions(warehouse: Warehouse, games: DataFrame, every: str | None =
 
     def merge(sessions: DataFrame) -> DataFrame:
         counts = {"games": F.sum, "wins": F.sum}
-        return merge_spans(sessions, ["username"], "session_start", "session_end", LONGEST_PAUSE, counts)
+        bounds = ("session_start", "session_end")
+        return merge_spans(sessions, ["username"], *bounds, LONGEST_PAUSE, counts)
 
     def plan(batch: DataFrame) -> list[Write]:
         arrived, part_by = merge(single_game_sessions(batch)), "to_date(session_start)"
@@ -70,8 +72,11 @@ def follow_sessions(warehouse: Warehouse, games: DataFrame, every: str | None =
             (F.min("session_start") - LONGEST_PAUSE).alias("earliest"),
             (F.max("session_end") + LONGEST_PAUSE).alias("latest"),
         )
+        # This filter reaches the scan, which then skips the days that lie before the whole batch.
+        is_recent = F.col("session_end") >= reach.agg(F.min("earliest")).scalar()
+        recent = warehouse.read(LIVE_SESSIONS).where(is_recent)
         nearby = checkpoint(
-            lookup(warehouse.read(LIVE_SESSIONS), reach, ["username"], spread_by=["session_start"])
+            lookup(recent, reach, ["username"], spread_by=["session_start"])
             .where("session_end >= earliest AND session_start <= latest")
             .select(*arrived.columns)
         )

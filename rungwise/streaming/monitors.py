@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rungwise.functions.clock import whole_seconds_between
 from rungwise.functions.columns import all_present
+from rungwise.operators.keyed import in_id_range
 from rungwise.operators.skew import lookup
 from rungwise.operators.spans import merge_spans
 from rungwise.plans.readings import POLL_MINUTES, in_active_divisions
@@ -40,11 +41,13 @@ def follow_outages(
         )
         if POLLED_STRETCHES in warehouse:
             polls = polls.unionByName(warehouse.read(POLLED_STRETCHES))
-        stretches = checkpoint(merge_spans(polls, ["division"], "first_poll", "last_poll", LONGEST_SILENCE))
+        stretches = merge_spans(polls, ["division"], "first_poll", "last_poll", LONGEST_SILENCE)
+        stretches = checkpoint(stretches)
+        present = stretches.agg(F.max("last_poll")).scalar()
         next_poll = F.lead("first_poll").over(Window.partitionBy("division").orderBy("first_poll"))
         outages = (
             stretches.withColumn("next_poll", next_poll)
-            .withColumn("until", F.coalesce("next_poll", stretches.agg(F.max("last_poll")).scalar()))
+            .withColumn("until", F.coalesce("next_poll", present))
             .where(F.col("until") - F.col("last_poll") > LONGEST_SILENCE)
             .withColumn("silent_seconds", whole_seconds_between("last_poll", "until"))
             .drop("first_poll", "until")
@@ -74,6 +77,10 @@ def follow_run_pages(
     last runs. So the streams are united, and a run is matched again whenever it or a page lands.
     """
 
+    def stored_for(table: str, run_ids: DataFrame, columns: list[str]) -> DataFrame:
+        stored = in_id_range(warehouse.read(table), run_ids, "run_id")
+        return lookup(stored, run_ids, ["run_id"], "semi", spread_by=columns).select(*columns)
+
     def plan(batch: DataFrame) -> list[Write]:
         batch = checkpoint(batch)
         is_page = all_present("page_id")
@@ -82,10 +89,8 @@ def follow_run_pages(
         seen = arrived = batch.where(is_page).select("page_id", "run_id", "fetched_at").distinct()
         if RUN_PAGES in warehouse:
             touched = checkpoint(batch.select("run_id").distinct())
-            earlier_runs = warehouse.read(RUN_PAGES).select(*runs.columns)
-            earlier_pages = warehouse.read(PAGE_ARRIVALS)
-            runs = runs.unionByName(lookup(earlier_runs, touched, ["run_id"], "semi")).distinct()
-            seen = seen.unionByName(lookup(earlier_pages, touched, ["run_id"], "semi", ["page_id"]))
+            runs = runs.union(stored_for(RUN_PAGES, touched, runs.columns)).distinct()
+            seen = seen.union(stored_for(PAGE_ARRIVALS, touched, seen.columns))
         matched = match_pages(checkpoint(runs), seen)
         return [
             warehouse.inserting(PAGE_ARRIVALS, arrived, ["page_id"]),
@@ -103,7 +108,10 @@ def match_pages(runs: DataFrame, pages: DataFrame) -> DataFrame:
         lookup(pages, runs.select("run_id", "run_at"), ["run_id"], spread_by=["page_id"])
         .where(F.col("fetched_at").between(F.col("run_at"), F.col("run_at") + PAGE_DEADLINE))
         .groupBy("run_id")
-        .agg(F.count_distinct("page_id").alias("attempts"), F.min("fetched_at").alias("first_page_at"))
+        .agg(
+            F.count_distinct("page_id").alias("attempts"),
+            F.min("fetched_at").alias("first_page_at"),
+        )
     )
     matched = runs.join(timely, "run_id", "left").fillna({"attempts": 0})
     return matched.withColumn("missed", F.col("attempts") == 0)

@@ -42,4 +42,5 @@ def follow(
         query.stop()
     if name not in warehouse.notes:
         # Nothing has landed yet. An empty batch creates the tables, so that they can be read.
-        warehouse.commit(*plan(warehouse.spark.createDataFrame([], stream.schema)), notes={name: -1})
+        nothing = warehouse.spark.createDataFrame([], stream.schema)
+        warehouse.commit(*plan(nothing), notes={name: -1})

@@ -16,9 +16,9 @@ from rungwise.plans.readings import (
     in_active_divisions,
     last_stored_per_minute,
     readings,
+    trophy_ago,
     with_minute,
 )
-from rungwise.plans.standings.rest import trophy_ago
 from rungwise.sources.scratch import checkpoint
 from rungwise.sources.tables import read_table, stream_table
 from rungwise.sources.warehouse import Warehouse, Write, scratch_warehouse
@@ -99,7 +99,8 @@ def follow_trophy_deltas(
             needed = _shifted(hours, -1, 0, 1)
             stored = warehouse.read_near(TROPHY_DELTAS, needed.withColumnRenamed("hour", "ts"))
             context = _within(stored.select(*arrived.columns), needed)
-            redone = _within(checkpoint(compute(arrived.unionByName(context))), _shifted(hours, 0, 1))
+            computed = checkpoint(compute(arrived.unionByName(context)))
+            redone = _within(computed, _shifted(hours, 0, 1))
         return [warehouse.upserting(TROPHY_DELTAS, redone, [*SERIES_KEYS, "ts"], "to_date(ts)")]
 
     follow(TROPHY_DELTAS, stats, warehouse, plan, every)

@@ -1,7 +1,8 @@
 WITH polls AS (
     SELECT DISTINCT division, ts FROM (${active_rows}) WHERE ts IS NOT NULL
 ), silences AS (
-    SELECT division, ts AS last_poll, lead(ts) OVER (PARTITION BY division ORDER BY ts) AS next_poll,
+    SELECT division, ts AS last_poll, lead(ts) OVER (PARTITION BY division ORDER BY ts)
+        AS next_poll,
         epoch_us(coalesce(next_poll, max(ts) OVER ())) - epoch_us(ts) AS micros
     FROM polls
 )

@@ -100,7 +100,9 @@ def _games(random):
 
 
 def _opening_lines():
-    lines = ["A00,Again", 'Z01,"x, ""y"""', 'Z02,""', ",", " Z03 , é ", "Z04", "Z05,a,b", "", "#Z6,x"]
+    lines = [
+        "A00,Again", 'Z01,"x, ""y"""', 'Z02,""', ",", " Z03 , é ", "Z04", "Z05,a,b", "", "#Z6,x"
+    ]
     return [{"line_no": 9000 + n, "line_text": f"{line}\r"} for n, line in enumerate(lines)]
 
 
@@ -142,7 +144,9 @@ def _archives():
     )
     loser = {"username": "ann", "rating": "0900", "result": "timeout"}
     return [
-        archive(1, 1, entry("twice"), entry("twice", rules="chess960"), entry("stored", white=loser)),
+        archive(
+            1, 1, entry("twice"), entry("twice", rules="chess960"), entry("stored", white=loser)
+        ),
         archive(2, 2, entry("twice", url=None), entry("lost", at(95), white=loser), player="ANN"),
         archive(3, 1, entry("first", WEEK_START), entry("early", WEEK_START - SECOND)),
         archive(4, 1, entry("last", WEEK_END, pgn=tags), entry("late", WEEK_END + SECOND, pgn=7)),

@@ -21,7 +21,9 @@ def test_landed_page_reaches_the_export(spark, landing, tmp_path, capsys):
     assert "loaded" in capsys.readouterr().out
     main(["repair", f"--warehouse={warehouse}"])
 
-    main([f"--output={tmp_path}/coverage", "run", "active_division_coverage", f"--data={warehouse}"])
+    main(
+        [f"--output={tmp_path}/coverage", "run", "active_division_coverage", f"--data={warehouse}"]
+    )
     assert spark.read.parquet(f"{tmp_path}/coverage").first().coverage == 1
 
     main(["export", f"--data={warehouse}", f"--target={tmp_path}/export"])

@@ -4,7 +4,8 @@ import pytest
 
 from rungwise import jobs
 from rungwise.definitions import is_defined
-from tests.support import assert_as_defined
+from tests.rows import at, division, standing
+from tests.support import assert_as_defined, land
 
 # Streams are held to their definitions where they are cut into batches.
 BATCH_JOBS = [name for name in jobs.__all__ if is_defined(name) and not name.startswith("stream_")]
@@ -33,6 +34,14 @@ def test_plans_for_large_data_give_the_same_rows(spark, sample_dir, at_scale, na
     assert_as_defined(getattr(jobs, name)(spark, sample_dir), name, sample_dir)
 
 
+@pytest.mark.parametrize("name", ["standings_overview", "standings_gap_fill"])
+def test_a_hot_group_of_copies_multiplies_as_defined(spark, landing, at_scale, name):
+    rows = [standing(at(minute), 3) for minute in (0, 10, 30, 75)]
+    rows += [standing(ts, copy % 5) for ts in (at(15), None) for copy in range(20)]
+    land(landing, divisions=[division()], division_stats=rows)
+    assert_as_defined(getattr(jobs, name)(spark, landing), name, landing)
+
+
 def test_appended_standings_are_the_entries_of_sound_pages(spark, sample_dir):
     appended = jobs.standings_append(spark, sample_dir)
     assert_as_defined(appended.drop("id"), "snapshot_rows", sample_dir)

@@ -45,7 +45,9 @@ def test_player_is_the_segment_after_the_last_marker(spark):
 
 def test_only_one_whole_json_object_is_read(spark):
     whole = ["{}", ' {"a": [1]}\n', '{"other": null}']
-    broken = [None, "", "null", "[{}]", '"{}"', "{'a': 1}", '{"a": 1', "{} x", "{}{}", "{},{}", "{}]}]"]
+    broken = [
+        None, "", "null", "[{}]", '"{}"', "{'a': 1}", '{"a": 1', "{} x", "{}{}", "{},{}", "{}]}]"
+    ]
     cases = dict.fromkeys(whole, True) | dict.fromkeys(broken, False)
     check(spark, lambda text: parse_object(text, "struct<a: variant>").isNotNull(), cases)
 
@@ -57,13 +59,26 @@ def test_only_one_whole_json_object_is_read(spark):
         (
             json_number,
             {"-5": -5, '"007"': 7, "2147483647": 2**31 - 1},
-            ["2147483648", '"2147483648"', "1.0", "1e2", '"-5"', '" 5"', '"5\\n"', '"٣"', '""', "true"],
+            [
+                "2147483648",
+                '"2147483648"',
+                "1.0",
+                "1e2",
+                '"-5"',
+                '" 5"',
+                '"5\\n"',
+                '"٣"',
+                '""',
+                "true",
+            ],
         ),
         (json_time, {"60": datetime(1970, 1, 1, 0, 1)}, ['"60"', "60.5", str(2**62), str(2**70)]),
     ],
 )
 def test_json_value_of_another_type_counts_as_absent(spark, reader, accepted, absent):
-    cases = {f'{{"a": {text}}}': value for text, value in (accepted | dict.fromkeys(absent)).items()}
+    cases = {
+        f'{{"a": {text}}}': value for text, value in (accepted | dict.fromkeys(absent)).items()
+    }
     check(spark, lambda text: reader(parse_object(text, "struct<a: variant>")["a"]), cases)
 
 
@@ -77,7 +92,8 @@ def test_attribute_comes_from_the_first_element_with_exactly_that_id(spark):
             "<SECTION DATA-JSON='a > \"b\"'\n  ID = board/ id=x><i id=board data-json=2>": "2",
             "<b data-json='a > \"b\"'\n  id='board' />": 'a > "b"',
             '<p data-id="board" data-json="no"><p title=\' id="board"\' data-json="no">': None,
-            '<!-- <p id="board" data-json="no"> --><p id="board" x-data-json="no" data-json="">': "",
+            '<!-- <p id="board" data-json="no"> -->': None,
+            '<p id="board" x-data-json="no" data-json="">': "",
             """<script>w('<p id="board" data-json="no">')</script><p id=board data-json=3>""": "3",
             '<p id="board"><p id="board" data-json="no">': None,
             '<p hidden id="board" data-json="cut off > here': None,
@@ -88,7 +104,12 @@ def test_attribute_comes_from_the_first_element_with_exactly_that_id(spark):
 
 
 def test_character_references_are_decoded_once(spark):
-    texts = ["&quot;&#34;&#x22;&#X22;&#0034;", "&amp;quot; &amp;amp;", "&apos;&#39;&eacute;&#x1F600;", "a & b"]
+    texts = [
+        "&quot;&#34;&#x22;&#X22;&#0034;",
+        "&amp;quot; &amp;amp;",
+        "&apos;&#39;&eacute;&#x1F600;",
+        "a & b",
+    ]
     assert evaluate(spark, decode_references, *texts) == [html.unescape(text) for text in texts]
 
 
@@ -96,12 +117,20 @@ def test_opening_tags_tell_an_empty_value_from_a_missing_one(spark):
     check(
         spark,
         pgn.opening_code,
-        {'[ECO ""]': "", "1. e4": None, None: None, '[ECO "A1"]\r[X "y"]\n[ECO "B2"]': 'A1"]\r[X "y'},
+        {
+            '[ECO ""]': "",
+            "1. e4": None,
+            None: None,
+            '[ECO "A1"]\r[X "y"]\n[ECO "B2"]': 'A1"]\r[X "y',
+        },
     )
     check(
         spark,
         pgn.opening_name,
-        {f'[ECOUrl "{pgn.OPENINGS_URL}Odd-Gambit"]': "Odd Gambit", '[ECOUrl "https://x/A-B"]': None},
+        {
+            f'[ECOUrl "{pgn.OPENINGS_URL}Odd-Gambit"]': "Odd Gambit",
+            '[ECOUrl "https://x/A-B"]': None,
+        },
     )
 
 
@@ -109,5 +138,8 @@ def test_moves_leave_out_numbers_comments_and_scores(spark):
     check(
         spark,
         pgn.moves,
-        {'[A "b"]\r\n\r\n1. e4{x}1... c5 2.Nf3 0-0 1/2-1/2': ["e4", "c5", "2.Nf3", "0-0"], "1. e4": None},
+        {
+            '[A "b"]\r\n\r\n1. e4{x}1... c5 2.Nf3 0-0 1/2-1/2': ["e4", "c5", "2.Nf3", "0-0"],
+            "1. e4": None,
+        },
     )

@@ -42,7 +42,8 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, sample_dir):
         WHERE ts >= start_time AND level IS NOT NULL AND trophy IS NOT NULL GROUP BY ALL""",
     )
     scores = {(g["level"], g["day_no"]): np.array(g["scores"]) for g in groups.to_pylist()}
-    for level, day_no, readings, *estimates in jobs.approx_trophy_quantiles(spark, sample_dir).collect():
+    result = jobs.approx_trophy_quantiles(spark, sample_dir)
+    for level, day_no, readings, *estimates in result.collect():
         group = scores.pop((level, day_no))
         assert readings == len(group)
         for share, value in zip((0.5, 0.9, 0.99), estimates):
@@ -71,7 +72,10 @@ def test_similar_repertoires_match_a_comparison_of_all_pairs(spark, either_way):
 
 def test_win_probabilities_beat_the_base_rate(spark, data_root):
     tables = data_root / "sf0.01"
-    past = run_sql(tables, f"SELECT avg((white_result = 'win')::INT) FROM games WHERE end_time < '{GAMES_SPLIT}'")
+    past = run_sql(
+        tables,
+        f"SELECT avg((white_result = 'win')::INT) FROM games WHERE end_time < '{GAMES_SPLIT}'",
+    )
     scored = jobs.win_probability_model(spark, tables).toPandas()
     assert scored.probability.between(0, 1).all()
     assert error_ratio(scored.white_won, scored.probability, past[0][0].as_py()) < 0.9
@@ -79,14 +83,20 @@ def test_win_probabilities_beat_the_base_rate(spark, data_root):
 
 def test_odd_games_get_a_probability_even_without_training_data(spark):
     rows = [game(GAMES_SPLIT, time_class=None, rules="go", white_rating=2**31 - 1), game(None)]
-    assert values(predict_white_wins(frame(spark, "games", rows)), "white_won", "probability") == [(1, 0.5)]
+    scored = predict_white_wins(frame(spark, "games", rows))
+    assert values(scored, "white_won", "probability") == [(1, 0.5)]
 
 
 @pytest.mark.parametrize(
     "job, hours, label, most_error",
-    [(jobs.trophy_gain_forecast, 3, "gain", 0.9), (jobs.rest_prediction, 1, "(gain <= 0)::INT", 0.85)],
+    [
+        (jobs.trophy_gain_forecast, 3, "gain", 0.9),
+        (jobs.rest_prediction, 1, "(gain <= 0)::INT", 0.85),
+    ],
 )
-def test_forecasts_cover_every_later_point_and_beat_the_mean(spark, data_root, job, hours, label, most_error):
+def test_forecasts_cover_every_later_point_and_beat_the_mean(
+    spark, data_root, job, hours, label, most_error
+):
     tables = data_root / "sf0.01"
     points = run_sql(
         tables,
@@ -103,8 +113,13 @@ def test_forecasts_cover_every_later_point_and_beat_the_mean(spark, data_root, j
 def test_later_rows_do_not_reach_a_prediction(spark, data_root, predict):
     stats = read_table(spark, data_root / "sf0.01", "division_stats")
     is_future = F.col("ts") >= instant(STANDINGS_SPLIT + timedelta(hours=1))
-    altered = stats.withColumn("trophy", F.when(is_future, F.minute("ts")).otherwise(F.col("trophy")))
-    first_hours = [predict(rows).where(F.col("hour_start") == instant(STANDINGS_SPLIT)) for rows in (stats, altered)]
+    altered = stats.withColumn(
+        "trophy", F.when(is_future, F.minute("ts")).otherwise(F.col("trophy"))
+    )
+    first_hours = [
+        predict(rows).where(F.col("hour_start") == instant(STANDINGS_SPLIT))
+        for rows in (stats, altered)
+    ]
     original, repeated = ({row[:2]: row[-1] for row in rows.collect()} for rows in first_hours)
     assert original and repeated == pytest.approx(original, abs=1e-6)
 
@@ -141,8 +156,13 @@ def scoring(name, hours, per_poll=3):
 def test_schedules_use_all_clusters_even_if_everyone_plays_at_night(spark):
     hours = {"a1": [0], "a2": [0], "b": [2], "c": [4], "d1": [1, 3, 5], "d2": [1, 3, 5, 6]}
     rows = [row for name in hours for row in scoring(name, hours[name])] + scoring("idle", [])
-    result = {row.username: row for row in cluster_schedules(frame(spark, "division_stats", rows)).collect()}
-    assert {name: row.rises for name, row in result.items()} == {n: 12 * len(h) for n, h in hours.items()}
+    result = {
+        row.username: row
+        for row in cluster_schedules(frame(spark, "division_stats", rows)).collect()
+    }
+    assert {name: row.rises for name, row in result.items()} == {
+        n: 12 * len(h) for n, h in hours.items()
+    }
     assert {row.cluster for row in result.values()} == {0, 1, 2, 3}
     profiles = {name: np.bincount(hours[name], minlength=24) / len(hours[name]) for name in hours}
     for name, row in result.items():
@@ -154,9 +174,9 @@ def test_recommendations_beat_the_most_popular_codes(spark, data_root):
     tables = data_root / "sf0.1"
     known, later = defaultdict(set), defaultdict(set)
     for row in stored_rows(tables, "games"):
-        if row["rules"] == "chess" and None not in (row["username"], row["opening_code"], row["end_time"]):
-            period = known if row["end_time"] < GAMES_SPLIT else later
-            period[row["username"].lower()].add(row["opening_code"])
+        name, code, end_time = row["username"], row["opening_code"], row["end_time"]
+        if row["rules"] == "chess" and None not in (name, code, end_time):
+            (known if end_time < GAMES_SPLIT else later)[name.lower()].add(code)
     users = Counter(code for codes in known.values() for code in codes)
     popular = sorted(users, key=lambda code: (-users[code], code))
 
@@ -166,12 +186,15 @@ def test_recommendations_beat_the_most_popular_codes(spark, data_root):
     assert set(advice) == {player for player in known if len(known[player]) >= 3}
     assert all(len(codes - known[player]) == 5 for player, codes in advice.items())
     hits = sum(bool(advice[player] & later[player]) for player in advice)
-    plain_hits = sum(bool({*[c for c in popular if c not in known[p]][:5]} & later[p]) for p in advice)
+    plain_hits = sum(
+        bool({*[c for c in popular if c not in known[p]][:5]} & later[p]) for p in advice
+    )
     assert hits > plain_hits
 
 
 def test_all_new_codes_are_recommended_if_there_are_few(spark, at_scale):
-    rows = [game(opening_code=code) for code in "ABC"] + [game(white="bob", opening_code=c) for c in "DE"]
+    rows = [game(opening_code=code) for code in "ABC"]
+    rows += [game(white="bob", opening_code=code) for code in "DE"]
     rows.append(game(GAMES_SPLIT, opening_code="F"))
     advice = recommend_openings(frame(spark, "games", rows))
     assert values(advice, *advice.columns) == [("ann", 1, "D"), ("ann", 2, "E")]

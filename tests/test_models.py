@@ -19,7 +19,9 @@ def divisions(spark):
 
 
 def test_overview_compares_with_exact_offsets_and_multiplies_on_repeats(spark, divisions):
-    rows = [standing(at(0), 1), standing(at(0, 30), 2), standing(at(60, 5), 10), standing(at(61), 11)]
+    rows = [
+        standing(at(0), 1), standing(at(0, 30), 2), standing(at(60, 5), 10), standing(at(61), 11)
+    ]
     overview = build_overview(frame(spark, "division_stats", rows), divisions)
     assert values(overview.where("trophy >= 10"), "ts", "delta_60min", "is_most_recent") == [
         (at(120), 8, 0),
@@ -71,14 +73,17 @@ def test_streaks_include_the_game_that_broke_the_one_before(spark, divisions):
 def test_a_pause_of_over_twenty_minutes_is_no_duration(spark):
     ends = [at(0), at(20), at(40, 1), at(40, 1), None]
     timed = with_duration(frame(spark, "games", [game(end) for end in ends]))
-    assert [duration for _, duration in values(timed, "id", "duration")] == [None, 1200, None, 0, None]
+    assert [duration for _, duration in values(timed, "id", "duration")] == [
+        None, 1200, None, 0, None
+    ]
 
 
 def test_user_is_black_unless_spelled_exactly_and_variants_get_no_opening(spark):
     rows = [game(), game(username="ANN"), game(rules="chess960")]
     openings = frame(spark, "openings", [("A00", "Rare Opening")])
     games = from_user_side(frame(spark, "games", rows), openings)
-    assert [row[1:] for row in values(games, "id", "user_color", "user_rating", "opening_short")] == [
+    sides = values(games, "id", "user_color", "user_rating", "opening_short")
+    assert [side[1:] for side in sides] == [
         ("white", 1500, "Rare Opening"),
         ("black", 1400, "Rare Opening"),
         ("white", 1500, None),

@@ -19,7 +19,11 @@ def rows():
     crowd = [f"p{number}" for number in range(25)] + ["Hub", "HUB", "hub"] * 8
     results = ["win", "win", "timeout", "timeout", "agreed", None]
     games = [
-        game(at(random.choice([0, 0, 0, 1500, 4000])), random.choice(results), *random.sample(crowd, 2))
+        game(
+            at(random.choice([0, 0, 0, 1500, 4000])),
+            random.choice(results),
+            *random.sample(crowd, 2),
+        )
         for _ in range(200)
     ]
     games += [game(at(0), "win", *link) for link in pairwise(["hub", *"zyxwvu"])]
@@ -43,7 +47,8 @@ def victories(rows):
 def scored_sides(rows):
     for white, black, row in pairings(rows):
         if row["white_result"] and row["black_result"]:
-            points = 1 if row["white_result"] == "win" else 0 if row["black_result"] == "win" else 0.5
+            points = 0 if row["black_result"] == "win" else 0.5
+            points = 1 if row["white_result"] == "win" else points
             yield white, black, points, row["end_time"]
             yield black, white, 1 - points, row["end_time"]
 
@@ -66,15 +71,15 @@ def test_pools_are_the_connected_components(spark, rows, either_way):
 
 def test_a_long_chain_is_one_pool(spark):
     chain = [game(at(0), "win", *link) for link in pairwise(f"p{n:04d}" for n in range(2000))]
-    pools = find_pools(frame(spark, "games", chain)).select("component", "component_size").distinct()
-    assert values(pools, *pools.columns) == [("p0000", 2000)]
+    pools = find_pools(frame(spark, "games", chain))
+    assert values(pools, "component", "component_size") == [("p0000", 2000)] * 2000
 
 
 def test_win_chains_are_shortest_with_the_smallest_predecessor(spark, rows, at_scale):
     reached, frontier, hops = {"hub": (0, None)}, {"hub"}, 0
     while frontier:
         hops += 1
-        found = [(w, l) for w, l in victories(rows) if w in frontier and l not in reached]
+        found = [(a, b) for a, b in victories(rows) if a in frontier and b not in reached]
         reached |= {loser: (hops, winner) for winner, loser in sorted(found, reverse=True)}
         frontier = {loser for _, loser in found}
     chains = trace_win_chains(frame(spark, "games", rows), "Hub")
@@ -106,7 +111,7 @@ def test_win_rank_spreads_the_scores_of_the_unbeaten(spark, rows):
 def test_win_rank_with_hubs_and_nobody_unbeaten(spark, at_scale):
     wins = [("hub", f"p{n}") for n in range(20)] + [(f"p{n % 15}", "hub") for n in range(20)]
     games = frame(spark, "games", [game(at(0), "win", *pair) for pair in wins])
-    assert page_rank(wins, 3) == by_player(rank_by_wins(games, iterations=3))
+    assert page_rank(wins, 3) == by_player(rank_by_wins(games, 3))
 
 
 def bradley_terry(rows, iterations):
@@ -140,7 +145,9 @@ def test_elo_rates_each_day_from_its_starting_ratings(spark, rows, either_way):
     for day in sorted(days):
         start = ratings.copy()
         for player, played in days[day].items():
-            surprise = sum(p - 1 / (1 + 10 ** ((start[o] - start[player]) / 400)) for o, p in played)
+            surprise = sum(
+                p - 1 / (1 + 10 ** ((start[o] - start[player]) / 400)) for o, p in played
+            )
             ratings[player] += min(20, 700 / len(played)) * surprise
             closes[player].append(ratings[player])
             games[player] += len(played)
@@ -153,4 +160,6 @@ def test_circle_is_found_although_its_members_also_meet_the_hub(spark, rows, at_
     arranged = [game(at(0), "win", *pair) for pair in combinations(circle, 2) for _ in range(10)]
     arranged += [game(at(0), "win", member, "hub") for member in circle for _ in range(5)]
     circles = find_circles(frame(spark, "games", rows + arranged))
-    assert values(circles, *circles.columns) == [(name, "c1", 3, 25, 20, 30, 0.8) for name in circle]
+    assert values(circles, *circles.columns) == [
+        (name, "c1", 3, 25, 20, 30, 0.8) for name in circle
+    ]

@@ -11,7 +11,7 @@ from rungwise.operators.expectations import Expectations
 from rungwise.operators.ids import with_ids_above
 from rungwise.operators.keyed import absent_from, upsert
 from rungwise.operators.series import Series, rank_within
-from rungwise.operators.skew import BROADCAST_BYTES_SETTING, fits_broadcast, lookup
+from rungwise.operators.skew import BROADCAST_BYTES_SETTING, balanced_join, fits_broadcast, lookup
 from rungwise.operators.spans import merge_spans
 from tests.rows import at
 from tests.support import frame, session_settings, values
@@ -61,13 +61,13 @@ def test_series_steps_match_a_plain_loop(spark, either_way):
             neighbours = (None, *xs, None)[i : i + 3 : 2]
             running = sum(so_far), max(so_far, default=None), min(to_come, default=None)
             expected.append((place, *neighbours, *running, sum(places[: i + 1][-20:])))
-    assert values(result, "place", "before", "after", "total", "top", "floor", "last_20") == expected
+    assert values(result, *result.drop("key", "x").columns) == expected
 
 
-def test_ordinary_series_take_one_shuffle_for_all_steps(skewed):
+def test_ordinary_series_take_one_shuffle_for_all_steps(skewed, capsys):
     series = Series.of(skewed, ["key"], ["id"]).previous(before="id").running_sum(total="before")
-    plan = series.running_max(top="total", backward=True).rows()._jdf.queryExecution().executedPlan()
-    assert plan.toString().count("Exchange") == 1
+    series.running_max(top="total", backward=True).rows().explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
 
 
 def test_hot_series_is_spread_over_many_tasks(skewed, sixteen_tasks):
@@ -84,8 +84,22 @@ def test_lookup_beyond_the_broadcast_limit_spreads_a_hot_key(spark, skewed, sixt
 def test_salted_lookup_equals_a_plain_join(spark, at_scale, how):
     rows = frame(spark, "id int, key string", enumerate(["a", "b", None] * 20 + ["c", "d"]))
     table = frame(spark, "key string, n int", [("a", 1), ("a", 2), ("c", 3), (None, 4)])
-    plain = rows.join(table, "key", how)
-    assert values(lookup(rows, table, ["key"], how), *plain.columns) == values(plain, *plain.columns)
+    salted, plain = lookup(rows, table, ["key"], how), rows.join(table, "key", how)
+    assert values(salted, *plain.columns) == values(plain, *plain.columns)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_balanced_join_equals_a_plain_join(spark, at_scale, how):
+    left_keys = ["left", "both", None] * 15 + ["right", "neither", "unmatched"]
+    right_keys = ["right", "both", None] * 15 + ["left", "neither"]
+    left = frame(spark, "a int, key string", enumerate(left_keys))
+    right = frame(spark, "b int, key string", enumerate(right_keys))
+    balanced, plain = balanced_join(left, right, ["key"], how), left.join(right, "key", how)
+    assert values(balanced, *plain.columns) == values(plain, *plain.columns)
+
+
+def test_matches_of_a_single_row_are_spread_over_many_tasks(spark, skewed, sixteen_tasks):
+    assert largest_share(balanced_join(spark.range(1).toDF("key"), skewed, ["key"], "left")) < 0.2
 
 
 def test_broadcast_check_counts_bytes_not_rows(spark):
@@ -96,7 +110,9 @@ def test_broadcast_check_counts_bytes_not_rows(spark):
 
 def test_tied_scores_share_a_rank_even_across_slices(spark, either_way):
     scores = [5] * 30 + [9, 9, -(2**63), 7]
-    rows = frame(spark, "key int, member int, score long", [(1, *pair) for pair in enumerate(scores)])
+    rows = frame(
+        spark, "key int, member int, score long", [(1, *pair) for pair in enumerate(scores)]
+    )
     ranked = rank_within(rows, ["key"], "score", "member", "place")
     assert set(values(ranked, "score", "place")) == {(9, 1), (7, 3), (5, 4), (-(2**63), 34)}
 

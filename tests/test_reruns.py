@@ -29,7 +29,9 @@ from tests.support import assert_same_rows, frame, land, values
 
 
 def store(warehouse, plan, **tables):
-    warehouse.commit(*(plan(name, frame(warehouse.spark, name, rows)) for name, rows in tables.items()))
+    warehouse.commit(
+        *(plan(name, frame(warehouse.spark, name, rows)) for name, rows in tables.items())
+    )
 
 
 def test_import_keeps_standings_if_games_fail_and_resumes_without_repeats(
@@ -68,7 +70,9 @@ def test_import_keeps_standings_if_games_fail_and_resumes_without_repeats(
         ]
     ids = values(warehouse.read("division_stats"), "id")
     assert len(set(ids)) == len(ids) == 4
-    assert dict(values(warehouse.read("games"), "id", "white_rating")) == {"a": 1500, "b": 1500, "stored": 1}
+    assert dict(values(warehouse.read("games"), "id", "white_rating")) == {
+        "a": 1500, "b": 1500, "stored": 1
+    }
     assert values(warehouse.read("divisions"), "description", "players") == [
         ("Jade League - 2024 Week 13", ["cy"])
     ]
@@ -94,10 +98,16 @@ def test_refreshed_overview_equals_a_rebuild_and_spares_other_divisions(warehous
     )
     # A mark on the written rows shows whether they are computed again.
     marked = refresh_overview(warehouse).replace(0, -1, "downtime")
-    warehouse.commit(warehouse.replacing("standings_overview", marked, warehouse.buckets_of("division")))
+    warehouse.commit(
+        warehouse.replacing("standings_overview", marked, warehouse.buckets_of("division"))
+    )
 
     store(warehouse, warehouse.appending, division_stats=[standing(at(60), 9, division="busy")])
-    store(warehouse, warehouse.replacing, divisions=[division(n, is_active=n != "ending") for n in names])
+    store(
+        warehouse,
+        warehouse.replacing,
+        divisions=[division(n, is_active=n != "ending") for n in names],
+    )
     refreshed = refresh_overview(warehouse)
     assert values(refreshed.where("downtime = -1"), "division") == [("quiet",)]
     rebuilt = build_overview(warehouse.read("division_stats"), warehouse.read("divisions"))

@@ -51,7 +51,9 @@ def test_upsert_rewrites_only_the_parts_that_it_touches(spark, warehouse):
     before = upsert((1, "a"), (2, "b"), (3, "c"), (None, "d"))
     after = upsert((1, "new"), (None, "new"))
     assert [folder[-2:] for folder in before & after] == ["=0"]
-    assert values(warehouse.read("t"), "id", "name") == [(None, "new"), (1, "new"), (2, "b"), (3, "c")]
+    assert values(warehouse.read("t"), "id", "name") == [
+        (None, "new"), (1, "new"), (2, "b"), (3, "c")
+    ]
 
 
 def test_replaced_folders_are_listed_but_never_deleted(spark, warehouse):
@@ -72,11 +74,15 @@ def test_latest_version_is_found_and_a_stale_writer_is_refused(warehouse):
 
 
 def test_export_keeps_awkward_text_and_its_order_across_files(spark, tmp_path):
-    names = [None, "", " ", ' a,"b" ', "x\ny", "x\r\ny", "x\ry", "\\", '\\"', "#é♞", "null", "name", '""']
+    names = [
+        None, "", " ", ' a,"b" ', "x\ny", "x\r\ny", "x\ry", "\\", '\\"', "#é♞", "null", "name", '""'
+    ]
     rows = frame(spark, "name string, n int", [(name, n) for n, name in enumerate(names, 1)])
     with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
         publish_csv(rows.repartitionByRange(3, "n").sortWithinPartitions("n"), tmp_path)
-    assert values(read_published_csv(spark, tmp_path), "line_no", "name") == list(enumerate(names, 1))
+    assert values(read_published_csv(spark, tmp_path), "line_no", "name") == list(
+        enumerate(names, 1)
+    )
 
 
 def test_export_replaces_a_longer_one_but_not_if_it_fails(spark, tmp_path):

@@ -19,7 +19,13 @@ CASES = [
     ("runs", "divisions", "stream_division_upsert", ["import_runs"], ["divisions"]),
     ("pages", "division_stats", "stream_standings_append", ["standings_pages"], []),
     ("archives", "games", "stream_games_insert", ["game_archives"], ["import_runs", "games"]),
-    ("live_standings", "live_standings", "stream_live_standings", ["division_stats"], ["divisions"]),
+    (
+        "live_standings",
+        "live_standings",
+        "stream_live_standings",
+        ["division_stats"],
+        ["divisions"],
+    ),
     ("trophy_deltas", "trophy_deltas", "stream_trophy_deltas", ["division_stats"], ["divisions"]),
     ("sliding_form", "sliding_form", "stream_sliding_form", ["games"], []),
     ("live_sessions", "live_sessions", "stream_play_sessions", ["games"], []),
