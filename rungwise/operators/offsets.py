@@ -14,7 +14,7 @@ from rungwise.operators.skew import balanced_join, hot_group_rows, hot_keys, spl
 from rungwise.sources.scratch import checkpoint
 
 # A range frame is scanned anew for every row, so it only suits series well below the hot limit.
-_RANGE_FRAME_SHARE = 10
+_RANGE_FRAME_SHARE = 20
 
 
 def match_by_frames(
@@ -141,6 +141,7 @@ def match_nearest_offsets(
     if long is None:
         return result
 
+    long = checkpoint(long)
     targets = long.select(*keys, "id", time, F.explode(F.lit([*offsets.values()])).alias("_offset"))
     targets = targets.withColumn(time, F.col(time) - F.col("_offset"))
     base = nearest(F.col(time), F.col("before"), F.col("after"))

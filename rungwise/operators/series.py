@@ -1,7 +1,7 @@
 """Window functions over keyed series that stay exact and balanced when one series is huge.
 
 A plain window sends each series to one task. Here only ordinary series do, at the cost of one
-shuffle however many steps follow. Hot series are cut into consecutive slices by a range shuffle.
+shuffle however many steps follow. Hot series are sorted by range and cut into slices of fixed size.
 The window then runs inside each slice, and what it needs from earlier slices comes from a summary
 with one row per slice.
 """
@@ -12,9 +12,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rungwise.functions.columns import ColumnOrName, as_column
-from rungwise.operators.skew import broadcast_if_small, hot_keys, match_keys, split_hot
-from rungwise.session import shuffle_partitions
+from rungwise.functions.columns import ColumnOrName, as_column, floor_div
+from rungwise.operators.skew import (
+    broadcast_if_small,
+    hot_keys,
+    match_keys,
+    rows_per_piece,
+    split_hot,
+)
 from rungwise.sources.scratch import checkpoint
 
 _SLICE = "_slice"
@@ -57,9 +62,11 @@ class Series:
     ) -> "Series":
         """Series whose hot rows the caller has already set apart."""
         if hot is not None:
-            ranges = hot.repartitionByRange(4 * shuffle_partitions(hot.sparkSession), *keys, *order)
-            # Range bounds are drawn anew by every query, so the slices have to be written down.
-            hot = checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))
+            # A sort reads its input twice, and draws its ranges anew in every query. So both the
+            # rows and their slices are written down.
+            in_order = checkpoint(hot).orderBy(*keys, *order)
+            slice_no = floor_div(F.monotonically_increasing_id(), rows_per_piece(hot.sparkSession))
+            hot = checkpoint(in_order.withColumn(_SLICE, slice_no))
         return cls(keys, order, ordinary, hot)
 
     def rows(self) -> DataFrame:

@@ -10,6 +10,7 @@ Two session settings steer them:
 They choose between plans and never change a result.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import add
@@ -19,16 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
 from rungwise.functions.columns import all_present
-from rungwise.session import shuffle_partitions
-from rungwise.sources.scratch import checkpoint
 
 HOT_GROUP_ROWS_SETTING = "spark.rungwise.hotGroupRows"
 BROADCAST_BYTES_SETTING = "spark.rungwise.broadcastBytes"
-DEFAULT_HOT_GROUP_ROWS = 250_000
+DEFAULT_HOT_GROUP_ROWS = 1_000_000
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # A group at the limit shows this often in the sample that sizes the groups.
 _SIGHTINGS_AT_LIMIT = 200
+# A group at the limit is split this many ways, and a larger one in proportion.
+_PIECES_AT_LIMIT = 8
+_PIECES = "_pieces"
+_MOST_HOT_KEYS = 50_000
 _BYTES_PER_FIELD = 16
 
 
@@ -37,6 +40,11 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
 
 
+def rows_per_piece(spark: SparkSession) -> int:
+    """The size of the pieces that a hot group is split into."""
+    return math.ceil(hot_group_rows(spark) / _PIECES_AT_LIMIT)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table in one pass. It should be cheap to compute, or be a checkpoint."""
     sizes = [F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("long")]
@@ -58,12 +66,25 @@ def hot_keys(keyed: DataFrame, limit: int | None = None) -> DataFrame | None:
 
     Sizes are estimated from a sample, so that the probe shuffles next to nothing. A group near the
     limit may fall on either side, which changes only the way it takes.
+
+    The list has to be broadcast, since a shuffle by key is the very thing to avoid. It therefore
+    holds the ``_MOST_HOT_KEYS`` heaviest keys at most. Any further key has only a tiny share of
+    the rows, and takes the ordinary way to the same result.
     """
-    limit = limit or hot_group_rows(keyed.sparkSession)
+    spark = keyed.sparkSession
+    limit = limit or hot_group_rows(spark)
     fraction = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
-    sightings = keyed.sample(fraction, seed=1).groupBy(*keyed.columns).count()
-    hot = sightings.where(F.col("count") > limit * fraction).drop("count")
-    return None if hot.isEmpty() else broadcast_if_small(checkpoint(hot))
+    pieces = F.ceil(F.count("*") / (limit * fraction) * _PIECES_AT_LIMIT)
+    heaviest = (
+        keyed.sample(fraction, seed=1)
+        .groupBy(*keyed.columns)
+        .agg(pieces.alias(_PIECES))
+        .where(F.col(_PIECES) > _PIECES_AT_LIMIT)
+        .orderBy(F.desc(_PIECES))
+        .limit(_MOST_HOT_KEYS)
+    )
+    found = heaviest.toArrow()
+    return F.broadcast(spark.createDataFrame(found, heaviest.schema)) if found.num_rows else None
 
 
 def match_keys(
@@ -79,7 +100,8 @@ def split_hot(rows: DataFrame, hot: DataFrame | None) -> tuple[DataFrame, DataFr
     """The rows of ordinary keys, and those of the keys found by :func:`hot_keys`, if any."""
     if hot is None:
         return rows, None
-    return match_keys(rows, hot, "anti"), match_keys(rows, hot, "semi")
+    keys = hot.drop(_PIECES)
+    return match_keys(rows, keys, "anti"), match_keys(rows, keys, "semi")
 
 
 def salted_join(
@@ -98,15 +120,14 @@ def salted_join(
     """
     if hot is None:
         return rows.join(table, list(keys), how)
-    marked = hot.withColumn("_salts", F.lit(4 * shuffle_partitions(rows.sparkSession)))
-    salts = F.coalesce("_salts", F.lit(1))
-    scattered = match_keys(rows, marked, "left", keys).withColumn(
-        "_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int")
+    pieces = F.coalesce(_PIECES, F.lit(1))
+    scattered = match_keys(rows, hot, "left", keys).withColumn(
+        "_salt", F.pmod(F.xxhash64(*spread_by), pieces)
     )
-    repeated = match_keys(table, marked, "left", keys).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    repeated = match_keys(table, hot, "left", keys).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), pieces - 1))
     )
-    joined = scattered.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how)
+    joined = scattered.drop(_PIECES).join(repeated.drop(_PIECES), [*keys, "_salt"], how)
     return joined.drop("_salt")
 
 

@@ -27,8 +27,11 @@ def with_opening_names(games: DataFrame, openings: DataFrame, how: str = "left")
     return lookup(games.withColumn("code", code), names, ["code"], how).drop("code")
 
 
-def from_user_side(games: DataFrame, openings: DataFrame) -> DataFrame:
-    """Every game with the user's and the opponent's values, at the dashboard's time."""
+def from_user_side(games: DataFrame, openings: DataFrame, *carry: str) -> DataFrame:
+    """Every game with the user's and the opponent's values, at the dashboard's time.
+
+    ``carry`` names further columns to keep.
+    """
     leading, trailing = ["id", "division", "username"], ["end_time", "opening", "opening_code"]
     copied = [column for column in columns_of("games") if column not in leading + trailing]
     return with_opening_names(games, openings).select(
@@ -43,6 +46,7 @@ def from_user_side(games: DataFrame, openings: DataFrame) -> DataFrame:
         "opening",
         "opening_code",
         "opening_short",
+        *carry,
     )
 
 
@@ -70,7 +74,8 @@ def with_duration(games: DataFrame) -> DataFrame:
 
 def games_with_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game from the user's side, with its estimated length."""
-    return with_duration(from_user_side(*read_tables(spark, data_dir, "games", "openings")))
+    games, openings = read_tables(spark, data_dir, "games", "openings")
+    return from_user_side(with_duration(games), openings, "duration")
 
 
 def count_streaks(games: DataFrame, divisions: DataFrame) -> DataFrame:

@@ -32,15 +32,19 @@ def complete_rows(stats: DataFrame) -> DataFrame:
     return readings(stats).where(all_present("ranking"))
 
 
-def reading_series(rows: DataFrame) -> Series:
-    """Standings rows as series in the order of polling, then of storing."""
-    return Series.of(rows, SERIES_KEYS, ["ts", "id"])
+def reading_series(rows: DataFrame, source: DataFrame | None = None) -> Series:
+    """Standings rows as series in the order of polling, then of storing.
 
+    If the rows come out of a join, name their ``source``, which is cheaper to probe for hot series.
+    """
+    sized_by = None if source is None else source.select(*SERIES_KEYS)
+    return Series.of(rows, SERIES_KEYS, ["ts", "id"], sized_by)
 
-def steps(stats: DataFrame) -> DataFrame:
+
+def steps(stats: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Readings that closely follow another, with the ``gain`` and time ``elapsed`` since then."""
     return (
-        reading_series(readings(stats))
+        reading_series(readings(stats), source)
         .previous(previous_ts="ts", previous_trophy="trophy")
         .rows()
         .withColumn("gain", difference("trophy", "previous_trophy"))

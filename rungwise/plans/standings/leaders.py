@@ -88,7 +88,8 @@ def find_overtakes(
     watched = divisions.where(F.size("players") > 0).select(F.col("id").alias("division"))
     ranked = stats.where(all_present("username", "ts", "ranking"))
     rows = lookup(ranked, watched, ["division"], "semi")
-    moves = _banded_moves(rows.withColumn("username", F.lower("username")), narrowest_band)
+    rows = checkpoint(rows.withColumn("username", F.lower("username")).drop("trophy"))
+    moves = _banded_moves(rows, narrowest_band)
 
     band = ["division", "ts", "band"]
     rivals = moves.select(
@@ -126,7 +127,7 @@ def _banded_moves(rows: DataFrame, narrowest_band: int) -> DataFrame:
         .select("division", "previous_ts", "ts", width.alias("width"))
     )
     moves = (
-        reading_series(rows.select("id", "ts", *SERIES_KEYS, "ranking"))
+        reading_series(rows)
         .following(next_ts="ts")
         .where(~F.col("ts").eqNullSafe(F.col("next_ts")))
         .previous(previous_ts="ts", was="ranking")

@@ -25,7 +25,7 @@ def scoring_by_hour(stats: DataFrame, divisions: DataFrame) -> DataFrame:
     local, scores = dashboard_time("ts"), F.col("gain") > 0
     cell = {"weekday": F.weekday(local.cast("date")) + 1, "hour": F.hour(local)}
     per_player = (
-        steps(with_division_columns(stats, divisions, "level"))
+        steps(with_division_columns(stats, divisions, "level"), source=stats)
         .where(F.col("elapsed") > timedelta(0))
         .withColumns(cell)
         .groupBy("level", *cell, F.when(scores, F.col("username")).alias("scorer"))

@@ -34,5 +34,5 @@ def create_session(
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How many ways the session splits a shuffle; hot groups are split to match."""
+    """How many ways the session splits a shuffle, which tells the size of data it expects."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
