@@ -149,6 +149,23 @@ def lookup(
     return salted_join(rows, table, keys, hot_keys(rows.select(*keys)), spread_by, how)
 
 
+def having_keys(rows: DataFrame, keys: DataFrame, how: str = "semi") -> DataFrame:
+    """The rows that agree with a row of ``keys``, nulls included; with 'anti', the other rows.
+
+    Beyond the broadcast limit, the few hot keys are settled apart, so their rows are not shuffled.
+    """
+    if fits_broadcast(keys):
+        return match_keys(rows, F.broadcast(keys), how)
+    hot = hot_keys(rows.select(*keys.columns))
+    ordinary_rows, hot_rows = split_hot(rows, hot)
+    selected = match_keys(ordinary_rows, keys, how)
+    if hot is None:
+        return selected
+    # No more keys can be left here than the list of hot keys has.
+    named_hot = split_hot(keys, hot)[1].distinct()
+    return selected.union(match_keys(hot_rows, F.broadcast(named_hot), how))
+
+
 def balanced_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

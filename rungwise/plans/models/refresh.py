@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rungwise.functions.columns import all_present
-from rungwise.operators.skew import broadcast_if_small, lookup, match_keys
+from rungwise.operators.skew import having_keys, lookup
 from rungwise.plans.ingest.divisions import division_writes
 from rungwise.plans.ingest.games import load_games
 from rungwise.plans.ingest.standings import standings_writes
@@ -52,7 +52,7 @@ def refresh_streaks(warehouse: Warehouse) -> DataFrame:
     after = warehouse.read("win_streaks")
     before = earlier.read("win_streaks") if "win_streaks" in earlier else after.limit(0)
     if touched is not None:
-        before, after = (match_keys(streaks, touched, "semi") for streaks in (before, after))
+        before, after = having_keys(before, touched), having_keys(after, touched)
     return streak_changes(before, after)
 
 
@@ -82,22 +82,26 @@ def _refresh(
     keys: Sequence[str],
     build: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame | None:
-    """Update a model of a source table and the divisions; return the keys redone, None for all."""
+    """Update a model of a source table and the divisions; return the keys redone, None for all.
+
+    A key is redone if it has new source rows, or if its division was switched on or off. Everything
+    is, if the source has been rewritten rather than appended to.
+    """
     rows, divisions = warehouse.read(source), warehouse.read("divisions")
+    active, covered = active_divisions(divisions), f"{model}_divisions"
     basis = warehouse.as_of(warehouse.notes.get(model, 0))
-    notes, part_by = {model: warehouse.version}, warehouse.buckets_of("division")
-
-    only_grew = source in basis and set(basis.folders(source)) <= set(warehouse.folders(source))
-    if not only_grew:
-        warehouse.commit(warehouse.replacing(model, build(rows, divisions), part_by), notes=notes)
-        return None
-
-    either = active_divisions(divisions).union(active_divisions(basis.read("divisions")))
-    touched = either.groupBy("division").count().where(F.col("count") == 1).select("division")
-    if keys != touched.columns:
-        touched = lookup(rows, checkpoint(touched), ["division"], "semi").select(*keys)
-    touched = touched.union(warehouse.read_new(source, basis.version).select(*keys)).distinct()
-    touched = broadcast_if_small(checkpoint(touched))
-    redone = build(match_keys(rows, touched, "semi"), divisions)
-    warehouse.commit(warehouse.merging(model, redone, touched, part_by), notes=notes)
+    part_by = warehouse.buckets_of("division")
+
+    if source in basis and set(basis.folders(source)) <= set(warehouse.folders(source)):
+        mentions = active.union(warehouse.read(covered)).groupBy("division").count()
+        switched = mentions.where(F.col("count") == 1).select("division")
+        if keys != switched.columns:
+            switched = lookup(rows, checkpoint(switched), ["division"], "semi").select(*keys)
+        grown = warehouse.read_new(source, basis.version).select(*keys)
+        touched = checkpoint(switched.union(grown).distinct())
+        redone = build(having_keys(rows, touched), divisions)
+        change = warehouse.merging(model, redone, touched, part_by)
+    else:
+        touched, change = None, warehouse.replacing(model, build(rows, divisions), part_by)
+    warehouse.commit(change, warehouse.replacing(covered, active), notes={model: warehouse.version})
     return touched

@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive an executor."""
 
 import tempfile
+from urllib.parse import unquote, urlparse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="rungwise-")
-    if in_use is None:
+    if in_use is None or urlparse(folder).path.strip("./") not in unquote(in_use):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from rungwise.concurrency import run_together
 from rungwise.operators.keyed import absent_from
-from rungwise.operators.skew import broadcast_if_small, match_keys
+from rungwise.operators.skew import having_keys
 from rungwise.session import shuffle_partitions
 from rungwise.sources.manifests import Manifests
 from rungwise.sources.scratch import checkpoint, scratch_folder
@@ -113,12 +113,12 @@ class Warehouse:
     def merging(self, table: str, rows: DataFrame, stale: DataFrame, part_by: str) -> Write:
         """Plan to drop the stored rows that agree with a row of ``stale``, and to add ``rows``.
 
-        ``stale`` must have the columns that ``part_by`` uses. A table that exists keeps the
-        ``part_by`` that it was made with.
+        ``stale`` should be cheap to compute, and must have the columns that ``part_by`` uses. A
+        table that exists keeps the ``part_by`` that it was made with.
         """
         if table not in self:
             return self.replacing(table, rows, part_by)
-        return self._merge(table, checkpoint(rows), checkpoint(stale), part_by)
+        return self._merge(table, checkpoint(rows), stale, part_by)
 
     def upserting(self, table: str, rows: DataFrame, keys: Sequence[str], part_by: str) -> Write:
         """Plan to add rows in place of the stored ones with the same keys."""
@@ -142,8 +142,7 @@ class Warehouse:
         summaries = summarise(rows)
         if table in self:
             summaries = checkpoint(summaries)
-            touched = broadcast_if_small(summaries.select(*keys))
-            stored = match_keys(self.read_near(table, summaries), touched, "semi")
+            stored = having_keys(self.read_near(table, summaries), summaries.select(*keys))
             summaries = summarise(summaries.unionByName(stored))
         return self.upserting(table, summaries, keys, part_by)
 
@@ -161,7 +160,7 @@ class Warehouse:
     def _merge(self, table: str, rows: DataFrame, stale: DataFrame, part_by: str) -> Write:
         touched = self._parts_of(table, stale.unionByName(rows.select(*stale.columns)))
         rewritten = set(self._folders_of_parts(table, touched))
-        survivors = match_keys(self.read(table, touched), broadcast_if_small(stale), "anti")
+        survivors = having_keys(self.read(table, touched), stale, "anti")
         return Write(
             table,
             survivors.unionByName(rows),

@@ -11,7 +11,13 @@ from rungwise.operators.expectations import Expectations
 from rungwise.operators.ids import with_ids_above
 from rungwise.operators.keyed import absent_from, upsert
 from rungwise.operators.series import Series, rank_within
-from rungwise.operators.skew import BROADCAST_BYTES_SETTING, balanced_join, fits_broadcast, lookup
+from rungwise.operators.skew import (
+    BROADCAST_BYTES_SETTING,
+    balanced_join,
+    fits_broadcast,
+    having_keys,
+    lookup,
+)
 from rungwise.operators.spans import merge_spans
 from tests.rows import at
 from tests.support import frame, session_settings, values
@@ -102,6 +108,14 @@ def test_matches_of_a_single_row_are_spread_over_many_tasks(spark, skewed, sixte
     assert largest_share(balanced_join(spark.range(1).toDF("key"), skewed, ["key"], "left")) < 0.2
 
 
+def test_selection_by_keys_matches_nulls_and_hot_keys(spark, either_way):
+    rows = frame(spark, "id int, key string", enumerate(["a", "b", None] * 20 + ["c", "d"]))
+    keys = frame(spark, "key string", [("a",), ("a",), ("c",), (None,)])
+    selected, others = (having_keys(rows, keys, how).groupBy("key") for how in ("semi", "anti"))
+    assert dict(selected.count().collect()) == {"a": 20, None: 20, "c": 1}
+    assert dict(others.count().collect()) == {"b": 20, "d": 1}
+
+
 def test_broadcast_check_counts_bytes_not_rows(spark):
     with session_settings(spark, {BROADCAST_BYTES_SETTING: "1000"}):
         assert fits_broadcast(frame(spark, "names array<string>", [(["short"],)] * 10))
