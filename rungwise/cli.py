@@ -12,7 +12,7 @@ from rungwise.plans.models.export import export_overview
 from rungwise.plans.models.refresh import refresh_overview, refresh_streaks
 from rungwise.plans.models.standings import TOP_RANKS, WATCHED_PLAYER, build_overview
 from rungwise.plans.upkeep.close_out import close_divisions
-from rungwise.plans.upkeep.gaps import fill_gaps
+from rungwise.plans.upkeep.repair import fill_gaps
 from rungwise.session import create_session
 from rungwise.sources.tables import copy_missing, read_table, read_tables, stream_table
 from rungwise.sources.warehouse import Warehouse

@@ -72,13 +72,11 @@ from rungwise.plans.standings.rest import downtime_by_clock, rest_periods
 from rungwise.plans.upkeep.backfill import games_division_backfill
 from rungwise.plans.upkeep.close_out import division_close_out
 from rungwise.plans.upkeep.condense import standings_change_history, standings_compaction
-from rungwise.plans.upkeep.gaps import (
-    active_division_coverage,
+from rungwise.plans.upkeep.gaps import active_division_coverage, poll_slots, standings_gaps
+from rungwise.plans.upkeep.repair import (
     gap_fill_accuracy,
     overview_after_repair,
-    poll_slots,
     standings_gap_fill,
-    standings_gaps,
 )
 from rungwise.streaming.games import (
     stream_current_streaks,

@@ -99,7 +99,7 @@ def _refresh(
             switched = lookup(rows, checkpoint(switched), ["division"], "semi").select(*keys)
         grown = warehouse.read_new(source, basis.version).select(*keys)
         touched = checkpoint(switched.union(grown).distinct())
-        redone = build(having_keys(rows, touched), divisions)
+        redone = build(checkpoint(having_keys(rows, touched)), divisions)
         change = warehouse.merging(model, redone, touched, part_by)
     else:
         touched, change = None, warehouse.replacing(model, build(rows, divisions), part_by)

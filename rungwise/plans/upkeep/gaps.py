@@ -1,4 +1,4 @@
-"""Finding and filling missed polls.
+"""Finding missed polls.
 
 A division's slots run every five minutes from its first polled minute up to its last. A slot is
 present if any row was polled in that minute. Polls off that rhythm neither fill nor anchor a gap.
@@ -7,34 +7,18 @@ Gaps are found without a grid of slots, as the distances between consecutive pol
 run over those distinct minutes, which the calendar bounds however many players a division has.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rungwise.functions.clock import from_epoch_minute
-from rungwise.functions.columns import ColumnOrName, all_present, as_column, difference, floor_div
-from rungwise.operators.keyed import with_one_shuffle
-from rungwise.operators.series import Series
-from rungwise.operators.skew import balanced_join, hot_keys, lookup, split_hot
-from rungwise.plans.ingest.standings import appending_standings
-from rungwise.plans.models.standings import build_overview
-from rungwise.plans.readings import (
-    POLL_MINUTES,
-    SERIES_KEYS,
-    active_divisions,
-    complete_rows,
-    in_active_divisions,
-    last_stored_per_minute,
-    readings,
-    trophy_ago,
-    with_minute,
-)
+from rungwise.functions.columns import all_present, floor_div
+from rungwise.operators.skew import lookup
+from rungwise.plans.readings import POLL_MINUTES, active_divisions, with_minute
 from rungwise.sources.scratch import checkpoint
-from rungwise.sources.tables import read_table, read_tables, working_copy
-from rungwise.sources.warehouse import Warehouse
+from rungwise.sources.tables import read_tables
 
-_GAP = ["division", "before"]
+# A gap is known by the minute of the present slot before it.
+GAP_KEYS = ["division", "before"]
 
 
 def _polled_minutes(stats: DataFrame, divisions: DataFrame) -> DataFrame:
@@ -53,32 +37,26 @@ def _present_slots(stats: DataFrame, divisions: DataFrame) -> DataFrame:
     after = F.lead("before").over(Window.partitionBy("division").orderBy("before"))
     unpolled = F.coalesce(F.col("after") - 1, "last") - F.col("before")
     missing_slots = floor_div(unpolled, POLL_MINUTES).alias("missing_slots")
-    return slots.withColumn("after", after).select(*_GAP, "after", missing_slots)
+    return slots.withColumn("after", after).select(*GAP_KEYS, "after", missing_slots)
 
 
-def _gaps(stats: DataFrame, divisions: DataFrame) -> DataFrame:
+def find_gaps(stats: DataFrame, divisions: DataFrame) -> DataFrame:
     """The present slots that are followed by absent ones, computed once."""
     return checkpoint(_present_slots(stats, divisions).where(F.col("missing_slots") > 0))
 
 
-def _slot_time() -> Column:
+def slot_time() -> Column:
+    """The time of the ``slot``-th slot after the minute ``before``."""
     return from_epoch_minute(F.col("before") + F.col("slot") * POLL_MINUTES)
 
 
-def _interpolate(
-    first: ColumnOrName, last: ColumnOrName, step: Column | int, steps: Column | int
-) -> Column:
-    """The trophies after so many of the equal steps between two counts, cut downward."""
-    return (as_column(first) + floor_div(difference(last, first) * step, steps)).cast("int")
-
-
-def _anchor_rows(stats: DataFrame, gaps: DataFrame) -> DataFrame:
+def anchor_rows(stats: DataFrame, gaps: DataFrame) -> DataFrame:
     """The named players' rows at both ends of closed gaps, each with its gap."""
     closed = gaps.where(all_present("after"))
     ends = closed.withColumn("minute", F.explode(F.array("before", "after")))
     rows = with_minute(stats.where(all_present("ts", "username")))
     return lookup(rows, ends, ["division", "minute"]).select(
-        *_GAP, "missing_slots", "minute", "id", "username", "trophy"
+        *GAP_KEYS, "missing_slots", "minute", "id", "username", "trophy"
     )
 
 
@@ -108,16 +86,16 @@ def active_division_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_slots(stats: DataFrame, divisions: DataFrame) -> DataFrame:
     """Every slot of the active divisions, with the nearest present slots at or around it."""
     is_present = F.col("slot") == 0
-    slot = F.explode(F.sequence(F.lit(0), "missing_slots"))
+    next_present = F.when(is_present, F.col("before")).otherwise(F.col("after"))
     return (
         _present_slots(stats, divisions)
-        .withColumn("slot", slot)
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), "missing_slots")))
         .select(
             "division",
-            _slot_time().alias("ts"),
+            slot_time().alias("ts"),
             is_present.alias("is_present"),
             from_epoch_minute("before").alias("last_available"),
-            from_epoch_minute(F.expr("if(slot = 0, before, after)")).alias("next_available"),
+            from_epoch_minute(next_present).alias("next_available"),
         )
     )
 
@@ -129,15 +107,15 @@ def poll_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_gaps(stats: DataFrame, divisions: DataFrame) -> DataFrame:
     """Each gap with its anchors and the number of players seen at both."""
-    gaps = _gaps(stats, divisions)
+    gaps = find_gaps(stats, divisions)
     shared = (
-        _anchor_rows(stats, gaps)
-        .groupBy(*_GAP, "username")
+        anchor_rows(stats, gaps)
+        .groupBy(*GAP_KEYS, "username")
         .agg((F.min("minute") < F.max("minute")).alias("at_both_ends"))
-        .groupBy(*_GAP)
+        .groupBy(*GAP_KEYS)
         .agg(F.count_if("at_both_ends").alias("shared_players"))
     )
-    return gaps.join(shared, _GAP, "left").select(
+    return gaps.join(shared, GAP_KEYS, "left").select(
         "division",
         from_epoch_minute(F.col("before") + POLL_MINUTES).alias("gap_start"),
         "missing_slots",
@@ -150,98 +128,3 @@ def describe_gaps(stats: DataFrame, divisions: DataFrame) -> DataFrame:
 def standings_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the gap repair: every run of absent slots."""
     return describe_gaps(*read_tables(spark, data_dir, "division_stats", "divisions"))
-
-
-def interpolate_gaps(stats: DataFrame, divisions: DataFrame) -> DataFrame:
-    """Standings rows for the absent slots, for the players present at both ends of a gap.
-
-    Trophies are interpolated in whole numbers, always downward. Players may have passed each other
-    in the gap, so every slot is ranked afresh, with unknown scores first and ties by name.
-    """
-    anchors = checkpoint(_anchor_rows(stats, _gaps(stats, divisions)))
-    crowded = hot_keys(anchors.select(*_GAP))
-    earlier = anchors.where("minute = before")
-    later = anchors.where("minute > before").select(
-        *_GAP, "username", F.col("id").alias("later_id"), F.col("trophy").alias("later_trophy")
-    )
-    join = DataFrame.join if crowded is None else balanced_join
-    trophy = _interpolate("trophy", "later_trophy", F.col("slot"), F.col("missing_slots") + 1)
-    filled = (
-        join(earlier, later, [*_GAP, "username"])
-        .withColumn("slot", F.explode(F.sequence(F.lit(1), "missing_slots")))
-        .withColumn("trophy", trophy)
-        .withColumn("deficit", F.bitwise_not("trophy"))
-    )
-    order = ["deficit", "username", "id", "later_id"]
-    slots = Series.of_parts(*split_hot(filled, crowded), [*_GAP, "slot"], order)
-    ranked = slots.running_sum(ranking=F.lit(1)).rows()
-    return ranked.select(
-        "division",
-        _slot_time().alias("ts"),
-        "username",
-        "trophy",
-        F.col("ranking").cast("int"),
-    )
-
-
-def fill_gaps(warehouse: Warehouse, divisions: DataFrame) -> DataFrame:
-    """Append the interpolated rows to the warehouse's standings, and return them."""
-    before = warehouse.version
-    filled = interpolate_gaps(warehouse.read("division_stats"), divisions)
-    warehouse.commit(appending_standings(warehouse, filled))
-    return warehouse.read_new("division_stats", before).select(*filled.columns)
-
-
-def standings_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that the gap repair adds to a copy of the standings table."""
-    warehouse = working_copy(spark, data_dir, "division_stats")
-    return fill_gaps(warehouse, read_table(spark, data_dir, "divisions"))
-
-
-def backtest_interpolation(stats: DataFrame, spans: Sequence[int] = (10, 30, 120)) -> DataFrame:
-    """How well the repair would have guessed each real reading, had it been missed.
-
-    For each span, in minutes, a reading is taken to be the middle of a gap that long, and compared
-    with the value interpolated between the readings at both ends.
-    """
-
-    def errors(rows: DataFrame) -> DataFrame:
-        guesses = {
-            str(span): _interpolate(trophy_ago(span // 2), trophy_ago(-span // 2), 1, 2)
-            for span in spans
-        }
-        guessed = last_stored_per_minute(rows).withColumns(guesses)
-        return guessed.unpivot("trophy", list(guesses), "span", "guess")
-
-    error = F.abs(difference("guess", "trophy"))
-    return (
-        with_one_shuffle(with_minute(readings(stats)), stats.select(*SERIES_KEYS), errors)
-        .where(all_present("guess"))
-        .groupBy(F.col("span").cast("int").alias("span_minutes"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.avg((error == 0).cast("int")).alias("exact_share"),
-            F.avg(error).alias("mean_error"),
-            F.max(error).alias("max_error"),
-        )
-    )
-
-
-def gap_fill_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far interpolated trophies can be trusted as gaps get longer."""
-    return backtest_interpolation(read_table(spark, data_dir, "division_stats"))
-
-
-def build_repaired_overview(stats: DataFrame, divisions: DataFrame) -> DataFrame:
-    """The overview of standings with one row per minute and no gaps; see ``is_filled``."""
-    complete = in_active_divisions(complete_rows(stats), divisions)
-    clean = checkpoint(last_stored_per_minute(with_minute(complete)).drop("minute"))
-    filled = checkpoint(interpolate_gaps(clean, divisions))
-    repaired = clean.unionByName(filled, allowMissingColumns=True)
-    repaired = repaired.withColumn("is_filled", F.col("id").isNull())
-    return build_overview(repaired, divisions, carry=["is_filled"])
-
-
-def overview_after_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The overview as it would be without outages and double polls."""
-    return build_repaired_overview(*read_tables(spark, data_dir, "division_stats", "divisions"))

@@ -6,7 +6,7 @@ current folders. A load can thus commit its rows, its rejects and its bookkeepin
 is what makes reruns and restarts safe. Nothing is ever deleted; see ``retired_folders``.
 """
 
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from uuid import uuid4
@@ -127,25 +127,6 @@ class Warehouse:
         rows = checkpoint(rows)
         return self._merge(table, rows, rows.select(*keys), part_by)
 
-    def accumulating(
-        self,
-        table: str,
-        rows: DataFrame,
-        keys: Sequence[str],
-        summarise: Callable[[DataFrame], DataFrame],
-        part_by: str,
-    ) -> Write:
-        """Plan to fold rows into a table of one summary per key.
-
-        ``summarise`` must also accept its own output, as it merges new summaries with stored ones.
-        """
-        summaries = summarise(rows)
-        if table in self:
-            summaries = checkpoint(summaries)
-            stored = having_keys(self.read_near(table, summaries), summaries.select(*keys))
-            summaries = summarise(summaries.unionByName(stored))
-        return self.upserting(table, summaries, keys, part_by)
-
     def commit(self, *writes: Write, notes: Mapping[str, int] | None = None) -> None:
         """Carry out the writes side by side, then publish them and the notes as one version."""
         names = [write.table for write in writes]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rungwise.functions.columns import all_present
 from rungwise.functions.sides import opposing, user_won
-from rungwise.operators.skew import lookup
+from rungwise.operators.skew import having_keys, lookup
 from rungwise.operators.spans import merge_spans
 from rungwise.plans.games.sequences import LONGEST_PAUSE, outcomes, single_game_sessions, win_runs
 from rungwise.plans.readings import SERIES_KEYS, in_active_divisions
@@ -21,7 +21,10 @@ GAME_OUTCOMES = "game_outcomes"
 
 
 def follow_form(warehouse: Warehouse, games: DataFrame, every: str | None = None) -> None:
-    """Keep each player's games, wins and opposition per hour-long window, one every 15 minutes."""
+    """Keep each player's games, wins and opposition per hour-long window, one every 15 minutes.
+
+    A window never closes, so a batch's sums are added to the stored ones of the days it touches.
+    """
     keys = ["username", "window_start"]
 
     def summarise(rows: DataFrame) -> DataFrame:
@@ -38,8 +41,12 @@ def follow_form(warehouse: Warehouse, games: DataFrame, every: str | None = None
             opposing("rating").alias("rating_sum"),
             opposing("rating").isNotNull().cast("int").alias("rated_games"),
         )
-        part_by = "to_date(window_start)"
-        return [warehouse.accumulating(SLIDING_FORM, rows, keys, summarise, part_by)]
+        windows = summarise(rows)
+        if SLIDING_FORM in warehouse:
+            windows = checkpoint(windows)
+            stored = having_keys(warehouse.read_near(SLIDING_FORM, windows), windows.select(*keys))
+            windows = summarise(windows.unionByName(stored))
+        return [warehouse.upserting(SLIDING_FORM, windows, keys, "to_date(window_start)")]
 
     follow(SLIDING_FORM, games, warehouse, plan, every)
 

@@ -1,7 +1,8 @@
 """Applying a stream to a warehouse exactly once.
 
-Rows land up to days late and none may be dropped, so these jobs set no watermark. What they must
-remember lives in warehouse tables, stored in parts so that a batch rewrites only those near it.
+Rows land up to days late and none may be dropped, so these jobs set no watermark. Whatever would
+then pile up in Spark's state store lives in warehouse tables instead, which are stored in parts so
+that a batch rewrites only those near it.
 """
 
 from collections.abc import Callable
@@ -28,10 +29,14 @@ def follow(
     def apply(batch: DataFrame, number: int) -> None:
         if number > warehouse.notes.get(name, -1):
             warehouse.commit(*plan(batch), notes={name: number})
+        else:
+            # An aggregation saves its state only if the batch is read.
+            batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(apply)
+        .outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .trigger(**trigger)
         .start()

@@ -33,29 +33,27 @@ def follow_live_standings(
 ) -> None:
     """Keep one row per player of the active divisions: the newest standing, and a summary.
 
-    A late row counts in the summary but never replaces a newer standing.
+    A late row counts in the summary but never replaces a newer standing. This is a streaming
+    aggregation with one small entry of state per player, of which each batch emits those changed.
     """
-
-    def summarise(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy(*SERIES_KEYS)
-            .agg(
-                F.max(F.struct("ts", "id", "trophy", "ranking")).alias("newest"),
-                F.min("best_ranking").alias("best_ranking"),
-                F.min("first_seen").alias("first_seen"),
-                F.sum("readings").alias("readings"),
-            )
-            .select(*SERIES_KEYS, "newest.*", "best_ranking", "first_seen", "readings")
+    players = (
+        complete_rows(stats)
+        .groupBy(*SERIES_KEYS)
+        .agg(
+            F.max(F.struct("ts", "id", "trophy", "ranking")).alias("newest"),
+            F.min("ranking").alias("best_ranking"),
+            F.min("ts").alias("first_seen"),
+            F.count("*").alias("readings"),
         )
+        .select(*SERIES_KEYS, "newest.*", "best_ranking", "first_seen", "readings")
+    )
 
-    def plan(batch: DataFrame) -> list[Write]:
-        rows = in_active_divisions(complete_rows(batch), divisions).withColumns(
-            {"best_ranking": F.col("ranking"), "first_seen": F.col("ts"), "readings": F.lit(1)}
-        )
+    def plan(changed: DataFrame) -> list[Write]:
+        watched = in_active_divisions(checkpoint(changed), divisions)
         part_by = warehouse.buckets_of(*SERIES_KEYS)
-        return [warehouse.accumulating(LIVE_STANDINGS, rows, SERIES_KEYS, summarise, part_by)]
+        return [warehouse.upserting(LIVE_STANDINGS, watched, SERIES_KEYS, part_by)]
 
-    follow(LIVE_STANDINGS, stats, warehouse, plan, every)
+    follow(LIVE_STANDINGS, players, warehouse, plan, every)
 
 
 def stream_live_standings(spark: SparkSession, data_dir: str) -> DataFrame:

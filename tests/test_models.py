@@ -6,7 +6,7 @@ from rungwise import jobs
 from rungwise.plans.models.build import BUILD_INPUTS, build_target
 from rungwise.plans.models.games import count_streaks, from_user_side, with_duration
 from rungwise.plans.models.standings import build_overview
-from rungwise.plans.upkeep.gaps import interpolate_gaps
+from rungwise.plans.upkeep.repair import interpolate_gaps
 from rungwise.sources.tables import read_table
 from rungwise.sources.warehouse import Warehouse
 from tests.rows import at, division, game, standing

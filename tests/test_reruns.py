@@ -11,7 +11,7 @@ from rungwise.plans.quality.declared import split_by_tests
 from rungwise.plans.upkeep.backfill import backfill_games
 from rungwise.plans.upkeep.close_out import close_divisions
 from rungwise.plans.upkeep.condense import compact_standings
-from rungwise.plans.upkeep.gaps import fill_gaps
+from rungwise.plans.upkeep.repair import fill_gaps
 from rungwise.sources.warehouse import Warehouse
 from tests.rows import (
     archive,
