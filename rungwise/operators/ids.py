@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rungwise.session import shuffle_partitions
-
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
 _ROW_BITS = 33
 
@@ -16,6 +14,7 @@ def with_ids_above(rows: DataFrame, highest: int) -> DataFrame:
     and a task that is run again draws from the same numbers as before.
     """
     spark = rows.sparkSession
-    lanes = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lanes = max(shuffle_partitions, spark.sparkContext.defaultParallelism)
     row = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
     return rows.coalesce(lanes).withColumn("id", row * lanes + F.spark_partition_id() + 1 + highest)

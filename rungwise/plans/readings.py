@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rungwise.functions.clock import epoch_minute
 from rungwise.functions.columns import all_present, difference
-from rungwise.operators.keyed import first_per_key
+from rungwise.operators.keyed import first_per_key, with_one_shuffle
 from rungwise.operators.series import Series
 from rungwise.operators.skew import lookup
 
@@ -63,6 +63,15 @@ def last_stored_per_minute(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, ["minute", *SERIES_KEYS], F.desc("id"))
 
 
+def without_copies(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """One row per series and minute, of rows selected from ``source``.
+
+    Copies are rare, so thinning before the shuffle is worth its sort only in hot series.
+    """
+    keyed = source.select(*SERIES_KEYS)
+    return with_one_shuffle(with_minute(rows), keyed, last_stored_per_minute).drop("minute")
+
+
 def by_minute() -> WindowSpec:
     """A series that has one row per ``minute`` at most, so that the calendar bounds its size."""
     return Window.partitionBy(*SERIES_KEYS).orderBy("minute")

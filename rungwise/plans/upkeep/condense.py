@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rungwise.functions.columns import all_present
-from rungwise.plans.readings import SERIES_KEYS, last_stored_per_minute, reading_series, with_minute
+from rungwise.plans.readings import SERIES_KEYS, reading_series, without_copies
 from rungwise.sources.tables import columns_of, read_table
 from rungwise.sources.warehouse import Warehouse, scratch_warehouse
 
@@ -12,7 +12,7 @@ from rungwise.sources.warehouse import Warehouse, scratch_warehouse
 def compact_standings(warehouse: Warehouse, stats: DataFrame) -> DataFrame:
     """Write the last stored row per player and minute, and quarantine the rows that have a null."""
     complete = all_present(*columns_of("division_stats"))
-    kept = last_stored_per_minute(with_minute(stats.where(complete))).drop("minute")
+    kept = without_copies(stats.where(complete), source=stats)
     warehouse.commit(
         warehouse.replacing("compact_standings", kept),
         warehouse.replacing("rejected_standings", stats.where(~complete)),

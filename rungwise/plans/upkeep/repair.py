@@ -19,6 +19,7 @@ from rungwise.plans.readings import (
     readings,
     trophy_ago,
     with_minute,
+    without_copies,
 )
 from rungwise.plans.upkeep.gaps import GAP_KEYS, anchor_rows, find_gaps, slot_time
 from rungwise.sources.scratch import checkpoint
@@ -116,7 +117,7 @@ def gap_fill_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_repaired_overview(stats: DataFrame, divisions: DataFrame) -> DataFrame:
     """The overview of standings with one row per minute and no gaps; see ``is_filled``."""
     complete = in_active_divisions(complete_rows(stats), divisions)
-    clean = checkpoint(last_stored_per_minute(with_minute(complete)).drop("minute"))
+    clean = checkpoint(without_copies(complete, source=stats))
     filled = checkpoint(interpolate_gaps(clean, divisions))
     repaired = clean.unionByName(filled, allowMissingColumns=True)
     repaired = repaired.withColumn("is_filled", F.col("id").isNull())

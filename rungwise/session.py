@@ -31,8 +31,3 @@ def create_session(
     """Start or fetch a session. Without ``master``, the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("rungwise").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many ways the session splits a shuffle, which tells the size of data it expects."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

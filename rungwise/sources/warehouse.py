@@ -18,7 +18,6 @@ from pyspark.sql.types import StructType
 from rungwise.concurrency import run_together
 from rungwise.operators.keyed import absent_from
 from rungwise.operators.skew import having_keys
-from rungwise.session import shuffle_partitions
 from rungwise.sources.manifests import Manifests
 from rungwise.sources.scratch import checkpoint, scratch_folder
 
@@ -90,8 +89,8 @@ class Warehouse:
         return [f"{self.root}/{folder}" for folder in written if folder not in used]
 
     def buckets_of(self, *keys: str) -> str:
-        """A ``part_by`` expression that spreads keys over as many parts as a shuffle has."""
-        return f"pmod(xxhash64({', '.join(keys)}), {shuffle_partitions(self.spark)})"
+        """A ``part_by`` expression that spreads keys over as many parts as there are cores."""
+        return f"pmod(xxhash64({', '.join(keys)}), {self.spark.sparkContext.defaultParallelism})"
 
     def replacing(self, table: str, rows: DataFrame, part_by: str | None = None) -> Write:
         """Plan to make ``rows`` the whole table."""

@@ -47,5 +47,5 @@ def follow(
         query.stop()
     if name not in warehouse.notes:
         # Nothing has landed yet. An empty batch creates the tables, so that they can be read.
-        nothing = warehouse.spark.createDataFrame([], stream.schema)
+        nothing = warehouse.spark.read.schema(stream.schema).parquet()
         warehouse.commit(*plan(nothing), notes={name: -1})

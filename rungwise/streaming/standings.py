@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from rungwise.functions.clock import dashboard_time, epoch_hour, from_epoch_minute
 from rungwise.functions.columns import difference
 from rungwise.operators.keyed import with_one_shuffle
-from rungwise.operators.skew import lookup
+from rungwise.operators.skew import fits_broadcast, lookup
 from rungwise.plans.models.standings import downtime
 from rungwise.plans.readings import (
     SERIES_KEYS,
+    active_divisions,
     complete_rows,
     in_active_divisions,
     last_stored_per_minute,
@@ -36,9 +37,13 @@ def follow_live_standings(
     A late row counts in the summary but never replaces a newer standing. This is a streaming
     aggregation with one small entry of state per player, of which each batch emits those changed.
     """
+    rows, active = complete_rows(stats), active_divisions(divisions)
+    # A stream cannot be probed for hot divisions, so a shuffle by them must wait for the batch.
+    filter_early = fits_broadcast(active)
+    if filter_early:
+        rows = rows.join(F.broadcast(active), "division", "semi")
     players = (
-        complete_rows(stats)
-        .groupBy(*SERIES_KEYS)
+        rows.groupBy(*SERIES_KEYS)
         .agg(
             F.max(F.struct("ts", "id", "trophy", "ranking")).alias("newest"),
             F.min("ranking").alias("best_ranking"),
@@ -49,7 +54,7 @@ def follow_live_standings(
     )
 
     def plan(changed: DataFrame) -> list[Write]:
-        watched = in_active_divisions(checkpoint(changed), divisions)
+        watched = changed if filter_early else in_active_divisions(checkpoint(changed), divisions)
         part_by = warehouse.buckets_of(*SERIES_KEYS)
         return [warehouse.upserting(LIVE_STANDINGS, watched, SERIES_KEYS, part_by)]
 

@@ -1,15 +1,16 @@
-"""The commands chained as an operator would: import, repair, report, export."""
+"""The commands chained as an operator would."""
 
 from pathlib import Path
 
 import pytest
 
 from rungwise.cli import main
+from rungwise.sources.warehouse import Warehouse
 from tests.rows import at, league_response, page, run, standing, standings_html
 from tests.support import land
 
 
-def test_landed_page_reaches_the_export(spark, landing, tmp_path, capsys):
+def test_landed_page_reaches_the_export_and_the_models(spark, landing, tmp_path, capsys):
     land(
         landing,
         division_stats=[standing(at(-10), 1)],
@@ -35,6 +36,12 @@ def test_landed_page_reaches_the_export(spark, landing, tmp_path, capsys):
         ["d", "2024-03-31T02:50:00", "ann", "1"],
     ]
 
+    for upkeep in ("close", "refresh"):
+        main([upkeep, f"--warehouse={warehouse}"])
+    main(["build", f"--data={warehouse}", f"--openings={landing}", f"--root={tmp_path}"])
+    for root in (warehouse, tmp_path / "dev"):
+        assert Warehouse(spark, root).read("standings_overview").count() == 3
+
 
 def test_unknown_job_is_refused(capsys):
     with pytest.raises(SystemExit):

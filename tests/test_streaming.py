@@ -11,8 +11,9 @@ from rungwise.definitions import definition
 from rungwise.sources.tables import stream_table
 from rungwise.sources.warehouse import Warehouse
 from rungwise.streaming.sink import follow
-from tests.rows import game
-from tests.support import assert_same_rows, land, run_sql, stored_rows
+from rungwise.streaming.standings import LIVE_STANDINGS, follow_live_standings
+from tests.rows import at, division, game, standing
+from tests.support import assert_same_rows, frame, land, run_sql, stored_rows, values
 
 # The stream, the table that it writes, its definition, the tables streamed and the static ones.
 CASES = [
@@ -61,12 +62,13 @@ def test_late_rows_after_a_restart_give_the_defined_table(
     assert_same_rows(written.select(*expected.column_names).toArrow(), expected)
 
 
-def test_batch_offered_again_after_a_crash_is_not_applied_twice(spark, landing, warehouse):
-    class StopsAfterCommit(Warehouse):
-        def commit(self, *writes, notes=None):
-            super().commit(*writes, notes=notes)
-            raise RuntimeError("stopped before Spark recorded the batch")
+class StopsAfterCommit(Warehouse):
+    def commit(self, *writes, notes=None):
+        super().commit(*writes, notes=notes)
+        raise RuntimeError("stopped before Spark recorded the batch")
+
 
+def test_batch_offered_again_after_a_crash_is_not_applied_twice(spark, landing, warehouse):
     def copy_games(target):
         games = stream_table(spark, landing, "games")
         follow("copy", games, target, lambda batch: [target.appending("games", batch)])
@@ -79,6 +81,19 @@ def test_batch_offered_again_after_a_crash_is_not_applied_twice(spark, landing,
     assert copy_games(Warehouse(spark, warehouse.root)) == 3
 
 
+def test_aggregation_keeps_its_state_across_such_a_crash(spark, landing, warehouse, either_way):
+    def live_standings(target):
+        stats = stream_table(spark, landing, "division_stats")
+        follow_live_standings(target, stats, frame(spark, "divisions", [division()]))
+        return values(target.read(LIVE_STANDINGS), "trophy", "readings")
+
+    land(landing, division_stats=[standing(at(5), 7), standing(at(5), 1, division="unknown")])
+    with pytest.raises(StreamingQueryException):
+        live_standings(StopsAfterCommit(spark, warehouse.root))
+    land(landing, division_stats=[standing(at(0), 3)])
+    assert live_standings(Warehouse(spark, warehouse.root)) == [(7, 2)]
+
+
 def test_table_in_a_single_file_can_be_streamed(spark, data_root):
     tables = data_root / "sf0.001"
     expected = run_sql(tables, definition("stream_play_sessions"))
