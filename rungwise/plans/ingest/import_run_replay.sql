@@ -3,8 +3,9 @@ WITH first_pages AS (
     FROM (${parsed_pages}) WHERE reason IS NULL GROUP BY run_id
 ), added AS (
     SELECT run_id, count(*) AS games
-    FROM (SELECT first(run_id ORDER BY run_at, run_id) AS run_id FROM (${absent_entries})
-        GROUP BY id)
+    FROM (
+        SELECT first(run_id ORDER BY run_at, run_id) AS run_id FROM (${absent_entries}) GROUP BY id
+    )
     GROUP BY run_id
 )
 SELECT run_id, division,

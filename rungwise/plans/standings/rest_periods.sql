@@ -1,8 +1,7 @@
 WITH marked AS (
     SELECT *, lead(id) OVER series IS NULL AS is_last,
-        if(trophy = lag(trophy) OVER series AND ts <= lag(ts) OVER series + INTERVAL 15 MINUTE, 0,
-            1)
-            AS opens
+        if(trophy = lag(trophy) OVER series
+            AND ts <= lag(ts) OVER series + INTERVAL 15 MINUTE, 0, 1) AS opens
     FROM (${readings})
     WINDOW series AS (PARTITION BY division, username ORDER BY ts, id)
 ), numbered AS (
