@@ -205,3 +205,21 @@ def rank_within(
         .rows()
         .select(*rows.columns, F.col("_rank").cast("int").alias(name))
     )
+
+
+def with_offsets(groups: DataFrame, order: str, size: str, name: str) -> DataFrame:
+    """Add ``name``: the total ``size`` of all rows that come earlier in a unique ``order``.
+
+    The rows are sorted by range and summed within each partition. Only the partitions' totals meet
+    in one task.
+    """
+    ranges = checkpoint(groups.repartitionByRange(order).withColumn(_SLICE, F.spark_partition_id()))
+
+    def earlier(column: str, window: WindowSpec) -> Column:
+        total = F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        return F.coalesce(total, F.lit(0))
+
+    totals = ranges.groupBy(_SLICE).agg(F.sum(size).alias(_CARRY))
+    carried = totals.withColumn(_CARRY, earlier(_CARRY, Window.orderBy(_SLICE)))
+    offset = F.col(_CARRY) + earlier(size, Window.partitionBy(_SLICE).orderBy(order))
+    return ranges.join(F.broadcast(carried), _SLICE).select(*groups.columns, offset.alias(name))

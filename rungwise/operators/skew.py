@@ -17,7 +17,7 @@ from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from rungwise.functions.columns import all_present
 
@@ -49,7 +49,8 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table in one pass. It should be cheap to compute, or be a checkpoint."""
     sizes = [F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("long")]
     for field in table.schema:
-        if isinstance(field.dataType, StringType) or not isinstance(field.dataType, AtomicType):
+        kind = field.dataType
+        if isinstance(kind, StringType | BinaryType) or not isinstance(kind, AtomicType):
             sizes.append(F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0)))
     ((size,),) = table.agg(F.sum(reduce(add, sizes))).collect()
     limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
