@@ -1,19 +1,20 @@
 """Severity of abusive language, by ordinal regression on words and word stems.
 
 Each word of a text adds ``1 + ln(count)`` to its own term and to those of its first few letters,
-which carry over to forms of it that no labelled text has. Weights are never negative, so padding
-abuse with harmless words cannot hide it.
+which carry over to forms of it that no labelled text has. A term gives two features: its amount, for
+words that are abusive in any text, and its density, for those that a long text may hold innocently.
+Weights are never negative, so no friendly word cancels an insult.
 """
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
-from itertools import compress
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rungwise.llm.arrays import map_values
@@ -23,7 +24,9 @@ from rungwise.operators.keyed import first_per_key
 from rungwise.sources.scratch import checkpoint
 
 _WORD = re.compile(r"\w+")
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = range(3, 11)
+# Density is the amount per page of so many words. Each text counts as a quarter of a page longer.
+_PAGE_WORDS = 400
 _REMEMBERED_WORDS = 200_000
 
 
@@ -35,8 +38,8 @@ def _terms(word: str) -> list[str]:
     return [word, *(word[:length] + "-" for length in _STEM_LENGTHS if len(word) > length)]
 
 
-def _distinct_terms(text: str) -> list[str]:
-    return list({term for word in _word_counts(text) for term in _terms(word)})
+def _distinct_terms(text: str) -> str:
+    return " ".join({term for word in _word_counts(text) for term in _terms(word)})
 
 
 class _Lexicon(dict):
@@ -52,23 +55,28 @@ class _Lexicon(dict):
         return numbers
 
     def features(self, text: str) -> list[tuple[int, float]]:
-        counts, values = _word_counts(text), Counter()
-        for word in list(compress(counts, map(self.__getitem__, counts))):
+        """Pairs of a feature and its value: ``2 n`` is term n's amount, ``2 n + 1`` its density."""
+        counts, amounts = _word_counts(text), defaultdict(float)
+        for word in compress(counts, map(self.__getitem__, counts)):
             for number in self[word]:
-                values[number] += 1 + math.log(counts[word])
-        return list(values.items())
+                amounts[2 * number] += 1 + math.log(counts[word])
+        pages = counts.total() / _PAGE_WORDS + 0.25
+        return [*amounts.items(), *((n + 1, amount / pages) for n, amount in amounts.items())]
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Term weights that all grades share, and one threshold between each two grades."""
+    """Each term's weights for amount and density, and one threshold between each two grades."""
 
-    weights: dict[str, float]
+    weights: dict[str, list[float]]
     thresholds: list[float]
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[list[str], np.ndarray]:
-    """The terms most surely tied to grades above 0, and the log ratios of their rates."""
+def _telling_terms(examples: DataFrame, max_terms: int) -> list[Row]:
+    """The terms most surely tied to grades above 0.
+
+    Each ``term`` comes with the ``log_ratio`` of its rates and its number of ``harmless`` texts.
+    """
     is_graded = F.col("label") > 0
     counts = F.count_if(is_graded).alias("graded"), F.count_if(~is_graded).alias("harmless")
     all_graded, all_harmless = examples.agg(*counts).first()
@@ -76,19 +84,17 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[list[str], np.n
     graded, harmless = F.col("graded"), F.col("harmless")
     excess = (graded - share * (graded + harmless)) / F.sqrt(graded + harmless)
     log_ratio = F.log((graded / share + 1) / (harmless / (1 - share) + 1))
-    terms = map_values(readable("text"), _distinct_terms, "array<string>")
-    best = (
-        examples.select("label", terms.alias("terms"))
-        .select("label", F.explode_outer("terms").alias("term"))
+    terms = map_values(readable("text"), _distinct_terms, "string")
+    return (
+        examples.select("label", F.explode(F.split(terms, " ")).alias("term"))
         .groupBy("term")
         .agg(*counts)
-        .where(F.col("term").isNotNull() & (graded > 1) & (excess > 0))
+        .where((graded > 1) & (excess > 0))
         .orderBy(excess.desc(), "term")
         .limit(max_terms)
-        .select("term", log_ratio)
+        .select("term", log_ratio.alias("log_ratio"), "harmless")
         .collect()
     )
-    return [term for term, _ in best], np.array([ratio for _, ratio in best])
 
 
 def train_severity_model(
@@ -111,24 +117,29 @@ def train_severity_model(
     """
     sample = labelled_sample(docs, labels, label, max_examples).where("label >= 0")
     examples = checkpoint(first_per_key(sample, ["doc_id"], "text"))
-    vocabulary, log_ratios = _telling_terms(examples, max_terms)
+    terms = _telling_terms(examples, max_terms)
+    vocabulary = [row.term for row in terms]
     entries = map_values(
-        readable("text"), _Lexicon(vocabulary).features, "array<struct<term int, value double>>"
+        readable("text"), _Lexicon(vocabulary).features, "array<struct<feature int, value double>>"
     )
     table = examples.select("doc_id", "label", entries.alias("entries")).toArrow().sort_by("doc_id")
     columns, values = (part.to_numpy() for part in pc.list_flatten(table["entries"]).flatten())
     rows = pc.list_parent_indices(table["entries"]).to_numpy()
-    features, grades = SparseRows(rows, columns, values, len(table)), table["label"].to_numpy()
+    # A term that no harmless text has needs no density, which a long text could dilute.
+    in_use = np.array([(True, row.harmless > 0) for row in terms]).ravel()
+    features = SparseRows(rows, columns, values * in_use[columns], len(table))
+    penalties = np.repeat([penalty / row.log_ratio**2 for row in terms], 2)
 
-    penalties, levels = penalty / log_ratios**2, grades.max(initial=1) + 1
+    grades = table["label"].to_numpy()
+    levels = grades.max(initial=1) + 1
     weights, thresholds = fit_ordinal(features, grades, levels, penalties)
     if levels == 2 and grades_per_flag > 1 and weights.any():
         scores = features.times(weights)
         cuts = np.quantile(scores[grades > 0], np.arange(1, grades_per_flag) / grades_per_flag)
         grades = grades * (1 + np.searchsorted(cuts, scores))
         weights, thresholds = fit_ordinal(features, grades, grades_per_flag + 1, penalties)
-    used = {term: weight for term, weight in zip(vocabulary, weights.tolist()) if weight}
-    return SeverityModel(used, thresholds.tolist())
+    by_term = zip(vocabulary, weights.reshape(-1, 2).tolist())
+    return SeverityModel({term: pair for term, pair in by_term if any(pair)}, thresholds.tolist())
 
 
 def with_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
@@ -137,7 +148,7 @@ def with_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     ``severity`` is the expected grade and ``grade`` the median one. ``score`` is the chance of any
     grade above 0, and ``toxic`` says whether that is one half or more.
     """
-    lexicon, weights = _Lexicon(list(model.weights)), list(model.weights.values())
+    lexicon, weights = _Lexicon(list(model.weights)), list(chain(*model.weights.values()))
 
     def weigh_terms(text: str) -> float:
         return math.fsum(weights[number] * value for number, value in lexicon.features(text))
