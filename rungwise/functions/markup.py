@@ -1,43 +1,91 @@
 """Reading one attribute out of an HTML page, inside the JVM."""
 
+import html
+import json
+from functools import cache
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rungwise.functions.columns import ColumnOrName, as_column
 from rungwise.functions.text import capture
 
-# HTML syntax. Quantifiers are possessive, so a long or cut-off attribute is scanned only once.
+# HTML syntax. Every loop over a group is possessive: Java then needs no stack for it, however many
+# attributes broken quoting makes of a page, and scans a long or cut-off attribute only once.
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+)"""
 _ATTRIBUTE = rf"[\s/]*+[^\s/>=]++(?:\s*+=\s*+{_VALUE})?+"
 _START_TAG = rf"<[a-zA-Z][^\s/>]*+((?:{_ATTRIBUTE})*+)[\s/]*+>"
 _COMMENT = r"<!--.*?(?:-->|\z)"
-_SCRIPT_TEXT = r"(?<=<(?i:script)[^<>]{0,200}>).*?(?:</(?i:script)|\z)"
+# The content of these elements is text, whatever it looks like.
+_RAW_TEXT = rf"<((?i:script|style))(?=[\s/>])(?:{_ATTRIBUTE})*+.*?(?:</(?i:\2)[\s/>]|\z)"
+# Captures a start tag's attributes, and passes over the tag or over a whole element of raw text.
+_ELEMENT = rf"(?={_START_TAG})(?:{_RAW_TEXT}|<[^\s/>]++\1)"
 
 # References to quote marks. They make up nearly all references in embedded JSON.
 _QUOTE_REFERENCES = {"&quot;": '"', "&#34;": '"', "&#x22;": '"', "&apos;": "'"}
 
-_HTML_DECODER = ("org.apache.commons.text.StringEscapeUtils", "unescapeHtml4")
+# Numbers below this may stand for another character than their own, or for none.
+_FIRST_PLAIN_NUMBER = 0xA0
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
+
 
+def element_attribute(html_text: ColumnOrName, element_id: str, name: str) -> Column:
+    """An attribute of the first element with the given id, still encoded; null if absent.
 
-def element_attribute(html: ColumnOrName, element_id: str, name: str) -> Column:
-    """An attribute of the first element with the given id, still encoded; null if absent."""
-    tags = F.regexp_extract_all(html, F.lit(f"(?s){_COMMENT}|{_START_TAG}(?:{_SCRIPT_TEXT})?"), 1)
+    Comments and the content of scripts and styles hold no elements.
+    """
+    tags = F.regexp_extract_all(html_text, F.lit(f"(?s){_COMMENT}|{_ELEMENT}"), 1)
     element = F.get(F.filter(tags, lambda tag: _attribute(tag, "id") == element_id), 0)
     return _attribute(element, name)
 
 
 def _attribute(attributes: Column, name: str) -> Column:
+    named = rf"[\s/]*+(?i:\Q{name}\E)(?![^\s/=])"
     unquoted = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|\S*+)"""
-    return capture(attributes, rf"\A(?:{_ATTRIBUTE})*?[\s/]*+(?i:\Q{name}\E)\s*+=\s*+{unquoted}")
+    return capture(attributes, rf"\A(?:(?!{named}){_ATTRIBUTE})*+{named}\s*+=\s*+{unquoted}")
 
 
 def decode_references(text: ColumnOrName) -> Column:
-    """Decode numeric and HTML 4 character references once: ``&amp;quot;`` gives ``&quot;``.
+    """Decode the character references of HTML5 once: ``&amp;quot;`` gives ``&quot;``.
 
-    Quote marks are replaced first, which is much faster than the general decoder that ships with
-    Spark and cannot form a new reference. A reference to no character at all gives null.
+    Quote marks are replaced first, which is much faster than the general way and cannot form a new
+    reference.
     """
     text = as_column(text)
     for reference, mark in _QUOTE_REFERENCES.items():
         text = F.replace(text, F.lit(reference), F.lit(mark))
-    return F.try_reflect(*map(F.lit, _HTML_DECODER), text)
+
+    def decoded(part: Column, place: Column) -> Column:
+        return F.when(place == 0, part).otherwise(_decode_after_ampersand(part))
+
+    return F.array_join(F.transform(F.split(text, "&"), decoded), "")
+
+
+def _decode_after_ampersand(text: Column) -> Column:
+    meanings = F.from_json(F.lit(_meanings_as_json()), "map<string,string>")
+
+    def replaced(pattern: str, meaning: Column | None = None) -> Column:
+        reference = F.regexp_substr(text, F.lit(rf"\A(?:{pattern})"))
+        meaning = meanings[reference] if meaning is None else meaning
+        return F.concat(meaning, F.substr(text, F.length(reference) + 1))
+
+    number = F.coalesce(
+        F.conv(capture(text, r"\A#[xX]0*(\p{XDigit}{1,6}+)(?!\p{XDigit})"), 16, 10),
+        capture(text, r"\A#([0-9]+)"),
+    ).try_cast("int")
+    is_character = number.between(_FIRST_PLAIN_NUMBER, 0x10FFFF) & ~number.between(0xD800, 0xDFFF)
+    character = F.decode(F.unhex(F.format_string("0000FEFF%08X", number)), "UTF-32")
+    irregular = F.coalesce(meanings[F.concat(F.lit("#"), number)], F.lit(_REPLACEMENT))
+    return F.coalesce(
+        replaced(r"#(?:[0-9]+|[xX]\p{XDigit}+);?", F.when(is_character, character).otherwise(irregular)),
+        replaced("[A-Za-z0-9]++;"),
+        replaced("|".join(name for name in html5 if not name.endswith(";"))),
+        F.concat(F.lit("&"), text),
+    )
+
+
+@cache
+def _meanings_as_json() -> str:
+    irregular = {f"#{n}": html.unescape(f"&#{n};") for n in range(_FIRST_PLAIN_NUMBER)}
+    return json.dumps(irregular | html5)

@@ -2,6 +2,7 @@
 
 import html
 from datetime import datetime
+from html.entities import html5
 
 import pytest
 
@@ -103,12 +104,32 @@ def test_attribute_comes_from_the_first_element_with_exactly_that_id(spark):
     )
 
 
+def test_scripts_and_styles_hide_their_content_however_long_their_tags(spark):
+    decoy, real = '<p id="board" data-json="no">', '<p id="board" data-json="1">'
+    check(
+        spark,
+        lambda text: element_attribute(text, "board", "data-json"),
+        {
+            f'<script nonce="{"n" * 5000}" title="a > b">{decoy}</scripts>{decoy}</SCRIPT >{real}': "1",
+            f"<Style>/* {decoy} </script> {decoy} */</style>{real}": "1",
+            f"<scripted>{real}": "1",
+            '<script id="board" data-json="2"></script>': "2",
+            f"<script>{decoy}": None,
+            "<p " + "a " * 200_000 + real[3:]: "1",
+        },
+    )
+
+
 def test_character_references_are_decoded_once(spark):
     texts = [
         "&quot;&#34;&#x22;&#X22;&#0034;",
         "&amp;quot; &amp;amp;",
         "&apos;&#39;&eacute;&#x1F600;",
         "a & b",
+        "a&lowbar;b &QUOT; &notit; &ampx &unknown; &; &# &#x; &&lt",
+        "&#0; &#13; &#128; &#x9F &#xD800; &#xFEFF; &#x110000; &#99999999999; &#xFFFFFFFFFFFFFFFFF;",
+        " ".join(f"&{name}" for name in html5),
+        "",
     ]
     assert evaluate(spark, decode_references, *texts) == [html.unescape(text) for text in texts]
 
