@@ -3,6 +3,7 @@
 Offsets and tolerances count the same unit as the integer ``time`` column.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rungwise.functions.columns import all_present
 from rungwise.operators.series import Series
-from rungwise.operators.skew import balanced_join, hot_group_rows, hot_keys, split_hot
+from rungwise.operators.skew import balanced_join, heavy_keys, hot_group_rows, hot_keys, split_hot
 from rungwise.sources.scratch import checkpoint
 
 # A range frame is scanned anew for every row, so it only suits series well below the hot limit.
@@ -41,9 +42,16 @@ def match_by_frames(
 def match_by_joins(
     rows: DataFrame, keys: Sequence[str], time: str, value: Column, offsets: Mapping[str, int]
 ) -> DataFrame:
-    """The result of :func:`match_by_frames` through joins, which spread a series by its times."""
-    has_crowded_moment = hot_keys(rows.select(*keys, time)) is not None
-    matched, moment = rows, [*keys, time]
+    """The result of :func:`match_by_frames` through joins, which spread a series by its times.
+
+    If a single moment has so many copies that they could multiply into a hot group, every join is
+    balanced on its own.
+    """
+    spark, moment = rows.sparkSession, [*keys, time]
+    most_copies = math.ceil(hot_group_rows(spark) ** (1 / (1 + len(offsets))))
+    has_crowded_moment = hot_keys(rows.select(*moment), most_copies) is not None
+    # Left to itself, Spark would judge these few rows by their size and give them to one task.
+    matched = rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *moment)
     for name, offset in offsets.items():
         earlier = rows.select(*keys, (F.col(time) + offset).alias(time), value.alias(name))
         if has_crowded_moment:
@@ -53,22 +61,36 @@ def match_by_joins(
     return matched
 
 
+def measure_series(rows: DataFrame, keys: Sequence[str], time: str, offsets: int) -> DataFrame:
+    """Each series' ``last_time``, and the ``matches`` that so many exact offsets can make of it.
+
+    Every offset multiplies a row by the copies of an earlier moment, so a short series with many
+    copies may yield more than a long one.
+    """
+    moments = rows.groupBy(*keys, time).count()
+    power = F.when(all_present(*keys, time), 1 + offsets).otherwise(1)
+    return moments.groupBy(*keys).agg(
+        F.max(time).alias("last_time"), F.sum(F.pow("count", power)).alias("matches")
+    )
+
+
 def match_exact_offsets(
-    rows: DataFrame, keyed: DataFrame, time: str, value: str, offsets: Mapping[str, int]
+    rows: DataFrame, sizes: DataFrame, time: str, value: str, offsets: Mapping[str, int]
 ) -> Series:
     """Match rows at exact offsets, by frames in ordinary series and by joins in hot ones.
 
-    ``keyed`` holds the key columns of these rows or of their source. Each offset adds a column
-    with the match's value. The result is ordered by time with nulls last, ``id``, and the ids of
-    the matches in the order of the offsets.
+    ``sizes`` are those of :func:`measure_series`. Each offset adds a column with the match's value.
+    The result is ordered by time with nulls last, ``id``, and the ids of the matches in the order
+    of the offsets.
     """
-    keys = keyed.columns
+    keys = sizes.drop("last_time", "matches").columns
     match = F.struct("id", F.col(value).alias("value"))
     match_ids = {f"_{name}_id": F.col(name)["id"] for name in offsets}
     unpacked = {"_untimed": F.col(time).isNull(), **match_ids}
     unpacked |= {name: F.col(name)["value"] for name in offsets}
 
-    ordinary, hot = split_hot(rows, hot_keys(keyed))
+    heavy = heavy_keys(sizes.drop("last_time"), "matches", hot_group_rows(rows.sparkSession))
+    ordinary, hot = split_hot(rows, heavy)
     ordinary = match_by_frames(ordinary, keys, time, match, offsets).withColumns(unpacked)
     if hot is not None:
         hot = match_by_joins(checkpoint(hot), keys, time, match, offsets).withColumns(unpacked)

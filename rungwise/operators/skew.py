@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from rungwise.functions.columns import all_present
+from rungwise.sources.scratch import checkpoint
 
 HOT_GROUP_ROWS_SETTING = "spark.rungwise.hotGroupRows"
 BROADCAST_BYTES_SETTING = "spark.rungwise.broadcastBytes"
@@ -31,7 +32,7 @@ _SIGHTINGS_AT_LIMIT = 200
 # A group at the limit is split this many ways, and a larger one in proportion.
 _PIECES_AT_LIMIT = 8
 _PIECES = "_pieces"
-_MOST_HOT_KEYS = 50_000
+_LEAST_HOT_SHARE = 1 / 50_000
 _BYTES_PER_FIELD = 16
 
 
@@ -67,25 +68,26 @@ def hot_keys(keyed: DataFrame, limit: int | None = None) -> DataFrame | None:
 
     Sizes are estimated from a sample, so that the probe shuffles next to nothing. A group near the
     limit may fall on either side, which changes only the way it takes.
-
-    The list has to be broadcast, since a shuffle by key is the very thing to avoid. It therefore
-    holds the ``_MOST_HOT_KEYS`` heaviest keys at most. Any further key has only a tiny share of
-    the rows, and takes the ordinary way to the same result.
     """
-    spark = keyed.sparkSession
-    limit = limit or hot_group_rows(spark)
+    limit = limit or hot_group_rows(keyed.sparkSession)
     fraction = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
-    pieces = F.ceil(F.count("*") / (limit * fraction) * _PIECES_AT_LIMIT)
-    heaviest = (
-        keyed.sample(fraction, seed=1)
-        .groupBy(*keyed.columns)
-        .agg(pieces.alias(_PIECES))
-        .where(F.col(_PIECES) > _PIECES_AT_LIMIT)
-        .orderBy(F.desc(_PIECES))
-        .limit(_MOST_HOT_KEYS)
-    )
-    found = heaviest.toArrow()
-    return F.broadcast(spark.createDataFrame(found, heaviest.schema)) if found.num_rows else None
+    groups = keyed.sample(fraction, seed=1).groupBy(*keyed.columns)
+    return heavy_keys(groups.agg((F.count("*") / fraction).alias("_rows")), "_rows", limit)
+
+
+def heavy_keys(sized: DataFrame, size: str, limit: int) -> DataFrame | None:
+    """Of rows with key columns and a ``size``, the keys above the limit, or None if there is none.
+
+    The list has to be broadcast, since a shuffle by key is the very thing to avoid. So a key must
+    also have ``_LEAST_HOT_SHARE`` of the total, which bounds the list. A smaller share is no skew.
+    """
+    above_limit = sized.where(F.col(size) > limit)
+    if above_limit.isEmpty():
+        return None
+    least = sized.agg(F.sum(size) * _LEAST_HOT_SHARE).scalar()
+    pieces = F.ceil(F.col(size) / limit * _PIECES_AT_LIMIT)
+    heavy = above_limit.where(F.col(size) > least).withColumn(_PIECES, pieces).drop(size)
+    return F.broadcast(checkpoint(heavy))
 
 
 def match_keys(

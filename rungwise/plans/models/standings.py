@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from rungwise.functions.clock import MINUTES_PER_DAY, dashboard_minute, epoch_minute
 from rungwise.functions.columns import ColumnOrName, as_column, difference
-from rungwise.operators.offsets import match_exact_offsets
+from rungwise.operators.offsets import match_exact_offsets, measure_series
 from rungwise.operators.skew import lookup
 from rungwise.plans.models.views import publish
 from rungwise.plans.readings import (
     POLL_MINUTES,
     SERIES_KEYS,
-    active_divisions,
     in_active_divisions,
     with_minute,
 )
@@ -70,8 +69,9 @@ def build_overview(
     one. A player stored twice in such a minute multiplies the row. Rows outside the top still count
     in the sums of rest, so the filter comes last. ``carry`` names further columns to keep.
     """
-    last_polls = stats.groupBy("division").agg(epoch_minute(F.max("ts")).alias("last_minute"))
-    last_polls = checkpoint(last_polls.join(active_divisions(divisions), "division", "semi"))
+    active = with_minute(in_active_divisions(stats, divisions))
+    sizes = checkpoint(measure_series(active, SERIES_KEYS, "minute", len(LOOKBACKS)))
+    last_polls = sizes.groupBy("division").agg(F.max("last_time").alias("last_minute"))
     rows = with_minute(lookup(stats, last_polls, ["division"])).select(
         "id",
         "minute",
@@ -82,7 +82,7 @@ def build_overview(
         *carry,
     )
     return (
-        match_exact_offsets(rows, stats.select(*SERIES_KEYS), "minute", "trophy", LOOKBACKS)
+        match_exact_offsets(rows, sizes, "minute", "trophy", LOOKBACKS)
         .with_columns(downtime=downtime("trophy_5min", "trophy_15min"))
         .trailing_sums("downtime", **REST_SUM_ROWS)
         .rows()
