@@ -6,7 +6,7 @@ edges are salted in joins and aggregated map-side, so they never meet in one tas
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
-from itertools import count
+from itertools import count, cycle, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,6 +101,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return reduce(expand, reversed(contractions))
 
 
+def propagate_labels(votes: DataFrame, rounds: int) -> DataFrame:
+    """Each ``node`` with the ``label`` of its community, by weighted label propagation.
+
+    ``votes`` are stored edges in both directions, with the ``weight`` that the ``neighbour`` has for
+    the node. A node takes the label with most weight among its neighbours, the smallest on a tie.
+    All nodes move at once, so two could swap labels for ever; rounds therefore take turns in allowing
+    only moves to smaller and only moves to greater labels.
+    """
+    start = checkpoint(votes.select("node", F.col("node").alias("label")).distinct())
+    join = NodeJoin(votes, ["node", "neighbour"], start)
+
+    def step(labels: DataFrame, choose: Callable[..., Column]) -> DataFrame:
+        favourites = (
+            join.at("neighbour", votes, labels, "label")
+            .groupBy("node", "neighbour_label")
+            .agg((-F.sum("weight")).alias("lack"))
+            .groupBy("node")
+            .agg(F.min(F.struct("lack", "neighbour_label"))["neighbour_label"].alias("favourite"))
+        )
+        moved = choose("label", "favourite").alias("label")
+        return labels.join(favourites, "node").select("node", moved)
+
+    return iterate(start, step, islice(cycle([F.least, F.greatest]), rounds))
+
+
 def shortest_paths(edges: DataFrame, start: str) -> DataFrame:
     """Breadth-first search along stored edges from ``source`` to ``target``.
 

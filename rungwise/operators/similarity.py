@@ -9,7 +9,10 @@ from rungwise.operators.graph import with_end_values
 from rungwise.operators.skew import hot_group_rows, lookup
 from rungwise.sources.scratch import checkpoint
 
-_HASHES_PER_BAND = 4
+# About the greatest similarity that many unrelated sets have. A band is made just wide enough for a
+# set to meet one such set in it, however many sets there are.
+_CHANCE_SIMILARITY = 0.2
+_LEAST_BAND_WIDTH = 4
 
 
 def similar_sets(sets: DataFrame, threshold: float, miss_rate: float = 0.002) -> DataFrame:
@@ -25,10 +28,11 @@ def similar_sets(sets: DataFrame, threshold: float, miss_rate: float = 0.002) ->
     distinct = checkpoint(
         owners.groupBy("set").agg(F.first("items").alias("items"), F.count("*").alias("count"))
     )
-    band_hit_rate = min(threshold, 0.99) ** _HASHES_PER_BAND
+    width = max(_LEAST_BAND_WIDTH, math.ceil(-math.log(1 + distinct.count(), _CHANCE_SIMILARITY)))
+    band_hit_rate = min(threshold, 0.99) ** width
     bands = math.ceil(math.log(miss_rate) / math.log1p(-band_hit_rate))
     buckets = distinct.select(
-        "set", F.size("items").alias("size"), F.explode(_band_hashes(bands)).alias("bucket")
+        "set", F.size("items").alias("size"), F.explode(_band_hashes(bands, width)).alias("bucket")
     )
     with_themselves = distinct.where(F.col("count") > 1).select("set", "set")
     candidates = _bucket_mates(checkpoint(buckets), threshold).union(with_themselves)
@@ -43,7 +47,7 @@ def similar_sets(sets: DataFrame, threshold: float, miss_rate: float = 0.002) ->
     return _pairs_of_owners(checkpoint(matches), owners.drop("items"), distinct.drop("items"))
 
 
-def _band_hashes(bands: int) -> Column:
+def _band_hashes(bands: int, width: int) -> Column:
     """One hash per band, of that band's least item hashes."""
 
     def least_hash(band: Column, seed: int) -> Column:
@@ -51,7 +55,7 @@ def _band_hashes(bands: int) -> Column:
 
     return F.transform(
         F.sequence(F.lit(1), F.lit(bands)),
-        lambda band: F.xxhash64(*(least_hash(band, seed) for seed in range(_HASHES_PER_BAND))),
+        lambda band: F.xxhash64(*(least_hash(band, seed) for seed in range(width))),
     )
 
 

@@ -1,6 +1,6 @@
 """Accounts whose scoring does not look like one person's."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rungwise.functions.clock import epoch_hour
@@ -78,16 +78,22 @@ def measure_accounts(stats: DataFrame, games: DataFrame) -> DataFrame:
 def score_accounts(
     stats: DataFrame, games: DataFrame, fewest_hours: int = 12, threshold: float = 3.5
 ) -> DataFrame:
-    """Every account observed long enough, with how far it lies from the usual.
+    """Every account, with how far it lies from the usual.
 
     What is usual is learned as each signal's median and upper spread, which a few cheats cannot
-    move. ``anomaly_score`` is the greatest robust z-score, and ``strongest_signal`` names it. Above
+    move. It is learned from the accounts observed for ``fewest_hours``, or from all if none was.
+
+    ``anomaly_score`` is the greatest robust z-score, and ``strongest_signal`` names it. Above
     the threshold, ``flagged`` is true and ``suspicion`` is 'shared' (no time left for sleep) or
     'automated' (faster than people play). A flag is a lead for a person to check, not a verdict.
     """
-    accounts = measure_accounts(stats, games)
-    accounts = checkpoint(accounts.where(F.col("observed_hours") >= fewest_hours))
-    norms = accounts.agg(*(F.percentile_approx(name, [0.5, 0.9]) for name in SIGNALS)).first()
+    accounts = checkpoint(measure_accounts(stats, games))
+
+    def norm_of(signal: str) -> Column:
+        if_well_observed = F.when(F.col("observed_hours") >= fewest_hours, F.col(signal))
+        return F.coalesce(*(F.percentile_approx(of, [0.5, 0.9]) for of in (if_well_observed, signal)))
+
+    norms = accounts.agg(*map(norm_of, SIGNALS)).first()
     scores = []
     for (name, (suspicion, least_spread)), norm in zip(SIGNALS.items(), norms):
         median, p90 = norm or (0, 0)

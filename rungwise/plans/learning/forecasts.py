@@ -20,17 +20,18 @@ from rungwise.sources.tables import read_table
 # Models of standings learn from rows polled before this time, unless told otherwise.
 STANDINGS_SPLIT = datetime(2024, 4, 6, 12)
 
-# No play earns more in an hour. Features are held to this, so a corrupt score cannot sway a fit.
-_MOST_PER_HOUR = 500
+# No play earns more in an hour.
+MOST_PER_HOUR = 500
 
 # A gain from this minute of the hour on suggests that the player is still at the board.
 _LATE_FROM_MINUTE = 40
 
 
-def hourly_points(stats: DataFrame) -> DataFrame:
+def hourly_points(stats: DataFrame, most_per_hour: int = MOST_PER_HOUR) -> DataFrame:
     """Per series and ``hour``: the last ``trophy``, the ``gain`` in the hour, and its late part.
 
-    A series has one point per hour at most, so the calendar bounds any window over them.
+    A series has one point per hour at most, so the calendar bounds any window over them. Gains
+    are held to ``most_per_hour``, so that a corrupt score cannot sway a fit; ``trophy`` is not.
     """
     points = readings(stats).groupBy(epoch_hour("ts").alias("hour"), *SERIES_KEYS).agg(
         F.max(F.struct("ts", "id", "trophy"))["trophy"].alias("trophy"),
@@ -43,8 +44,8 @@ def hourly_points(stats: DataFrame) -> DataFrame:
         *SERIES_KEYS,
         "hour",
         "trophy",
-        clamp(difference("trophy", start), 0, _MOST_PER_HOUR).alias("gain"),
-        clamp(late_gain, 0, _MOST_PER_HOUR).alias("late_gain"),
+        clamp(difference("trophy", start), 0, most_per_hour).alias("gain"),
+        clamp(late_gain, 0, most_per_hour).alias("late_gain"),
     )
 
 
@@ -54,7 +55,7 @@ def _during(aggregate: Column, first: int, last: int) -> Column:
     return aggregate.over(by_hour.rangeBetween(first, last))
 
 
-def _examples(stats: DataFrame, hours: int) -> tuple[DataFrame, list[Column]]:
+def _examples(points: DataFrame, hours: int) -> tuple[DataFrame, list[Column]]:
     """The points that have one ``hours`` later, with their ``actual_gain``; and the features."""
     scored = F.signum("gain")
     same_hours_yesterday = (1 - 24, hours - 24)
@@ -66,7 +67,7 @@ def _examples(stats: DataFrame, hours: int) -> tuple[DataFrame, list[Column]]:
         "gain_yesterday": _during(F.avg("gain"), *same_hours_yesterday),
         "activity_yesterday": _during(F.avg(scored), -24, hours - 23),
     }
-    examples = hourly_points(stats).select(
+    examples = points.select(
         *SERIES_KEYS,
         from_epoch_minute(F.col("hour") * 60).alias("hour_start"),
         difference(_during(F.max("trophy"), hours, hours), "trophy").alias("actual_gain"),
@@ -88,10 +89,13 @@ def _split(examples: DataFrame, hours: int, split: datetime) -> tuple[DataFrame,
 
 
 def forecast_gains(
-    stats: DataFrame, hours: int = 3, split: datetime = STANDINGS_SPLIT
+    stats: DataFrame,
+    hours: int = 3,
+    split: datetime = STANDINGS_SPLIT,
+    most_per_hour: int = MOST_PER_HOUR,
 ) -> DataFrame:
     """The predicted and actual gain over the next hours, for every point from ``split`` on."""
-    examples, features = _examples(stats, hours)
+    examples, features = _examples(hourly_points(stats, most_per_hour), hours)
     past, later = _split(examples, hours, split)
     prediction = fit_mean(past, features, "actual_gain").alias("predicted_gain")
     return later.select(*SERIES_KEYS, "hour_start", "actual_gain", prediction)
@@ -102,9 +106,11 @@ def trophy_gain_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_gains(read_table(spark, data_dir, "division_stats"))
 
 
-def predict_rest(stats: DataFrame, split: datetime = STANDINGS_SPLIT) -> DataFrame:
+def predict_rest(
+    stats: DataFrame, split: datetime = STANDINGS_SPLIT, most_per_hour: int = MOST_PER_HOUR
+) -> DataFrame:
     """The chance of gaining nothing in the next hour, for every point from ``split`` on."""
-    examples, features = _examples(stats, 1)
+    examples, features = _examples(hourly_points(stats, most_per_hour), 1)
     examples = examples.withColumn("rested", (F.col("actual_gain") <= 0).cast("int"))
     past, later = _split(examples, 1, split)
     probability = fit_probability(past, features, "rested").alias("probability")

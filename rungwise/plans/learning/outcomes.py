@@ -24,15 +24,18 @@ LIVE_CLASSES = ["bullet", "blitz", "rapid"]
 REWARDED_OUTCOMES = {"win": 1.0, "draw": 0.5}
 
 
-def predict_white_wins(games: DataFrame, split: datetime = GAMES_SPLIT) -> DataFrame:
+def predict_white_wins(
+    games: DataFrame, split: datetime = GAMES_SPLIT, greatest_lead: int = 1200
+) -> DataFrame:
     """The chance that white wins each game from ``split`` on, learned from the earlier ones.
 
     The log-odds are linear in white's rating lead. Each live time class has its own slope, and so
-    have the variants; any other kind of game gets the common one.
+    have the variants; any other kind of game gets the common one. A lead beyond ``greatest_lead``
+    counts as that, so that a corrupt rating cannot sway the fit.
     """
     rated = games.where(all_present(*RATINGS, "white_result", "end_time"))
     rated = rated.withColumn("white_won", is_win("white_result").cast("int"))
-    lead = clamp(difference(*RATINGS) / 400, -3, 3)
+    lead = clamp(difference(*RATINGS), -greatest_lead, greatest_lead) / 400
     kinds = [F.col("time_class").eqNullSafe(name).cast("int") for name in LIVE_CLASSES]
     kinds.append(1 - F.col("rules").eqNullSafe(STANDARD_RULES).cast("int"))
     features = [lead, *kinds, *(lead * kind for kind in kinds)]

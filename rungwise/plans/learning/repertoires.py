@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rungwise.functions.clock import instant
@@ -15,8 +15,8 @@ from rungwise.plans.models.games import STANDARD_RULES
 from rungwise.sources.scratch import checkpoint
 from rungwise.sources.tables import read_table
 
-# Added to the players who have a mainstay, so that a rare one does not speak with certainty.
-_PRIOR_PLAYERS = 3
+# Added to the following of each code, so that a rare one does not speak with certainty.
+_PRIOR_PLAYERS = 1
 
 
 def repertoires(games: DataFrame) -> DataFrame:
@@ -44,45 +44,41 @@ def similar_repertoires(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_openings(
-    games: DataFrame,
-    split: datetime = GAMES_SPLIT,
-    places: int = 5,
-    fewest_codes: int = 3,
-    mainstays: int = 6,
+    games: DataFrame, split: datetime = GAMES_SPLIT, places: int = 5, fewest_codes: int = 3
 ) -> DataFrame:
     """The codes new to each player that they are most likely to take up after ``split``.
 
-    A player's style is told by their mainstays, the few codes that they play most. For each
-    mainstay the model learns what share of its players use every other code, and a candidate scores
-    the sum of those shares, squared so that one telling mainstay outweighs several bland ones. Work
-    thus grows with a repertoire, not with its square. Popular codes fill any places left.
+    A player follows each code of their repertoire by its share of their games. For each code the
+    model learns what part of its following uses every other code, and a candidate scores the mean of
+    those parts over the whole repertoire. The list of codes bounds the work per player. Popular
+    codes fill any places left.
     """
+
+    def exact(fraction: Column) -> Column:
+        # Decimals add up alike in any order, so ties break the same way every time.
+        return fraction.cast("decimal(8,7)")
+
     player = Window.partitionBy("player")
-    by_use = player.orderBy(F.desc("games"), F.xxhash64("player", "opening_code"))
-    played = checkpoint(
-        repertoires(games.where(F.col("end_time") < instant(split))).withColumns(
-            {"preference": F.row_number().over(by_use), "codes": F.count("*").over(player)}
-        )
-    )
+    use = exact(F.col("games") / F.sum("games").over(player))
+    played = repertoires(games.where(F.col("end_time") < instant(split)))
+    played = checkpoint(played.withColumns({"use": use, "codes": F.count("*").over(player)}))
     own = played.select("player", "opening_code")
-    styles = played.where(F.col("preference") <= mainstays)
-    styles = styles.withColumnRenamed("opening_code", "mainstay")
-    followers = styles.groupBy("mainstay").agg(F.count("*").alias("followers"))
-    share = F.col("count") / (F.col("followers") + _PRIOR_PLAYERS)
-    # Decimals add up alike in any order, so ties between candidates break the same way every time.
-    score = (share * share).cast("decimal(13,12)")
+    styles = played.withColumnRenamed("opening_code", "followed")
+    followings = styles.groupBy("followed").agg((F.sum("use") + _PRIOR_PLAYERS).alias("following"))
     affinities = checkpoint(
         styles.join(own, "player")
-        .groupBy("mainstay", "opening_code")
-        .count()
-        .join(followers, "mainstay")
-        .select("mainstay", "opening_code", score.alias("score"))
+        .groupBy("followed", "opening_code")
+        .agg(F.sum("use").alias("shared"))
+        .join(followings, "followed")
+        .withColumn("affinity", exact(F.col("shared") / F.col("following")))
+        .drop("shared", "following")
     )
 
     advised = styles.where(F.col("codes") >= fewest_codes)
-    by_style = lookup(advised, affinities, ["mainstay"], spread_by=["player"])
+    by_style = lookup(advised, affinities, ["followed"], spread_by=["player"])
+    by_style = by_style.withColumn("score", exact(F.col("use") * F.col("affinity")))
     # Among this many popular codes, enough must be new to the player.
-    reserves = advised.where("preference = 1").withColumn(
+    reserves = advised.select("player", "codes").distinct().withColumn(
         "popularity", F.explode(F.sequence(F.lit(1), F.col("codes") + places))
     )
     by_popularity = lookup(reserves, _popularity(own), ["popularity"], spread_by=["player"])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rungwise.operators.graph import (
     both_ways,
     connected_components,
+    propagate_labels,
     shortest_paths,
     with_end_values,
 )
@@ -16,9 +17,8 @@ from rungwise.sources.scratch import checkpoint
 from rungwise.sources.tables import read_table
 
 
-def _named_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` with its component's smallest ``name`` and its ``size``."""
-    labels = connected_components(edges.select("a", "b"))
+def _named(labels: DataFrame) -> DataFrame:
+    """Each ``node`` with the smallest ``name`` and the ``size`` of those that share its label."""
     names = labels.groupBy("label").agg(F.min("node").alias("name"), F.count("*").alias("size"))
     return lookup(labels, checkpoint(names), ["label"], spread_by=["node"]).drop("label")
 
@@ -27,7 +27,7 @@ def find_pools(games: DataFrame) -> DataFrame:
     """Each player's pool: everyone linked to them by a chain of games of any length."""
     met = checkpoint(meetings(games))
     opponents = both_ways(met).groupBy("node").count()
-    pools = _named_components(met).join(opponents, "node")
+    pools = _named(connected_components(met.select("a", "b"))).join(opponents, "node")
     return pools.toDF("player", "component", "component_size", "opponents")
 
 
@@ -36,32 +36,50 @@ def opponent_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_pools(read_table(spark, data_dir, "games"))
 
 
+def _inside_games(met: DataFrame, members: DataFrame, group: str) -> DataFrame:
+    """Each member's ``inside_games``: those against members of the same group."""
+    inside = with_end_values(met, members.select("node", group), group)
+    inside = both_ways(inside.where(F.col(f"a_{group}") == F.col(f"b_{group}")))
+    return members.join(inside.groupBy("node").agg(F.sum("games").alias("inside_games")), "node")
+
+
 def find_circles(
-    games: DataFrame, tie_games: int = 5, tie_share: float = 0.1, inside_share: float = 0.5
+    games: DataFrame,
+    inside_share: float = 0.5,
+    fewest_games: int = 3,
+    games_per_pair: float = 0.5,
+    rounds: int = 8,
 ) -> DataFrame:
     """The members of circles who play more of their games among themselves than ``inside_share``.
 
-    Two players are tied if they have met ``tie_games`` times or more, and that is at least
-    ``tie_share`` of the games of each. So nobody has more than a few ties, and a player whom
-    everybody meets links no one. A circle is a set of players connected by ties.
+    Communities of any size come from label propagation over all meetings. An opponent's vote is the
+    games against them, damped by the root of all their games, so a player whom everybody meets
+    links no one. A community's regulars have ``fewest_games`` inside it, and half of the share asked
+    of a circle. They form a circle if together they reach that share and ``games_per_pair``, which
+    tells them from a large pool whose players merely have nobody else to meet.
 
     One row per member: their ``games`` and ``inside_games``; and for the circle, named after its
     first member, its size, the games between members, and their share of the members' games.
     """
     met = checkpoint(meetings(games))
     totals = checkpoint(both_ways(met).groupBy("node").agg(F.sum("games").alias("total")))
-    ties = with_end_values(met.where(F.col("games") >= tie_games), totals, "total")
-    ties = ties.where(F.col("games") >= tie_share * F.greatest("a_total", "b_total"))
-    members = checkpoint(_named_components(checkpoint(ties)))
-
-    inside = with_end_values(met, members, "name").where("a_name = b_name")
-    inside = both_ways(inside).groupBy("node").agg(F.sum("games").alias("inside_games"))
-    members = checkpoint(members.join(totals, "node").join(inside, "node"))
+    votes = lookup(both_ways(met), totals.toDF("neighbour", "total"), ["neighbour"], "inner", ["node"])
+    # Whole numbers add up alike in any order, so ties between labels break the same way every time.
+    weight = F.ceil(1e6 * F.col("games") / F.sqrt("total")).alias("weight")
+    labels = propagate_labels(checkpoint(votes.select("node", "neighbour", weight)), rounds)
+
+    needed = F.greatest(F.lit(fewest_games), F.col("total") * inside_share / 2)
+    regulars = _inside_games(met, labels, "label").join(totals, "node")
+    regulars = checkpoint(regulars.where(F.col("inside_games") >= needed).drop("inside_games"))
+    members = checkpoint(_inside_games(met, checkpoint(_named(regulars)), "name"))
     circles = members.groupBy("name").agg(
         (F.sum("inside_games") / 2).cast("long").alias("community_games"),
         (F.sum("inside_games") / F.sum("total")).alias("inside_share"),
+        F.avg(F.col("inside_games") / (F.col("size") - 1)).alias("games_per_pair"),
+    )
+    close = circles.where(
+        (F.col("inside_share") > inside_share) & (F.col("games_per_pair") >= games_per_pair)
     )
-    close = circles.where(F.col("inside_share") > inside_share)
     return lookup(members, close, ["name"], spread_by=["node"]).select(
         F.col("node").alias("player"),
         F.col("name").alias("community"),

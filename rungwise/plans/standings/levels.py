@@ -116,12 +116,11 @@ def estimate_players(stats: DataFrame, divisions: DataFrame) -> DataFrame:
     the standings are read once.
     """
     named = stats.where(all_present(*SERIES_KEYS, "ts"))
-    days = checkpoint(named.groupBy(*SERIES_KEYS, dashboard_day("ts").alias("day")).count())
     sketch = F.hll_sketch_agg(F.xxhash64(F.lower("username")), _DISTINCT_SKETCH_BITS)
     return (
-        with_division_columns(days, divisions, "level", spread_by="username")
-        .groupBy("level", F.col("day").cast("string").alias("day"))
-        .agg(F.sum("count").alias("readings"), sketch.alias("sketch"))
+        with_division_columns(named, divisions, "level")
+        .groupBy("level", dashboard_day("ts").cast("string").alias("day"))
+        .agg(F.count("*").alias("readings"), sketch.alias("sketch"))
         .cube("level", "day")
         .agg(
             F.sum("readings").alias("readings"),

@@ -205,9 +205,11 @@ def test_sleepless_and_superhuman_accounts_are_flagged(spark):
     rows += scoring("Sleepless", range(24)) + scoring("machine", range(3), per_poll=90)
     games = [game(at(0, second), white="p1") for second in range(300)]
     games += [game(at(minute), white=f"p{n}") for n in range(2, 30) for minute in range(0, 50, 10)]
+    games += [game(at(0, 6 * n), white="brief") for n in range(6000)]
     accounts = score_accounts(frame(spark, "division_stats", rows), frame(spark, "games", games))
-    assert accounts.count() == 32
+    assert accounts.count() == 33
     assert values(accounts.where("flagged"), "player", "suspicion") == [
+        ("brief", "automated"),
         ("machine", "automated"),
         ("p1", "automated"),
         ("sleepless", "shared"),

@@ -163,3 +163,15 @@ def test_circle_is_found_although_its_members_also_meet_the_hub(spark, rows, at_
     assert values(circles, *circles.columns) == [
         (name, "c1", 3, 25, 20, 30, 0.8) for name in circle
     ]
+
+
+def test_circles_of_any_size_are_found(spark, rows):
+    arranged = []
+    for size, games_per_pair in ((6, 4), (12, 10), (30, 1)):
+        circle = [f"of{size}-{number:02}" for number in range(size)]
+        arranged += [game(at(0), "win", *pair) for pair in combinations(circle, 2)] * games_per_pair
+        arranged += [game(at(0), "win", member, "hub") for member in circle[:3]]
+    circles = find_circles(frame(spark, "games", rows + arranged))
+    assert values(circles.groupBy("community").count(), "community", "count") == [
+        ("of12-00", 12), ("of30-00", 30), ("of6-00", 6)
+    ]
