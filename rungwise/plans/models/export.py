@@ -26,7 +26,7 @@ EXPORT_COLUMNS = [
 
 
 def export_overview(overview: DataFrame, target: str) -> str:
-    """Replace the export under ``target``, and return the folder that holds the new one.
+    """Replace the export under ``target``, and return the fixed path that holds it.
 
     Rows go by division, newest poll first, then ranking. The other columns break ties, so a retry
     gives the same lines.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rungwise.sources.manifests import Manifests
+from rungwise.sources.manifests import Folder
 from rungwise.sources.scratch import checkpoint
 
 # RFC 4180 quoting; white space is data.
@@ -21,6 +21,10 @@ _FILE_OPTIONS = {**_DIALECT, "header": "true", "lineSep": "\n"}
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _PART_FILE = re.compile(r"part-(\d+)-.*c(\d+)\.csv")
 
+# Below an export's target. Readers of data files pass over names that start with an underscore.
+_CURRENT = "current"
+_SCHEMA_FILE = "_schema.json"
+
 
 def parse_csv_lines(lines: DataFrame, schema: str) -> DataFrame:
     """The records of a CSV file held as rows of ``line_no`` and ``line_text``.
@@ -40,27 +44,30 @@ def parse_csv_lines(lines: DataFrame, schema: str) -> DataFrame:
 
 
 def publish_csv(ordered: DataFrame, target: str) -> str:
-    """Write sorted rows as the current export under ``target``, and return their folder.
+    """Write sorted rows as the export ``target/current``, and return that path.
 
-    The part files follow each other in order, and each has a header. The export replaces the
-    earlier one in a single step, once it is complete.
+    The folder holds the newest export and nothing else. Its part files follow each other in order,
+    and each has a header. An export takes its place only once it is complete, by a rename. The one
+    before becomes a folder ``_retired-*``, which is left for a retention policy.
     """
-    manifests = Manifests(ordered.sparkSession, target)
-    version = manifests.latest_version() + 1
-    folder = f"export-{version:012d}-{uuid4().hex[:8]}"
-    ordered.write.options(**_FILE_OPTIONS).csv(f"{manifests.root}/{folder}")
-    manifests.publish(version, {"folder": folder, "schema": ordered.schema.jsonValue()})
-    return f"{manifests.root}/{folder}"
+    folder, draft = Folder(ordered.sparkSession, target), f"_draft-{uuid4().hex}"
+    if folder.exists(_CURRENT) and not folder.exists(f"{_CURRENT}/{_SCHEMA_FILE}"):
+        raise FileExistsError(f"{folder.root}/{_CURRENT} is not an export of this library")
+    ordered.write.options(**_FILE_OPTIONS).csv(f"{folder.root}/{draft}")
+    folder.write_json(f"{draft}/{_SCHEMA_FILE}", ordered.schema.jsonValue())
+    if folder.exists(_CURRENT):
+        folder.rename(_CURRENT, f"_retired-{uuid4().hex}")
+    folder.rename(draft, _CURRENT)
+    return f"{folder.root}/{_CURRENT}"
 
 
 def read_published_csv(spark: SparkSession, target: str) -> DataFrame:
     """The current export under ``target``, with each row's ``line_no`` from 1."""
-    manifests = Manifests(spark, target)
-    manifest = manifests.load(manifests.latest_version())
-    schema = StructType.fromJson(manifest["schema"])
+    folder = Folder(spark, target)
+    schema = StructType.fromJson(folder.read_json(f"{_CURRENT}/{_SCHEMA_FILE}"))
     # With a null marker that no text equals, an empty field reads as null and "" as empty text.
     reader = spark.read.options(**_FILE_OPTIONS, multiLine="true", nullValue=uuid4().hex)
-    rows = reader.csv(f"{manifests.root}/{manifest['folder']}", schema)
+    rows = reader.csv(f"{folder.root}/{_CURRENT}", schema)
     rows = checkpoint(
         rows.select("*", "_metadata.file_name", F.monotonically_increasing_id().alias("_row"))
     )

@@ -1,4 +1,4 @@
-"""Numbered JSON manifests that say which written folders are current.
+"""Small JSON files beside the data, and numbered manifests that say which folders are current.
 
 Output always goes to a new folder and becomes visible when a manifest names it. Renaming the
 manifest into place is the only step that readers can observe, so a job that stops at any point
@@ -15,8 +15,8 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer published first."""
 
 
-class Manifests:
-    """The manifests under ``root/_manifests``, on any file system that Spark can reach."""
+class Folder:
+    """A root folder on any file system that Spark can reach. All paths are relative to it."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root).rstrip("/")
@@ -26,22 +26,42 @@ class Manifests:
     def _path(self, relative: str):
         return self._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{relative}")
 
-    def _manifest_path(self, version: int):
-        return self._path(f"_manifests/{version:012d}.json")
-
-    def _exists(self, version: int) -> bool:
-        return self._files.exists(self._manifest_path(version))
+    def exists(self, path: str) -> bool:
+        return self._files.exists(self._path(path))
 
     def names_in(self, folder: str) -> list[str]:
-        """The names in a folder below the root."""
         listing = self._files.listStatus(self._path(folder))
         return sorted(item.getPath().getName() for item in listing)
 
+    def read_json(self, path: str) -> dict:
+        stream = self._files.open(self._path(path))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def write_json(self, path: str, content: dict) -> None:
+        """Write a file that must not exist yet."""
+        stream = self._files.create(self._path(path), False)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+
+    def rename(self, old: str, new: str) -> None:
+        """Move a file or folder to a path that must be free."""
+        if self.exists(new) or not self._files.rename(self._path(old), self._path(new)):
+            raise ConcurrentWriteError(f"{self.root}/{old} could not become {new}")
+
+
+class Manifests(Folder):
+    """The manifests under ``root/_manifests``."""
+
     def latest_version(self) -> int:
         """The newest version, or 0. Versions have no gaps, so a search replaces a long listing."""
         found, step = 0, 1
         while step:
-            if self._exists(found + step):
+            if self.exists(_manifest_path(found + step)):
                 found, step = found + step, step * 2
             else:
                 step //= 2
@@ -49,19 +69,14 @@ class Manifests:
 
     def load(self, version: int) -> dict:
         """The content of one manifest."""
-        stream = self._files.open(self._manifest_path(version))
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return self.read_json(_manifest_path(version))
 
     def publish(self, version: int, content: dict) -> None:
         """Make ``content`` the given version, which must not exist yet."""
-        draft = self._path(f"_manifests/draft-{uuid4().hex}")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(content).encode())
-        finally:
-            stream.close()
-        if self._exists(version) or not self._files.rename(draft, self._manifest_path(version)):
-            raise ConcurrentWriteError(f"{self.root} already has a version {version}")
+        draft = f"_manifests/draft-{uuid4().hex}"
+        self.write_json(draft, content)
+        self.rename(draft, _manifest_path(version))
+
+
+def _manifest_path(version: int) -> str:
+    return f"_manifests/{version:012d}.json"

@@ -96,6 +96,19 @@ def test_export_replaces_a_longer_one_but_not_if_it_fails(spark, tmp_path):
     assert [file.read_text() for file in folder.glob("*.csv")] == ["id\n"]
 
 
+def test_plain_reader_sees_only_the_newest_export_at_a_fixed_path(spark, tmp_path):
+    paths = {publish_csv(spark.range(rows), tmp_path) for rows in (5, 2)}
+    assert paths == {f"{tmp_path}/current"}
+    assert spark.read.csv(paths.pop(), header=True).count() == 2
+    assert spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True).count() == 2
+
+
+def test_export_leaves_a_folder_of_someone_else_alone(spark, tmp_path):
+    (tmp_path / "current").mkdir()
+    with pytest.raises(FileExistsError):
+        publish_csv(spark.range(1), tmp_path)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
