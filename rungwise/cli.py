@@ -6,12 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rungwise import jobs
-from rungwise.plans.ingest.importer import run_import
+from rungwise.plans.ingest.importer import FEEDS, run_import
 from rungwise.plans.models.build import BUILD_INPUTS, TARGETS, build_target
+from rungwise.plans.models.dashboard import STORED_TABLES, run_cycle
 from rungwise.plans.models.export import export_overview
 from rungwise.plans.models.refresh import refresh_overview, refresh_streaks
 from rungwise.plans.models.standings import TOP_RANKS, WATCHED_PLAYER, build_overview
+from rungwise.plans.models.views import open_warehouse
 from rungwise.plans.upkeep.close_out import close_divisions
+from rungwise.plans.upkeep.players import change_players
 from rungwise.plans.upkeep.repair import fill_gaps
 from rungwise.session import create_session
 from rungwise.sources.tables import copy_missing, read_table, read_tables, stream_table
@@ -22,7 +25,7 @@ from rungwise.streaming import games, loads, monitors, standings
 STREAMS = {
     "runs": (loads.follow_runs, ["import_runs"], []),
     "pages": (loads.follow_pages, ["standings_pages"], []),
-    "archives": (loads.follow_archives, ["game_archives"], ["import_runs"]),
+    "archives": (loads.follow_archives, ["game_archives", "import_runs"], []),
     "live_standings": (standings.follow_live_standings, ["division_stats"], ["divisions"]),
     "trophy_deltas": (standings.follow_trophy_deltas, ["division_stats"], ["divisions"]),
     "sliding_form": (games.follow_form, ["games"], []),
@@ -48,6 +51,25 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return run_import(warehouse, options.data)
 
 
+def _cycle(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Import the landed feeds, refresh the models, and replace the export."""
+    warehouse = Warehouse(spark, options.warehouse)
+    copy_missing(warehouse, options.data, *STORED_TABLES)
+    return run_cycle(warehouse, *read_tables(spark, options.data, *FEEDS), options.target)
+
+
+def _players(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Set a division's players of interest, or remove and add some."""
+    warehouse = Warehouse(spark, options.warehouse)
+    return change_players(warehouse, options.division, options.set, options.remove, options.add)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Query a warehouse's tables and models by name."""
+    open_warehouse(spark, options.warehouse)
+    return spark.sql(options.query)
+
+
 def _repair(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Fill the missed polls in a warehouse's standings."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -107,6 +129,13 @@ def _parser() -> argparse.ArgumentParser:
     run = command(_run, "data")
     run.add_argument("job", choices=jobs.__all__, metavar="JOB", help="%(choices)s")
     command(_import, "data", "warehouse")
+    command(_cycle, "data", "warehouse", "target")
+    players = command(_players, "warehouse")
+    players.add_argument("division")
+    players.add_argument("--set", nargs="*", metavar="NAME", help="the whole new list")
+    for edit in ("--remove", "--add"):
+        players.add_argument(edit, nargs="+", default=[], metavar="NAME")
+    command(_sql, "warehouse").add_argument("query")
     for upkeep in (_repair, _close, _refresh):
         command(upkeep, "warehouse")
     build = command(_build, "data", "root")

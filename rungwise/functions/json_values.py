@@ -5,7 +5,7 @@ more care, so their schemas declare each leaf as ``variant``, and the readers be
 value of the wrong type. None of them can fail a job.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from rungwise.functions.clock import from_epoch_second
@@ -15,6 +15,14 @@ from rungwise.functions.columns import ColumnOrName, as_column
 PLAUSIBLE_SECONDS = (-62_104_060_800, 253_402_300_799)
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of a repeated key win, where Spark would refuse the whole document.
+
+    Spark offers this only as a setting of the session, which stays in force.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_object(text: ColumnOrName, schema: str) -> Column:
     """The text as a struct of the given type; null unless it is exactly one JSON object."""
     # Inside an envelope, trailing text breaks the parse, lengthens the list or hides the marker.

@@ -38,6 +38,7 @@ from rungwise.plans.learning.outcomes import trophy_value_fit, win_probability_m
 from rungwise.plans.learning.repertoires import opening_recommendations, similar_repertoires
 from rungwise.plans.learning.schedules import play_schedule_clusters
 from rungwise.plans.models.build import warehouse_build
+from rungwise.plans.models.dashboard import dashboard_scorecard
 from rungwise.plans.models.export import standings_export
 from rungwise.plans.models.games import division_games, games_with_duration, win_streaks
 from rungwise.plans.models.refresh import overview_incremental_refresh, streaks_incremental_refresh
@@ -102,6 +103,7 @@ __all__ = [
     "daily_elo_replay",
     "daily_ratings",
     "daily_trophy_gain",
+    "dashboard_scorecard",
     "division_close_out",
     "division_games",
     "division_upsert",

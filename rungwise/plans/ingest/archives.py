@@ -115,7 +115,8 @@ def reconcile_archives(game_archives: DataFrame, games: DataFrame) -> DataFrame:
     Stored games are never updated, so this is where the site's later corrections show.
     """
     recency = F.struct("fetched_at", "archive_id", "position")
-    archived = sound_entries(game_archives).groupBy("id").agg(
+    entries = first_per_key(sound_entries(game_archives), ["archive_id", "position"], "fetched_at")
+    archived = entries.groupBy("id").agg(
         F.count("*").alias("sightings"), F.max_by(F.struct(*_COMPARED), recency).alias("archived")
     )
     stored = games.select("id", F.struct(*_COMPARED).alias("stored"))

@@ -41,9 +41,11 @@ def game_writes(
 ) -> list[Write]:
     """Plan to insert the new games of raw archives, given the parsed runs. Stored games win.
 
-    An archive is logged, and from then on skipped, once its run is known. Until then it waits.
+    An archive is logged, and from then on skipped, once its run is known. Until then it has to be
+    offered again.
     """
-    archives = parse_archives(warehouse.unseen(LOADED_ARCHIVES, game_archives, ["archive_id"]))
+    unseen = warehouse.unseen(LOADED_ARCHIVES, game_archives, ["archive_id"])
+    archives = parse_archives(unseen)
     derived = {
         "username": player_in_url("archive_url"),
         "opening": pgn.opening_name("pgn"),
@@ -55,7 +57,7 @@ def game_writes(
 
     added = inserted.groupBy("archive_id").agg(F.count("*").alias("games_added"))
     log = (
-        entries.select("archive_id", "run_id")
+        unseen.select("archive_id", "run_id")
         .distinct()
         .join(runs, "run_id", "semi")
         .join(added, "archive_id", "left")

@@ -10,34 +10,47 @@ from rungwise.plans.ingest.quarantine import quarantining, rejects
 from rungwise.plans.ingest.standings import LOADED_PAGES, parse_new_pages, snapshot_writes
 from rungwise.sources.feeds import fetches, is_sound
 from rungwise.sources.scratch import checkpoint
-from rungwise.sources.tables import copy_missing, read_table
+from rungwise.sources.tables import copy_missing, read_tables
 from rungwise.sources.warehouse import Warehouse, Write, scratch_warehouse
 
+FEEDS = ("import_runs", "standings_pages", "game_archives")
+LOADED_TABLES = ("divisions", "division_stats", "games")
+
 
 def run_import(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    """Load the feeds landed in a folder, and return the report on all runs so far.
+    """Load the feeds landed in a folder, and return the report on all runs so far."""
+    copy_missing(warehouse, data_dir, *LOADED_TABLES)
+    import_feeds(warehouse, *read_tables(warehouse.spark, data_dir, *FEEDS))
+    return run_report(warehouse)
+
+
+def import_feeds(
+    warehouse: Warehouse, import_runs: DataFrame, pages: DataFrame, archives: DataFrame
+) -> None:
+    """Load the raw ``FEEDS`` into a warehouse that has the ``LOADED_TABLES``.
 
     Each of the three steps is one commit that includes its own log. Standings go before games
     because a missed poll cannot be fetched again, while games recur in the next archive; a failure
     among the games thus keeps the standings. Running again, also after a stop, loads what is left.
     """
-    spark = warehouse.spark
-    copy_missing(warehouse, data_dir, "divisions", "division_stats", "games")
-    warehouse.commit(*division_writes(warehouse, read_table(spark, data_dir, "import_runs")))
+    warehouse.commit(*division_writes(warehouse, import_runs))
     runs = warehouse.read(LOADED_RUNS)
-    pages = read_table(spark, data_dir, "standings_pages")
     warehouse.commit(*_one_page_per_run(warehouse, pages, runs))
-    warehouse.commit(*game_writes(warehouse, read_table(spark, data_dir, "game_archives"), runs))
-    return run_report(warehouse)
+    warehouse.commit(*game_writes(warehouse, archives, runs))
 
 
 def _one_page_per_run(warehouse: Warehouse, raw_pages: DataFrame, runs: DataFrame) -> list[Write]:
-    """Plan to append the first sound page of each run that still waits for its standings."""
+    """Plan to append the first sound page of each run that still waits for its standings.
+
+    A sound page whose run has not landed is left for a later import.
+    """
     pages = parse_new_pages(warehouse, raw_pages)
     waiting = warehouse.unseen(LOADED_PAGES, runs.where(fetches("standings")), ["run_id"])
     firsts = first_per_key(pages.where(is_sound()), ["run_id"], "page_id")
+    taken = checkpoint(firsts.join(waiting, "run_id", "semi"))
+    surplus = pages.where(is_sound()).join(runs, "run_id", "semi").join(taken, "page_id", "anti")
     return [
-        *snapshot_writes(warehouse, checkpoint(firsts.join(waiting, "run_id", "semi"))),
+        *snapshot_writes(warehouse, taken, surplus.unionByName(pages.where(~is_sound()))),
         quarantining(warehouse, rejects("standings_pages", pages)),
     ]
 

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rungwise.operators.keyed import first_per_key
 from rungwise.sources.feeds import (
     archive_entries,
     is_sound,
@@ -32,8 +33,10 @@ def rejects(feed: str, parsed: DataFrame) -> DataFrame:
 
 
 def quarantining(warehouse: Warehouse, rejected: DataFrame) -> Write:
-    """Plan to add the rejects that are not in quarantine yet."""
-    return warehouse.inserting(QUARANTINE, rejected, ["feed", "record_id", "position"])
+    """Plan to add, once each, the rejects that are not in quarantine yet."""
+    keys = ["feed", "record_id", "position"]
+    new = warehouse.unseen(QUARANTINE, rejected, keys)
+    return warehouse.appending(QUARANTINE, first_per_key(new, keys, "fetched_at"))
 
 
 def quarantine_feeds(

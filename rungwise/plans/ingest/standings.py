@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rungwise.operators.ids import with_ids_above
+from rungwise.operators.series import with_offsets
 from rungwise.plans.ingest.quarantine import quarantining, rejects
 from rungwise.sources.feeds import is_sound, parse_pages
 from rungwise.sources.scratch import checkpoint
@@ -13,48 +13,51 @@ from rungwise.sources.warehouse import Warehouse, Write
 LOADED_PAGES = "loaded_pages"
 
 
-def snapshot_rows(pages: DataFrame) -> DataFrame:
-    """One standings row per entry of sound pages, traceable by ``page_id`` and ``position``."""
-    entries = pages.select("*", F.posexplode("entries").alias("index", "entry"))
-    return entries.select(
+def snapshot_rows(pages: DataFrame, highest_id: int) -> DataFrame:
+    """One standings row per entry of sound pages, traceable by ``page_id`` and ``position``.
+
+    Ids count on from ``highest_id`` in that order, which is the order of landing.
+    """
+    pages = with_offsets(pages.withColumn("size", F.size("entries")), "page_id", "size", "offset")
+    position = F.col("index") + 1
+    return pages.select("*", F.posexplode("entries").alias("index", "entry")).select(
         "page_id",
-        (F.col("index") + 1).alias("position"),
+        position.alias("position"),
+        (F.col("offset") + position + highest_id).alias("id"),
         F.col("fetched_at").alias("ts"),
         "division",
         "entry.*",
     )
 
 
-def appending_standings(warehouse: Warehouse, rows: DataFrame) -> Write:
-    """Plan to add rows to the standings table under ids above all stored ones.
-
-    Because ids rise from write to write, the newest folder that has rows holds the highest.
-    """
+def highest_standings_id(warehouse: Warehouse) -> int:
+    """The highest stored id, or 0. Ids rise, so it is in the newest folder that has rows."""
     folders = warehouse.read_newest_first("division_stats")
     highest = (folder.agg(F.max("id")).first()[0] for folder in folders)
-    above = next((found for found in highest if found is not None), 0)
-    return warehouse.appending("division_stats", with_ids_above(rows, above))
+    return next((found for found in highest if found is not None), 0)
 
 
 def parse_new_pages(warehouse: Warehouse, standings_pages: DataFrame) -> DataFrame:
-    """Parse, once, the raw pages that have not been appended yet."""
+    """Parse, once, the raw pages that are not logged yet."""
     return checkpoint(parse_pages(warehouse.unseen(LOADED_PAGES, standings_pages, ["page_id"])))
 
 
-def snapshot_writes(warehouse: Warehouse, pages: DataFrame) -> list[Write]:
-    """Plan to append sound, parsed pages and to log them, so that none is appended again."""
+def snapshot_writes(warehouse: Warehouse, pages: DataFrame, refused: DataFrame) -> list[Write]:
+    """Plan to append sound, parsed pages, and to log them so that none is parsed again.
+
+    Pages ``refused`` for good are logged as well, but count for no run.
+    """
     log = pages.select("page_id", "run_id", F.size("entries").alias("standings_added"))
-    return [
-        appending_standings(warehouse, snapshot_rows(pages)),
-        warehouse.appending(LOADED_PAGES, log),
-    ]
+    log = log.unionByName(refused.select("page_id"), allowMissingColumns=True)
+    rows = snapshot_rows(pages, highest_standings_id(warehouse))
+    return [warehouse.appending("division_stats", rows), warehouse.appending(LOADED_PAGES, log)]
 
 
 def standings_writes(warehouse: Warehouse, standings_pages: DataFrame) -> list[Write]:
     """Plan to append every new sound page, whatever its run, and to quarantine the others."""
     pages = parse_new_pages(warehouse, standings_pages)
     return [
-        *snapshot_writes(warehouse, pages.where(is_sound())),
+        *snapshot_writes(warehouse, pages.where(is_sound()), pages.where(~is_sound())),
         quarantining(warehouse, rejects("standings_pages", pages)),
     ]
 

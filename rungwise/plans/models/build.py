@@ -13,12 +13,30 @@ from rungwise.plans.models.views import publish
 from rungwise.plans.quality.declared import MODEL_TESTS, SOURCE_TESTS, run_tests
 from rungwise.sources.scratch import scratch_folder
 from rungwise.sources.tables import read_table
-from rungwise.sources.warehouse import Warehouse
+from rungwise.sources.warehouse import Warehouse, Write
 
 TARGETS = ("dev", "prod")
 BUILD_INPUTS = ("divisions", "division_stats", "games", "opening_lines")
 
 
+def model_writes(
+    warehouse: Warehouse,
+    divisions: DataFrame,
+    stats: DataFrame,
+    games: DataFrame,
+    openings: DataFrame,
+) -> list[Write]:
+    """Plan to replace the four models by those of the given tables."""
+    builders = {
+        "active_standings": lambda: align_standings(stats, divisions),
+        "standings_overview": lambda: build_overview(stats, divisions),
+        "division_games": lambda: from_user_side(games, openings),
+        "win_streaks": lambda: count_streaks(games, divisions),
+    }
+    models = run_together(warehouse.spark, *builders.values())
+    return list(map(warehouse.replacing, builders, models))
+
+
 def build_target(sources: dict[str, DataFrame], root: str, target: str = "dev") -> DataFrame:
     """Build the warehouse ``root/target``, and return each relation's row and test counts.
 
@@ -29,20 +47,13 @@ def build_target(sources: dict[str, DataFrame], root: str, target: str = "dev")
     if target not in TARGETS:
         raise ValueError(f"target must be one of {TARGETS}, not {target!r}")
     divisions, stats, games, opening_lines = (sources[name] for name in BUILD_INPUTS)
-    spark = divisions.sparkSession
-    warehouse = Warehouse(spark, f"{root}/{target}")
+    warehouse = Warehouse(divisions.sparkSession, f"{root}/{target}")
     openings = refresh_openings(warehouse, opening_lines)
-
-    builders = {
-        "active_standings": lambda: align_standings(stats, divisions),
-        "standings_overview": lambda: build_overview(stats, divisions),
-        "division_games": lambda: from_user_side(games, openings),
-        "win_streaks": lambda: count_streaks(games, divisions),
-    }
-    warehouse.commit(*map(warehouse.replacing, builders, run_together(spark, *builders.values())))
+    models = model_writes(warehouse, divisions, stats, games, openings)
+    warehouse.commit(*models)
 
     relations = {"openings": openings} | {name: sources[name] for name in SOURCE_TESTS}
-    relations |= {name: publish(name, warehouse.read(name)) for name in builders}
+    relations |= {m.table: publish(m.table, warehouse.read(m.table)) for m in models}
     sizes = (
         rows.agg(F.lit(name).alias("relation"), F.count("*").alias("row_count"))
         for name, rows in relations.items()

@@ -2,7 +2,8 @@
 
 Each model notes the warehouse version that it was last computed from. A refresh works out which
 keys the commits since then have touched, computes the model for those alone, and merges it in. As
-it reads all this from the warehouse, it can follow any number of loads, and can be repeated.
+it reads all this from the warehouse, it can follow any number of loads, and can be repeated. Models
+are stored by the week of their divisions, so the files of other weeks stay in place.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,25 +18,18 @@ from rungwise.plans.ingest.games import load_games
 from rungwise.plans.ingest.standings import standings_writes
 from rungwise.plans.models.games import PLAYER_KEYS, count_streaks
 from rungwise.plans.models.standings import build_overview
-from rungwise.plans.readings import active_divisions
+from rungwise.plans.roster import Roster
 from rungwise.sources.scratch import checkpoint
 from rungwise.sources.tables import read_table, working_copy
-from rungwise.sources.warehouse import Warehouse
+from rungwise.sources.warehouse import PART, Warehouse
 
 
 def refresh_overview(warehouse: Warehouse) -> DataFrame:
     """Bring the written overview up to date, division by division, and return it."""
-    _refresh(warehouse, "standings_overview", "division_stats", ["division"], _overview_by_page)
+    _refresh(warehouse, "standings_overview", "division_stats", ["division"], build_overview)
     return warehouse.read("standings_overview")
 
 
-def _overview_by_page(stats: DataFrame, divisions: DataFrame) -> DataFrame:
-    """Order appended rows by page and position, as their ids depend on the cut into loads."""
-    if "page_id" in stats.columns:
-        stats = stats.withColumn("id", F.struct("page_id", "position", "id"))
-    return build_overview(stats, divisions)
-
-
 def overview_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview of the stored tables, refreshed with the landed responses and pages."""
     warehouse = working_copy(spark, data_dir, "divisions", "division_stats")
@@ -88,20 +82,20 @@ def _refresh(
     is, if the source has been rewritten rather than appended to.
     """
     rows, divisions = warehouse.read(source), warehouse.read("divisions")
-    active, covered = active_divisions(divisions), f"{model}_divisions"
+    roster = Roster(warehouse, model, divisions)
     basis = warehouse.as_of(warehouse.notes.get(model, 0))
-    part_by = warehouse.buckets_of("division")
 
     if source in basis and set(basis.folders(source)) <= set(warehouse.folders(source)):
-        mentions = active.union(warehouse.read(covered)).groupBy("division").count()
-        switched = mentions.where(F.col("count") == 1).select("division")
+        switched = roster.switched().select("division")
         if keys != switched.columns:
-            switched = lookup(rows, checkpoint(switched), ["division"], "semi").select(*keys)
+            switched = lookup(rows, switched, ["division"], "semi").select(*keys)
         grown = warehouse.read_new(source, basis.version).select(*keys)
         touched = checkpoint(switched.union(grown).distinct())
         redone = build(checkpoint(having_keys(rows, touched)), divisions)
-        change = warehouse.merging(model, redone, touched, part_by)
+        stale = roster.placed(touched, spread_by=keys[-1])
+        change = warehouse.merging(model, roster.placed(checkpoint(redone)), stale, PART)
     else:
-        touched, change = None, warehouse.replacing(model, build(rows, divisions), part_by)
-    warehouse.commit(change, warehouse.replacing(covered, active), notes={model: warehouse.version})
+        whole = roster.placed(checkpoint(build(rows, divisions)))
+        touched, change = None, warehouse.replacing(model, whole, PART)
+    warehouse.commit(change, roster.recording(), notes={model: warehouse.version})
     return touched

@@ -1,9 +1,22 @@
 """Publishing models by name."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from rungwise.sources.warehouse import Warehouse
 
 
 def publish(name: str, model: DataFrame) -> DataFrame:
     """Make a model available to SQL in its session, and return it."""
     model.createOrReplaceTempView(name)
     return model
+
+
+def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """Make a warehouse's tables and models readable by name in any session, without a server.
+
+    All names show the one version that is current now. Opening again moves them to the latest.
+    """
+    warehouse = Warehouse(spark, root)
+    for table in warehouse:
+        publish(table, warehouse.read(table))
+    return warehouse

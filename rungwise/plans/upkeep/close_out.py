@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from rungwise.operators.skew import lookup
 from rungwise.plans.readings import SERIES_KEYS, complete_rows
+from rungwise.plans.roster import Roster
 from rungwise.sources.scratch import checkpoint
 from rungwise.sources.tables import read_table, working_copy
-from rungwise.sources.warehouse import Warehouse
+from rungwise.sources.warehouse import PART, Warehouse
 
 FINAL_STANDINGS = "final_standings"
+CLOSED_DIVISIONS = "closed_divisions"
 
 
 def final_standings(stats: DataFrame, ended: DataFrame) -> DataFrame:
@@ -34,11 +36,13 @@ def final_standings(stats: DataFrame, ended: DataFrame) -> DataFrame:
 
 
 def close_divisions(warehouse: Warehouse, stats: DataFrame) -> DataFrame:
-    """Switch off the ended divisions, record their final standings once, and return that table.
+    """Switch off the ended divisions, keep their final standings current, and return that table.
 
-    The present is the newest poll, not the wall clock, so a rerun on the same data agrees.
+    The present is the newest poll, not the wall clock, so a rerun on the same data agrees. Snapshots
+    land up to days late, so a closed division is recorded anew if it has gained rows since the last
+    run, which their ids tell. Its ``was_active`` stays as it was when it was first closed.
     """
-    present = stats.agg(F.max("ts").cast("string")).first()[0]
+    present, highest_id = stats.agg(F.max("ts").cast("string"), F.max("id")).first()
     has_ended = F.col("end_time") < F.lit(present).cast("timestamp_ntz")
     divisions = warehouse.read("divisions")
     ended = divisions.where(has_ended).select(
@@ -46,11 +50,21 @@ def close_divisions(warehouse: Warehouse, stats: DataFrame) -> DataFrame:
         "end_time",
         F.col("is_active").eqNullSafe(True).alias("was_active"),
     )
-    unrecorded = warehouse.unseen(FINAL_STANDINGS, ended, ["division"])
+    due = closing = checkpoint(warehouse.unseen(CLOSED_DIVISIONS, ended, ["division"]))
+    if FINAL_STANDINGS in warehouse.notes:
+        grown = stats.where(F.col("id") > warehouse.notes[FINAL_STANDINGS]).select("division")
+        reopened = warehouse.read(CLOSED_DIVISIONS).join(grown.distinct(), "division", "semi")
+        due = checkpoint(closing.unionByName(reopened))
+    roster = Roster(warehouse, FINAL_STANDINGS, divisions)
+    redone = roster.placed(final_standings(stats, due))
+    stale = roster.placed(due.select("division"), spread_by="division")
     still_active = F.when(has_ended, False).otherwise(F.col("is_active"))
     warehouse.commit(
-        warehouse.appending(FINAL_STANDINGS, final_standings(stats, checkpoint(unrecorded))),
+        warehouse.merging(FINAL_STANDINGS, redone, stale, PART),
+        warehouse.appending(CLOSED_DIVISIONS, closing),
         warehouse.replacing("divisions", divisions.withColumn("is_active", still_active)),
+        roster.recording(),
+        notes=None if highest_id is None else {FINAL_STANDINGS: highest_id},
     )
     return warehouse.read(FINAL_STANDINGS)
 

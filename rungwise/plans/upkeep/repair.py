@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rungwise.functions.columns import ColumnOrName, all_present, as_column, difference, floor_div
+from rungwise.operators.ids import with_ids_above
 from rungwise.operators.keyed import with_one_shuffle
 from rungwise.operators.series import Series
 from rungwise.operators.skew import balanced_join, hot_keys, split_hot
-from rungwise.plans.ingest.standings import appending_standings
+from rungwise.plans.ingest.standings import highest_standings_id
 from rungwise.plans.models.standings import build_overview
 from rungwise.plans.readings import (
     SERIES_KEYS,
@@ -70,7 +71,8 @@ def fill_gaps(warehouse: Warehouse, divisions: DataFrame) -> DataFrame:
     """Append the interpolated rows to the warehouse's standings, and return them."""
     before = warehouse.version
     filled = interpolate_gaps(warehouse.read("division_stats"), divisions)
-    warehouse.commit(appending_standings(warehouse, filled))
+    numbered = with_ids_above(filled, highest_standings_id(warehouse))
+    warehouse.commit(warehouse.appending("division_stats", numbered))
     return warehouse.read_new("division_stats", before).select(*filled.columns)
 
 

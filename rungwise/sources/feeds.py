@@ -3,6 +3,9 @@
 Parsers keep every record. One that cannot be loaded has a ``reason`` and its ``raw_text``; both
 are null for a sound one. The reason is 'missing' without a response, 'unreadable' if the response
 holds no complete JSON object, and 'incomplete' if that object lacks a required value.
+
+Responses are parsed where they are read. Copies of a record are thinned out only afterwards, so no
+response that can be loaded is ever shuffled.
 """
 
 from datetime import timedelta
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rungwise.functions.columns import all_present
 from rungwise.functions.json_values import (
+    allow_repeated_keys,
     json_boolean,
     json_integer,
     json_number,
@@ -21,6 +25,7 @@ from rungwise.functions.json_values import (
 )
 from rungwise.functions.markup import decode_references, element_attribute
 from rungwise.functions.text import last_path_segment
+from rungwise.operators.keyed import first_per_key
 
 LEAGUE_RESPONSE = """struct<division: struct<
     name: variant, league: struct<code: variant, name: variant>,
@@ -55,9 +60,7 @@ def fetches(content: str) -> Column:
 
 def parse_runs(import_runs: DataFrame) -> DataFrame:
     """One row per run, with the division that its league response describes."""
-    runs = _evaluate_once(
-        import_runs.dropDuplicates(["run_id"]), "document", parse_object("body", LEAGUE_RESPONSE)
-    )
+    runs = _with_document(import_runs, F.col("body"), LEAGUE_RESPONSE)
     division = F.col("document.division")
     values = {
         # The first character of the name tells the kind of division and is not part of its id.
@@ -74,7 +77,8 @@ def parse_runs(import_runs: DataFrame) -> DataFrame:
         "start_time": json_time(division["endTime"]) - DIVISION_SPAN,
         "end_time": json_time(division["endTime"]),
     }
-    return _judge(runs.withColumns(values), "body", all_present(*values))
+    runs = _judge(runs.withColumns(values), "body", all_present(*values))
+    return first_per_key(runs, ["run_id"], "fetched_at")
 
 
 def parse_pages(standings_pages: DataFrame) -> DataFrame:
@@ -88,17 +92,20 @@ def parse_pages(standings_pages: DataFrame) -> DataFrame:
         )
 
     embedded = decode_references(element_attribute("html", STANDINGS_ELEMENT, STANDINGS_ATTRIBUTE))
-    pages = standings_pages.dropDuplicates(["page_id"])
-    pages = _evaluate_once(pages, "document", parse_object(embedded, STANDINGS_DATA))
+    pages = _with_document(standings_pages, embedded, STANDINGS_DATA)
     pages = _evaluate_once(pages, "entries", F.transform("document.divisionData.standings", typed))
     complete = F.forall("entries", lambda e: all_present(e["username"], e["trophy"], e["ranking"]))
-    return _judge(pages, "html", complete).withColumn("division", last_path_segment("url"))
+    pages = first_per_key(_judge(pages, "html", complete), ["page_id"], "fetched_at")
+    return pages.withColumn("division", last_path_segment("url"))
 
 
 def parse_archives(game_archives: DataFrame) -> DataFrame:
-    """One row per archive, with its ``games`` list (null if it has none) still untyped."""
-    archives = game_archives.dropDuplicates(["archive_id"]).withColumnRenamed("url", "archive_url")
-    archives = _evaluate_once(archives, "document", parse_object("body", ARCHIVE))
+    """One row per delivery of an archive, with its ``games`` (null if it has none) still untyped.
+
+    A parsed archive is as large as a raw one, so copies stay. They go where games are made unique.
+    """
+    archives = game_archives.withColumnRenamed("url", "archive_url")
+    archives = _with_document(archives, F.col("body"), ARCHIVE)
     return _judge(archives.withColumn("games", F.col("document.games")), "body", F.lit(True))
 
 
@@ -137,6 +144,11 @@ def sound_entries(game_archives: DataFrame) -> DataFrame:
     return archive_entries(parse_archives(game_archives)).where(is_sound())
 
 
+def _with_document(records: DataFrame, text: Column, schema: str) -> DataFrame:
+    allow_repeated_keys(records.sparkSession)
+    return _evaluate_once(records, "document", parse_object(text, schema))
+
+
 def _evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column through a generator, so that filters on it do not repeat its expression."""
     return rows.withColumn(name, F.explode(F.array(costly)))

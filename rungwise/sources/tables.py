@@ -54,13 +54,15 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """Read a table as a stream of files, oldest first."""
+    """Read a table as a stream of files, oldest first.
+
+    Runs are small and the other feeds refer to them, so all that have landed come in one batch.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if table != "import_runs":
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but accepts a pattern that matches one.
-    return (
-        spark.readStream.schema(SCHEMAS[table])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{data_dir}/{{{table}.parquet}}")
-    )
+    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 
 
 def copy_missing(warehouse: Warehouse, data_dir: str, *tables: str) -> None:

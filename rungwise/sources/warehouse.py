@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rungwise.concurrency import run_together
+from rungwise.functions.text import capture
 from rungwise.operators.keyed import absent_from
 from rungwise.operators.skew import having_keys
 from rungwise.sources.manifests import Manifests
 from rungwise.sources.scratch import checkpoint, scratch_folder
 
-_PART = "_part"
+# The column that names a row's part. It is stored in the folder's name, not with the row.
+PART = "_part"
 
 
 @dataclass(frozen=True)
@@ -38,8 +40,8 @@ class Warehouse:
     """The tables under one root folder, as of the latest version or a given one.
 
     ``replacing``, ``appending`` and their like plan changes, and ``commit`` makes them. A table
-    may be stored in parts, by a SQL expression ``part_by`` with few values, such as a day or a hash
-    bucket. Merges rewrite only the parts that they touch.
+    may be stored in parts, by a SQL expression ``part_by`` with few values, such as a day. If
+    that is ``PART``, the rows bring their part with them. Merges rewrite only the parts they touch.
     """
 
     def __init__(self, spark: SparkSession, root: str, version: int | None = None):
@@ -84,21 +86,17 @@ class Warehouse:
 
     def retired_folders(self) -> list[str]:
         """Folders that the current version does not use, for an operator's retention policy."""
-        used = {folder.split(f"/{_PART}=")[0] for table in self for folder in self.folders(table)}
+        used = {folder.split(f"/{PART}=")[0] for table in self for folder in self.folders(table)}
         written = (f"{table}/{name}" for table in self for name in self._manifests.names_in(table))
         return [f"{self.root}/{folder}" for folder in written if folder not in used]
 
-    def buckets_of(self, *keys: str) -> str:
-        """A ``part_by`` expression that spreads keys over as many parts as there are cores."""
-        return f"pmod(xxhash64({', '.join(keys)}), {self.spark.sparkContext.defaultParallelism})"
-
     def replacing(self, table: str, rows: DataFrame, part_by: str | None = None) -> Write:
         """Plan to make ``rows`` the whole table."""
         return Write(table, rows, part_by=part_by)
 
-    def appending(self, table: str, rows: DataFrame) -> Write:
+    def appending(self, table: str, rows: DataFrame, part_by: str | None = None) -> Write:
         """Plan to add rows. Columns that either the table or the rows lack are read as null."""
-        part_by = self._tables[table]["part_by"] if table in self else None
+        part_by = self._tables[table]["part_by"] if table in self else part_by
         return Write(table, rows, self.folders(table), part_by)
 
     def unseen(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -140,7 +138,10 @@ class Warehouse:
     def _merge(self, table: str, rows: DataFrame, stale: DataFrame, part_by: str) -> Write:
         touched = self._parts_of(table, stale.unionByName(rows.select(*stale.columns)))
         rewritten = set(self._folders_of_parts(table, touched))
-        survivors = having_keys(self.read(table, touched), stale, "anti")
+        stored = self.read(table, touched)
+        if part_by == PART:
+            stored = stored.withColumn(PART, capture("_metadata.file_path", f".*/{PART}=([^/]*)"))
+        survivors = having_keys(stored, stale, "anti")
         return Write(
             table,
             survivors.unionByName(rows),
@@ -161,16 +162,16 @@ class Warehouse:
     def _carry_out(self, write: Write) -> dict:
         folder = f"{write.table}/{self.version + 1:012d}-{uuid4().hex[:8]}"
         if write.part_by:
-            parted = write.rows.withColumn(_PART, _part_column(write.part_by))
-            writer = parted.hint("rebalance", _PART).write.partitionBy(_PART)
+            parted = write.rows.withColumn(PART, _part_column(write.part_by))
+            writer = parted.hint("rebalance", PART).write.partitionBy(PART)
             writer.parquet(f"{self.root}/{folder}")
             names = self._manifests.names_in(folder)
-            folders = [f"{folder}/{name}" for name in names if name.startswith(_PART)]
+            folders = [f"{folder}/{name}" for name in names if name.startswith(PART)]
         else:
             write.rows.write.parquet(f"{self.root}/{folder}")
             folders = [folder]
         fields = list(self._schema(write.table)) if write.kept_folders else []
-        known = {field.name for field in fields}
+        known = {PART, *(field.name for field in fields)}
         fields += [field for field in write.rows.schema if field.name not in known]
         return {
             "schema": StructType(fields).jsonValue(),

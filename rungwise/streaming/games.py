@@ -9,9 +9,10 @@ from rungwise.operators.skew import having_keys, lookup
 from rungwise.operators.spans import merge_spans
 from rungwise.plans.games.sequences import LONGEST_PAUSE, outcomes, single_game_sessions, win_runs
 from rungwise.plans.readings import SERIES_KEYS, in_active_divisions
+from rungwise.plans.roster import Roster
 from rungwise.sources.scratch import checkpoint
 from rungwise.sources.tables import read_table, stream_table
-from rungwise.sources.warehouse import Warehouse, Write, scratch_warehouse
+from rungwise.sources.warehouse import PART, Warehouse, Write, scratch_warehouse
 from rungwise.streaming.sink import follow
 
 SLIDING_FORM = "sliding_form"
@@ -106,14 +107,17 @@ def follow_streaks(
     """Keep each player's running and best streak of wins in the active divisions.
 
     A late loss can split any earlier streak, so a slim log of outcomes is kept, and the players of
-    a batch are counted again from it.
+    a batch are counted again from the weeks of it that hold their divisions.
     """
 
     def plan(batch: DataFrame) -> list[Write]:
+        roster = Roster(warehouse, CURRENT_STREAKS, divisions)
         played = arrived = checkpoint(in_active_divisions(outcomes(batch), divisions))
+        logged = roster.placed(arrived, spread_by="id")
         if GAME_OUTCOMES in warehouse:
             players = checkpoint(arrived.select(*SERIES_KEYS).distinct())
-            earlier = lookup(warehouse.read(GAME_OUTCOMES), players, SERIES_KEYS, "semi")
+            nearby = warehouse.read_near(GAME_OUTCOMES, logged)
+            earlier = lookup(nearby, players, SERIES_KEYS, "semi")
             played = arrived.unionByName(checkpoint(earlier))
         streaks = win_runs(played).groupBy(*SERIES_KEYS).agg(
             F.sum("games").alias("games"),
@@ -121,10 +125,11 @@ def follow_streaks(
             F.max_by("wins", "run").alias("current_streak"),
             F.max("wins").alias("best_streak"),
         )
-        part_by = warehouse.buckets_of(*SERIES_KEYS)
+        streaks = roster.placed(checkpoint(streaks))
         return [
-            warehouse.appending(GAME_OUTCOMES, arrived),
-            warehouse.upserting(CURRENT_STREAKS, streaks, SERIES_KEYS, part_by),
+            warehouse.appending(GAME_OUTCOMES, logged, PART),
+            warehouse.upserting(CURRENT_STREAKS, streaks, [*SERIES_KEYS, PART], PART),
+            roster.recording(),
         ]
 
     follow(CURRENT_STREAKS, games, warehouse, plan, every)

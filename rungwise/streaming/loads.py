@@ -4,15 +4,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rungwise.functions.columns import all_present
+from rungwise.operators.keyed import in_id_range
+from rungwise.operators.skew import lookup
 from rungwise.plans.ingest.divisions import division_writes
 from rungwise.plans.ingest.games import BY_LANDING, game_writes
 from rungwise.plans.ingest.standings import standings_writes
 from rungwise.sources.feeds import parse_runs
 from rungwise.sources.scratch import checkpoint
-from rungwise.sources.tables import read_table, stream_table, working_copy
-from rungwise.sources.warehouse import Warehouse, scratch_warehouse
+from rungwise.sources.tables import stream_table, working_copy
+from rungwise.sources.warehouse import Warehouse, Write, scratch_warehouse
 from rungwise.streaming.sink import follow
 
+ARCHIVE_RUNS = "archive_runs"
+EARLY_ARCHIVES = "early_archives"
+
 
 def follow_runs(warehouse: Warehouse, import_runs: DataFrame, every: str | None = None) -> None:
     """Merge a stream of league responses into the warehouse's divisions."""
@@ -41,16 +47,39 @@ def stream_standings_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def follow_archives(
     warehouse: Warehouse, archives: DataFrame, import_runs: DataFrame, every: str | None = None
 ) -> None:
-    """Insert each game of a stream of archives as it first lands. The runs are a static table."""
-    runs = checkpoint(parse_runs(import_runs))
-    plan = partial(game_writes, warehouse, runs=runs, order=BY_LANDING)
-    follow("archives", archives, warehouse, plan, every)
+    """Insert each game of a stream of archives as soon as both its archive and its run have landed.
+
+    A file stream offers nothing twice. So the runs are followed too and logged, and an archive that
+    lands before its run is kept in a table, from which the run's batch takes it.
+    """
+
+    def plan(batch: DataFrame) -> list[Write]:
+        is_archive = all_present("archive_id")
+        due = arrived = batch.where(is_archive)
+        raw_runs = batch.where(~is_archive).select(*import_runs.columns)
+        parsed = parse_runs(warehouse.unseen(ARCHIVE_RUNS, raw_runs, ["run_id"]))
+        runs = new_runs = checkpoint(parsed.drop("raw_text"))
+        if ARCHIVE_RUNS in warehouse:
+            earlier = in_id_range(warehouse.read(ARCHIVE_RUNS), arrived, "run_id")
+            runs = checkpoint(new_runs.unionByName(earlier))
+            kept = in_id_range(warehouse.read(EARLY_ARCHIVES), new_runs, "run_id")
+            called = lookup(kept, new_runs.select("run_id"), ["run_id"], "semi", ["archive_id"])
+            due = arrived.unionByName(checkpoint(called))
+        early = lookup(arrived, runs.select("run_id"), ["run_id"], "anti", ["archive_id"])
+        return [
+            *game_writes(warehouse, due, runs, BY_LANDING),
+            warehouse.appending(ARCHIVE_RUNS, new_runs),
+            warehouse.appending(EARLY_ARCHIVES, early),
+        ]
+
+    events = archives.unionByName(import_runs, allowMissingColumns=True)
+    follow("archives", events, warehouse, plan, every)
 
 
 def stream_games_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games that the stream of archives adds to a copy of the games table."""
     warehouse = working_copy(spark, data_dir, "games")
     before = warehouse.version
-    archives = stream_table(spark, data_dir, "game_archives")
-    follow_archives(warehouse, archives, read_table(spark, data_dir, "import_runs"))
+    streams = (stream_table(spark, data_dir, feed) for feed in ("game_archives", "import_runs"))
+    follow_archives(warehouse, *streams)
     return warehouse.read_new("games", before)

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rungwise.functions.clock import whole_seconds_between
@@ -11,14 +11,16 @@ from rungwise.operators.keyed import in_id_range
 from rungwise.operators.skew import lookup
 from rungwise.operators.spans import merge_spans
 from rungwise.plans.readings import POLL_MINUTES, in_active_divisions
+from rungwise.plans.roster import Roster
 from rungwise.sources.feeds import fetches, parse_runs
 from rungwise.sources.scratch import checkpoint
 from rungwise.sources.tables import read_table, stream_table
-from rungwise.sources.warehouse import Warehouse, Write, scratch_warehouse
+from rungwise.sources.warehouse import PART, Warehouse, Write, scratch_warehouse
 from rungwise.streaming.sink import follow
 
 POLL_OUTAGES = "poll_outages"
 POLLED_STRETCHES = "polled_stretches"
+LAST_POLLS = "last_polls"
 RUN_PAGES = "run_pages"
 PAGE_ARRIVALS = "page_arrivals"
 
@@ -33,28 +35,49 @@ def follow_outages(
 
     The job remembers only the stretches of unbroken polling, into which each batch is merged. The
     outages are what lies between them, and between each division's last one and the newest poll.
+    A batch rewrites the weeks of its own divisions, and the one part that holds running outages.
     """
 
+    def outages(stretches: DataFrame, until: Column) -> DataFrame:
+        return stretches.where(until - F.col("last_poll") > LONGEST_SILENCE).select(
+            "division",
+            "last_poll",
+            "next_poll",
+            whole_seconds_between("last_poll", until).alias("silent_seconds"),
+            PART,
+        )
+
     def plan(batch: DataFrame) -> list[Write]:
+        def merge(spans: DataFrame) -> DataFrame:
+            bounds = ("first_poll", "last_poll")
+            return checkpoint(merge_spans(spans, ["division"], *bounds, LONGEST_SILENCE))
+
+        roster = Roster(warehouse, POLL_OUTAGES, divisions)
         polls = in_active_divisions(batch.where(all_present("ts")), divisions).select(
             "division", F.col("ts").alias("first_poll"), F.col("ts").alias("last_poll")
         )
+        stretches = merge(polls)
+        touched = checkpoint(roster.placed(stretches.select("division").distinct(), "division"))
         if POLLED_STRETCHES in warehouse:
-            polls = polls.unionByName(warehouse.read(POLLED_STRETCHES))
-        stretches = merge_spans(polls, ["division"], "first_poll", "last_poll", LONGEST_SILENCE)
-        stretches = checkpoint(stretches)
-        present = stretches.agg(F.max("last_poll")).scalar()
+            stored = warehouse.read_near(POLLED_STRETCHES, touched).join(touched, "division", "semi")
+            stretches = merge(stretches.unionByName(stored))
+        stretches = roster.placed(stretches, spread_by="first_poll")
         next_poll = F.lead("first_poll").over(Window.partitionBy("division").orderBy("first_poll"))
-        outages = (
-            stretches.withColumn("next_poll", next_poll)
-            .withColumn("until", F.coalesce("next_poll", present))
-            .where(F.col("until") - F.col("last_poll") > LONGEST_SILENCE)
-            .withColumn("silent_seconds", whole_seconds_between("last_poll", "until"))
-            .drop("first_poll", "until")
-        )
+        linked = checkpoint(stretches.withColumn("next_poll", next_poll).drop("first_poll"))
+
+        last_polls = linked.where(F.col("next_poll").isNull()).drop(PART)
+        if LAST_POLLS in warehouse:
+            others = warehouse.read(LAST_POLLS).join(touched, "division", "anti")
+            last_polls = checkpoint(last_polls.unionByName(others))
+        running = last_polls.withColumn(PART, F.lit("running"))
+        present = last_polls.agg(F.max("last_poll")).scalar()
+        redone = outages(linked, F.col("next_poll")).union(outages(running, present))
+        stale = touched.union(running.select("division", PART))
         return [
-            warehouse.replacing(POLLED_STRETCHES, stretches),
-            warehouse.replacing(POLL_OUTAGES, outages),
+            warehouse.merging(POLLED_STRETCHES, stretches, touched, PART),
+            warehouse.merging(POLL_OUTAGES, redone, stale, PART),
+            warehouse.replacing(LAST_POLLS, last_polls),
+            roster.recording(),
         ]
 
     follow(POLL_OUTAGES, stats.select("id", "division", "ts"), warehouse, plan, every)

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from rungwise.functions.clock import dashboard_time, epoch_hour, from_epoch_minute
 from rungwise.functions.columns import difference
 from rungwise.operators.keyed import with_one_shuffle
-from rungwise.operators.skew import fits_broadcast, lookup
+from rungwise.operators.skew import having_keys, lookup
 from rungwise.plans.models.standings import downtime
 from rungwise.plans.readings import (
     SERIES_KEYS,
-    active_divisions,
     complete_rows,
     in_active_divisions,
     last_stored_per_minute,
@@ -20,12 +19,14 @@ from rungwise.plans.readings import (
     trophy_ago,
     with_minute,
 )
+from rungwise.plans.roster import Roster
 from rungwise.sources.scratch import checkpoint
 from rungwise.sources.tables import read_table, stream_table
-from rungwise.sources.warehouse import Warehouse, Write, scratch_warehouse
+from rungwise.sources.warehouse import PART, Warehouse, Write, scratch_warehouse
 from rungwise.streaming.sink import follow
 
 LIVE_STANDINGS = "live_standings"
+ALL_STANDINGS = "all_live_standings"
 TROPHY_DELTAS = "trophy_deltas"
 
 
@@ -36,14 +37,12 @@ def follow_live_standings(
 
     A late row counts in the summary but never replaces a newer standing. This is a streaming
     aggregation with one small entry of state per player, of which each batch emits those changed.
+    The state and the table ``ALL_STANDINGS`` cover inactive divisions too. A division that was
+    switched on or off between two starts thus appears with its whole history, or goes.
     """
-    rows, active = complete_rows(stats), active_divisions(divisions)
-    # A stream cannot be probed for hot divisions, so a shuffle by them must wait for the batch.
-    filter_early = fits_broadcast(active)
-    if filter_early:
-        rows = rows.join(F.broadcast(active), "division", "semi")
     players = (
-        rows.groupBy(*SERIES_KEYS)
+        complete_rows(stats)
+        .groupBy(*SERIES_KEYS)
         .agg(
             F.max(F.struct("ts", "id", "trophy", "ranking")).alias("newest"),
             F.min("ranking").alias("best_ranking"),
@@ -54,10 +53,24 @@ def follow_live_standings(
     )
 
     def plan(changed: DataFrame) -> list[Write]:
-        watched = changed if filter_early else in_active_divisions(checkpoint(changed), divisions)
-        part_by = warehouse.buckets_of(*SERIES_KEYS)
-        return [warehouse.upserting(LIVE_STANDINGS, watched, SERIES_KEYS, part_by)]
-
+        changed = checkpoint(changed)
+        roster = Roster(warehouse, LIVE_STANDINGS, divisions, mentioned=changed)
+        touched = changed = roster.placed(changed)
+        if ALL_STANDINGS in warehouse and not roster.switched().isEmpty():
+            nearby = warehouse.read_near(ALL_STANDINGS, roster.switched())
+            switched = lookup(nearby, roster.switched(), ["division"])
+            unchanged = having_keys(switched, changed.select(*SERIES_KEYS), "anti")
+            touched = checkpoint(changed.unionByName(unchanged))
+        keys, watched = [*SERIES_KEYS, PART], in_active_divisions(touched, divisions)
+        return [
+            warehouse.upserting(ALL_STANDINGS, changed, keys, PART),
+            warehouse.merging(LIVE_STANDINGS, watched, touched.select(*keys), PART),
+            roster.recording(),
+        ]
+
+    if ALL_STANDINGS in warehouse:
+        # Switches take effect even if no snapshot has landed since.
+        warehouse.commit(*plan(warehouse.read(ALL_STANDINGS, parts=())))
     follow(LIVE_STANDINGS, players, warehouse, plan, every)
 
 

@@ -33,6 +33,13 @@ def land(data_dir, **tables):
         pq.write_table(_arrow_table(table, rows), folder / f"{uuid4().hex}.parquet")
 
 
+def store(warehouse, plan, **tables):
+    """Commit rows to a warehouse, by its plan ``replacing`` or ``appending``."""
+    warehouse.commit(
+        *(plan(name, frame(warehouse.spark, name, rows)) for name, rows in tables.items())
+    )
+
+
 def stored_rows(data_dir, table):
     return pq.read_table(data_dir / f"{table}.parquet").to_pylist()
 

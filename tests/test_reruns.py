@@ -1,5 +1,7 @@
 """Jobs that write can be repeated, stopped and fed in several loads."""
 
+from datetime import timedelta
+
 import pytest
 
 from rungwise.plans.ingest import importer
@@ -8,12 +10,14 @@ from rungwise.plans.models.games import count_streaks
 from rungwise.plans.models.refresh import refresh_overview, refresh_streaks
 from rungwise.plans.models.standings import build_overview
 from rungwise.plans.quality.declared import split_by_tests
+from rungwise.plans.roster import Roster
 from rungwise.plans.upkeep.backfill import backfill_games
 from rungwise.plans.upkeep.close_out import close_divisions
 from rungwise.plans.upkeep.condense import compact_standings
 from rungwise.plans.upkeep.repair import fill_gaps
-from rungwise.sources.warehouse import Warehouse
+from rungwise.sources.warehouse import PART, Warehouse
 from tests.rows import (
+    WEEK_START,
     archive,
     at,
     division,
@@ -25,13 +29,7 @@ from tests.rows import (
     standing,
     standings_html,
 )
-from tests.support import assert_same_rows, frame, land, values
-
-
-def store(warehouse, plan, **tables):
-    warehouse.commit(
-        *(plan(name, frame(warehouse.spark, name, rows)) for name, rows in tables.items())
-    )
+from tests.support import assert_same_rows, frame, land, store, values
 
 
 def test_import_keeps_standings_if_games_fail_and_resumes_without_repeats(
@@ -98,9 +96,8 @@ def test_refreshed_overview_equals_a_rebuild_and_spares_other_divisions(warehous
     )
     # A mark on the written rows shows whether they are computed again.
     marked = refresh_overview(warehouse).replace(0, -1, "downtime")
-    warehouse.commit(
-        warehouse.replacing("standings_overview", marked, warehouse.buckets_of("division"))
-    )
+    roster = Roster(warehouse, "standings_overview", warehouse.read("divisions"))
+    warehouse.commit(warehouse.replacing("standings_overview", roster.placed(marked), PART))
 
     store(warehouse, warehouse.appending, division_stats=[standing(at(60), 9, division="busy")])
     store(
@@ -118,6 +115,21 @@ def test_refreshed_overview_equals_a_rebuild_and_spares_other_divisions(warehous
     assert warehouse.folders("standings_overview") == folders
 
 
+def test_refresh_leaves_the_files_of_other_weeks_in_place(warehouse):
+    weeks = [division(f"w{n}", start_time=WEEK_START - timedelta(weeks=n)) for n in range(4)]
+    stats = [standing(week["start_time"], 1, division=week["id"]) for week in weeks]
+    store(warehouse, warehouse.replacing, divisions=weeks, division_stats=stats)
+    refresh_overview(warehouse)
+    before = set(warehouse.folders("standings_overview"))
+
+    # The division that gains a row is also moved to another week, which must leave no row behind.
+    store(warehouse, warehouse.replacing, divisions=[division("w0", start_time=at(0)), *weeks[1:]])
+    store(warehouse, warehouse.appending, division_stats=[standing(at(0), 9, division="w0")])
+    rebuilt = build_overview(warehouse.read("division_stats"), warehouse.read("divisions"))
+    assert_same_rows(refresh_overview(warehouse).toArrow(), rebuilt.toArrow())
+    assert len(before) == 4 and len(before & set(warehouse.folders("standings_overview"))) == 3
+
+
 def test_late_loss_splits_a_written_streak_once(warehouse):
     games = [game(at(minute)) for minute in range(5)] + [game(white="bob", division="ending")] * 2
     store(warehouse, warehouse.replacing, divisions=[division(), division("ending")], games=games)
@@ -143,6 +155,18 @@ def test_closing_twice_records_each_player_once_as_they_were(spark, warehouse):
     assert values(warehouse.read("divisions").where("is_active"), "id") == [("running",)]
 
 
+def test_snapshots_that_land_after_the_close_correct_the_final_standings(spark, warehouse):
+    ended = [division(name, end_time=at(10)) for name in ("d", "unpolled")]
+    store(warehouse, warehouse.replacing, divisions=ended)
+    rows = [standing(at(5), 3), standing(at(99), 1, division="running")]
+    close_divisions(warehouse, frame(spark, "division_stats", rows))
+    rows += [standing(at(10), 9), standing(at(10), 2, "bob"), standing(at(0), 4, division="unpolled")]
+    final = close_divisions(warehouse, frame(spark, "division_stats", rows))
+    assert values(final, "division", "username", "trophy", "was_active") == [
+        ("d", "ann", 9, True), ("d", "bob", 2, True), ("unpolled", "ann", 4, True)
+    ]
+
+
 def test_compaction_quarantines_incomplete_rows_and_is_stable(spark, warehouse):
     rows = [standing(at(0, 50), 1), standing(at(0, 10), 2), standing(at(0, 20), None)]
     compact = compact_standings(warehouse, frame(spark, "division_stats", rows))

@@ -12,7 +12,7 @@ from rungwise.sources.tables import stream_table
 from rungwise.sources.warehouse import Warehouse
 from rungwise.streaming.sink import follow
 from rungwise.streaming.standings import LIVE_STANDINGS, follow_live_standings
-from tests.rows import at, division, game, standing
+from tests.rows import archive, at, division, entry, game, league_response, run, standing
 from tests.support import assert_same_rows, frame, land, run_sql, stored_rows, values
 
 # The stream, the table that it writes, its definition, the tables streamed and the static ones.
@@ -94,6 +94,29 @@ def test_aggregation_keeps_its_state_across_such_a_crash(spark, landing, warehou
     assert live_standings(Warehouse(spark, warehouse.root)) == [(7, 2)]
 
 
+def test_switched_divisions_come_with_their_history_or_go(spark, landing, warehouse, either_way):
+    def live_standings(*divisions):
+        stats = stream_table(spark, landing, "division_stats")
+        follow_live_standings(warehouse, stats, frame(spark, "divisions", divisions))
+        return values(warehouse.read(LIVE_STANDINGS), "division", "readings", "best_ranking")
+
+    land(landing, division_stats=[standing(at(0), 1, division=name) for name in "abbc"])
+    assert live_standings(division("a"), division("b", is_active=False)) == [("a", 1, 1)]
+    land(landing, division_stats=[standing(at(5), 1, division="b", ranking=3)])
+    assert live_standings(division("b"), division("c")) == [("b", 3, 1), ("c", 1, 1)]
+
+
+def test_archive_that_lands_before_its_run_is_not_lost(spark, landing, warehouse):
+    def stored_games():
+        main(["follow", "archives", f"--data={landing}", f"--warehouse={warehouse.root}"])
+        return values(Warehouse(spark, warehouse.root).read("games"), "id")
+
+    land(landing, game_archives=[archive(1, 7, entry("early"))])
+    assert stored_games() == []
+    land(landing, import_runs=[run(7, league_response())])
+    assert stored_games() == [("early",)]
+
+
 def test_table_in_a_single_file_can_be_streamed(spark, data_root):
     tables = data_root / "sf0.001"
     expected = run_sql(tables, definition("stream_play_sessions"))
