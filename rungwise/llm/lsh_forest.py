@@ -26,11 +26,13 @@ class Forest:
     """The shape of a forest. None of it limits the number of links.
 
     ``depths``
-        Prefix lengths. The first makes the roots; crowded regions descend to the later ones.
+        Prefix lengths. The first makes the roots; overfull regions descend to the later ones.
     ``miss_rate``
         The chance that two texts right at the threshold share no root; it sets the number of trees.
     ``leaf_size``
-        A region with more nodes than this is crowded.
+        A region with more nodes than this is overfull.
+    ``crowd_size``
+        A root with more nodes than this is thinned out before its nodes are compared.
     ``tile_weight``
         About the most shingles on one side of a cell.
     """
@@ -38,6 +40,7 @@ class Forest:
     depths: tuple[int, ...] = (5, 10, 15)
     miss_rate: float = 1e-5
     leaf_size: int = 64
+    crowd_size: int = 1_000
     tile_weight: int = 250_000
     seed: int = 0
 
@@ -61,20 +64,20 @@ class Forest:
             .select("node", "weight", "tree", label.alias("label"))
             .withColumn("root", _prefix(self.depths[0]))
         )
-        roots = checkpoint(entries.groupBy("root").agg(F.count("*").alias("size")).where("size > 1"))
-        return checkpoint(lookup(entries, roots, ["root"], spread_by=["node"]))
+        roots = entries.groupBy("root").agg(F.count("*").alias("size")).where("size > 1")
+        return checkpoint(lookup(entries, checkpoint(roots), ["root"], spread_by=["node"]))
 
     def leaves(self, entries: DataFrame) -> DataFrame:
-        """The entries with their ``region``: the shortest prefix that is not crowded.
+        """The entries with their ``region``: the shortest prefix that is not overfull.
 
-        Where even the whole label is crowded, the region is cut into leaves by a hash.
+        Where even the whole label is overfull, the region is cut into leaves by a hash.
         """
-        crowded = F.col("size") > self.leaf_size
+        overfull = F.col("size") > self.leaf_size
         regions = entries.withColumn("region", F.col("root"))
         for depth in self.depths[1:]:
-            deeper = F.when(crowded, _prefix(depth)).otherwise(F.col("region"))
+            deeper = F.when(overfull, _prefix(depth)).otherwise(F.col("region"))
             regions = regions.withColumn("region", deeper)
-            counts = checkpoint(regions.where(crowded).groupBy("region").count())
+            counts = checkpoint(regions.where(overfull).groupBy("region").count())
             regions = lookup(regions, counts, ["region"], "left", ["node"])
             regions = regions.withColumn("size", F.coalesce("count", "size")).drop("count")
         leaf = F.pmod(F.xxhash64("tree", "node"), F.ceil(F.col("size") / self.leaf_size))

@@ -2,7 +2,9 @@
 
 Equal texts become one node first. Each node is compared with its longest-prefix neighbours in the
 forest, which joins nearly all copies at a few comparisons each. The search then ascends to the
-roots, where only nodes that are still in different classes are compared. No partner is given up.
+roots, where only nodes that are still in different classes are compared. Before that, a
+large crowd under one root sheds the nodes that provably resemble no other class, such as pages that
+merely share a template. No partner is given up.
 """
 
 from collections.abc import Iterator
@@ -46,6 +48,10 @@ def _sketch(docs: DataFrame, words: int, threshold: float, forest: Forest) -> Da
     return checkpoint(sketches.select("doc_id", *_ROW_KEY, "sketch.*"))
 
 
+def _as_fraction(threshold: float) -> Fraction:
+    return Fraction(threshold).limit_denominator(10**6)
+
+
 def _spanning_links(first: np.ndarray, second: np.ndarray) -> Iterator[tuple[int, int]]:
     """Fewer links than nodes, which connect just what the given links connect."""
     nodes, ends = np.unique(np.stack([first, second]), return_inverse=True)
@@ -60,8 +66,8 @@ def _spanning_links(first: np.ndarray, second: np.ndarray) -> Iterator[tuple[int
 
 
 def _confirm(seats: DataFrame, texts: DataFrame, words: int, threshold: float) -> DataFrame:
-    """Compare the sides of each cell on full sets. Returns each linked ``group`` and its ``label``."""
-    exact_threshold = Fraction(threshold).limit_denominator(10**6)
+    """Compare each cell's sides on full sets. Returns each linked ``group`` and its ``label``."""
+    exact_threshold = _as_fraction(threshold)
 
     def links_in_cell(cell: list[dict]) -> Iterator[tuple[int, int]]:
         groups = np.array([seat["group"] for seat in cell])
@@ -86,6 +92,37 @@ def _confirm(seats: DataFrame, texts: DataFrame, words: int, threshold: float) -
     return connected_components(checkpoint(links.distinct())).toDF("group", "label")
 
 
+def _without_loners(
+    entries: DataFrame, in_crowd: Column, texts: DataFrame, words: int, threshold: float
+) -> DataFrame:
+    """Drop from crowds the nodes that cannot be linked there, by counting instead of comparing.
+
+    A partner has at least the threshold's share of a node's shingles. So a node has none outside
+    its class if all other classes in the crowds together have fewer.
+    """
+    crowd = checkpoint(entries.where(in_crowd).select("node", "group").distinct())
+    if crowd.isEmpty():
+        return entries
+
+    def shingles(text: bytes) -> np.ndarray:
+        return shingle_set(text, words).view(np.int64)
+
+    each_shingle = F.explode(map_values("text", shingles, "array<long>")).alias("shingle")
+    members = texts.join(broadcast_if_small(crowd), "node")
+    held = checkpoint(members.select("node", "group", each_shingle))
+    shared = held.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("shared"))
+    needed = _as_fraction(threshold)
+    too_few = F.count("shared") * needed.denominator < F.count("*") * needed.numerator
+    loners = (
+        lookup(held, checkpoint(shared.where("shared")), ["shingle"], "left", ["node"])
+        .groupBy("node")
+        .agg(too_few.alias("is_loner"))
+        .where("is_loner")
+    )
+    judged = lookup(entries, checkpoint(loners), ["node"], "left", ["tree"])
+    return judged.where(~in_crowd | F.col("is_loner").isNull()).drop("is_loner")
+
+
 def _regroup(rows: DataFrame, merges: DataFrame) -> DataFrame:
     merged = lookup(rows, merges.toDF("group", "merged_into"), ["group"], "left", ["node"])
     return merged.withColumn("group", F.coalesce("merged_into", "group")).drop("merged_into")
@@ -127,7 +164,9 @@ def _classify(
         return _regroup(rows.withColumn("group", F.col("node")), by_neighbours)
 
     by_neighbours = _confirm(forest.neighbour_seats(entries), texts, words, threshold)
-    by_roots = _confirm(forest.root_seats(grouped(entries)), texts, words, threshold)
+    in_crowd = F.col("size") > forest.crowd_size
+    unsettled = _without_loners(grouped(entries), in_crowd, texts, words, threshold)
+    by_roots = _confirm(forest.root_seats(unsettled), texts, words, threshold)
 
     members = checkpoint(_regroup(grouped(nodes.select("node", "copies", *_ROW_KEY)), by_roots))
     classes = members.groupBy("group").agg(

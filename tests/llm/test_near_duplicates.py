@@ -40,7 +40,7 @@ def test_crowd_around_the_threshold_is_classed_exactly(spark, at_scale):
     texts += [numbered(0, 19), numbered(0, 22), numbered(100, 186), numbered(100, 201)]
     texts += [numbered(1000, 60_000), numbered(1500, 60_000)]
     rows = list(zip(random.sample(range(-100, 1000), len(texts)), texts))
-    forest = Forest(leaf_size=4, tile_weight=6000)
+    forest = Forest(leaf_size=4, crowd_size=20, tile_weight=6000)
     found = near_duplicate_classes(documents(spark, rows), 3, 0.85, forest)
     assert values(found, *found.columns) == classes(rows, 3, 85)
 
@@ -56,6 +56,18 @@ def test_huge_class_is_not_compared_with_itself_again(spark):
     assert values(seats.groupBy("group").count(), "group", "count") == [(0, 21), (1, 21), (2, 1000)]
 
 
+def test_pages_that_only_share_a_template_are_not_all_compared(spark):
+    class Watched(Forest):
+        def root_seats(self, entries):
+            left_in_crowds.extend(values(entries.where("size > 20"), "node"))
+            return super().root_seats(entries)
+
+    left_in_crowds = []
+    rows = [(n, f"{numbered(0, 80)} {numbered(100 * n, 100 * n + 25)}") for n in range(1, 300)]
+    found = near_duplicate_classes(documents(spark, rows), forest=Watched(crowd_size=20))
+    assert found.where("kept").count() == len(rows) and left_in_crowds == []
+
+
 def test_one_row_of_each_class_stays(spark):
     random = Random(5)
     first, second, third = (prose(random, 200) for _ in range(3))
