@@ -37,13 +37,14 @@ def branch_and_bound(leaders: Leaders, leaf_rows: int) -> None:
 
     A query leaves the walk at each ball whose bound is below its current kth score.
     """
-    root = Ball(leaders.vectors, np.arange(len(leaders.vectors)), leaf_rows)
-    norms = np.linalg.norm(leaders.queries, axis=1)
+    vectors, queries = (np.asarray(side, float) for side in (leaders.vectors, leaders.queries))
+    root = Ball(vectors, np.arange(len(vectors)), leaf_rows)
+    norms = np.linalg.norm(queries, axis=1)
     slack = _ROUNDING * norms * (np.linalg.norm(root.centre) + root.radius)
     waiting, arrival = [], count()
 
     def enqueue(ball: Ball, asking: np.ndarray) -> None:
-        bounds = leaders.queries[asking] @ ball.centre + norms[asking] * ball.radius + slack[asking]
+        bounds = queries[asking] @ ball.centre + norms[asking] * ball.radius + slack[asking]
         heapq.heappush(waiting, (-bounds.mean(), next(arrival), ball, asking, bounds))
 
     enqueue(root, np.arange(len(norms)))
@@ -55,9 +56,9 @@ def branch_and_bound(leaders: Leaders, leaf_rows: int) -> None:
         for half in ball.halves:
             enqueue(half, asking)
         if not ball.halves:
-            scores = leaders.queries[asking] @ leaders.vectors[ball.rows].T
-            queries, rows = np.nonzero(scores >= (leaders.kth_scores - slack)[asking, None])
-            leaders.offer(asking[queries], ball.rows[rows])
+            scores = queries[asking] @ vectors[ball.rows].T
+            hopeful, rows = np.nonzero(scores >= (leaders.kth_scores - slack)[asking, None])
+            leaders.offer(asking[hopeful], ball.rows[rows])
 
 
 def exact_top_k(
@@ -70,8 +71,8 @@ def exact_top_k(
 ) -> DataFrame:
     """Each query's k rows of highest inner product, or all if there are fewer.
 
-    Scores are doubles, so those of integer vectors are exact up to 2**53. Columns, ties and odd rows
-    are as in :func:`rungwise.llm.search.search_shards`; without rows or queries the result is empty.
+    Columns, ties and odd rows are as in :func:`rungwise.llm.search.search_shards`. Without rows or
+    queries the result is empty.
     """
 
     def search_shard(leaders: Leaders) -> None:

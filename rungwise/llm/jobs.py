@@ -56,12 +56,13 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as shuffled shards in the shared folder, and list what was stored.
 
     Shards are balanced by ``rows``, so a document has no fixed shard for a larger number of them.
+    A null text has the size and checksum of an empty one.
     """
     docs = read_corpus_table(spark, data_dir, "documents")
     return write_shards(shuffle_into_shards(docs, SHARDS), scratch_folder(spark)).select(
         "doc_id",
         (F.zeroifnull(F.octet_length("text")).cast("long") + 1).alias("size"),
-        F.crc32("text").alias("text_crc32"),
+        F.zeroifnull(F.crc32("text")).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",
@@ -104,16 +105,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five best matches of every fiftieth embedding, in fixed point with eight binary places."""
+    """The five best matches of every fiftieth embedding, rounded down to eight binary places."""
 
     def fixed_point(component: Column) -> Column:
         scaled = component.cast("double") * 256
-        return F.when(F.abs(scaled) < 2**53, F.floor(scaled)).otherwise(scaled)
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
 
     rows = read_corpus_table(spark, data_dir, "embeddings")
     rows = rows.select("vec_id", F.transform("embedding", fixed_point).alias("embedding"))
-    found = exact_top_k(rows, rows.where(F.col("vec_id") % 50 == 0), k=5)
-    return found.withColumn("score", F.col("score").try_cast("long"))
+    return exact_top_k(rows, rows.where(F.col("vec_id") % 50 == 0), k=5)
 
 
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import IntegralType, StructType
 
 from rungwise.sources.scratch import checkpoint
 
@@ -27,7 +29,8 @@ class Leaders:
         self.vectors, self.queries = _matrix(shard), _matrix(block)
         self.kth_scores = block["floor"].fill_null(-np.inf).to_numpy().copy()
         self._ids, self._query_ids = shard["id"].to_numpy(), block["id"].to_numpy()
-        self._scores = np.full((len(block), k), -np.inf)
+        lowest = -np.inf if self.vectors.dtype == np.float64 else -np.iinfo(np.int64).max
+        self._scores = np.full((len(block), k), lowest)
         self._rows = np.full((len(block), k), len(shard))
 
     def offer(self, queries: np.ndarray, rows: np.ndarray) -> None:
@@ -35,7 +38,7 @@ class Leaders:
 
         Unlike a matrix product, this gives equal vectors equal scores to the last bit.
         """
-        scores = np.empty(len(rows))
+        scores = np.empty(len(rows), self._scores.dtype)
         step = math.ceil(_BATCH_COMPONENTS / (1 + self.vectors.shape[1]))
         for start in range(0, len(rows), step):
             part = slice(start, start + step)
@@ -63,13 +66,15 @@ class Leaders:
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
-    components = pc.list_flatten(rows["vector"]).to_numpy().astype(np.float64)
+    components = pc.list_flatten(rows["vector"]).to_numpy()
+    components = components.astype(np.int64 if components.dtype.kind == "i" else np.float64)
     return components.reshape(len(rows), len(components) // len(rows))
 
 
-def _usable(rows: DataFrame) -> DataFrame:
-    is_finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
-    usable = rows.where(F.col("vec_id").isNotNull() & is_finite)
+def _usable(rows: DataFrame, score_type: str) -> DataFrame:
+    squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    in_range = squares < (2.0**63 if score_type == "long" else math.inf)
+    usable = rows.where(F.col("vec_id").isNotNull() & in_range)
     by_id = usable.groupBy(F.col("vec_id").cast("long").alias("id"))
     return checkpoint(by_id.agg(F.min("embedding").alias("vector")))
 
@@ -82,18 +87,25 @@ def search_shards(
     shard_rows: int,
     block_queries: int,
 ) -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id`` and ``score`` of the k best rows that each query is offered.
+    """``query_id``, ``rank``, ``vec_id`` and ``score`` of the k best rows offered to each query.
 
-    Both inputs have ``vec_id`` and ``embedding``. A query never finds its own id, and ties go to the
-    smaller id. Rows without an id or a vector, or with a null or non-finite component, take no part.
-    A repeated id counts once, with its least vector. Only vectors of equal length are compared.
+    Both inputs have ``vec_id`` and ``embedding``, and both hold integers or neither does. Scores of
+    integers are exact bigints, others are doubles. A query never finds its own id, and ties go to
+    the smaller id. Only vectors of equal length are compared.
+
+    Rows take no part if they lack an id or a vector, hold a null or non-finite component, or are so
+    long that a score could overflow. A repeated id counts once, with its least vector.
     """
-    if k < 1:
-        raise ValueError("k is at least 1")
-    rows, queries = _usable(rows), _usable(queries)
+    kinds = {side.schema["embedding"].dataType.elementType for side in (rows, queries)}
+    score_types = {"long" if isinstance(kind, IntegralType) else "double" for kind in kinds}
+    if k < 1 or len(score_types) > 1:
+        raise ValueError("k is at least 1, and integer vectors meet only integer vectors")
+    (score_type,) = score_types
+    rows, queries = _usable(rows, score_type), _usable(queries, score_type)
     shards = max(1, math.ceil(rows.count() / shard_rows))
     blocks = max(1, math.ceil(queries.count() / block_queries))
-    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+    columns = StructType.fromDDL(f"query_id long, vec_id long, score {score_type}")
+    schema = to_arrow_schema(columns)
 
     def search_cell(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not len(shard) or not len(block):
@@ -115,7 +127,7 @@ def search_shards(
         return (
             dealt(rows, "shard", shards, "block", blocks)
             .cogroup(dealt(asking, "block", blocks, "shard", shards))
-            .applyInArrow(search_cell, "query_id long, vec_id long, score double")
+            .applyInArrow(search_cell, columns)
         )
 
     is_first = F.col("block") % shards == F.col("shard")
