@@ -1,15 +1,14 @@
 """Restoring the responses that "not modified" revisit records stand for.
 
 When a server answers a conditional request with 304, a crawler stores only that answer. The page is
-the one in the latest earlier full response for the same URL, provided that the validators agree. Its
-headers are then brought up to date as a cache would do it (RFC 9111, sections 3.2 and 4.3.4).
+the one in the latest earlier full response for the same URL, provided that the validators agree.
+Its headers are then brought up to date as a cache would do it (RFC 9111, sections 3.2 and 4.3.4).
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rungwise.functions.columns import all_present
-from rungwise.llm.warc import canonical_url, header, header_values
 from rungwise.operators.keyed import first_per_key
 from rungwise.operators.series import Series
 from rungwise.operators.skew import hot_keys, salted_join
@@ -37,6 +36,16 @@ _NOT_UPDATED = [
 ]
 
 
+def header_values(headers: Column, name: str) -> Column:
+    """The values of all fields with this lower-case name, however the fields spell it."""
+    return F.filter(headers, lambda field: F.lower(field["name"]) == name)["value"]
+
+
+def header(headers: Column, name: str) -> Column:
+    """The value of the first field with this lower-case name, or null."""
+    return F.get(header_values(headers, name), 0)
+
+
 def validators_agree(stored: Column, fresh: Column) -> Column:
     """Whether a 304 speaks of the stored response; null if they have no validator in common.
 
@@ -68,7 +77,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """One row per not-modified revisit among the rows of :func:`rungwise.llm.warc.parse_records`.
 
     It has the revisit's ``record_id``, ``url``, ``canonical_url`` and ``date``, the ``original_id``
-    and ``original_date`` of the latest complete 200 response strictly before it, and an ``outcome``:
+    and ``original_date`` of the latest complete 200 response strictly before it, and an
+    ``outcome``:
 
     - 'resolved': ``headers`` are the merged ones, and ``payload`` is the original's;
     - 'changed': the validators differ, so the version meant was never captured;
@@ -79,14 +89,13 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     and a repeated revisit gives repeated rows. Other columns are ignored. The as-of join sees no
     payload, and both it and the join that fetches the payloads split a hot URL over many tasks.
     """
-    records = records.withColumn("canonical_url", canonical_url("url"))
-    is_placed = all_present("canonical_url", "date")
-    is_revisit = (F.col("warc_type") == "revisit") & F.col("profile").contains(_NOT_MODIFIED_PROFILE)
+    says_not_modified = F.col("profile").endswith(_NOT_MODIFIED_PROFILE)
+    is_revisit = (F.col("warc_type") == "revisit") & says_not_modified
     is_full = (
         (F.col("warc_type") == "response")
         & (F.col("status") == 200)
         & ~F.col("truncated").eqNullSafe(True)
-        & is_placed
+        & all_present("canonical_url", "date")
     )
     digest = F.xxhash64("record_id", "url", "date", "headers", "payload")
     revisit = F.struct("record_id", "url", "headers")
@@ -112,8 +121,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     responses = records.where(is_full).select(
         "canonical_url", digest.alias("digest"), F.col("headers").alias("stored"), "payload"
     )
-    hot = hot_keys(matched.select(*keys))
-    joined = salted_join(matched, first_per_key(responses, keys, "digest"), keys, hot, ["event"], "left")
+    responses, hot = first_per_key(responses, keys, "digest"), hot_keys(matched.select(*keys))
+    joined = salted_join(matched, responses, keys, hot, ["event"], "left")
 
     stored, fresh = F.col("stored"), F.col("revisit.headers")
     agree = F.col("agree")

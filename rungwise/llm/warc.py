@@ -1,123 +1,109 @@
-"""WARC records and the HTTP messages in them as columns, and the canonical form of a URL."""
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from rungwise.functions.columns import ColumnOrName, as_column
-
-# Scheme, host, port, path and query of an absolute URL; user name and fragment are passed over.
-_URL = r"(?s)^([A-Za-z][A-Za-z0-9+.-]*+)://(?:[^/?#]*@)?(\[[^\]]*+\]|[^/?#:]*+):?([^/?#]*+)([^?#]*+)\??([^#]*+)"
-_DEFAULT_PORTS = ["http:80", "https:443"]
-# Query parameters that only track where a visitor came from.
-_TRACKING = r"(?i)^(utm_[a-z]+|gclid|fbclid|msclkid)(=|$)"
-# The escapes of letters, digits and "-._~", which mean the same as those characters.
-_NEEDLESS_ESCAPE = r"^(2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
-_EMPTY_LINE = r"\r?\n\r?\n"
-
-
-def _normal_escapes(text: Column) -> Column:
-    def normal(part: Column, place: Column) -> Column:
-        code, rest = F.upper(F.substring(part, 1, 2)), F.substr(part, F.lit(3))
-        return (
-            F.when(place == 0, part)
-            .when(code.rlike(_NEEDLESS_ESCAPE), F.concat(F.unhex(code).cast("string"), rest))
-            .when(code.rlike("^[0-9A-F]{2}"), F.concat(F.lit("%"), code, rest))
-            .otherwise(F.concat(F.lit("%"), part))
-        )
-
-    return F.array_join(F.transform(F.split(text, "%"), normal), "")
-
-
-def _without_dot_segments(path: Column) -> Column:
-    def follow(so_far: Column, segment: Column) -> Column:
-        return (
-            F.when(segment == "..", F.regexp_replace(so_far, "/[^/]*$", ""))
-            .when(segment == ".", so_far)
-            .otherwise(F.concat(so_far, F.lit("/"), segment))
-        )
-
-    segments = F.split(F.substr(F.regexp_replace(path, r"/\.\.?$", "$0/"), F.lit(2)), "/")
-    return F.aggregate(segments, F.lit(""), follow)
-
-
-def canonical_url(url: ColumnOrName) -> Column:
-    """One spelling for all spellings of an absolute URL; null for anything else.
-
-    Scheme and host are in lower case, escapes and dot segments are normalised as in RFC 3986, and
-    query parameters are sorted. User name, default port, fragment and tracking parameters go.
-    """
-    scheme, host, port, path, query = (F.regexp_extract(F.trim(url), _URL, n) for n in range(1, 6))
-    scheme, host = F.lower(scheme), F.rtrim(F.lower(host), F.lit("."))
-    has_port = (port != "") & ~F.concat_ws(":", scheme, port).isin(_DEFAULT_PORTS)
-    parameters = F.filter(
-        F.split(_normal_escapes(query), "&"), lambda pair: (pair != "") & ~pair.rlike(_TRACKING)
-    )
-    address = F.concat(
-        scheme,
-        F.lit("://"),
-        F.concat_ws(":", host, F.when(has_port, port)),
-        _without_dot_segments(_normal_escapes(path)),
-    )
-    query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
-    return F.when(host != "", F.concat_ws("?", address, query))
-
-
-def header_values(headers: ColumnOrName, name: str) -> Column:
-    """The values of all fields with this lower-case name, however the fields spell it."""
-    return F.filter(headers, lambda field: F.lower(field["name"]) == name)["value"]
-
-
-def header(headers: ColumnOrName, name: str) -> Column:
-    """The value of the first field with this lower-case name, or null."""
-    return F.get(header_values(headers, name), 0)
-
-
-def _fields(head: Column) -> Column:
-    """The ``name`` and ``value`` of each line after the first, with folded lines joined."""
-    lines = F.split(F.regexp_replace(head, r"\r?\n[ \t]+", " "), r"\r?\n")
-
-    def field(line: Column) -> Column:
-        name, value = F.substring_index(line, ":", 1), F.substr(line, F.instr(line, ":") + 1)
-        return F.struct(F.trim(name).alias("name"), F.btrim(value, F.lit(" \t\r")).alias("value"))
-
-    return F.transform(F.filter(lines, lambda line, n: (n > 0) & line.contains(":")), field)
-
-
-def _split_message(rows: DataFrame, message: ColumnOrName, head: str, body: str) -> DataFrame:
-    """Add the text before a message's first empty line and the bytes after it."""
-    message, end = as_column(message), F.col("_end")
-    # In this encoding a character is a byte, so positions in the text are positions in the bytes.
-    found = F.regexp_instr(F.decode(message, "ISO-8859-1"), F.lit(_EMPTY_LINE))
-    gap = F.regexp_extract(F.decode(F.substring(message, end, 4), "ISO-8859-1"), _EMPTY_LINE, 0)
-    parts = {
-        head: F.make_valid_utf8(F.substring(message, 1, end - 1).cast("string")),
-        body: F.substr(message, end + F.length(gap)),
+"""Reading WARC records, and the HTTP responses in them, into columns."""
+
+import gzip
+import re
+import zlib
+from collections.abc import Iterator
+from datetime import datetime
+from io import BytesIO
+from typing import BinaryIO
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from rungwise.llm.urls import canonical_url
+
+RECORDS = """
+    record_id string, warc_type string, profile string, url string, canonical_url string,
+    date timestamp, truncated boolean,
+    status int, headers array<struct<name string, value string>>, payload binary"""
+
+_STATUS_LINE = re.compile(rb"HTTP/[0-9.]+ ([0-9]{3})\b")
+_LENGTH = re.compile("[0-9]{1,10}")
+_GZIP_MAGIC = b"\x1f\x8b"
+# Parsed records leave a task in batches of about this size.
+_BATCH_BYTES, _BYTES_BESIDE_PAYLOAD = 8 << 20, 2048
+
+
+def _read_fields(stream: BinaryIO) -> list[tuple[str, str]]:
+    """The names and values up to the next empty line, with folded lines joined."""
+    fields = []
+    while line := stream.readline().rstrip(b"\r\n").decode(errors="replace"):
+        if line[0] in " \t" and fields:
+            name, value = fields.pop()
+            fields.append((name, f"{value} {line.strip()}"))
+        elif ":" in line:
+            name, value = line.split(":", 1)
+            fields.append((name.strip(), value.strip()))
+    return fields
+
+
+def _instant(text: str) -> datetime | None:
+    try:
+        return datetime.fromisoformat(text)
+    except ValueError:
+        return None
+
+
+def _read_record(stream: BinaryIO) -> dict:
+    """The record whose version line has just been read."""
+    warc = {name.lower(): value for name, value in _read_fields(stream)}
+    length = _LENGTH.fullmatch(warc.get("content-length", ""))
+    block = stream.read(int(length[0]) if length else 0)
+    url = warc.get("warc-target-uri", "").strip("<>") or None
+    record = {
+        "record_id": warc.get("warc-record-id"),
+        "warc_type": warc.get("warc-type", "").lower() or None,
+        "profile": warc.get("warc-profile"),
+        "url": url,
+        "canonical_url": canonical_url(url),
+        "date": _instant(warc.get("warc-date", "")),
+        "truncated": "warc-truncated" in warc or not length or len(block) < int(length[0]),
+        "payload": block,
     }
-    whole = F.length(message) + 1
-    return rows.withColumn("_end", F.coalesce(F.nullifzero(found), whole)).withColumns(parts)
-
-
-def parse_records(rows: DataFrame, record: str = "record") -> DataFrame:
-    """Parse one uncompressed WARC record per row, and the HTTP response that it may hold.
-
-    The columns are ``record_id``, ``warc_type``, ``profile``, ``url``, ``date``, ``truncated``, and
-    the response's ``status``, ``headers`` and ``payload``. Whatever is absent or unreadable is null.
-    A record is truncated if it says so or is shorter than its declared length.
+    message = BytesIO(block)
+    if status := _STATUS_LINE.match(message.readline()):
+        record.update(status=int(status[1]), headers=_read_fields(message), payload=message.read())
+    return record
+
+
+def _read_records(content: bytes) -> Iterator[dict]:
+    stream, intact = BytesIO(content), False
+    if content.startswith(_GZIP_MAGIC):
+        stream = gzip.GzipFile(fileobj=stream)
+    try:
+        for line in stream:
+            if line.startswith(b"WARC/"):
+                yield _read_record(stream)
+                intact = True
+    except (EOFError, gzip.BadGzipFile, zlib.error):
+        intact = False
+    if not intact:
+        yield {}
+
+
+def parse_records(rows: DataFrame, content: str = "record") -> DataFrame:
+    """One row of ``RECORDS`` per WARC record in a binary column.
+
+    A value may be one record or a whole file as Spark's ``binaryFile`` source reads it, plain or
+    gzipped. Fields that are absent or unreadable are null. A record is ``truncated`` if it says so
+    or lacks its declared length. A value without any record gives one row of nulls, and so does the
+    place where compression breaks off.
     """
-    rows = _split_message(rows.select(F.col(record).alias("record")), "record", "head", "rest")
-    rows = rows.select(_fields(F.col("head")).alias("warc"), "rest")
-    rows = rows.withColumn("length", header("warc", "content-length").try_cast("int"))
-    rows = rows.withColumn("block", F.substring("rest", 1, F.coalesce("length", F.length("rest"))))
-    status = F.regexp_extract("head", r"^HTTP/[\d.]+ (\d{3})\b", 1).try_cast("int")
-    is_short = F.coalesce(F.length("rest") < F.col("length"), F.lit(False))
-    return _split_message(rows, "block", "head", "payload").select(
-        header("warc", "warc-record-id").alias("record_id"),
-        F.lower(header("warc", "warc-type")).alias("warc_type"),
-        header("warc", "warc-profile").alias("profile"),
-        F.btrim(header("warc", "warc-target-uri"), F.lit("<>")).alias("url"),
-        F.try_to_timestamp(header("warc", "warc-date")).alias("date"),
-        (header("warc", "warc-truncated").isNotNull() | is_short).alias("truncated"),
-        status.alias("status"),
-        _fields(F.col("head")).alias("headers"),
-        "payload",
-    )
+    schema = StructType.fromDDL(RECORDS)
+    arrow_schema = to_arrow_schema(schema)
+
+    def parse_warc(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records, size = [], 0
+        for value in (value for batch in batches for value in batch[0]):
+            for record in _read_records(value.as_py() or b""):
+                records.append(record)
+                size += len(record.get("payload", b"")) + _BYTES_BESIDE_PAYLOAD
+                if size > _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(records, arrow_schema)
+                    records, size = [], 0
+        yield pa.RecordBatch.from_pylist(records, arrow_schema)
+
+    return rows.select(content).mapInArrow(parse_warc, schema)

@@ -1,12 +1,14 @@
 """WARC parsing and revisit resolution. All records, whole or damaged, are made up for the tests."""
 
+import gzip
 from random import Random
 
 from pyspark.sql import functions as F
 
 from rungwise.llm.revisits import resolve_revisits
-from rungwise.llm.warc import canonical_url, parse_records
-from tests.support import evaluate, frame, values
+from rungwise.llm.urls import canonical_url
+from rungwise.llm.warc import parse_records
+from tests.support import frame, values
 
 URL = "http://site.example/page"
 PROFILE = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/server-not-modified"
@@ -52,7 +54,7 @@ def test_spellings_of_a_url_have_one_canonical_form(spark):
         "": None,
         None: None,
     }
-    assert dict(zip(cases, evaluate(spark, canonical_url, *cases))) == cases
+    assert {url: canonical_url(url) for url in cases} == cases
 
 
 def test_payload_bytes_survive_parsing_and_damage_gives_nulls(spark):
@@ -64,6 +66,13 @@ def test_payload_bytes_survive_parsing_and_damage_gives_nulls(spark):
     assert [(row.warc_type, row.date, row.status) for row in rows[2:]] == [(None, None, None)] * 3
 
 
+def test_gzipped_file_is_read_up_to_where_it_breaks_off(spark):
+    records = [response("a", 1, payload=b"\nWARC/1.1\n"), revisit("b", 2), response("c", 3)]
+    file = b"".join(map(gzip.compress, records))
+    found = [row.record_id for row in parsed(spark, [file, file[:-30]]).collect()]
+    assert found == ["a", "b", "c", "a", "b", None]
+
+
 def test_validators_and_dates_decide_the_outcome(spark):
     records = [
         revisit("too early", 1, 'ETag: "1"'),
@@ -85,7 +94,7 @@ def test_validators_and_dates_decide_the_outcome(spark):
         revisit("weak on weak", 5, 'ETag: W/"3"'),
         revisit("strong on weak", 5, 'ETag: "3"'),
     ]
-    clashing = {name: F.lit(1) for name in ("digest", "stored", "outcome", "canonical_url")}
+    clashing = {name: F.lit(1) for name in ("digest", "stored", "outcome", "capture")}
     resolved = resolve_revisits(parsed(spark, records).withColumns(clashing))
     assert values(resolved, "record_id", "outcome", "original_id", "payload") == [
         ("bare", "unverified", "first", None),
@@ -104,7 +113,8 @@ def test_validators_and_dates_decide_the_outcome(spark):
 
 def test_only_permitted_headers_are_updated(spark):
     stored = ['ETag: "1"', "Content-Length: 1", "Link: a", "Link: b", "X-Hop: old", "Server: s"]
-    fresh = ['ETag: "1"', "Content-Length: 0", "LINK: c", "link: d", "Connection: a, X-Hop", "X-Hop: new"]
+    fresh = ['ETag: "1"', "Content-Length: 0", "LINK: c", "link: d"]
+    fresh += ["Connection: a, X-Hop", "X-Hop: new"]
     resolved = resolve_revisits(parsed(spark, [response("a", 1, *stored), revisit("b", 2, *fresh)]))
     assert [": ".join(field) for field in resolved.first().headers] == [
         "Content-Length: 1", "X-Hop: old", "Server: s", 'ETag: "1"', "LINK: c", "link: d"
