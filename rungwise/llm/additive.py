@@ -1,9 +1,9 @@
 """A generalised additive model with pairwise interactions, for a yes-or-no label.
 
 Features are cut into quantile bins. Shallow trees are boosted on one feature at a time, in a cycle,
-and summed into one lookup table per feature. The pairs of features that explain most of what is left
-then get two-dimensional tables in the same way. Compare Lou, Caruana, Gehrke and Hooker, "Accurate
-intelligible models with pairwise interactions" (2013).
+and summed into one lookup table per feature. The pairs of features that explain most of what is
+left then get two-dimensional tables in the same way. Compare Lou, Caruana, Gehrke and Hooker,
+"Accurate intelligible models with pairwise interactions" (2013).
 """
 
 from dataclasses import dataclass

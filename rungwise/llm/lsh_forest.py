@@ -4,8 +4,9 @@ Each tree orders all signatures by a *label*: the signature read from the tree's
 on. Texts whose labels agree on the first few symbols lie under one *root*. Compare Bawa, Condie and
 Ganesan, "LSH Forest: self-tuning indexes for similarity search" (2005).
 
-The forest proposes comparisons as *seats*. A seat puts a ``node`` of class ``group`` into a ``cell``,
-on its ``left`` side, its ``right`` side or both. The two sides of a cell are to be compared.
+The forest proposes comparisons as *seats*. A seat puts a ``node`` of class ``group`` into a
+``cell``, on its ``left`` side, its ``right`` side or both. The two sides of a cell are to be
+compared.
 """
 
 import math

@@ -1,8 +1,8 @@
 """Temperature mixing of sources, in DataFrame functions only.
 
-A source with the share ``p`` of all tokens gets a weight in proportion to ``p ** exponent``. At 1 the
-corpus stays as it is, and toward 0 all sources weigh the same: the entropy of the mix rises, and
-small sources are repeated more often. The exponent is found by bisection.
+A source with the share ``p`` of all tokens gets a weight in proportion to ``p ** exponent``. At 1
+the corpus stays as it is, and toward 0 all sources weigh the same: the entropy of the mix rises,
+and small sources are repeated more often. The exponent is found by bisection.
 
 Each source's documents are hashed into blocks. In every epoch the blocks are read in a new seeded
 order, until the source's budget of tokens is spent. With about as many blocks as documents in a
@@ -59,8 +59,9 @@ def _bisect_exponent(sources: DataFrame, target: MixTarget) -> float:
     for _ in range(_JOBS):
         width /= _POINTS_PER_JOB
         points = F.lit([low + width * point for point in range(1, _POINTS_PER_JOB)])
-        verdicts = sources.withColumn("exponent", F.explode(points)).groupBy("exponent").agg(too_flat)
-        low = max((exponent for exponent, flat in verdicts.collect() if flat), default=low)
+        trials = sources.withColumn("exponent", F.explode(points))
+        verdicts = trials.groupBy("exponent").agg(too_flat).collect()
+        low = max((exponent for exponent, flat in verdicts if flat), default=low)
     return low + width
 
 
@@ -111,8 +112,9 @@ def _plan_reads(draws: DataFrame, target: MixTarget, seed: int) -> DataFrame:
     described = ["source", "block", "epoch", "progress", "weight", "exponent"]
     is_whole = F.col("tokens") <= F.col("left")
     midpoint = _tokens_before("source", order=["draw"]) + F.col("tokens") / 2
+    last_reads = reads.where(~is_whole).drop("tokens")
     cut_short = (
-        lookup(draws, reads.where(~is_whole).drop("tokens"), ["source", "block"], spread_by=["draw"])
+        lookup(draws, last_reads, ["source", "block"], spread_by=["draw"])
         .withColumn("fits", midpoint <= F.col("left"))
         .where("fits")
         .groupBy(*described)
@@ -135,8 +137,9 @@ def mix_sources(
     block. Sorting by it interleaves the sources at their weights throughout the mix.
 
     Documents are never cut, so each budget is met to within half a document. Null is a source like
-    any other. Null and empty texts have no tokens and go with their blocks, but a source that has no
-    tokens at all gets no weight and no rows. Rows with equal id and text are read or left together.
+    any other. Null and empty texts have no tokens and go with their blocks, but a source that has
+    no tokens at all gets no weight and no rows. Rows with equal id and text are read or left
+    together.
     """
     tokens = F.greatest((word_count() if tokens is None else tokens).cast("long"), F.lit(0))
     rows = docs.select(

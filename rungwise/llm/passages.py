@@ -11,8 +11,9 @@ the corpus's suffix array can be cut into shards by anchor without losing a repe
 4. Each shard sorts its suffixes and finds their longest previous factors.
 5. Each block cuts out the windows whose factor reaches ``min_bytes``.
 
-The windows of an anchor that is too frequent for one shard are spread by their own hash, and a block
-sends only its first copy of each. The three passes over the blocks share one shuffle of the text.
+The windows of an anchor that is too frequent for one shard are spread by their own hash, and a
+block sends only its first copy of each. The three passes over the blocks share one shuffle of the
+text.
 """
 
 import math
@@ -248,8 +249,8 @@ class _Passes:
 
     def cut_repeats(self, rows: pa.Table, stretches: pa.Table) -> pa.Table:
         block = _Block(rows, self.min_bytes)
-        stretches = stretches.sort_by("start")
-        starts, windows, crowded = (stretches[c].to_numpy() for c in ("start", "windows", "crowded"))
+        stretches = stretches.sort_by("start").select(["start", "windows", "crowded"])
+        starts, windows, crowded = (column.to_numpy() for column in stretches.columns)
         repeated = np.zeros(len(block.text), bool)
         for start, count in zip(starts[~crowded].tolist(), windows[~crowded].tolist()):
             repeated[start : start + count] = True
@@ -323,7 +324,8 @@ def remove_repeated_passages(
         "block int, shard int, doc long, start long, windows long, piece binary",
     )
     repeats = pieces.groupBy("shard").applyInArrow(
-        lambda rows: passes.find_repeats(rows), "block int, start long, windows long, crowded boolean"
+        lambda rows: passes.find_repeats(rows),
+        "block int, start long, windows long, crowded boolean",
     )
     cut = blocks.cogroup(repeats.groupBy("block")).applyInArrow(
         lambda rows, stretches: passes.cut_repeats(rows, stretches),

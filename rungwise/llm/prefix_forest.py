@@ -1,9 +1,9 @@
 """Approximate top-k search by inner product, with a hash-prefix forest per shard.
 
 A tree is a sorted array of hash strings, one bit per random hyperplane. A query descends to its
-longest matching prefix in any tree, and then ascends in all trees in step, scoring the rows that come
-into range. It stops once a row as good as its kth best would have shown up with the wanted chance.
-Compare Aumüller, Christiani, Pagh and Vesterli, "PUFFINN" (2019).
+longest matching prefix in any tree, and then ascends in all trees in step, scoring the rows that
+come into range. It stops once a row as good as its kth best would have shown up with the wanted
+chance. Compare Aumüller, Christiani, Pagh and Vesterli, "PUFFINN" (2019).
 """
 
 import numpy as np
@@ -66,7 +66,8 @@ def ascend(forest: PrefixForest, leaders: Leaders, asking: np.ndarray, recall: f
     depths = forest.next_depths(keys, low, high)
     while len(asking):
         wider_low, wider_high = forest.ranges(keys, depths)
-        starts, lengths = np.hstack([wider_low, high]), np.hstack([low - wider_low, wider_high - high])
+        starts = np.hstack([wider_low, high])
+        lengths = np.hstack([low - wider_low, wider_high - high])
         met = seen.copy()
         for own, own_starts, own_lengths in zip(met, starts, lengths):
             own[forest.rows[expand_ranges(own_starts, own_lengths)]] = True

@@ -17,7 +17,13 @@ from rungwise.llm.arrays import map_values
 from rungwise.llm.corpus import labelled_sample
 
 # Capitals, digits, marks of calm prose, marks of excitement, and other symbols.
-_BYTE_CLASSES = [string.ascii_uppercase, string.digits, ".,;:'\"()-", "!?", "#$%&*+/<=>@[\\]^_`{|}~"]
+_BYTE_CLASSES = [
+    string.ascii_uppercase,
+    string.digits,
+    ".,;:'\"()-",
+    "!?",
+    "#$%&*+/<=>@[\\]^_`{|}~",
+]
 _IN_CLASS = np.array([[chr(byte) in kind for byte in range(256)] for kind in _BYTE_CLASSES], float)
 
 

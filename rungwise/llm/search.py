@@ -1,8 +1,8 @@
 """Inner-product search of many queries over an index that is built shard by shard.
 
 Rows are hashed into shards and queries into blocks, so equal vectors make no hot spot. A task holds
-one shard and one block. Each block first visits a single shard. The kth score found there is a floor
-that the query takes along to all other shards, where it lets the search stop sooner.
+one shard and one block. Each block first visits a single shard. The kth score found there is a
+floor that the query takes along to all other shards, where it lets the search stop sooner.
 """
 
 import math

@@ -24,9 +24,11 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def _sort_by(items: Column, field: str) -> Column:
     """Sort structs by one field. Their other fields need not be comparable."""
-    return F.array_sort(
-        items, lambda a, b: F.when(a[field] < b[field], -1).when(a[field] > b[field], 1).otherwise(0)
-    )
+
+    def compare(a: Column, b: Column) -> Column:
+        return F.when(a[field] < b[field], -1).when(a[field] > b[field], 1).otherwise(0)
+
+    return F.array_sort(items, compare)
 
 
 def fisher_yates_order(draws: Column) -> Column:

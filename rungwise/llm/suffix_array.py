@@ -113,7 +113,7 @@ def longest_previous_factors(text: bytes, documents: np.ndarray, depth: int) ->
 
 
 def first_copies(text: bytes, starts: np.ndarray, depth: int) -> np.ndarray:
-    """For each of the ascending ``starts``, the index of the first with the same ``depth`` bytes."""
+    """For each of the ascending ``starts``, the index of the first with equal ``depth`` bytes."""
     _, ranks = suffix_array(text, depth)
     _, first, kind = np.unique(ranks[starts], return_index=True, return_inverse=True)
     return first[kind]

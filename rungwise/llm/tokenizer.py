@@ -39,7 +39,7 @@ def safe_chunks(text: str, chunk_chars: int) -> Iterator[str]:
 
 
 class Codec:
-    """Encodes and decodes single texts. A task builds tiktoken's tables when it first needs them."""
+    """Encodes and decodes single texts. A task builds tiktoken's tables on first use."""
 
     def __init__(self, ranks: dict[bytes, int], chunk_chars: int):
         self._ranks, self._chunk_chars = ranks, chunk_chars
@@ -95,7 +95,7 @@ class BytePairTokenizer:
         return map_values(readable(text), self._codec.encode, "array<int>")
 
     def decode(self, ids: ColumnOrName) -> Column:
-        """The raw bytes of some ids, which need not end at a character. Unknown ids are an error."""
+        """The raw bytes of some ids, which need not end at a character. Unknown ids fail."""
         return map_values(ids, self._codec.decode, "binary")
 
     def round_trip(self, text: ColumnOrName) -> Column:

@@ -1,9 +1,9 @@
 """Severity of abusive language, by ordinal regression on words and word stems.
 
 Each word of a text adds ``1 + ln(count)`` to its own term and to those of its first few letters,
-which carry over to forms of it that no labelled text has. A term gives two features: its amount, for
-words that are abusive in any text, and its density, for those that a long text may hold innocently.
-Weights are never negative, so no friendly word cancels an insult.
+which carry over to forms of it that no labelled text has. A term gives two features: its amount,
+for words that are abusive in any text, and its density, for those that a long text may hold
+innocently. Weights are never negative, so no friendly word cancels an insult.
 """
 
 import math

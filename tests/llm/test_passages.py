@@ -33,7 +33,7 @@ def test_previous_smaller_value_is_the_nearest(numbers):
 @settings(deadline=None, database=None)
 def test_factors_are_the_longest_matches_in_earlier_documents(pieces, depth):
     text = b"".join(piece for _, piece in pieces)
-    owners = [n if at + depth <= len(piece) else -1 for n, piece in pieces for at in range(len(piece))]
+    owners = [n if left >= depth else -1 for n, own in pieces for left in range(len(own), 0, -1)]
     windows = [text[at : at + depth] for at in range(len(text))]
     expected = [
         max(

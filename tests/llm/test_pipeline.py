@@ -26,12 +26,13 @@ def data_dir(data_root):
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(data_dir, "documents")}
-    abuse = " ".join(texts[row["doc_id"]] for row in stored_rows(data_dir, "labels") if row["toxic"])
+    abuse = " ".join(texts[r["doc_id"]] for r in stored_rows(data_dir, "labels") if r["toxic"])
     random = Random(1)
     original, passage = prose(random, 300), prose(random, 60)
     rows = [(1, abuse), (2, original), (3, original), (4, edited(random, original, 2))]
     rows += [(5, f"{prose(random, 99)} {passage}"), (6, f"<{passage}>"), (7, None), (None, "")]
-    rows = [(*row, "small") for row in rows] + [(i, prose(random, 99), "large") for i in range(10, 60)]
+    rows = [(*row, "small") for row in rows]
+    rows += [(i, prose(random, 99), "large") for i in range(10, 60)]
     results = run_stages(spark, documents(spark, rows), data_dir)
     ids = {name: [row.doc_id for row in result] for name, result in results.items()}
 

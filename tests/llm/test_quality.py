@@ -59,5 +59,6 @@ def test_job_is_accurate_on_held_out_labels(spark, data_root):
     scores = {row.doc_id: row for row in quality_scores(spark, data_root / "sf0.01").collect()}
     assert len(scores) == len(stored_rows(data_root / "sf0.01", "documents"))
     assert all(row.held_out == (crc32(b"%d" % i) % 3 == 1) for i, row in scores.items())
-    labels = [r for r in stored_rows(data_root / "sf0.01", "labels") if scores[r["doc_id"]].held_out]
+    labels = stored_rows(data_root / "sf0.01", "labels")
+    labels = [row for row in labels if scores[row["doc_id"]].held_out]
     assert np.mean([scores[row["doc_id"]].predicted == row["quality"] for row in labels]) > 0.97

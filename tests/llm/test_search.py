@@ -16,12 +16,14 @@ from tests.support import assert_same_rows, frame, stored_rows, values
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
 COLUMNS = ["query_id", "rank", "vec_id", "score"]
-UNUSABLE = [(900, None), (901, [None, 1]), (902, [math.nan, 1]), (903, [-math.inf, 1]), (None, [1, 1])]
+UNUSABLE = [
+    (900, None), (901, [None, 1]), (902, [math.nan, 1]), (903, [-math.inf, 1]), (None, [1, 1])
+]
 
 
 def top_k(rows, queries, k):
     for query_id, query in queries:
-        scores = [(-math.fsum(np.multiply(query, vector)), i) for i, vector in rows if i != query_id]
+        scores = [(-math.fsum(np.multiply(query, own)), i) for i, own in rows if i != query_id]
         for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1):
             yield query_id, rank, vec_id, -score
 
@@ -53,7 +55,8 @@ def test_exact_search_over_many_shards_breaks_ties_by_id(spark):
     rows = list(zip(random.permutation(451).tolist(), vectors))
     queries = sorted(rows[::10])
     table = frame(spark, EMBEDDINGS, rows + rows[:9] + UNUSABLE)
-    found = exact_top_k(table, frame(spark, EMBEDDINGS, queries), 5, 8, shard_rows=100, block_queries=20)
+    sizes = {"leaf_rows": 8, "shard_rows": 100, "block_queries": 20}
+    found = exact_top_k(table, frame(spark, EMBEDDINGS, queries), 5, **sizes)
     assert values(found, *COLUMNS) == list(top_k(rows, queries, 5))
 
 
@@ -82,9 +85,11 @@ def test_forest_scores_few_rows_where_neighbours_stand_out():
 
 def test_forest_finds_the_largest_products_among_vectors_of_unequal_length(spark):
     random = np.random.default_rng(3)
-    rows = list(enumerate((random.normal(size=(900, 12)) * random.lognormal(size=(900, 1))).tolist()))
+    vectors = random.normal(size=(900, 12)) * random.lognormal(size=(900, 1))
+    rows = list(enumerate(vectors.tolist()))
     table, queries = frame(spark, EMBEDDINGS, rows), frame(spark, EMBEDDINGS, rows[::20])
-    found = values(approximate_top_k(table, queries, 10, shard_rows=300, block_queries=20), *COLUMNS)
+    result = approximate_top_k(table, queries, 10, shard_rows=300, block_queries=20)
+    found = values(result, *COLUMNS)
     assert len(found) == 450 and recall(found, top_k(rows, rows[::20], 10)) >= 0.95
     for query_id, _, vec_id, score in found:
         assert score == pytest.approx(np.dot(rows[query_id][1], rows[vec_id][1]), rel=1e-12)
@@ -98,12 +103,13 @@ def test_few_candidates_are_all_returned_and_odd_vectors_ignored(spark, search):
     table = table.withColumns({name: table.vec_id for name in ("id", "shard", "score", "rank")})
     rows += zero if search is exact_top_k else []
     assert values(search(table, table, 20), *COLUMNS) == list(top_k(rows, rows, 20))
-    assert search(table.limit(0), table, 3).collect() == search(table, table.limit(0), 3).collect() == []
+    assert search(table.limit(0), table, 3).collect() == []
+    assert search(table, table.limit(0), 3).collect() == []
 
 
 def test_exact_job_returns_what_its_sql_states(spark, data_root):
     with duckdb.connect() as connection:
-        connection.read_parquet(str(data_root / "sf0.1/embeddings.parquet")).create_view("embeddings")
+        connection.read_parquet(f"{data_root}/sf0.1/embeddings.parquet").create_view("embeddings")
         expected = connection.sql(definition("exact_neighbours")).to_arrow_table()
     assert_same_rows(jobs.exact_neighbours(spark, data_root / "sf0.1").toArrow(), expected)
 

@@ -77,7 +77,8 @@ def test_empty_table_has_no_shards(spark, tmp_path):
 def test_job_lists_every_stored_document(spark, data_root):
     found = shuffled_shards(spark, data_root / "sf0.001").collect()
     assert_even_and_gapless(found, 16)
-    texts = {r["doc_id"]: r["text"].encode() for r in stored_rows(data_root / "sf0.001", "documents")}
+    rows = stored_rows(data_root / "sf0.001", "documents")
+    texts = {row["doc_id"]: row["text"].encode() for row in rows}
     assert {row.doc_id: (row.size, row.text_crc32) for row in found} == {
         doc_id: (len(text) + 1, crc32(text)) for doc_id, text in texts.items()
     }

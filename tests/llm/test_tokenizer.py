@@ -70,7 +70,8 @@ def test_job_digests_the_sample(spark, data_root, plain):
     expected = []
     for row in stored_rows(data_root / "sf0.001", "documents"):
         ids = plain.encode_ordinary(row["text"])
-        digests = (sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), row["text"]))
+        texts = ",".join(map(str, ids)), row["text"]
+        digests = (sha256(text.encode()).hexdigest() for text in texts)
         expected.append((row["doc_id"], len(ids), *digests))
     found = token_round_trip(spark, data_root / "sf0.001")
     assert values(found, *found.columns) == sorted(expected)

@@ -11,7 +11,9 @@ DOCUMENTS = "doc_id long, text string, source string"
 _SYLLABLES = ["ka", "mi", "ro", "té", "su", "ne", "lo", "ßa", "vi", "du", "水", "po"]
 
 # Names that the operators use for columns of their own, and one that needs quoting.
-CLASHING_NAMES = ["row", "doc", "block", "bucket", "draw", "digest", "node", "label", "count", "a.b"]
+CLASHING_NAMES = [
+    "row", "doc", "block", "bucket", "draw", "digest", "node", "label", "count", "a.b"
+]
 
 
 def words(random: Random, count: int) -> list[str]:
