@@ -77,8 +77,9 @@ def _decode_after_ampersand(text: Column) -> Column:
     is_character = number.between(_FIRST_PLAIN_NUMBER, 0x10FFFF) & ~number.between(0xD800, 0xDFFF)
     character = F.decode(F.unhex(F.format_string("0000FEFF%08X", number)), "UTF-32")
     irregular = F.coalesce(meanings[F.concat(F.lit("#"), number)], F.lit(_REPLACEMENT))
+    numbered = F.when(is_character, character).otherwise(irregular)
     return F.coalesce(
-        replaced(r"#(?:[0-9]+|[xX]\p{XDigit}+);?", F.when(is_character, character).otherwise(irregular)),
+        replaced(r"#(?:[0-9]+|[xX]\p{XDigit}+);?", numbered),
         replaced("[A-Za-z0-9]++;"),
         replaced("|".join(name for name in html5 if not name.endswith(";"))),
         F.concat(F.lit("&"), text),

@@ -104,10 +104,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def propagate_labels(votes: DataFrame, rounds: int) -> DataFrame:
     """Each ``node`` with the ``label`` of its community, by weighted label propagation.
 
-    ``votes`` are stored edges in both directions, with the ``weight`` that the ``neighbour`` has for
-    the node. A node takes the label with most weight among its neighbours, the smallest on a tie.
-    All nodes move at once, so two could swap labels for ever; rounds therefore take turns in allowing
-    only moves to smaller and only moves to greater labels.
+    ``votes`` are stored edges in both directions, with the ``weight`` that the ``neighbour`` has
+    for the node. A node takes the label with most weight among its neighbours, the smallest on a
+    tie. All nodes move at once, so two could swap labels for ever; rounds therefore take turns in
+    allowing only moves to smaller and only moves to greater labels.
     """
     start = checkpoint(votes.select("node", F.col("node").alias("label")).distinct())
     join = NodeJoin(votes, ["node", "neighbour"], start)

@@ -90,8 +90,8 @@ def score_accounts(
     accounts = checkpoint(measure_accounts(stats, games))
 
     def norm_of(signal: str) -> Column:
-        if_well_observed = F.when(F.col("observed_hours") >= fewest_hours, F.col(signal))
-        return F.coalesce(*(F.percentile_approx(of, [0.5, 0.9]) for of in (if_well_observed, signal)))
+        well_observed = F.when(F.col("observed_hours") >= fewest_hours, F.col(signal))
+        return F.coalesce(*(F.percentile_approx(of, [0.5, 0.9]) for of in (well_observed, signal)))
 
     norms = accounts.agg(*map(norm_of, SIGNALS)).first()
     scores = []

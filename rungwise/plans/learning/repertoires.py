@@ -49,8 +49,8 @@ def recommend_openings(
     """The codes new to each player that they are most likely to take up after ``split``.
 
     A player follows each code of their repertoire by its share of their games. For each code the
-    model learns what part of its following uses every other code, and a candidate scores the mean of
-    those parts over the whole repertoire. The list of codes bounds the work per player. Popular
+    model learns what part of its following uses every other code, and a candidate scores the mean
+    of those parts over the whole repertoire. The list of codes bounds the work per player. Popular
     codes fill any places left.
     """
 

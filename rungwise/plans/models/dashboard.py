@@ -44,8 +44,9 @@ def _cycle_report(warehouse: Warehouse, cycle: int, export: DataFrame) -> DataFr
     """Per division: the ids of the standings imported since the last report, and what is shown."""
     written = warehouse.read_new("division_stats", warehouse.notes.get(CYCLE_REPORTS, 0))
     imported = written.where(all_present("page_id"))
+    extreme_ids = F.min("id").alias("first_id"), F.max("id").alias("last_id")
     summaries = [
-        imported.groupBy("division").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")),
+        imported.groupBy("division").agg(*extreme_ids),
         warehouse.read("games").groupBy("division").agg(F.count("*").alias("games")),
         warehouse.read("win_streaks").groupBy("division").agg(F.count("*").alias("streaks")),
         export.groupBy("division").agg(
@@ -72,8 +73,8 @@ def publish_warehouse(warehouse: Warehouse, data_dir: str) -> None:
 def scorecard(spark: SparkSession) -> DataFrame:
     """Each player in a division's newest poll, with their games and longest streak there.
 
-    It reads only the names that :func:`open_warehouse` has given the session. Games are stored under
-    a name as it was typed, so they are matched in lower case.
+    It reads only the names that :func:`open_warehouse` has given the session. Games are stored
+    under a name as it was typed, so they are matched in lower case.
     """
     player, keys = F.lower("username").alias("player"), ["division", "player"]
     shown = (

@@ -54,16 +54,17 @@ def find_circles(
 
     Communities of any size come from label propagation over all meetings. An opponent's vote is the
     games against them, damped by the root of all their games, so a player whom everybody meets
-    links no one. A community's regulars have ``fewest_games`` inside it, and half of the share asked
-    of a circle. They form a circle if together they reach that share and ``games_per_pair``, which
-    tells them from a large pool whose players merely have nobody else to meet.
+    links no one. A community's regulars have ``fewest_games`` inside it, and half of the share
+    asked of a circle. They form a circle if together they reach that share and ``games_per_pair``,
+    which tells them from a large pool whose players merely have nobody else to meet.
 
     One row per member: their ``games`` and ``inside_games``; and for the circle, named after its
     first member, its size, the games between members, and their share of the members' games.
     """
     met = checkpoint(meetings(games))
     totals = checkpoint(both_ways(met).groupBy("node").agg(F.sum("games").alias("total")))
-    votes = lookup(both_ways(met), totals.toDF("neighbour", "total"), ["neighbour"], "inner", ["node"])
+    voters = totals.withColumnRenamed("node", "neighbour")
+    votes = lookup(both_ways(met), voters, ["neighbour"], spread_by=["node"])
     # Whole numbers add up alike in any order, so ties between labels break the same way every time.
     weight = F.ceil(1e6 * F.col("games") / F.sqrt("total")).alias("weight")
     labels = propagate_labels(checkpoint(votes.select("node", "neighbour", weight)), rounds)

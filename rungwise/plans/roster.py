@@ -17,8 +17,9 @@ DEFAULT_BUCKETS_PER_WEEK = 4
 class Roster:
     """The divisions of a derived table: the part that holds each, and whether it is active.
 
-    A division keeps the part that it was first given, even if its dates or the setting change later.
-    ``mentioned`` rows may name further divisions, which the divisions table does not have yet.
+    A division keeps the part that it was first given, even if its dates or the setting change
+    later. ``mentioned`` rows may name further divisions, which the divisions table does not have
+    yet.
     """
 
     def __init__(
@@ -53,7 +54,8 @@ class Roster:
 
     def switched(self) -> DataFrame:
         """The divisions switched on or off since the roster was last recorded, with their parts."""
-        return self._rows.where("is_active <> was_active").select("division", F.col("part").alias(PART))
+        switched = self._rows.where("is_active <> was_active")
+        return switched.select("division", F.col("part").alias(PART))
 
     def placed(self, rows: DataFrame, spread_by: str = "username") -> DataFrame:
         """The rows of known divisions, each with the ``PART`` that it belongs in."""

@@ -38,9 +38,10 @@ def final_standings(stats: DataFrame, ended: DataFrame) -> DataFrame:
 def close_divisions(warehouse: Warehouse, stats: DataFrame) -> DataFrame:
     """Switch off the ended divisions, keep their final standings current, and return that table.
 
-    The present is the newest poll, not the wall clock, so a rerun on the same data agrees. Snapshots
-    land up to days late, so a closed division is recorded anew if it has gained rows since the last
-    run, which their ids tell. Its ``was_active`` stays as it was when it was first closed.
+    The present is the newest poll, not the wall clock, so a rerun on the same data agrees.
+    Snapshots land up to days late, so a closed division is recorded anew if it has gained rows
+    since the last run, which their ids tell. Its ``was_active`` stays as it was when it was first
+    closed.
     """
     present, highest_id = stats.agg(F.max("ts").cast("string"), F.max("id")).first()
     has_ended = F.col("end_time") < F.lit(present).cast("timestamp_ntz")

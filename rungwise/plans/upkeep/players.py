@@ -38,9 +38,8 @@ def apply_edits(divisions: DataFrame, edits: DataFrame) -> DataFrame:
         )
     )
     removals = events.where("NOT adds").groupBy(*_NAME_KEYS).agg(F.max("turn").alias("removal"))
-    lasting = lookup(events.where("adds"), checkpoint(removals), _NAME_KEYS, "left", ["turn"]).where(
-        "removal IS NULL OR turn > removal"
-    )
+    additions = lookup(events.where("adds"), checkpoint(removals), _NAME_KEYS, "left", ["turn"])
+    lasting = additions.where("removal IS NULL OR turn > removal")
     appended = first_per_key(lasting, _NAME_KEYS, "turn").where(F.col("place").isNull())
     lists = (
         lasting.where(all_present("place"))

@@ -59,8 +59,8 @@ def follow_outages(
         stretches = merge(polls)
         touched = checkpoint(roster.placed(stretches.select("division").distinct(), "division"))
         if POLLED_STRETCHES in warehouse:
-            stored = warehouse.read_near(POLLED_STRETCHES, touched).join(touched, "division", "semi")
-            stretches = merge(stretches.unionByName(stored))
+            stored = warehouse.read_near(POLLED_STRETCHES, touched)
+            stretches = merge(stretches.unionByName(stored.join(touched, "division", "semi")))
         stretches = roster.placed(stretches, spread_by="first_poll")
         next_poll = F.lead("first_poll").over(Window.partitionBy("division").orderBy("first_poll"))
         linked = checkpoint(stretches.withColumn("next_poll", next_poll).drop("first_poll"))

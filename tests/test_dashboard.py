@@ -42,7 +42,7 @@ def test_failed_export_keeps_the_import_and_a_retry_completes_the_cycle(
     ]
 
 
-def test_another_session_sees_a_rebuild_when_it_opens_the_warehouse_again(spark, landing, warehouse):
+def test_another_session_sees_a_rebuild_on_opening_again(spark, landing, warehouse):
     def cards():
         columns = "username", "trophy", "games", "wins", "longest_streak"
         return values(dashboard.scorecard(reader), *columns)

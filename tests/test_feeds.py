@@ -36,7 +36,8 @@ def test_large_page_with_broken_quoting_is_quarantined(spark, landing):
     broken = page(1, 1, f'<div data-json="{unescaped}" id="leagues-division"></div>')
     land(landing, standings_pages=[broken, broken, page(2, 1, standings_html(("ann", 1, 1)))])
     assert len(unescaped) > 130_000
-    assert values(jobs.payload_quarantine(spark, landing), "record_id", "reason") == [(1, "unreadable")]
+    rejects = jobs.payload_quarantine(spark, landing)
+    assert values(rejects, "record_id", "reason") == [(1, "unreadable")]
 
 
 def test_last_of_a_repeated_json_key_wins_in_any_session(spark, landing):
@@ -50,7 +51,11 @@ def test_last_of_a_repeated_json_key_wins_in_any_session(spark, landing):
 
 @pytest.mark.parametrize(
     "feed, parse",
-    [("import_runs", parse_runs), ("standings_pages", parse_pages), ("game_archives", parse_archives)],
+    [
+        ("import_runs", parse_runs),
+        ("standings_pages", parse_pages),
+        ("game_archives", parse_archives),
+    ],
 )
 def test_no_sound_response_crosses_an_exchange(spark, landing, feed, parse):
     plan = parse(read_table(spark, landing, feed))._jdf.queryExecution()
@@ -69,9 +74,10 @@ def test_appended_ids_count_on_in_the_order_of_landing(spark, landing, partition
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with session_settings(spark, settings):
-        assert values(jobs.standings_append(spark, landing), "id", "page_id", "position") == [
-            (101, 1, 1), (102, 3, 1), (103, 3, 2), (104, 3, 3), (105, 6, 1), (106, 6, 2), (107, 9, 1)
-        ]
+        appended = jobs.standings_append(spark, landing)
+    assert values(appended, "id", "page_id", "position") == [
+        (101, 1, 1), (102, 3, 1), (103, 3, 2), (104, 3, 3), (105, 6, 1), (106, 6, 2), (107, 9, 1)
+    ]
 
 
 def test_import_logs_every_response_but_those_that_wait_for_their_run(landing, warehouse):

@@ -106,11 +106,12 @@ def test_attribute_comes_from_the_first_element_with_exactly_that_id(spark):
 
 def test_scripts_and_styles_hide_their_content_however_long_their_tags(spark):
     decoy, real = '<p id="board" data-json="no">', '<p id="board" data-json="1">'
+    long_tag = f'<script nonce="{"n" * 5000}" title="a > b">'
     check(
         spark,
         lambda text: element_attribute(text, "board", "data-json"),
         {
-            f'<script nonce="{"n" * 5000}" title="a > b">{decoy}</scripts>{decoy}</SCRIPT >{real}': "1",
+            f"{long_tag}{decoy}</scripts>{decoy}</SCRIPT >{real}": "1",
             f"<Style>/* {decoy} </script> {decoy} */</style>{real}": "1",
             f"<scripted>{real}": "1",
             '<script id="board" data-json="2"></script>': "2",

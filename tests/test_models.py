@@ -108,7 +108,8 @@ def test_build_writes_only_its_target_and_runs_all_tests_on_empty_tables(spark,
 def test_short_series_that_multiplies_is_spread_over_several_tasks(spark, divisions):
     rows = [standing(at(5 * poll), 7) for poll in range(700) for _ in range(5)]
     overview = build_overview(frame(spark, "division_stats", rows), divisions)
-    tasks = overview.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("downtime_2d")).collect()
+    by_task = overview.groupBy(F.spark_partition_id())
+    tasks = by_task.agg(F.count("*"), F.max("downtime_2d")).collect()
     # A poll's five rows are multiplied by five for each offset that reaches back to another poll.
     expected = sum(5 * 5 ** sum(poll >= n for n in (1, 3, 12, 288, 576)) for poll in range(700))
     assert len(tasks) > 1 and sum(task[1] for task in tasks) == expected

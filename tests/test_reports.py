@@ -32,9 +32,9 @@ def test_accuracy_compares_each_reading_with_the_floor_of_its_neighbours_mean(sp
 
 def test_place_takes_the_least_trophies_in_the_last_poll_of_the_closing_day(spark, landing):
     ended = [division(name, end_time=at(0)) for name in ("d", "a day early", "too early")]
-    rows = [standing(at(-5), 1), standing(at(0), 30), standing(at(0), 20, "bob"), standing(at(1), 99)]
+    rows = [standing(at(-5), 1), standing(at(0), 30), standing(at(0), 20, "bob")]
     rows += [standing(at(0), 5, "cy", ranking=None), standing(at(0), 7, division="running")]
-    rows += [standing(at(-DAY), 10, division="a day early")]
+    rows += [standing(at(1), 99), standing(at(-DAY), 10, division="a day early")]
     rows += [standing(at(-DAY, -1), 2, division="too early")]
     land(landing, divisions=[*ended, division("running", end_time=at(1))], division_stats=rows)
     thresholds = jobs.place_thresholds(spark, landing)
@@ -75,9 +75,9 @@ def test_only_strict_changes_of_order_are_overtakes(spark, landing):
 
 
 def test_nearest_reading_is_the_earlier_on_a_tie_and_at_most_ten_minutes_off(spark, landing):
-    rows = [standing(at(-63), 1), standing(at(-63), 2), standing(at(-57), 4), standing(at(-60), None)]
+    rows = [standing(at(-63), 1), standing(at(-63), 2), standing(at(-57), 4)]
     rows += [standing(at(10 - DAY), 8), standing(at(-10 - 2 * DAY, -1), 16)]
-    rows += [standing(at(-2 * DAY), 32, "ANN"), standing(at(0), 100)]
+    rows += [standing(at(-2 * DAY), 32, "ANN"), standing(at(-60), None), standing(at(0), 100)]
     land(landing, divisions=[division()], division_stats=rows)
     deltas = jobs.nearest_trophy_deltas(spark, landing)
     assert values(deltas, "trophy", "delta_60min", "delta_1d", "delta_2d") == [

@@ -160,7 +160,8 @@ def test_snapshots_that_land_after_the_close_correct_the_final_standings(spark,
     store(warehouse, warehouse.replacing, divisions=ended)
     rows = [standing(at(5), 3), standing(at(99), 1, division="running")]
     close_divisions(warehouse, frame(spark, "division_stats", rows))
-    rows += [standing(at(10), 9), standing(at(10), 2, "bob"), standing(at(0), 4, division="unpolled")]
+    rows += [standing(at(10), 9), standing(at(10), 2, "bob")]
+    rows += [standing(at(0), 4, division="unpolled")]
     final = close_divisions(warehouse, frame(spark, "division_stats", rows))
     assert values(final, "division", "username", "trophy", "was_active") == [
         ("d", "ann", 9, True), ("d", "bob", 2, True), ("unpolled", "ann", 4, True)
