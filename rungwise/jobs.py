@@ -92,94 +92,4 @@ from rungwise.streaming.loads import (
 from rungwise.streaming.monitors import stream_missing_pages, stream_poll_outages
 from rungwise.streaming.standings import stream_live_standings, stream_trophy_deltas
 
-__all__ = [
-    "active_division_coverage",
-    "active_standings",
-    "activity_heatmap",
-    "approx_distinct_players",
-    "approx_trophy_quantiles",
-    "archive_fetch_plan",
-    "archive_reconciliation",
-    "daily_elo_replay",
-    "daily_ratings",
-    "daily_trophy_gain",
-    "dashboard_scorecard",
-    "division_close_out",
-    "division_games",
-    "division_upsert",
-    "downtime_by_clock",
-    "duplicate_standings",
-    "duration_percentiles",
-    "failing_source_rows",
-    "frequent_opponents",
-    "games_division_backfill",
-    "games_insert_if_absent",
-    "games_with_duration",
-    "games_with_standing",
-    "gap_fill_accuracy",
-    "head_to_head",
-    "import_run_replay",
-    "late_standings",
-    "latest_archive_games",
-    "latest_leaderboard",
-    "lead_spells",
-    "level_transitions",
-    "longest_win_streaks",
-    "model_tests",
-    "nearest_trophy_deltas",
-    "opening_list_refresh",
-    "opening_move_tree",
-    "opening_performance",
-    "opening_recommendations",
-    "opponent_communities",
-    "opponent_components",
-    "orphan_references",
-    "overview_after_repair",
-    "overview_incremental_refresh",
-    "pace_projection",
-    "payload_quarantine",
-    "pgn_tags",
-    "place_thresholds",
-    "play_schedule_clusters",
-    "play_sessions",
-    "player_result_totals",
-    "player_strengths",
-    "poll_slots",
-    "ranking_audit",
-    "rest_periods",
-    "rest_prediction",
-    "results_by_rating_gap",
-    "rival_overtakes",
-    "session_fatigue",
-    "similar_repertoires",
-    "source_tests",
-    "standings_append",
-    "standings_change_history",
-    "standings_compaction",
-    "standings_export",
-    "standings_gap_fill",
-    "standings_gaps",
-    "standings_overview",
-    "streaks_incremental_refresh",
-    "stream_current_streaks",
-    "stream_division_upsert",
-    "stream_games_insert",
-    "stream_live_standings",
-    "stream_missing_pages",
-    "stream_play_sessions",
-    "stream_poll_outages",
-    "stream_sliding_form",
-    "stream_standings_append",
-    "stream_trophy_deltas",
-    "suspicious_scoring",
-    "top_player_openings",
-    "tracked_player_games",
-    "trophy_gain_forecast",
-    "trophy_game_reconciliation",
-    "trophy_value_fit",
-    "warehouse_build",
-    "win_chain_distance",
-    "win_graph_rank",
-    "win_probability_model",
-    "win_streaks",
-]
+__all__ = sorted(name for name, value in globals().items() if callable(value))

@@ -82,16 +82,19 @@ def _refresh(
     is, if the source has been rewritten rather than appended to.
     """
     rows, divisions = warehouse.read(source), warehouse.read("divisions")
-    roster = Roster(warehouse, model, divisions)
     basis = warehouse.as_of(warehouse.notes.get(model, 0))
+    only_grew = source in basis and set(basis.folders(source)) <= set(warehouse.folders(source))
+    is_incremental = only_grew and warehouse.part_by(model) == PART
+    new = warehouse.read_new(source, basis.version) if is_incremental else rows
+    roster = Roster(warehouse, model, divisions, mentioned=new)
 
-    if source in basis and set(basis.folders(source)) <= set(warehouse.folders(source)):
+    if is_incremental:
         switched = roster.switched().select("division")
         if keys != switched.columns:
             switched = lookup(rows, switched, ["division"], "semi").select(*keys)
-        grown = warehouse.read_new(source, basis.version).select(*keys)
-        touched = checkpoint(switched.union(grown).distinct())
-        redone = build(checkpoint(having_keys(rows, touched)), divisions)
+        touched = checkpoint(switched.union(new.select(*keys)).distinct())
+        history = having_keys(roster.since_start(rows, touched), touched)
+        redone = build(checkpoint(history), divisions)
         stale = roster.placed(touched, spread_by=keys[-1])
         change = warehouse.merging(model, roster.placed(checkpoint(redone)), stale, PART)
     else:

@@ -19,7 +19,7 @@ class Roster:
 
     A division keeps the part that it was first given, even if its dates or the setting change
     later. ``mentioned`` rows may name further divisions, which the divisions table does not have
-    yet.
+    yet. If they are standings, each division's first id among them is remembered as well.
     """
 
     def __init__(
@@ -36,8 +36,12 @@ class Roster:
             "is_active",
             F.lit(False).alias("was_active"),
             F.lit(None).cast("string").alias("part"),
+            F.lit(None).cast("long").alias("first_id"),
         )
-        others = [] if mentioned is None else [mentioned.select("division")]
+        others = []
+        if mentioned is not None:
+            ids = [F.col("id").alias("first_id")] if _has_rising_ids(mentioned) else []
+            others.append(mentioned.select("division", *ids))
         if self._name in warehouse:
             others.append(warehouse.read(self._name).withColumnRenamed("is_active", "was_active"))
         for other in others:
@@ -49,6 +53,7 @@ class Roster:
                 F.coalesce(F.max("part"), F.concat_ws("_", F.max("week"), bucket)).alias("part"),
                 F.bool_or("is_active").eqNullSafe(True).alias("is_active"),
                 F.bool_or("was_active").eqNullSafe(True).alias("was_active"),
+                F.min("first_id").alias("first_id"),
             )
         )
 
@@ -62,6 +67,18 @@ class Roster:
         parts = self._rows.select("division", F.col("part").alias(PART))
         return lookup(rows, parts, ["division"], spread_by=[spread_by]).select(*rows.columns, PART)
 
+    def since_start(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Leave out standings from before the ``wanted`` divisions began; the scan skips them."""
+        if not _has_rising_ids(rows):
+            return rows
+        starts = self._rows.join(wanted, "division", "semi")
+        return rows.where(F.col("id") >= starts.agg(F.min("first_id")).first()[0])
+
     def recording(self) -> Write:
         """Plan to store the roster. It belongs in every commit that writes placed rows."""
         return self._warehouse.replacing(self._name, self._rows.drop("was_active"))
+
+
+def _has_rising_ids(rows: DataFrame) -> bool:
+    """Numeric ids rise with the time of storing. Those of games are random text."""
+    return ("id", "bigint") in rows.dtypes

@@ -67,6 +67,10 @@ class Warehouse:
         """A table's current folders below the root, oldest first."""
         return self._tables[table]["folders"] if table in self else []
 
+    def part_by(self, table: str) -> str | None:
+        """The expression by which a table is stored in parts, if it is."""
+        return self._tables[table]["part_by"]
+
     def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
         """A table's rows, or only those of some of its parts."""
         return self._scan(table, self._folders_of_parts(table, parts))
@@ -96,7 +100,7 @@ class Warehouse:
 
     def appending(self, table: str, rows: DataFrame, part_by: str | None = None) -> Write:
         """Plan to add rows. Columns that either the table or the rows lack are read as null."""
-        part_by = self._tables[table]["part_by"] if table in self else part_by
+        part_by = self.part_by(table) if table in self else part_by
         return Write(table, rows, self.folders(table), part_by)
 
     def unseen(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -140,18 +144,20 @@ class Warehouse:
         rewritten = set(self._folders_of_parts(table, touched))
         stored = self.read(table, touched)
         if part_by == PART:
+            if self.part_by(table) != PART:
+                raise ValueError(f"{table} was not written with the parts of its rows")
             stored = stored.withColumn(PART, capture("_metadata.file_path", f".*/{PART}=([^/]*)"))
         survivors = having_keys(stored, stale, "anti")
         return Write(
             table,
             survivors.unionByName(rows),
             [folder for folder in self.folders(table) if folder not in rewritten],
-            self._tables[table]["part_by"] or part_by,
+            self.part_by(table) or part_by,
         )
 
     def _parts_of(self, table: str, rows: DataFrame) -> set[str] | None:
         """The parts of a table that the rows fall into; None if it is not stored in parts."""
-        part_by = self._tables[table]["part_by"]
+        part_by = self.part_by(table)
         if part_by is None:
             return None
         return {part for (part,) in rows.select(_part_column(part_by)).distinct().collect()}

@@ -73,10 +73,9 @@ def session_settings(spark, settings):
 def run_sql(data_dir, statement):
     """The result of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = data_dir / f"{table}.parquet"
+        for path in data_dir.glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS FROM '{files}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return connection.sql(statement).to_arrow_table()
 
 
