@@ -120,3 +120,16 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty best matches found for every twentieth embedding."""
     rows = read_corpus_table(spark, data_dir, "embeddings")
     return approximate_top_k(rows, rows.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+JOBS = [
+    quality_scores,
+    toxicity_grades,
+    shuffled_shards,
+    token_round_trip,
+    near_duplicates,
+    repeated_passages,
+    source_mix,
+    exact_neighbours,
+    approximate_neighbours,
+]

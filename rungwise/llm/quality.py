@@ -2,7 +2,6 @@
 
 import math
 import string
-from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +14,8 @@ from rungwise.functions.columns import ColumnOrName, as_column
 from rungwise.llm.additive import AdditiveModel, fit_additive_model
 from rungwise.llm.arrays import map_values
 from rungwise.llm.corpus import labelled_sample
+from rungwise.llm.shingles import distinct_shingles
+from rungwise.llm.words import split_words, word_hashes
 
 # Capitals, digits, marks of calm prose, marks of excitement, and other symbols.
 _BYTE_CLASSES = [
@@ -25,6 +26,8 @@ _BYTE_CLASSES = [
     "#$%&*+/<=>@[\\]^_`{|}~",
 ]
 _IN_CLASS = np.array([[chr(byte) in kind for byte in range(256)] for kind in _BYTE_CLASSES], float)
+# Counting widens each byte to eight, so a long text is counted in steps.
+_COUNTING_STEP = 1 << 20
 
 
 class TextStatistics(NamedTuple):
@@ -47,25 +50,32 @@ class TextStatistics(NamedTuple):
     symbols: float
 
 
+def _class_counts(text: bytes) -> np.ndarray:
+    data, counts = np.frombuffer(text, np.uint8), np.zeros(256)
+    for start in range(0, len(data), _COUNTING_STEP):
+        counts += np.bincount(data[start : start + _COUNTING_STEP], minlength=256)
+    return _IN_CLASS @ counts
+
+
 def text_statistics(text: bytes | None) -> TextStatistics:
     """Lengths, and shares of words, lines or bytes. All are 0 for a null or empty text."""
     text = text or b""
-    words, lines = text.split(), [line for line in map(bytes.strip, text.splitlines()) if line]
+    words, lines = word_hashes(text), [line for line in map(bytes.strip, text.splitlines()) if line]
     n_bytes, n_words, n_lines = (max(1, len(part)) for part in (text, words, lines))
-    counts, distinct_lines = Counter(words), set(lines)
-    lengths = np.fromiter(map(len, words), int, len(words))
+    (_, counts), distinct_lines = np.unique(words, return_counts=True), set(lines)
+    lengths = np.fromiter(map(len, split_words(text)), int, len(words))
     return TextStatistics(
         math.log1p(len(words)),
         lengths.sum() / n_words,
         np.count_nonzero(lengths <= 3) / n_words,
         len(counts) / n_words,
-        max(counts.values(), default=0) / n_words,
-        len(set(zip(words, words[1:], words[2:]))) / max(1, n_words - 2),
+        counts.max(initial=0) / n_words,
+        len(distinct_shingles(words, 3)) / max(1, n_words - 2),
         math.log1p(len(words) / n_lines),
         len(distinct_lines) / n_lines,
         sum(map(len, distinct_lines)) / max(1, sum(map(len, lines))),
         sum(line[-1] in b'.!?"' for line in lines) / n_lines,
-        *_IN_CLASS @ np.bincount(np.frombuffer(text, np.uint8), minlength=256) / n_bytes,
+        *_class_counts(text) / n_bytes,
     )
 
 

@@ -4,9 +4,9 @@ from collections.abc import Sequence
 from fractions import Fraction
 
 import numpy as np
-from xxhash import xxh3_64_intdigest
 
 from rungwise.llm.arrays import SPREAD, changes
+from rungwise.llm.words import word_hashes
 
 # Long inputs are worked through in steps of this many shingles, which bounds the matrices.
 _STEP = 1024
@@ -18,11 +18,14 @@ def shingle_set(text: bytes, words_per_shingle: int) -> np.ndarray:
     Words end at ASCII white space, and A-Z count as a-z. A text with too few words has them all as
     its one shingle, and a text without words has none.
     """
-    words = text.lower().split()
-    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    count = max(1, len(words) - words_per_shingle + 1)
+    return distinct_shingles(word_hashes(text), words_per_shingle)
+
+
+def distinct_shingles(hashes: np.ndarray, words_per_shingle: int) -> np.ndarray:
+    """The :func:`shingle_set` of words that are already hashed."""
+    count = max(1, len(hashes) - words_per_shingle + 1)
     shingles = hashes[:count].copy()
-    for offset in range(1, min(words_per_shingle, len(words))):
+    for offset in range(1, min(words_per_shingle, len(hashes))):
         shingles *= SPREAD
         shingles += hashes[offset : offset + count]
     shingles.sort()

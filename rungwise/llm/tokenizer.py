@@ -13,13 +13,14 @@ from pyspark.sql import Column
 from rungwise.functions.columns import ColumnOrName
 from rungwise.llm.arrays import map_values
 from rungwise.llm.corpus import readable
+from rungwise.llm.words import chunks
 
 # The split pattern that the rank files were trained with. Each match is encoded on its own.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # No match spans these places or looks across them: where white space begins, and where punctuation
 # follows a letter or digit. The classes are narrow, so that no Unicode version disagrees.
-_SAFE_BOUNDARY = regex.compile(r"(?<=\S)[ \t\r\n]|(?<=[0-9A-Za-z一-龥ぁ-ゔ])[!-/:-@、。，]")
+SAFE_BOUNDARY = regex.compile(r"(?<=\S)[ \t\r\n]|(?<=[0-9A-Za-z一-龥ぁ-ゔ])[!-/:-@、。，]")
 
 
 def read_ranks(rank_file: str | Path) -> dict[bytes, int]:
@@ -28,16 +29,6 @@ def read_ranks(rank_file: str | Path) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def safe_chunks(text: str, chunk_chars: int) -> Iterator[str]:
-    """Cut a text at the first safe boundary after every so many characters."""
-    start = 0
-    while start < len(text):
-        boundary = _SAFE_BOUNDARY.search(text, start + chunk_chars)
-        end = boundary.start() if boundary else len(text)
-        yield text[start:end]
-        start = end
-
-
 class Codec:
     """Encodes and decodes single texts. A task builds tiktoken's tables on first use."""
 
@@ -58,7 +49,7 @@ class Codec:
         )
 
     def _encode_chunks(self, text: str) -> Iterator[list[int]]:
-        for chunk in safe_chunks(text, self._chunk_chars):
+        for chunk in chunks(text, SAFE_BOUNDARY, self._chunk_chars):
             if len(chunk) <= 2 * self._chunk_chars:
                 yield self._splitting.encode_ordinary(chunk)
             else:

@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from rungwise.llm.arrays import map_values
 from rungwise.llm.corpus import labelled_sample, readable
 from rungwise.llm.ordinal import SparseRows, fit_ordinal
+from rungwise.llm.words import chunks
 from rungwise.operators.keyed import first_per_key
 from rungwise.sources.scratch import checkpoint
 
-_WORD = re.compile(r"\w+")
+_WORD, _BETWEEN_WORDS = re.compile(r"\w+"), re.compile(r"\W")
 _STEM_LENGTHS = range(3, 11)
 # Density is the amount per page of so many words. Each text counts as a quarter of a page longer.
 _PAGE_WORDS = 400
@@ -31,7 +32,7 @@ _REMEMBERED_WORDS = 200_000
 
 
 def _word_counts(text: str) -> Counter:
-    return Counter(_WORD.findall(text.lower()))
+    return Counter(chain.from_iterable(map(_WORD.findall, chunks(text.lower(), _BETWEEN_WORDS))))
 
 
 def _terms(word: str) -> list[str]:

@@ -2,17 +2,15 @@
 
 import math
 
-import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from rungwise.definitions import definition
 from rungwise.llm import jobs
 from rungwise.llm.ball_tree import branch_and_bound, exact_top_k
 from rungwise.llm.prefix_forest import PrefixForest, approximate_top_k, ascend
 from rungwise.llm.search import Leaders
-from tests.support import assert_same_rows, frame, stored_rows, values
+from tests.support import assert_as_defined, frame, stored_rows, values
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
 COLUMNS = ["query_id", "rank", "vec_id", "score"]
@@ -108,10 +106,8 @@ def test_few_candidates_are_all_returned_and_odd_vectors_ignored(spark, search):
 
 
 def test_exact_job_returns_what_its_sql_states(spark, data_root):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{data_root}/sf0.1/embeddings.parquet").create_view("embeddings")
-        expected = connection.sql(definition("exact_neighbours")).to_arrow_table()
-    assert_same_rows(jobs.exact_neighbours(spark, data_root / "sf0.1").toArrow(), expected)
+    tables = data_root / "sf0.1"
+    assert_as_defined(jobs.exact_neighbours(spark, tables), "exact_neighbours", tables)
 
 
 def test_approximate_job_recalls_the_true_neighbours(spark, data_root):

@@ -12,8 +12,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rungwise.llm.jobs import RANK_FILE, multilingual_tokenizer, token_round_trip
-from rungwise.llm.tokenizer import PATTERN, Codec, read_ranks, safe_chunks
+from rungwise.llm.__main__ import main
+from rungwise.llm.jobs import RANK_FILE, multilingual_tokenizer
+from rungwise.llm.tokenizer import PATTERN, SAFE_BOUNDARY, Codec, read_ranks
+from rungwise.llm.words import chunks
 from tests.llm.texts import prose
 from tests.support import frame, stored_rows, values
 
@@ -38,7 +40,8 @@ def choppy(ranks):
 @given(awkward_texts)
 @settings(deadline=None, database=None, max_examples=500)
 def test_cuts_at_safe_boundaries_change_no_match(text):
-    matches = [match for chunk in safe_chunks(text, 1) for match in regex.findall(PATTERN, chunk)]
+    parts = chunks(text, SAFE_BOUNDARY, 1)
+    matches = [match for part in parts for match in regex.findall(PATTERN, part)]
     assert matches == regex.findall(PATTERN, text)
 
 
@@ -66,12 +69,13 @@ def test_columns_encode_and_decode_odd_texts(spark, plain):
     assert encoded.limit(0).collect() == []
 
 
-def test_job_digests_the_sample(spark, data_root, plain):
+def test_job_digests_the_sample_when_run_as_a_command(spark, data_root, plain, tmp_path):
     expected = []
     for row in stored_rows(data_root / "sf0.001", "documents"):
         ids = plain.encode_ordinary(row["text"])
         texts = ",".join(map(str, ids)), row["text"]
         digests = (sha256(text.encode()).hexdigest() for text in texts)
         expected.append((row["doc_id"], len(ids), *digests))
-    found = token_round_trip(spark, data_root / "sf0.001")
+    main(["token_round_trip", f"--data={data_root}/sf0.001", f"--output={tmp_path}/tokens"])
+    found = spark.read.parquet(f"{tmp_path}/tokens")
     assert values(found, *found.columns) == sorted(expected)
