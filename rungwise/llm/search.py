@@ -135,7 +135,7 @@ def search_shards(
     if shards > 1:
         found = checkpoint(found)
         floors = found.groupBy(F.col("query_id").alias("id")).agg(
-            F.when(F.count("*") == k, F.min("score")).alias("floor")
+            F.when(F.count("*") == k, F.min("score").cast("double")).alias("floor")
         )
         found = found.union(visit(~is_first, queries.join(floors, "id", "left")))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

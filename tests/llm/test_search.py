@@ -58,10 +58,12 @@ def test_exact_search_over_many_shards_breaks_ties_by_id(spark):
     assert values(found, *COLUMNS) == list(top_k(rows, queries, 5))
 
 
-def test_integer_scores_stay_exact_where_doubles_would_tie(spark):
+@pytest.mark.parametrize("shard_rows", [1, 100])
+def test_integer_scores_stay_exact_where_doubles_would_tie(spark, shard_rows):
     rows = [(1, [2**30, 1]), (2, [2**30, 2]), (3, [2**30, 3]), (4, [-(2**30), 0]), (5, [2**32, 0])]
     table = frame(spark, "vec_id long, embedding array<long>", rows)
-    assert values(exact_top_k(table, table.where("vec_id = 1"), 5), *COLUMNS) == [
+    found = exact_top_k(table, table.where("vec_id = 1"), 5, shard_rows=shard_rows)
+    assert values(found, *COLUMNS) == [
         (1, 1, 3, 2**60 + 3), (1, 2, 2, 2**60 + 2), (1, 3, 4, -(2**60))
     ]
 
