@@ -101,12 +101,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return reduce(expand, reversed(contractions))
 
 
-def propagate_labels(votes: DataFrame, rounds: int) -> DataFrame:
+def propagate_labels(votes: DataFrame, sweeps: int) -> DataFrame:
     """Each ``node`` with the ``label`` of its community, by weighted label propagation.
 
     ``votes`` are stored edges in both directions, with the ``weight`` that the ``neighbour`` has
     for the node. A node takes the label with most weight among its neighbours, the smallest on a
-    tie. All nodes move at once, so two could swap labels for ever; rounds therefore take turns in
+    tie. All nodes move at once, so two could swap labels for ever; sweeps therefore take turns in
     allowing only moves to smaller and only moves to greater labels.
     """
     start = checkpoint(votes.select("node", F.col("node").alias("label")).distinct())
@@ -123,7 +123,7 @@ def propagate_labels(votes: DataFrame, rounds: int) -> DataFrame:
         moved = choose("label", "favourite").alias("label")
         return labels.join(favourites, "node").select("node", moved)
 
-    return iterate(start, step, islice(cycle([F.least, F.greatest]), rounds))
+    return iterate(start, step, islice(cycle([F.least, F.greatest]), sweeps))
 
 
 def shortest_paths(edges: DataFrame, start: str) -> DataFrame:

@@ -48,7 +48,7 @@ def find_circles(
     inside_share: float = 0.5,
     fewest_games: int = 3,
     games_per_pair: float = 0.5,
-    rounds: int = 8,
+    sweeps: int = 8,
 ) -> DataFrame:
     """The members of circles who play more of their games among themselves than ``inside_share``.
 
@@ -67,7 +67,7 @@ def find_circles(
     votes = lookup(both_ways(met), voters, ["neighbour"], spread_by=["node"])
     # Whole numbers add up alike in any order, so ties between labels break the same way every time.
     weight = F.ceil(1e6 * F.col("games") / F.sqrt("total")).alias("weight")
-    labels = propagate_labels(checkpoint(votes.select("node", "neighbour", weight)), rounds)
+    labels = propagate_labels(checkpoint(votes.select("node", "neighbour", weight)), sweeps)
 
     needed = F.greatest(F.lit(fewest_games), F.col("total") * inside_share / 2)
     regulars = _inside_games(met, labels, "label").join(totals, "node")
