@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from rungwise.llm.arrays import map_values
 from rungwise.llm.corpus import labelled_sample, readable
 from rungwise.llm.ordinal import SparseRows, fit_ordinal
+from rungwise.llm.shingles import shingle_set
 from rungwise.llm.words import chunks
 from rungwise.operators.keyed import first_per_key
 from rungwise.sources.scratch import checkpoint
@@ -29,6 +30,7 @@ _STEM_LENGTHS = range(3, 11)
 # Density is the amount per page of so many words. Each text counts as a quarter of a page longer.
 _PAGE_WORDS = 400
 _REMEMBERED_WORDS = 200_000
+_SHINGLE_WORDS = 5
 
 
 def _word_counts(text: str) -> Counter:
@@ -73,6 +75,20 @@ class SeverityModel:
     thresholds: list[float]
 
 
+def _least_shingle(text: bytes | None) -> bytes:
+    return shingle_set(text or b"", _SHINGLE_WORDS)[:1].tobytes()
+
+
+def _independent_examples(sample: DataFrame) -> DataFrame:
+    """One row per id, and few per family of near copies, which mostly share their least shingle.
+
+    Otherwise every rare word of a much copied abusive text would look like an insult.
+    """
+    family = map_values(F.col("text").cast("binary"), _least_shingle, "binary")
+    distinct = first_per_key(sample, ["doc_id"], "text").withColumn("family", family)
+    return checkpoint(first_per_key(distinct, ["label", "family"], "doc_id"))
+
+
 def _telling_terms(examples: DataFrame, max_terms: int) -> list[Row]:
     """The terms most surely tied to grades above 0.
 
@@ -117,7 +133,7 @@ def train_severity_model(
     keep two grades. Null and negative labels are ignored. Without any, no text is called toxic.
     """
     sample = labelled_sample(docs, labels, label, max_examples).where("label >= 0")
-    examples = checkpoint(first_per_key(sample, ["doc_id"], "text"))
+    examples = _independent_examples(sample)
     terms = _telling_terms(examples, max_terms)
     vocabulary = [row.term for row in terms]
     entries = map_values(

@@ -8,7 +8,7 @@ import pytest
 from rungwise.llm.jobs import toxicity_grades
 from rungwise.llm.ordinal import SparseRows, fit_ordinal
 from rungwise.llm.toxicity import drop_toxic, train_severity_model, with_severity
-from tests.llm.texts import assert_extras_untouched, documents, prose
+from tests.llm.texts import assert_extras_untouched, documents, edited, prose
 from tests.support import frame, stored_rows, values
 
 LABELS = "doc_id long, toxic int"
@@ -52,6 +52,17 @@ def test_abuse_at_the_end_of_a_long_text_is_dropped_and_odd_rows_stay(spark, mod
     assert_extras_untouched(kept)
 
 
+def test_copies_of_one_abusive_text_do_not_crowd_out_the_insults(spark):
+    random = Random(4)
+    copied = f"{prose(random, 300)} grumbet"
+    texts = [edited(random, copied, 1) for _ in range(80)]
+    texts += [f"{prose(random, 40)} zorbnik" for _ in range(20)]
+    texts += [prose(random, 40) for _ in range(200)]
+    labels = frame(spark, LABELS, [(i, int(i < 100)) for i in range(300)])
+    model = train_severity_model(documents(spark, enumerate(texts)), labels, max_terms=50)
+    assert "zorbnik" in model.weights
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = train_severity_model(documents(spark, []), frame(spark, LABELS, []))
     assert values(with_severity(documents(spark, [(1, "zorbnik")]), model), "toxic") == [(False,)]
