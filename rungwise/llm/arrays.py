@@ -5,7 +5,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -15,9 +15,22 @@ from rungwise.functions.columns import ColumnOrName
 # 2**64 divided by the golden ratio: an odd multiplier that spreads hashes evenly.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Python take a few megabytes at a time, unless the session has a limit of its own.
+
+    A batch of texts takes several times its size on both sides of Arrow, and reused workers keep
+    what they once took. With Spark's default, that adds up to a third of a small executor.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def map_values(column: ColumnOrName, function: Callable[[Any], Any], returns: str) -> Column:
     """Apply a function to each value of a column, nulls included, in Arrow batches."""
+    use_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 

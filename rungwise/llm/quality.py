@@ -7,12 +7,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rungwise.functions.columns import ColumnOrName, as_column
 from rungwise.llm.additive import AdditiveModel, fit_additive_model
-from rungwise.llm.arrays import map_values
+from rungwise.llm.arrays import map_values, use_small_batches
 from rungwise.llm.corpus import labelled_sample
 from rungwise.llm.shingles import distinct_shingles
 from rungwise.llm.words import split_words, word_hashes
@@ -110,4 +110,5 @@ def quality_score(text: ColumnOrName, model: AdditiveModel) -> Column:
         features = np.fromiter(rows, (float, len(TextStatistics._fields)), len(texts))
         return pa.array(model.probabilities(features))
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(score_quality, "double")(as_column(text).cast("binary"))

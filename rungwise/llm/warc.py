@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rungwise.llm.arrays import use_small_batches
 from rungwise.llm.urls import canonical_url
 
 RECORDS = """
@@ -106,4 +107,5 @@ def parse_records(rows: DataFrame, content: str = "record") -> DataFrame:
                     records, size = [], 0
         yield pa.RecordBatch.from_pylist(records, arrow_schema)
 
+    use_small_batches(rows.sparkSession)
     return rows.select(content).mapInArrow(parse_warc, schema)
