@@ -92,6 +92,9 @@ def shuffle_into_shards(
     buckets = scatter(rows, key, payload, bucket_bytes, seed)
     counts = checkpoint(buckets.counts)
     total = F.lit(counts.agg(F.sum("count")).first()[0] or 1).cast("long")
+    # A task holds all its buckets at once, so there must be no fewer tasks than buckets.
+    usual_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(usual_tasks, buckets.total_bytes // bucket_bytes)
 
     def shuffled(members: Column) -> Column:
         def draw(_: Column, step: Column) -> Column:
@@ -100,7 +103,7 @@ def shuffle_into_shards(
         return F.transform(fisher_yates_order(F.transform(members, draw)), lambda i: members[i].row)
 
     placed = (
-        buckets.rows.repartition("bucket")
+        buckets.rows.repartition(tasks, "bucket")
         .groupBy("bucket")
         .agg(F.collect_list(F.struct("draw", "row")).alias("members"))
         .join(with_offsets(counts, "bucket", "count", "offset").hint("shuffle_hash"), "bucket")
