@@ -3,7 +3,8 @@
 Each model notes the warehouse version that it was last computed from. A refresh works out which
 keys the commits since then have touched, computes the model for those alone, and merges it in. As
 it reads all this from the warehouse, it can follow any number of loads, and can be repeated. Models
-are stored by the week of their divisions, so the files of other weeks stay in place.
+are stored by the week of their divisions, so the files of other weeks stay in place. Loads from
+before the touched divisions began are not read either.
 """
 
 from collections.abc import Callable, Sequence
@@ -43,10 +44,14 @@ def refresh_streaks(warehouse: Warehouse) -> DataFrame:
     """Bring the written streaks up to date, player by player, and return what changed."""
     earlier = warehouse.as_of(warehouse.version)
     touched = _refresh(warehouse, "win_streaks", "games", PLAYER_KEYS, count_streaks)
-    after = warehouse.read("win_streaks")
-    before = earlier.read("win_streaks") if "win_streaks" in earlier else after.limit(0)
-    if touched is not None:
-        before, after = having_keys(before, touched), having_keys(after, touched)
+    if touched is None:
+        after = warehouse.read("win_streaks")
+        before = earlier.read("win_streaks") if "win_streaks" in earlier else after.limit(0)
+    else:
+        before, after = (
+            having_keys(version.read_near("win_streaks", touched), touched.drop(PART))
+            for version in (earlier, warehouse)
+        )
     return streak_changes(before, after)
 
 
@@ -79,26 +84,29 @@ def _refresh(
     """Update a model of a source table and the divisions; return the keys redone, None for all.
 
     A key is redone if it has new source rows, or if its division was switched on or off. Everything
-    is, if the source has been rewritten rather than appended to.
+    is, if the source has been rewritten rather than appended to. Each key comes with its ``PART``.
     """
-    rows, divisions = warehouse.read(source), warehouse.read("divisions")
+    divisions = warehouse.read("divisions")
     basis = warehouse.as_of(warehouse.notes.get(model, 0))
     only_grew = source in basis and set(basis.folders(source)) <= set(warehouse.folders(source))
     is_incremental = only_grew and warehouse.part_by(model) == PART
-    new = warehouse.read_new(source, basis.version) if is_incremental else rows
-    roster = Roster(warehouse, model, divisions, mentioned=new)
+    since = basis.version if is_incremental else 0
+    new = warehouse.read_new(source, since)
+    roster = Roster(warehouse, model, divisions, new, since)
 
     if is_incremental:
         switched = roster.switched().select("division")
+        changed = switched.union(new.select("division").distinct())
+        recent = warehouse.read_new(source, roster.version_before(changed))
         if keys != switched.columns:
-            switched = lookup(rows, switched, ["division"], "semi").select(*keys)
+            switched = lookup(recent, switched, ["division"], "semi").select(*keys)
         touched = checkpoint(switched.union(new.select(*keys)).distinct())
-        history = having_keys(roster.since_start(rows, touched), touched)
+        history = having_keys(roster.since_start(recent, touched), touched)
         redone = build(checkpoint(history), divisions)
         stale = roster.placed(touched, spread_by=keys[-1])
         change = warehouse.merging(model, roster.placed(checkpoint(redone)), stale, PART)
     else:
-        whole = roster.placed(checkpoint(build(rows, divisions)))
-        touched, change = None, warehouse.replacing(model, whole, PART)
+        whole = roster.placed(checkpoint(build(new, divisions)))
+        stale, change = None, warehouse.replacing(model, whole, PART)
     warehouse.commit(change, roster.recording(), notes={model: warehouse.version})
-    return touched
+    return stale

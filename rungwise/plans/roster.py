@@ -19,7 +19,8 @@ class Roster:
 
     A division keeps the part that it was first given, even if its dates or the setting change
     later. ``mentioned`` rows may name further divisions, which the divisions table does not have
-    yet. If they are standings, each division's first id among them is remembered as well.
+    yet. They are the source's rows that were written after the warehouse version ``since``. Where
+    each division first turns up is remembered: that version and, for standings, its first id.
     """
 
     def __init__(
@@ -28,6 +29,7 @@ class Roster:
         table: str,
         divisions: DataFrame,
         mentioned: DataFrame | None = None,
+        since: int = 0,
     ):
         self._warehouse, self._name = warehouse, f"{table}_roster"
         facts = divisions.select(
@@ -37,13 +39,17 @@ class Roster:
             F.lit(False).alias("was_active"),
             F.lit(None).cast("string").alias("part"),
             F.lit(None).cast("long").alias("first_id"),
+            F.lit(None).cast("long").alias("since"),
         )
         others = []
         if mentioned is not None:
             ids = [F.col("id").alias("first_id")] if _has_rising_ids(mentioned) else []
-            others.append(mentioned.select("division", *ids))
+            others.append(mentioned.select("division", F.lit(since).alias("since"), *ids))
         if self._name in warehouse:
-            others.append(warehouse.read(self._name).withColumnRenamed("is_active", "was_active"))
+            stored = warehouse.read(self._name).withColumnRenamed("is_active", "was_active")
+            if "since" not in stored.columns:
+                stored = stored.withColumn("since", F.lit(0))
+            others.append(stored)
         for other in others:
             facts = facts.unionByName(other, allowMissingColumns=True)
         buckets = warehouse.spark.conf.get(BUCKETS_PER_WEEK_SETTING, str(DEFAULT_BUCKETS_PER_WEEK))
@@ -54,6 +60,7 @@ class Roster:
                 F.bool_or("is_active").eqNullSafe(True).alias("is_active"),
                 F.bool_or("was_active").eqNullSafe(True).alias("was_active"),
                 F.min("first_id").alias("first_id"),
+                F.min("since").alias("since"),
             )
         )
 
@@ -67,6 +74,11 @@ class Roster:
         parts = self._rows.select("division", F.col("part").alias(PART))
         return lookup(rows, parts, ["division"], spread_by=[spread_by]).select(*rows.columns, PART)
 
+    def version_before(self, wanted: DataFrame) -> int:
+        """A recent version of the warehouse at which the ``wanted`` divisions had no rows yet."""
+        (since,) = self._rows.join(wanted, "division", "semi").agg(F.min("since")).first()
+        return self._warehouse.version if since is None else since
+
     def since_start(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
         """Leave out standings from before the ``wanted`` divisions began; the scan skips them."""
         if not _has_rising_ids(rows):

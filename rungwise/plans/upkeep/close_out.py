@@ -13,6 +13,9 @@ from rungwise.sources.warehouse import PART, Warehouse
 FINAL_STANDINGS = "final_standings"
 CLOSED_DIVISIONS = "closed_divisions"
 
+# The warehouse's notes of how far the standings had come at the last close.
+_LAST_ID, _LAST_POLL = "closed_up_to_id", "closed_up_to_poll"
+
 
 def final_standings(stats: DataFrame, ended: DataFrame) -> DataFrame:
     """Each player's last standing up to the ``end_time`` of the ``ended`` divisions."""
@@ -41,9 +44,12 @@ def close_divisions(warehouse: Warehouse, stats: DataFrame) -> DataFrame:
     The present is the newest poll, not the wall clock, so a rerun on the same data agrees.
     Snapshots land up to days late, so a closed division is recorded anew if it has gained rows
     since the last run, which their ids tell. Its ``was_active`` stays as it was when it was first
-    closed.
+    closed. Standings from before the recorded divisions began are skipped by the scan.
     """
-    present, highest_id = stats.agg(F.max("ts").cast("string"), F.max("id")).first()
+    last_id, last_poll = warehouse.notes.get(_LAST_ID), warehouse.notes.get(_LAST_POLL)
+    new = stats if last_id is None else stats.where(F.col("id") > last_id)
+    newest_poll = F.greatest(F.max("ts"), F.lit(last_poll).cast("timestamp_ntz"))
+    present, highest_id = new.agg(newest_poll.cast("string"), F.max("id")).first()
     has_ended = F.col("end_time") < F.lit(present).cast("timestamp_ntz")
     divisions = warehouse.read("divisions")
     ended = divisions.where(has_ended).select(
@@ -52,12 +58,12 @@ def close_divisions(warehouse: Warehouse, stats: DataFrame) -> DataFrame:
         F.col("is_active").eqNullSafe(True).alias("was_active"),
     )
     due = closing = checkpoint(warehouse.unseen(CLOSED_DIVISIONS, ended, ["division"]))
-    if FINAL_STANDINGS in warehouse.notes:
-        grown = stats.where(F.col("id") > warehouse.notes[FINAL_STANDINGS]).select("division")
-        reopened = warehouse.read(CLOSED_DIVISIONS).join(grown.distinct(), "division", "semi")
+    if CLOSED_DIVISIONS in warehouse:
+        grown = new.select("division").distinct()
+        reopened = warehouse.read(CLOSED_DIVISIONS).join(grown, "division", "semi")
         due = checkpoint(closing.unionByName(reopened))
-    roster = Roster(warehouse, FINAL_STANDINGS, divisions)
-    redone = roster.placed(final_standings(stats, due))
+    roster = Roster(warehouse, FINAL_STANDINGS, divisions, mentioned=new)
+    redone = roster.placed(final_standings(roster.since_start(stats, due), due))
     stale = roster.placed(due.select("division"), spread_by="division")
     still_active = F.when(has_ended, False).otherwise(F.col("is_active"))
     warehouse.commit(
@@ -65,7 +71,7 @@ def close_divisions(warehouse: Warehouse, stats: DataFrame) -> DataFrame:
         warehouse.appending(CLOSED_DIVISIONS, closing),
         warehouse.replacing("divisions", divisions.withColumn("is_active", still_active)),
         roster.recording(),
-        notes=None if highest_id is None else {FINAL_STANDINGS: highest_id},
+        notes=None if highest_id is None else {_LAST_ID: highest_id, _LAST_POLL: present},
     )
     return warehouse.read(FINAL_STANDINGS)
 

@@ -51,7 +51,7 @@ class Warehouse:
         self.version = self._manifests.latest_version() if version is None else version
         manifest = self._manifests.load(self.version) if self.version else {}
         self._tables: dict[str, dict] = manifest.get("tables", {})
-        self.notes: dict[str, int] = manifest.get("notes", {})
+        self.notes: dict[str, int | str] = manifest.get("notes", {})
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
@@ -128,7 +128,7 @@ class Warehouse:
         rows = checkpoint(rows)
         return self._merge(table, rows, rows.select(*keys), part_by)
 
-    def commit(self, *writes: Write, notes: Mapping[str, int] | None = None) -> None:
+    def commit(self, *writes: Write, notes: Mapping[str, int | str] | None = None) -> None:
         """Carry out the writes side by side, then publish them and the notes as one version."""
         names = [write.table for write in writes]
         if len(set(names)) < len(names):

@@ -146,6 +146,39 @@ def test_late_loss_splits_a_written_streak_once(warehouse):
     assert_same_rows(warehouse.read("win_streaks").toArrow(), rebuilt.toArrow())
 
 
+def test_streak_refresh_reads_only_the_loads_since_its_divisions_began(warehouse, monkeypatch):
+    def load_two_wins(name):
+        store(warehouse, warehouse.appending, games=[game(at(m), division=name) for m in (0, 1)])
+        return values(refresh_streaks(warehouse), "division", "old_streak", "new_streak")
+
+    def noting_folders(self, table, folders):
+        scanned.update(folders)
+        return scan(self, table, folders)
+
+    store(warehouse, warehouse.replacing, divisions=[division("old"), division("new")])
+    load_two_wins("old")
+    load_two_wins("new")
+    scan, scanned = Warehouse._scan, set()
+    monkeypatch.setattr(Warehouse, "_scan", noting_folders)
+    assert load_two_wins("new") == [("new", 2, 4)]
+    assert [folder in scanned for folder in warehouse.folders("games")] == [False, True, True]
+    assert load_two_wins("old") == [("old", 2, 4)]
+
+
+def test_division_that_is_listed_late_is_closed_from_standings_seen_before(spark, warehouse):
+    rows = [standing(at(5), 3, division="late"), standing(at(99), 1)]
+    store(warehouse, warehouse.replacing, divisions=[division()])
+    assert close_divisions(warehouse, frame(spark, "division_stats", rows)).isEmpty()
+
+    # The only new row is an old one, so the present has to be remembered.
+    rows.append(standing(at(0), 2, "bob", division="late"))
+    store(warehouse, warehouse.appending, divisions=[division("late", end_time=at(10))])
+    final = close_divisions(warehouse, frame(spark, "division_stats", rows))
+    assert values(final, "username", "trophy", "in_last_snapshot") == [
+        ("ann", 3, True), ("bob", 2, False)
+    ]
+
+
 def test_closing_twice_records_each_player_once_as_they_were(spark, warehouse):
     ended = [division(name, end_time=at(10)) for name in ("d", "unpolled")]
     store(warehouse, warehouse.replacing, divisions=[*ended, division("running")])
