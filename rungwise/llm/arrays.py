@@ -1,5 +1,7 @@
 """NumPy and Arrow idioms shared by the code that runs inside tasks."""
 
+import ctypes
+import sys
 from collections.abc import Callable
 from typing import Any
 
@@ -28,6 +30,18 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
+def after_cleanup(result: pa.Table) -> pa.Table:
+    """Give the memory that a group's work has freed back to the system, and pass its result on.
+
+    Both Arrow's allocator and the C library's keep freed pages. Workers are reused, so each would
+    carry some hundred megabytes that it no longer needs through all later stages.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+    return result
+
+
 def map_values(column: ColumnOrName, function: Callable[[Any], Any], returns: str) -> Column:
     """Apply a function to each value of a column, nulls included, in Arrow batches."""
     use_small_batches(SparkSession.active())

@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 from xxhash import xxh32_intdigest
 
-from rungwise.llm.arrays import SPREAD, changes, expand_ranges, runs
+from rungwise.llm.arrays import SPREAD, after_cleanup, changes, expand_ranges, runs
 from rungwise.llm.buckets import scatter
 from rungwise.llm.corpus import document_order, unpack_rows
 from rungwise.llm.suffix_array import first_copies, longest_previous_factors, words_at_each_byte
@@ -314,21 +314,23 @@ def remove_repeated_passages(
         F.col("row").withField("text", F.lit(None).cast("string")).alias("row"),
     ).groupBy("block")
     tallies = blocks.applyInArrow(
-        lambda key, rows: passes.tally_anchors(key, rows), "block int, ledger int, tally binary"
+        lambda key, rows: after_cleanup(passes.tally_anchors(key, rows)),
+        "block int, ledger int, tally binary",
     )
     routes = tallies.groupBy("ledger").applyInArrow(
-        lambda rows: passes.route_anchors(rows), "block int, ledger int, routes binary"
+        lambda rows: after_cleanup(passes.route_anchors(rows)),
+        "block int, ledger int, routes binary",
     )
     pieces = blocks.cogroup(routes.groupBy("block")).applyInArrow(
-        lambda key, rows, answers: passes.send_pieces(key, rows, answers),
+        lambda key, rows, answers: after_cleanup(passes.send_pieces(key, rows, answers)),
         "block int, shard int, doc long, start long, windows long, piece binary",
     )
     repeats = pieces.groupBy("shard").applyInArrow(
-        lambda rows: passes.find_repeats(rows),
+        lambda rows: after_cleanup(passes.find_repeats(rows)),
         "block int, start long, windows long, crowded boolean",
     )
     cut = blocks.cogroup(repeats.groupBy("block")).applyInArrow(
-        lambda rows, stretches: passes.cut_repeats(rows, stretches),
+        lambda rows, stretches: after_cleanup(passes.cut_repeats(rows, stretches)),
         StructType.fromDDL(_ADDED).add("row", row_type),
     )
     return unpack_rows(cut)
