@@ -33,12 +33,19 @@ def _read_fields(stream: BinaryIO) -> list[tuple[str, str]]:
     fields = []
     while line := stream.readline().rstrip(b"\r\n").decode(errors="replace"):
         if line[0] in " \t" and fields:
-            name, value = fields.pop()
-            fields.append((name, f"{value} {line.strip()}"))
+            fields[-1].append(line.strip())
         elif ":" in line:
-            name, value = line.split(":", 1)
-            fields.append((name.strip(), value.strip()))
-    return fields
+            fields.append([part.strip() for part in line.split(":", 1)])
+    return [(name, " ".join(lines)) for name, *lines in fields]
+
+
+def _read_block(stream: BinaryIO, length: int) -> bytes:
+    """Up to ``length`` bytes, read in steps, so that a false length reserves no memory."""
+    pieces = []
+    while piece := stream.read(min(length, _BATCH_BYTES)):
+        pieces.append(piece)
+        length -= len(piece)
+    return b"".join(pieces)
 
 
 def _instant(text: str) -> datetime | None:
@@ -52,7 +59,7 @@ def _read_record(stream: BinaryIO) -> dict:
     """The record whose version line has just been read."""
     warc = {name.lower(): value for name, value in _read_fields(stream)}
     length = _LENGTH.fullmatch(warc.get("content-length", ""))
-    block = stream.read(int(length[0]) if length else 0)
+    block = _read_block(stream, int(length[0]) if length else 0)
     url = warc.get("warc-target-uri", "").strip("<>") or None
     record = {
         "record_id": warc.get("warc-record-id"),
@@ -70,7 +77,8 @@ def _read_record(stream: BinaryIO) -> dict:
     return record
 
 
-def _read_records(content: bytes) -> Iterator[dict]:
+def read_records(content: bytes) -> Iterator[dict]:
+    """The records in one value, as :func:`parse_records` describes them."""
     stream, intact = BytesIO(content), False
     if content.startswith(_GZIP_MAGIC):
         stream = gzip.GzipFile(fileobj=stream)
@@ -99,7 +107,7 @@ def parse_records(rows: DataFrame, content: str = "record") -> DataFrame:
     def parse_warc(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, size = [], 0
         for value in (value for batch in batches for value in batch[0]):
-            for record in _read_records(value.as_py() or b""):
+            for record in read_records(value.as_py() or b""):
                 records.append(record)
                 size += len(record.get("payload", b"")) + _BYTES_BESIDE_PAYLOAD
                 if size > _BATCH_BYTES:
