@@ -79,6 +79,11 @@ class Warehouse:
         """The parts of a table in which the given rows would lie."""
         return self.read(table, self._parts_of(table, rows))
 
+    def read_onward(self, table: str, rows: DataFrame) -> DataFrame:
+        """The parts of a table stored by day, from the first in which the given rows would lie."""
+        first = min(self._parts_of(table, rows), default=None)
+        return self._scan(table, [f for f in self.folders(table) if first and _part(f) >= first])
+
     def read_new(self, table: str, since: int) -> DataFrame:
         """The rows written to a table after the given version."""
         known = set(self.as_of(since).folders(table))
@@ -163,7 +168,7 @@ class Warehouse:
         return {part for (part,) in rows.select(_part_column(part_by)).distinct().collect()}
 
     def _folders_of_parts(self, table: str, parts: Collection[str] | None) -> list[str]:
-        return [f for f in self.folders(table) if parts is None or f.rpartition("=")[2] in parts]
+        return [f for f in self.folders(table) if parts is None or _part(f) in parts]
 
     def _carry_out(self, write: Write) -> dict:
         folder = f"{write.table}/{self.version + 1:012d}-{uuid4().hex[:8]}"
@@ -198,5 +203,9 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark))
 
 
+def _part(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
 def _part_column(part_by: str) -> Column:
     return F.coalesce(F.expr(part_by).cast("string"), F.lit("none"))

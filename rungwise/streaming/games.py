@@ -63,7 +63,8 @@ def follow_sessions(warehouse: Warehouse, games: DataFrame, every: str | None =
     """Keep each player's sittings, across divisions.
 
     A batch is merged with those of its players' stored sessions that lie within reach of it. They
-    are replaced, so a late game that bridges two sessions leaves neither behind.
+    are replaced, so a late game that bridges two sessions leaves neither behind. Sessions are
+    stored by the day on which they end, and the days before a batch's reach are not read.
     """
 
     def merge(sessions: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def follow_sessions(warehouse: Warehouse, games: DataFrame, every: str | None =
         return merge_spans(sessions, ["username"], *bounds, LONGEST_PAUSE, counts)
 
     def plan(batch: DataFrame) -> list[Write]:
-        arrived, part_by = merge(single_game_sessions(batch)), "to_date(session_start)"
+        arrived, part_by = merge(single_game_sessions(batch)), "to_date(session_end)"
         if LIVE_SESSIONS not in warehouse:
             return [warehouse.replacing(LIVE_SESSIONS, arrived, part_by)]
         arrived = checkpoint(arrived)
@@ -80,15 +81,15 @@ def follow_sessions(warehouse: Warehouse, games: DataFrame, every: str | None =
             (F.min("session_start") - LONGEST_PAUSE).alias("earliest"),
             (F.max("session_end") + LONGEST_PAUSE).alias("latest"),
         )
-        # This filter reaches the scan, which then skips the days that lie before the whole batch.
-        is_recent = F.col("session_end") >= reach.agg(F.min("earliest")).scalar()
-        recent = warehouse.read(LIVE_SESSIONS).where(is_recent)
+        # A filter would not do: Parquet scans skip nothing by timestamps without a time zone.
+        earliest_ends = reach.select(F.col("earliest").alias("session_end"))
+        recent = warehouse.read_onward(LIVE_SESSIONS, earliest_ends)
         nearby = checkpoint(
             lookup(recent, reach, ["username"], spread_by=["session_start"])
             .where("session_end >= earliest AND session_start <= latest")
             .select(*arrived.columns)
         )
-        stale = nearby.select("username", "session_start")
+        stale = nearby.select("username", "session_end")
         return [warehouse.merging(LIVE_SESSIONS, merge(arrived.union(nearby)), stale, part_by)]
 
     follow(LIVE_SESSIONS, games, warehouse, plan, every)

@@ -1,5 +1,6 @@
 """However a stream is cut, shuffled and restarted, its table ends up as its SQL states."""
 
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -10,6 +11,7 @@ from rungwise.cli import main
 from rungwise.definitions import definition
 from rungwise.sources.tables import stream_table
 from rungwise.sources.warehouse import Warehouse
+from rungwise.streaming.games import LIVE_SESSIONS, follow_sessions
 from rungwise.streaming.sink import follow
 from rungwise.streaming.standings import LIVE_STANDINGS, follow_live_standings
 from tests.rows import archive, at, division, entry, game, league_response, run, standing
@@ -117,6 +119,23 @@ def test_archive_that_lands_before_its_run_is_not_lost(spark, landing, warehouse
     assert stored_games() == [("early",)]
 
 
+def test_sitting_grows_over_midnight_and_earlier_days_are_not_read(spark, landing, warehouse):
+    def follow_games(*minutes):
+        land(landing, games=[game(at(minute)) for minute in minutes])
+        follow_sessions(warehouse, stream_table(spark, landing, "games"))
+
+    midnight = 24 * 60 - at(0).hour * 60 - at(0).minute
+    follow_games(midnight - 3000, midnight - 2, midnight + 2)
+    # The first day's files are deliberately corrupted for the test, so that reading them fails.
+    for file in Path(warehouse.root, warehouse.folders(LIVE_SESSIONS)[0]).glob("*.parquet"):
+        file.write_bytes(b"corrupted")
+    follow_games(*range(midnight + 5, midnight + 125, 5))
+    follow_games(midnight + 125)
+    _, last_day = warehouse.folders(LIVE_SESSIONS)
+    sittings = spark.read.parquet(f"{warehouse.root}/{last_day}")
+    assert values(sittings, "session_start", "games") == [(at(midnight - 2), 27)]
+
+
 def test_table_in_a_single_file_can_be_streamed(spark, data_root):
     tables = data_root / "sf0.001"
     expected = run_sql(tables, definition("stream_play_sessions"))
