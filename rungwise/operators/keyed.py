@@ -22,9 +22,10 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) ->
 def in_id_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The stored rows between a batch's least and greatest id.
 
-    Ids rise in the order of landing, so the scan can skip nearly all earlier files.
+    Ids rise in the order of landing, so the scan can skip nearly all earlier files. The bounds are
+    fetched first, since a pair of scalar subqueries would not reach the scan.
     """
-    lowest, highest = (batch.agg(bound(key)).scalar() for bound in (F.min, F.max))
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
     return stored.where(F.col(key).between(lowest, highest))
 
 

@@ -55,6 +55,14 @@ def evaluate(spark, expression, *texts):
     return [value for (value,) in rows.select(expression("text")).collect()]
 
 
+def rows_scanned(result):
+    """How many rows the one file scan of a result reads, before any filter."""
+    with session_settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        result.collect()
+    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {key: spark.conf.get(key, None) for key in settings}

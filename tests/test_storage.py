@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from rungwise.operators.keyed import in_id_range
 from rungwise.sources.csv_files import publish_csv, read_published_csv
 from rungwise.sources.manifests import ConcurrentWriteError
 from rungwise.sources.scratch import shared_folder
 from rungwise.sources.warehouse import Warehouse
-from tests.support import frame, session_settings, values
+from tests.support import frame, rows_scanned, session_settings, values
 
 
 def reopened(warehouse):
@@ -113,3 +114,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_search_for_a_batch_of_ids_skips_the_earlier_files(spark, warehouse):
+    warehouse.commit(warehouse.replacing("log", spark.range(0, 8_000, numPartitions=8)))
+    found = in_id_range(warehouse.read("log"), spark.range(7_500, 7_510), "id")
+    assert found.count() == 10
+    assert rows_scanned(found) == 1_000
