@@ -38,11 +38,15 @@ class NodeJoin:
 
     ``ends`` are the edges' two node columns, and the first column of ``nodes`` names the node. The
     nodes are broadcast if they measure small; otherwise the hubs at each end are found and salted.
+    Without ``may_broadcast`` they never pass through the driver, and an iteration costs the same
+    per edge at any size.
     """
 
-    def __init__(self, edges: DataFrame, ends: Sequence[str], nodes: DataFrame):
-        self._ends = ends
-        self._broadcast = fits_broadcast(nodes)
+    def __init__(
+        self, edges: DataFrame, ends: Sequence[str], nodes: DataFrame, may_broadcast: bool = True
+    ):
+        self._ends, self._may_broadcast = ends, may_broadcast
+        self._broadcast = may_broadcast and fits_broadcast(nodes)
         self._hubs = {} if self._broadcast else {end: hot_keys(edges.select(end)) for end in ends}
 
     def at(self, end: str, edges: DataFrame, nodes: DataFrame, value: str) -> DataFrame:
@@ -50,6 +54,8 @@ class NodeJoin:
         values = nodes.select(nodes.columns[0], value).toDF(end, f"{end}_{value}")
         if self._broadcast:
             return edges.join(F.broadcast(values), end)
+        if not self._may_broadcast:
+            values = values.hint("shuffle_hash")
         return salted_join(edges, values, [end], self._hubs[end], self._ends)
 
     def at_both_ends(self, edges: DataFrame, nodes: DataFrame, value: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rungwise.functions.columns import all_present
 from rungwise.functions.sides import expected_points
-from rungwise.operators.graph import NodeJoin, iterate
+from rungwise.operators.graph import NodeJoin, iterate, with_end_values
+from rungwise.operators.ids import with_ids_above
 from rungwise.operators.skew import lookup
 from rungwise.plans.pairings import scorecards, victories
 from rungwise.sources.scratch import checkpoint, scratch_table
@@ -86,22 +87,32 @@ def estimate_strengths(games: DataFrame, iterations: int = ITERATIONS) -> DataFr
     """Bradley-Terry strengths by the minorise-maximise update of Hunter (2004).
 
     Everyone gets one virtual win and one loss against strength 1, which keeps the unbeaten finite
-    and the winless positive.
+    and the winless positive. The loop moves numbers instead of names, and one row per two players
+    who have met, since their games add the same term to both.
     """
-    cards = checkpoint(scorecards(games))
-    equals = checkpoint(cards.select("player").distinct()).withColumn("strength", F.lit(1.0))
-    join = NodeJoin(cards, ["player", "opponent"], equals)
-    exposure = F.sum(F.col("games") / (F.col("player_strength") + F.col("opponent_strength")))
-    update = [
-        F.sum("games").alias("games"),
-        F.sum("points").alias("points"),
-        ((1 + F.sum("points")) / (2 / (F.max("player_strength") + 1) + exposure)).alias("strength"),
-    ]
-
-    def step(players: DataFrame, _: int) -> DataFrame:
-        return join.at_both_ends(cards, players, "strength").groupBy("player").agg(*update)
-
-    return iterate(equals, step, range(iterations))
+    cards = scratch_table(scorecards(games))
+    totals = [F.sum("games").alias("games"), F.sum("points").alias("points")]
+    players = scratch_table(with_ids_above(cards.groupBy("player").agg(*totals), 0))
+    ids = players.select("player", "id")
+    once = cards.where("player < opponent").select("player", "opponent", "games")
+    numbered = with_end_values(once.toDF("a", "b", "games"), ids, "id")
+    pairs = numbered.select(F.col("b_id").alias("a"), F.col("a_id").alias("b"), "games")
+    pairs = scratch_table(pairs.sortWithinPartitions("a"))
+
+    equals = players.select("id", "points", F.lit(1.0).alias("strength"))
+    join = NodeJoin(pairs, ["a", "b"], equals, may_broadcast=False)
+    term = F.col("games") / (F.col("a_strength") + F.col("b_strength"))
+    points = F.max("points")
+    update = [points.alias("points"), ((1 + points) / F.sum("term")).alias("strength")]
+
+    def step(state: DataFrame, _: int) -> DataFrame:
+        met = join.at_both_ends(pairs, state, "strength")
+        real = met.select(term.alias("term"), F.explode(F.array("a", "b")).alias("id"))
+        virtual = state.select("id", "points", (2 / (F.col("strength") + 1)).alias("term"))
+        return virtual.unionByName(real, allowMissingColumns=True).groupBy("id").agg(*update)
+
+    strengths = iterate(equals, step, range(iterations)).drop("points")
+    return players.join(strengths, "id").drop("id")
 
 
 def player_strengths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,12 @@ from random import Random
 
 import pytest
 
+from rungwise.operators.skew import BROADCAST_BYTES_SETTING
 from rungwise.plans.network.pools import find_circles, find_pools, trace_win_chains
 from rungwise.plans.network.ratings import estimate_strengths, rank_by_wins, replay_elo
+from tests.costs import stages_of
 from tests.rows import at, game
-from tests.support import frame, values
+from tests.support import frame, session_settings, values
 
 
 @pytest.fixture(scope="module")
@@ -175,3 +177,16 @@ def test_circles_of_any_size_are_found(spark, rows):
     assert values(circles.groupBy("community").count(), "community", "count") == [
         ("of12-00", 12), ("of30-00", 30), ("of6-00", 6)
     ]
+
+
+def test_strength_update_shuffles_each_pair_once_per_end(spark):
+    pairs = list(combinations(map(str, range(60)), 2))
+    games = frame(spark, "games", [game(at(0), "win", *pair) for pair in pairs])
+
+    def shuffled(iterations):
+        _, stages = stages_of(spark, lambda: estimate_strengths(games, iterations))
+        return sum(stage.rows_shuffled for stage in stages)
+
+    settings = {BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        assert shuffled(2) - shuffled(1) < 2.5 * len(pairs)
