@@ -1,6 +1,6 @@
 """Who is ahead of whom: the current table, spells in the lead, and overtakes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rungwise.functions.clock import dashboard_minute, epoch_minute
@@ -9,12 +9,14 @@ from rungwise.operators.keyed import first_per_key
 from rungwise.operators.series import Series
 from rungwise.operators.skew import lookup
 from rungwise.plans.readings import SERIES_KEYS, active_divisions, complete_rows, reading_series
-from rungwise.sources.scratch import checkpoint
+from rungwise.sources.scratch import checkpoint, scratch_table
 from rungwise.sources.tables import read_table, read_tables
 
 # Ranks are compared in bands at least this wide, so an ordinary division is a single band.
 NARROWEST_BAND = 64
 
+_TRANSITION = ["division", "previous_ts", "ts"]
+
 
 def current_table(stats: DataFrame, divisions: DataFrame) -> DataFrame:
     """The newest snapshot of each active division, with the distances to the top and next score."""
@@ -81,66 +83,75 @@ def find_overtakes(
 
     Two players can swap only if the ranks that they moved through overlap. So moves meet only in
     the bands of ranks that they touch, and a pair counts in the first band that both do. A listed
-    player is thus never compared with the whole of a large division. Names are lower-cased.
+    player is thus never compared with the whole of a large division. A rival who kept their rank
+    is compared only in snapshots in which a listed player moved. Names are lower-cased.
     """
     listed = divisions.select(F.col("id").alias("division"), F.explode("players").alias("username"))
     listed = listed.withColumn("username", F.lower("username"))
     watched = divisions.where(F.size("players") > 0).select(F.col("id").alias("division"))
     ranked = stats.where(all_present("username", "ts", "ranking"))
     rows = lookup(ranked, watched, ["division"], "semi")
-    rows = checkpoint(rows.withColumn("username", F.lower("username")).drop("trophy"))
-    moves = _banded_moves(rows, narrowest_band)
+    moves = scratch_table(_moves(rows.withColumn("username", F.lower("username")).drop("trophy")))
+
+    own = scratch_table(lookup(moves, listed, SERIES_KEYS, "semi", spread_by=["ts"]))
+    has_moved = F.col("was") != F.col("ranking")
+    stirred = checkpoint(own.where(has_moved).select("division", "ts").distinct())
+    bystanders = lookup(moves.where(~has_moved), stirred, stirred.columns, "semi", ["username"])
 
-    band = ["division", "ts", "band"]
-    rivals = moves.select(
+    band = [*_TRANSITION, "band"]
+    rivals = _banded(moves.where(has_moved).unionByName(bystanders), narrowest_band).select(
         *band, F.struct("username", "was", "ranking", "first_band").alias("rival")
     )
     was_behind = F.signum(difference("was", "rival.was"))
     is_behind = F.signum(difference("ranking", "rival.ranking"))
-    return (
-        lookup(moves, listed, SERIES_KEYS, "semi", spread_by=["ts"])
-        .join(rivals, band)
+    swaps = checkpoint(
+        _banded(own, narrowest_band)
+        .join(rivals.hint("merge"), band)
         .where(was_behind * is_behind < 0)
         .where(F.col("band") == F.greatest("first_band", "rival.first_band"))
-        .select(
-            "division",
-            "ts",
-            "username",
-            F.col("rival.username").alias("rival"),
-            F.when(was_behind > 0, "passed").otherwise("was_passed").alias("direction"),
-            "ranking",
-        )
+    )
+    # Two players who both missed a snapshot share a move that is not from one to the next.
+    return lookup(swaps, _transitions(rows), _TRANSITION, "semi", ["rival"]).select(
+        "division",
+        "ts",
+        "username",
+        F.col("rival.username").alias("rival"),
+        F.when(was_behind > 0, "passed").otherwise("was_passed").alias("direction"),
+        "ranking",
     )
 
 
-def _banded_moves(rows: DataFrame, narrowest_band: int) -> DataFrame:
-    """Each move from the rank that a player ``was`` at, once per band of ranks that it touches."""
-    snapshots = rows.groupBy("division", "ts").agg(
-        F.max(F.abs(F.col("ranking").cast("long"))).alias("reach")
-    )
-    # The square root balances the players per band against the bands that a long move touches.
-    width = F.greatest(F.ceil(F.sqrt(F.greatest("reach", "previous_reach"))), F.lit(narrowest_band))
-    transitions = (
-        Series.of(checkpoint(snapshots), ["division"], ["ts"])
-        .previous(previous_ts="ts", previous_reach="reach")
-        .rows()
-        .select("division", "previous_ts", "ts", width.alias("width"))
-    )
-    moves = (
+def _moves(rows: DataFrame) -> DataFrame:
+    """Each move to a ``ranking`` from the one that a player ``was`` at when last seen."""
+    return (
         reading_series(rows)
         .following(next_ts="ts")
         .where(~F.col("ts").eqNullSafe(F.col("next_ts")))
         .previous(previous_ts="ts", was="ranking")
         .rows()
+        .where(all_present("was"))
         .drop("id", "next_ts")
     )
-    transition = ["division", "previous_ts", "ts"]
-    last_band = floor_div(F.greatest("was", "ranking"), F.col("width"))
-    return (
-        lookup(checkpoint(moves), checkpoint(transitions), transition, spread_by=["username"])
-        .withColumn("first_band", floor_div(F.least("was", "ranking"), F.col("width")))
-        .withColumn("band", F.explode(F.sequence("first_band", last_band)))
-    )
+
+
+def _transitions(rows: DataFrame) -> DataFrame:
+    """Each snapshot with the time of its division's previous one."""
+    snapshots = checkpoint(rows.select("division", "ts").distinct())
+    return checkpoint(Series.of(snapshots, ["division"], ["ts"]).previous(previous_ts="ts").rows())
+
+
+def _banded(moves: DataFrame, narrowest_band: int) -> DataFrame:
+    """Each move once per band of ranks that it touches."""
+
+    def band_of(rank: Column) -> Column:
+        # The square root balances the players per band against the bands that a long move touches.
+        size = F.abs(rank.cast("long"))
+        band = F.least(floor_div(size, narrowest_band), F.floor(F.sqrt(size)))
+        return F.when(rank < 0, -band).otherwise(band)
+
+    moves = moves.withColumn("first_band", band_of(F.least("was", "ranking")))
+    last_band = band_of(F.greatest("was", "ranking"))
+    return moves.withColumn("band", F.explode(F.sequence("first_band", last_band)))
 
 
 def rival_overtakes(spark: SparkSession, data_dir: str) -> DataFrame:
