@@ -4,45 +4,84 @@ Offsets and tolerances count the same unit as the integer ``time`` column.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from rungwise.functions.columns import all_present
 from rungwise.operators.series import Series
-from rungwise.operators.skew import balanced_join, heavy_keys, hot_group_rows, hot_keys, split_hot
-from rungwise.sources.scratch import checkpoint
+from rungwise.operators.series_arrays import OffsetMatches
+from rungwise.operators.skew import (
+    balanced_join,
+    hot_group_rows,
+    hot_keys,
+    rows_per_task,
+    split_hot,
+    spread,
+)
+from rungwise.sources.scratch import checkpoint, scratch_table
 
 # A range frame is scanned anew for every row, so it only suits series well below the hot limit.
 _RANGE_FRAME_SHARE = 20
+_ROWS_PER_BATCH = 20_000
 
 
-def match_by_frames(
-    rows: DataFrame, keys: Sequence[str], time: str, value: Column, offsets: Mapping[str, int]
-) -> DataFrame:
+def match_in_tasks(
+    rows: DataFrame,
+    keyed: DataFrame,
+    time: str,
+    value: str,
+    offsets: Mapping[str, int],
+    finish: Callable[[pa.Table, np.ndarray], pa.Table],
+    added: Mapping[str, str],
+) -> tuple[DataFrame, DataFrame | None]:
     """Give each row the ``value`` of the rows of its series exactly so much earlier.
 
     The result is that of one left self join per offset: several matches multiply a row, and null
-    keys or times match nothing. But it takes a single shuffle. Each series goes to one task.
+    keys or times match nothing. But it takes a single shuffle. ``keyed`` holds the key columns of
+    these rows or of their source. Each series goes to one task. There, ``finish`` gets what
+    :meth:`OffsetMatches.within` yields; it may drop rows, and adds columns of the ``added`` types.
+
+    Returns the finished rows, stored, and the rows left for :func:`match_hot_series`, if any: those
+    of series that are too long for a task, or that would multiply to be.
     """
-    series = Window.partitionBy(*keys).orderBy(time)
-    matchable = F.when(all_present(*keys, time), value)
-    rows = rows.withColumns(
-        {
-            name: F.collect_list(matchable).over(series.rangeBetween(-offset, -offset))
-            for name, offset in offsets.items()
-        }
-    )
-    for name in offsets:
-        rows = rows.withColumn(name, F.explode_outer(name))
-    return rows
+    spark, keys = rows.sparkSession, keyed.columns
+    limit, at_once = hot_group_rows(spark), rows_per_task(spark)
+    kinds = {**dict.fromkeys(offsets, dict(rows.dtypes)[value]), **added, "_hot": "boolean"}
+    blanks = {name: F.lit(None).cast(kind) for name, kind in kinds.items()}
+    schema = rows.withColumns(blanks).schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def marked(table: pa.Table, is_hot: bool) -> list[pa.RecordBatch]:
+        known = dict(zip(table.column_names, table.columns), _hot=pa.repeat(is_hot, len(table)))
+        columns = [known.get(f.name, pa.nulls(len(table), f.type)) for f in arrow_schema]
+        return pa.table(columns, schema=arrow_schema).to_batches(_ROWS_PER_BATCH)
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if filled := [batch for batch in batches if len(batch)]:
+            table = pa.Table.from_batches(filled).combine_chunks()
+            filled.clear()
+            matches = OffsetMatches(table, keys, time, offsets)
+            yield from marked(matches.beyond(limit), True)
+            for matched, starts in matches.within(limit, value, at_once):
+                yield from marked(finish(matched, starts), False)
+
+    ordinary, long = split_hot(rows, hot_keys(keyed))
+    stored = scratch_table(spread(ordinary, keys, keyed).mapInArrow(match, schema))
+    hot = stored.where("_hot").select(*rows.columns)
+    if long is not None:
+        hot = checkpoint(hot.unionByName(long))
+    return stored.where("NOT _hot").drop("_hot"), None if hot.isEmpty() else hot
 
 
 def match_by_joins(
     rows: DataFrame, keys: Sequence[str], time: str, value: Column, offsets: Mapping[str, int]
 ) -> DataFrame:
-    """The result of :func:`match_by_frames` through joins, which spread a series by its times.
+    """The result of :func:`match_in_tasks` through joins, which spread a series by its times.
 
     If a single moment has so many copies that they could multiply into a hot group, every join is
     balanced on its own.
@@ -61,40 +100,20 @@ def match_by_joins(
     return matched
 
 
-def measure_series(rows: DataFrame, keys: Sequence[str], time: str, offsets: int) -> DataFrame:
-    """Each series' ``last_time``, and the ``matches`` that so many exact offsets can make of it.
-
-    Every offset multiplies a row by the copies of an earlier moment, so a short series with many
-    copies may yield more than a long one.
-    """
-    moments = rows.groupBy(*keys, time).count()
-    power = F.when(all_present(*keys, time), 1 + offsets).otherwise(1)
-    return moments.groupBy(*keys).agg(
-        F.max(time).alias("last_time"), F.sum(F.pow("count", power)).alias("matches")
-    )
-
-
-def match_exact_offsets(
-    rows: DataFrame, sizes: DataFrame, time: str, value: str, offsets: Mapping[str, int]
+def match_hot_series(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, offsets: Mapping[str, int]
 ) -> Series:
-    """Match rows at exact offsets, by frames in ordinary series and by joins in hot ones.
+    """Match stored rows of hot series at exact offsets, by joins, and slice the result.
 
-    ``sizes`` are those of :func:`measure_series`. Each offset adds a column with the match's value.
-    The result is ordered by time with nulls last, ``id``, and the ids of the matches in the order
-    of the offsets.
+    Each offset adds a column with the match's value. The result is ordered by time with nulls last,
+    ``id``, and the ids of the matches in the order of the offsets.
     """
-    keys = sizes.drop("last_time", "matches").columns
     match = F.struct("id", F.col(value).alias("value"))
     match_ids = {f"_{name}_id": F.col(name)["id"] for name in offsets}
     unpacked = {"_untimed": F.col(time).isNull(), **match_ids}
     unpacked |= {name: F.col(name)["value"] for name in offsets}
-
-    heavy = heavy_keys(sizes.drop("last_time"), "matches", hot_group_rows(rows.sparkSession))
-    ordinary, hot = split_hot(rows, heavy)
-    ordinary = match_by_frames(ordinary, keys, time, match, offsets).withColumns(unpacked)
-    if hot is not None:
-        hot = match_by_joins(checkpoint(hot), keys, time, match, offsets).withColumns(unpacked)
-    return Series.of_parts(ordinary, hot, keys, ["_untimed", time, "id", *match_ids])
+    hot = match_by_joins(rows, keys, time, match, offsets).withColumns(unpacked)
+    return Series.of_parts(hot.limit(0), hot, keys, ["_untimed", time, "id", *match_ids])
 
 
 def surrounding_readings(

@@ -1,11 +1,13 @@
 """Size checks and joins for data in which one key may hold a third of all rows.
 
-Two session settings steer them:
+Three session settings steer them:
 
 ``spark.rungwise.hotGroupRows``
     A key with more rows than this is hot, and its rows are spread over many tasks.
 ``spark.rungwise.broadcastBytes``
     A table is broadcast only after it has been measured to be smaller than this.
+``spark.rungwise.rowsPerTask``
+    A step that holds its rows in memory gets so many tasks that each has about this many.
 
 They choose between plans and never change a result.
 """
@@ -24,8 +26,10 @@ from rungwise.sources.scratch import checkpoint
 
 HOT_GROUP_ROWS_SETTING = "spark.rungwise.hotGroupRows"
 BROADCAST_BYTES_SETTING = "spark.rungwise.broadcastBytes"
+ROWS_PER_TASK_SETTING = "spark.rungwise.rowsPerTask"
 DEFAULT_HOT_GROUP_ROWS = 1_000_000
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+DEFAULT_ROWS_PER_TASK = 600_000
 
 # A group at the limit shows this often in the sample that sizes the groups.
 _SIGHTINGS_AT_LIMIT = 200
@@ -34,6 +38,8 @@ _PIECES_AT_LIMIT = 8
 _PIECES = "_pieces"
 _LEAST_HOT_SHARE = 1 / 50_000
 _BYTES_PER_FIELD = 16
+# Fewer rows than this are not worth a task, even if a core is idle.
+_ROWS_WORTH_A_TASK = 10_000
 
 
 def hot_group_rows(spark: SparkSession) -> int:
@@ -46,6 +52,25 @@ def rows_per_piece(spark: SparkSession) -> int:
     return math.ceil(hot_group_rows(spark) / _PIECES_AT_LIMIT)
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows a task is given where it has to sort or hold them."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def spread(rows: DataFrame, keys: Sequence[str], sized_by: DataFrame) -> DataFrame:
+    """Shuffle rows by key to as many tasks as keep each task's share the same at any size.
+
+    Spark sizes tasks by compressed bytes, which says little about the memory that narrow rows
+    take. ``sized_by`` is counted instead; it should be cheap and have at least as many rows.
+    Few rows get few tasks, unless the session has turned the coalescing of small shuffles off.
+    """
+    spark, size = rows.sparkSession, sized_by.count()
+    fewest = min(spark.sparkContext.defaultParallelism, size // _ROWS_WORTH_A_TASK + 1)
+    if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled").lower() == "false":
+        fewest = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(fewest, math.ceil(size / rows_per_task(spark))), *keys)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table in one pass. It should be cheap to compute, or be a checkpoint."""
     sizes = [F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("long")]

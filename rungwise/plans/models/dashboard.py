@@ -34,7 +34,8 @@ def run_cycle(
     export_overview(overview, target)
 
     cycle, version = warehouse.notes.get("cycles", 0) + 1, warehouse.version
-    report = _cycle_report(warehouse, cycle, read_published_csv(warehouse.spark, target))
+    export = read_published_csv(warehouse.spark, target, "division", "ts", "downtime_1d")
+    report = _cycle_report(warehouse, cycle, export)
     notes = {"cycles": cycle, CYCLE_REPORTS: version}
     warehouse.commit(warehouse.appending(CYCLE_REPORTS, report), notes=notes)
     return warehouse.read_new(CYCLE_REPORTS, version)

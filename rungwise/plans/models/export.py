@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rungwise.plans.models.standings import build_overview
 from rungwise.sources.csv_files import publish_csv, read_published_csv
-from rungwise.sources.scratch import checkpoint, scratch_folder
+from rungwise.sources.scratch import scratch_folder
 from rungwise.sources.tables import read_tables
 
 # The columns that the dashboard expects, in its order.
@@ -29,12 +29,11 @@ def export_overview(overview: DataFrame, target: str) -> str:
     """Replace the export under ``target``, and return the fixed path that holds it.
 
     Rows go by division, newest poll first, then ranking. The other columns break ties, so a retry
-    gives the same lines.
+    gives the same lines. The overview should be stored, since a sort reads its input twice.
     """
     leading = [F.asc("division"), F.desc_nulls_first("ts"), F.asc_nulls_last("ranking")]
     others = [column for column in EXPORT_COLUMNS if column not in ("division", "ts", "ranking")]
-    # A sort reads its input twice, first to sample the bounds of its ranges.
-    ordered = checkpoint(overview).orderBy(*leading, *map(F.asc_nulls_last, others))
+    ordered = overview.orderBy(*leading, *map(F.asc_nulls_last, others))
     iso_time = F.replace(F.col("ts").cast("string"), F.lit(" "), F.lit("T"))
     return publish_csv(ordered.withColumn("ts", iso_time).select(*EXPORT_COLUMNS), target)
 

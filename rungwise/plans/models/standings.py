@@ -2,21 +2,26 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rungwise.functions.clock import MINUTES_PER_DAY, dashboard_minute, epoch_minute
 from rungwise.functions.columns import ColumnOrName, as_column, difference
-from rungwise.operators.offsets import match_exact_offsets, measure_series
+from rungwise.operators.offsets import match_hot_series, match_in_tasks
+from rungwise.operators.series_arrays import trailing_sum
 from rungwise.operators.skew import lookup
 from rungwise.plans.models.views import publish
 from rungwise.plans.readings import (
     POLL_MINUTES,
     SERIES_KEYS,
+    active_divisions,
     in_active_divisions,
     with_minute,
 )
-from rungwise.sources.scratch import checkpoint
+from rungwise.sources.scratch import checkpoint, scratch_table
 from rungwise.sources.tables import read_tables
 
 WATCHED_PLAYER = "AmberHeron7"
@@ -67,11 +72,11 @@ def build_overview(
 
     Gains compare with the poll exactly an hour, a day and two days earlier, and are null without
     one. A player stored twice in such a minute multiplies the row. Rows outside the top still count
-    in the sums of rest, so the filter comes last. ``carry`` names further columns to keep.
+    in the sums of rest, so the filter comes last. ``carry`` names further columns to keep. The
+    result is stored, so it is cheap to read more than once.
     """
-    active = with_minute(in_active_divisions(stats, divisions))
-    sizes = checkpoint(measure_series(active, SERIES_KEYS, "minute", len(LOOKBACKS)))
-    last_polls = sizes.groupBy("division").agg(F.max("last_time").alias("last_minute"))
+    last_polls = stats.groupBy("division").agg(epoch_minute(F.max("ts")).alias("last_minute"))
+    last_polls = checkpoint(last_polls.join(active_divisions(divisions), "division", "semi"))
     rows = with_minute(lookup(stats, last_polls, ["division"])).select(
         "id",
         "minute",
@@ -81,26 +86,43 @@ def build_overview(
         F.when(F.col("minute") == F.col("last_minute"), 1).otherwise(0).alias("is_most_recent"),
         *carry,
     )
-    return (
-        match_exact_offsets(rows, sizes, "minute", "trophy", LOOKBACKS)
-        .with_columns(downtime=downtime("trophy_5min", "trophy_15min"))
-        .trailing_sums("downtime", **REST_SUM_ROWS)
-        .rows()
-        .where((F.col("ranking") <= top_ranks) | F.col("username").isin(list(watched)))
-        .select(
-            dashboard_minute("minute").alias("ts"),
-            *SERIES_KEYS,
-            "ranking",
-            "trophy",
-            "is_most_recent",
-            "downtime",
-            difference("trophy", "trophy_60min").alias("delta_60min"),
-            difference("trophy", "trophy_1d").alias("delta_1d"),
-            difference("trophy", "trophy_2d").alias("delta_2d"),
-            "downtime_1d",
-            "downtime_2d",
-            *carry,
+    watched = list(watched)
+
+    def finish(matched: pa.Table, starts: np.ndarray) -> pa.Table:
+        same = [pc.equal(matched["trophy"], matched[c]) for c in ("trophy_5min", "trophy_15min")]
+        rest = pc.and_(*same).fill_null(False).to_numpy() * np.int32(POLL_MINUTES)
+        matched = matched.append_column("downtime", pa.array(rest))
+        for name, length in REST_SUM_ROWS.items():
+            matched = matched.append_column(name, pa.array(trailing_sum(rest, starts, length)))
+        is_watched = pc.is_in(matched["username"], pa.array(watched, "string"), skip_nulls=True)
+        is_top = pc.less_equal(matched["ranking"], top_ranks)
+        return matched.filter(pc.or_kleene(is_top, is_watched)).drop_columns("id")
+
+    added = {"downtime": "int", **dict.fromkeys(REST_SUM_ROWS, "long")}
+    keyed = stats.select(*SERIES_KEYS)
+    shown, hot = match_in_tasks(rows, keyed, "minute", "trophy", LOOKBACKS, finish, added)
+    if hot is not None:
+        hot = (
+            match_hot_series(hot, SERIES_KEYS, "minute", "trophy", LOOKBACKS)
+            .with_columns(downtime=downtime("trophy_5min", "trophy_15min"))
+            .trailing_sums("downtime", **REST_SUM_ROWS)
+            .rows()
+            .where((F.col("ranking") <= top_ranks) | F.col("username").isin(watched))
         )
+        shown = shown.unionByName(scratch_table(hot.select(*shown.columns)))
+    return shown.select(
+        dashboard_minute("minute").alias("ts"),
+        *SERIES_KEYS,
+        "ranking",
+        "trophy",
+        "is_most_recent",
+        "downtime",
+        difference("trophy", "trophy_60min").alias("delta_60min"),
+        difference("trophy", "trophy_1d").alias("delta_1d"),
+        difference("trophy", "trophy_2d").alias("delta_2d"),
+        "downtime_1d",
+        "downtime_2d",
+        *carry,
     )
 
 

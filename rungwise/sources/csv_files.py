@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rungwise.sources.manifests import Folder
-from rungwise.sources.scratch import checkpoint
+from rungwise.sources.scratch import scratch_table
 
 # RFC 4180 quoting; white space is data.
 _DIALECT = {
@@ -61,15 +61,16 @@ def publish_csv(ordered: DataFrame, target: str) -> str:
     return f"{folder.root}/{_CURRENT}"
 
 
-def read_published_csv(spark: SparkSession, target: str) -> DataFrame:
-    """The current export under ``target``, with each row's ``line_no`` from 1."""
+def read_published_csv(spark: SparkSession, target: str, *columns: str) -> DataFrame:
+    """The current export under ``target``, or some of its columns, with ``line_no`` from 1."""
     folder = Folder(spark, target)
     schema = StructType.fromJson(folder.read_json(f"{_CURRENT}/{_SCHEMA_FILE}"))
     # With a null marker that no text equals, an empty field reads as null and "" as empty text.
     reader = spark.read.options(**_FILE_OPTIONS, multiLine="true", nullValue=uuid4().hex)
     rows = reader.csv(f"{folder.root}/{_CURRENT}", schema)
-    rows = checkpoint(
-        rows.select("*", "_metadata.file_name", F.monotonically_increasing_id().alias("_row"))
+    columns = columns or schema.names
+    rows = scratch_table(
+        rows.select(*columns, "_metadata.file_name", F.monotonically_increasing_id().alias("_row"))
     )
 
     # A file is read by one task, so its rows have consecutive numbers that only need shifting.
@@ -82,7 +83,7 @@ def read_published_csv(spark: SparkSession, target: str) -> DataFrame:
         {"file_name": pa.array([*shifts], "string"), "_shift": pa.array(shifts.values(), "int64")}
     )
     numbered = rows.join(spark.createDataFrame(shift_table), "file_name")
-    return numbered.select((F.col("_row") + F.col("_shift")).alias("line_no"), *schema.names)
+    return numbered.select((F.col("_row") + F.col("_shift")).alias("line_no"), *columns)
 
 
 def _place_of_file(name: str) -> list[int]:

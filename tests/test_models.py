@@ -10,6 +10,7 @@ from rungwise.plans.models.standings import build_overview
 from rungwise.plans.upkeep.repair import interpolate_gaps
 from rungwise.sources.tables import read_table
 from rungwise.sources.warehouse import Warehouse
+from tests.costs import stages_of
 from tests.rows import at, division, game, standing
 from tests.support import frame, land, values
 
@@ -114,3 +115,11 @@ def test_short_series_that_multiplies_is_spread_over_several_tasks(spark, divisi
     expected = sum(5 * 5 ** sum(poll >= n for n in (1, 3, 12, 288, 576)) for poll in range(700))
     assert len(tasks) > 1 and sum(task[1] for task in tasks) == expected
     assert max(task[2] for task in tasks) == 5 * 577
+
+
+def test_overview_shuffles_each_reading_once(spark, divisions):
+    rows = [standing(at(5 * poll), poll, f"p{n}") for poll in range(100) for n in range(10)]
+    stats = frame(spark, "division_stats", rows)
+    shown, stages = stages_of(spark, lambda: build_overview(stats, divisions).collect())
+    assert len(shown) == len(rows)
+    assert sum(stage.rows_shuffled for stage in stages) < 1.2 * len(rows)
