@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rungwise.operators.keyed import with_one_shuffle
+
 
 @dataclass(frozen=True)
 class Expectations:
@@ -27,7 +29,9 @@ class Expectations:
         """
         results = self._shared_pass(rows, parents or {})
         for column in self.unique:
-            copies = rows.where(F.col(column).isNotNull()).groupBy(column).count()
+            # Counting before the shuffle would hold every value of an input split, and merge none.
+            filled = rows.select(column).where(F.col(column).isNotNull())
+            copies = with_one_shuffle(filled, filled, lambda v: v.groupBy(*v.columns).count())
             outcome = _outcome(column, "unique", F.count_if(F.col("count") > 1))
             results = results.union(copies.agg(outcome.alias("outcome")).select("outcome.*"))
         return results.withColumn("passed", F.col("failures") == 0)

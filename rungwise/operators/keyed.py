@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rungwise.functions.columns import ColumnOrName
-from rungwise.operators.skew import fits_broadcast, hot_keys, split_hot
+from rungwise.operators.skew import fits_broadcast, hot_keys, split_hot, spread
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) -> DataFrame:
@@ -60,12 +60,12 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
 def with_one_shuffle(
     rows: DataFrame, keyed: DataFrame, step: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Apply a step that groups several times within keys, and that shrinks any hot group itself.
+    """Apply a step that groups within keys, and that shrinks any hot group itself.
 
     ``keyed`` holds the key columns of these rows or of their source. Ordinary keys are shuffled
-    once up front, which then serves all of the step's groupings and windows. Hot keys are left to
-    the step's own map-side aggregation.
+    once up front, to tasks of bounded size, which then serves all of the step's groupings and
+    windows. Hot keys are left to the step's own map-side aggregation.
     """
     ordinary, hot = split_hot(rows, hot_keys(keyed))
-    result = step(ordinary.repartition(*keyed.columns))
+    result = step(spread(ordinary, keyed.columns, keyed))
     return result if hot is None else result.unionByName(step(hot))

@@ -19,6 +19,7 @@ from rungwise.operators.skew import (
     lookup,
 )
 from rungwise.operators.spans import merge_spans
+from tests.costs import most_rows_per_task, stages_of
 from tests.rows import at
 from tests.support import frame, session_settings, values
 
@@ -176,3 +177,11 @@ def test_expectations_count_rows_or_distinct_values(spark):
         "relationships": 3,
     }
     assert values(declared.run(rows.limit(0), parents), "passed") == [(True,)] * 4
+
+
+def test_uniqueness_is_counted_in_tasks_of_bounded_size(spark):
+    ids = spark.range(5000).union(spark.range(3))
+    with session_settings(spark, {"spark.rungwise.rowsPerTask": "500"}):
+        found, stages = stages_of(spark, lambda: Expectations(unique=["id"]).run(ids).collect())
+    assert [result.failures for result in found] == [3]
+    assert most_rows_per_task(stages) <= 500
