@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rungwise.functions.columns import all_present
-from rungwise.operators.skew import having_keys, lookup
+from rungwise.operators.skew import fits_broadcast, having_keys, lookup
 from rungwise.plans.ingest.divisions import division_writes
 from rungwise.plans.ingest.games import load_games
 from rungwise.plans.ingest.standings import standings_writes
 from rungwise.plans.models.games import PLAYER_KEYS, count_streaks
 from rungwise.plans.models.standings import build_overview
 from rungwise.plans.roster import Roster
-from rungwise.sources.scratch import checkpoint
+from rungwise.sources.scratch import checkpoint, scratch_table
 from rungwise.sources.tables import read_table, working_copy
 from rungwise.sources.warehouse import PART, Warehouse
 
@@ -43,7 +43,7 @@ def overview_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFram
 def refresh_streaks(warehouse: Warehouse) -> DataFrame:
     """Bring the written streaks up to date, player by player, and return what changed."""
     earlier = warehouse.as_of(warehouse.version)
-    touched = _refresh(warehouse, "win_streaks", "games", PLAYER_KEYS, count_streaks)
+    touched = _refresh(warehouse, "win_streaks", "games", PLAYER_KEYS, _stored_streaks)
     if touched is None:
         after = warehouse.read("win_streaks")
         before = earlier.read("win_streaks") if "win_streaks" in earlier else after.limit(0)
@@ -55,6 +55,10 @@ def refresh_streaks(warehouse: Warehouse) -> DataFrame:
     return streak_changes(before, after)
 
 
+def _stored_streaks(games: DataFrame, divisions: DataFrame) -> DataFrame:
+    return checkpoint(count_streaks(games, divisions))
+
+
 def streak_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The streaks 'added', 'removed' or 'changed', as identified by player, division and start."""
     keys = [*PLAYER_KEYS, "streak_start"]
@@ -85,6 +89,7 @@ def _refresh(
 
     A key is redone if it has new source rows, or if its division was switched on or off. Everything
     is, if the source has been rewritten rather than appended to. Each key comes with its ``PART``.
+    ``build`` must return stored rows, as they are read more than once.
     """
     divisions = warehouse.read("divisions")
     basis = warehouse.as_of(warehouse.notes.get(model, 0))
@@ -102,11 +107,12 @@ def _refresh(
             switched = lookup(recent, switched, ["division"], "semi").select(*keys)
         touched = checkpoint(switched.union(new.select(*keys)).distinct())
         history = having_keys(roster.since_start(recent, touched), touched)
-        redone = build(checkpoint(history), divisions)
+        # Selecting by broadcast keys is a mere scan, which costs less to repeat than to store.
+        redone = build(history if fits_broadcast(touched) else scratch_table(history), divisions)
         stale = roster.placed(touched, spread_by=keys[-1])
-        change = warehouse.merging(model, roster.placed(checkpoint(redone)), stale, PART)
+        change = warehouse.merging(model, roster.placed(redone), stale, PART, is_stored=True)
     else:
-        whole = roster.placed(checkpoint(build(new, divisions)))
+        whole = roster.placed(build(new, divisions))
         stale, change = None, warehouse.replacing(model, whole, PART)
     warehouse.commit(change, roster.recording(), notes={model: warehouse.version})
     return stale

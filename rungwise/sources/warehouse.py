@@ -8,7 +8,7 @@ is what makes reruns and restarts safe. Nothing is ever deleted; see ``retired_f
 
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rungwise.concurrency import run_together
-from rungwise.functions.text import capture
 from rungwise.operators.keyed import absent_from
 from rungwise.operators.skew import having_keys
 from rungwise.sources.manifests import Manifests
@@ -116,15 +115,18 @@ class Warehouse:
         """Plan to add the rows whose keys the table does not have yet."""
         return self.appending(table, self.unseen(table, rows, keys))
 
-    def merging(self, table: str, rows: DataFrame, stale: DataFrame, part_by: str) -> Write:
+    def merging(
+        self, table: str, rows: DataFrame, stale: DataFrame, part_by: str, is_stored: bool = False
+    ) -> Write:
         """Plan to drop the stored rows that agree with a row of ``stale``, and to add ``rows``.
 
         ``stale`` should be cheap to compute, and must have the columns that ``part_by`` uses. A
-        table that exists keeps the ``part_by`` that it was made with.
+        table that exists keeps the ``part_by`` that it was made with. The rows are read twice, so
+        they are written down first, unless ``is_stored`` says that they are already.
         """
         if table not in self:
             return self.replacing(table, rows, part_by)
-        return self._merge(table, checkpoint(rows), stale, part_by)
+        return self._merge(table, rows if is_stored else checkpoint(rows), stale, part_by)
 
     def upserting(self, table: str, rows: DataFrame, keys: Sequence[str], part_by: str) -> Write:
         """Plan to add rows in place of the stored ones with the same keys."""
@@ -151,7 +153,9 @@ class Warehouse:
         if part_by == PART:
             if self.part_by(table) != PART:
                 raise ValueError(f"{table} was not written with the parts of its rows")
-            stored = stored.withColumn(PART, capture("_metadata.file_path", f".*/{PART}=([^/]*)"))
+            # One scan per part costs far less than reading the part off the path of every row.
+            scans = [self.read(table, [part]).withColumn(PART, F.lit(part)) for part in touched]
+            stored = reduce(DataFrame.union, scans, stored.limit(0).withColumn(PART, F.lit("")))
         survivors = having_keys(stored, stale, "anti")
         return Write(
             table,

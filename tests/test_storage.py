@@ -11,7 +11,7 @@ from rungwise.operators.keyed import in_id_range
 from rungwise.sources.csv_files import publish_csv, read_published_csv
 from rungwise.sources.manifests import ConcurrentWriteError
 from rungwise.sources.scratch import shared_folder
-from rungwise.sources.warehouse import Warehouse
+from rungwise.sources.warehouse import PART, Warehouse
 from tests.support import frame, rows_scanned, session_settings, values
 
 
@@ -121,3 +121,16 @@ def test_search_for_a_batch_of_ids_skips_the_earlier_files(spark, warehouse):
     found = in_id_range(warehouse.read("log"), spark.range(7_500, 7_510), "id")
     assert found.count() == 10
     assert rows_scanned(found) == 1_000
+
+
+def test_merge_keeps_rows_in_their_parts_without_parsing_their_paths(spark, warehouse, capsys):
+    def rows(*listed):
+        return frame(spark, f"key int, {PART} string", listed)
+
+    warehouse.commit(warehouse.replacing("t", rows((1, "a"), (2, "a"), (3, "b"), (4, "c")), PART))
+    change = warehouse.merging("t", rows((5, "b"), (6, "new")), rows((2, "a")), PART)
+    change.rows.explain()
+    assert "file_path" not in capsys.readouterr().out
+    warehouse.commit(change)
+    kept = [values(warehouse.read("t", [part]), "key") for part in ("a", "b", "c", "new")]
+    assert kept == [[(1,)], [(3,), (5,)], [(4,)], [(6,)]]
