@@ -19,6 +19,7 @@ from rungwise.operators.skew import (
     match_keys,
     rows_per_piece,
     split_hot,
+    spread,
 )
 from rungwise.sources.scratch import checkpoint
 
@@ -48,13 +49,14 @@ class Series:
         order: Sequence[str],
         sized_by: DataFrame | None = None,
     ) -> "Series":
-        """Probe the rows for hot series and slice those.
+        """Probe the rows for hot series, slice those, and deal the rest to tasks of bounded size.
 
         If the rows are costly to compute, pass as ``sized_by`` the key columns (or some of them)
         of cheaper rows whose groups are at least as large.
         """
-        hot = hot_keys(rows.select(*keys) if sized_by is None else sized_by)
-        return cls.of_parts(*split_hot(rows, hot), keys, order)
+        keyed = rows.select(*keys) if sized_by is None else sized_by
+        ordinary, hot = split_hot(rows, hot_keys(keyed))
+        return cls.of_parts(spread(ordinary, keys, keyed), hot, keys, order)
 
     @classmethod
     def of_parts(

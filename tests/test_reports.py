@@ -3,8 +3,9 @@
 import pytest
 
 from rungwise import jobs
+from tests.costs import most_rows_per_task, stages_of
 from tests.rows import at, division, game, standing
-from tests.support import land, values
+from tests.support import land, session_settings, values
 
 DAY = 24 * 60
 
@@ -100,3 +101,13 @@ def test_poll_at_the_end_of_a_game_comes_after_it(spark, landing):
         ("nowhere", None, None, None, None),
         ("untimed", None, None, None, None),
     ]
+
+
+def test_games_meet_polls_in_tasks_of_bounded_size(spark, landing):
+    names = [f"p{n}" for n in range(100)]
+    rows = [standing(at(5 * poll), poll, name) for poll in range(30) for name in names]
+    land(landing, division_stats=rows, games=[game(at(7), white=name) for name in names])
+    with session_settings(spark, {"spark.rungwise.rowsPerTask": "500"}):
+        found, stages = stages_of(spark, lambda: jobs.games_with_standing(spark, landing).collect())
+    assert [(row.before_trophy, row.after_trophy) for row in found] == [(1, 2)] * len(names)
+    assert most_rows_per_task(stages) <= 500
