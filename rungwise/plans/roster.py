@@ -43,8 +43,10 @@ class Roster:
         )
         others = []
         if mentioned is not None:
-            ids = [F.col("id").alias("first_id")] if _has_rising_ids(mentioned) else []
-            others.append(mentioned.select("division", F.lit(since).alias("since"), *ids))
+            # The grouping below sorts its input, so the many rows are first shrunk by hashing.
+            ids = F.col("id") if _has_rising_ids(mentioned) else F.lit(None).cast("long")
+            firsts = mentioned.groupBy("division").agg(F.min(ids).alias("first_id"))
+            others.append(firsts.withColumn("since", F.lit(since)))
         if self._name in warehouse:
             stored = warehouse.read(self._name).withColumnRenamed("is_active", "was_active")
             if "since" not in stored.columns:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rungwise.operators.keyed import with_one_shuffle
 from rungwise.operators.skew import lookup
 from rungwise.plans.readings import SERIES_KEYS, complete_rows
 from rungwise.plans.roster import Roster
@@ -19,13 +20,16 @@ _LAST_ID, _LAST_POLL = "closed_up_to_id", "closed_up_to_poll"
 
 def final_standings(stats: DataFrame, ended: DataFrame) -> DataFrame:
     """Each player's last standing up to the ``end_time`` of the ``ended`` divisions."""
-    in_week = lookup(complete_rows(stats), ended, ["division"]).where("ts <= end_time")
-    players = checkpoint(
-        in_week.groupBy(*SERIES_KEYS, "was_active").agg(
+
+    def per_player(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*SERIES_KEYS, "was_active").agg(
             F.max(F.struct("ts", "id", "trophy", "ranking")).alias("last"),
             F.min("ranking").alias("best_ranking"),
         )
-    )
+
+    in_week = lookup(complete_rows(stats), ended, ["division"]).where("ts <= end_time")
+    # The greatest struct is found by a sort, which before a shuffle would hold a whole input split.
+    players = checkpoint(with_one_shuffle(in_week, stats.select(*SERIES_KEYS), per_player))
     last_polls = players.groupBy("division").agg(F.max("last.ts").alias("last_poll"))
     return lookup(players, last_polls, ["division"], spread_by=["username"]).select(
         *SERIES_KEYS,

@@ -16,6 +16,7 @@ from rungwise.plans.upkeep.close_out import close_divisions
 from rungwise.plans.upkeep.condense import compact_standings
 from rungwise.plans.upkeep.repair import fill_gaps
 from rungwise.sources.warehouse import PART, Warehouse
+from tests.costs import most_rows_per_task, stages_of
 from tests.rows import (
     WEEK_START,
     archive,
@@ -29,7 +30,7 @@ from tests.rows import (
     standing,
     standings_html,
 )
-from tests.support import assert_same_rows, frame, land, store, values
+from tests.support import assert_same_rows, frame, land, session_settings, store, values
 
 
 def test_import_keeps_standings_if_games_fail_and_resumes_without_repeats(
@@ -222,3 +223,14 @@ def test_every_stored_row_either_passes_or_fails(spark, warehouse):
     assert values(violations, "column_name", "bad_value") == [("rules", "go"), ("url", None)]
     assert values(warehouse.read("games_passing"), "id") == [("good",)]
     assert values(warehouse.read("games_failing"), "id") == [("bad",)]
+
+
+def test_final_standings_are_sorted_in_tasks_of_bounded_size(spark, warehouse):
+    rows = [standing(at(5 * poll), poll, f"p{n}") for poll in range(30) for n in range(100)]
+    stats = frame(spark, "division_stats", rows).coalesce(1)
+    store(warehouse, warehouse.replacing, divisions=[division(end_time=at(5 * 28))])
+    with session_settings(spark, {"spark.rungwise.rowsPerTask": "500"}):
+        final, stages = stages_of(spark, lambda: close_divisions(warehouse, stats))
+    assert values(final, "trophy") == [(28,)] * 100
+    assert max(stage.rows_fetched for stage in stages) == 29 * 100
+    assert most_rows_per_task(stages) <= 500
