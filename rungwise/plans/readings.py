@@ -59,8 +59,11 @@ def with_minute(rows: DataFrame) -> DataFrame:
 
 
 def last_stored_per_minute(rows: DataFrame) -> DataFrame:
-    """Of a series' rows with the same ``minute``, the one stored last."""
-    return first_per_key(rows, ["minute", *SERIES_KEYS], F.desc("id"))
+    """Of a series' rows with the same ``minute``, the one stored last.
+
+    The rows come out series by series, an order in which files and shuffles compress well.
+    """
+    return first_per_key(rows, [*SERIES_KEYS, "minute"], F.desc("id"))
 
 
 def without_copies(rows: DataFrame, source: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from rungwise.plans.readings import (
     without_copies,
 )
 from rungwise.plans.upkeep.gaps import GAP_KEYS, anchor_rows, find_gaps, slot_time
-from rungwise.sources.scratch import checkpoint
+from rungwise.sources.scratch import checkpoint, scratch_table
 from rungwise.sources.tables import read_table, read_tables, working_copy
 from rungwise.sources.warehouse import Warehouse
 
@@ -41,7 +41,7 @@ def interpolate_gaps(stats: DataFrame, divisions: DataFrame) -> DataFrame:
     Trophies are interpolated in whole numbers, always downward. Players may have passed each other
     in the gap, so every slot is ranked afresh, with unknown scores first and ties by name.
     """
-    anchors = checkpoint(anchor_rows(stats, find_gaps(stats, divisions)))
+    anchors = scratch_table(anchor_rows(stats, find_gaps(stats, divisions)))
     hot = hot_keys(anchors.select(*GAP_KEYS))
     earlier = anchors.where("minute = before")
     later = anchors.where("minute > before").select(
@@ -119,8 +119,8 @@ def gap_fill_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_repaired_overview(stats: DataFrame, divisions: DataFrame) -> DataFrame:
     """The overview of standings with one row per minute and no gaps; see ``is_filled``."""
     complete = in_active_divisions(complete_rows(stats), divisions)
-    clean = checkpoint(without_copies(complete, source=stats))
-    filled = checkpoint(interpolate_gaps(clean, divisions))
+    clean = scratch_table(without_copies(complete, source=stats))
+    filled = scratch_table(interpolate_gaps(clean, divisions))
     repaired = clean.unionByName(filled, allowMissingColumns=True)
     repaired = repaired.withColumn("is_filled", F.col("id").isNull())
     return build_overview(repaired, divisions, carry=["is_filled"])
