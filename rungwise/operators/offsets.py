@@ -16,6 +16,7 @@ from rungwise.functions.columns import all_present
 from rungwise.operators.series import Series
 from rungwise.operators.series_arrays import OffsetMatches
 from rungwise.operators.skew import (
+    KeySizes,
     balanced_join,
     hot_group_rows,
     hot_keys,
@@ -38,6 +39,7 @@ def match_in_tasks(
     offsets: Mapping[str, int],
     finish: Callable[[pa.Table, np.ndarray], pa.Table],
     added: Mapping[str, str],
+    sizes: KeySizes | None = None,
 ) -> tuple[DataFrame, DataFrame | None]:
     """Give each row the ``value`` of the rows of its series exactly so much earlier.
 
@@ -45,6 +47,7 @@ def match_in_tasks(
     keys or times match nothing. But it takes a single shuffle. ``keyed`` holds the key columns of
     these rows or of their source. Each series goes to one task. There, ``finish`` gets what
     :meth:`OffsetMatches.within` yields; it may drop rows, and adds columns of the ``added`` types.
+    A caller that knows the ``sizes`` of the series saves the passes over ``keyed``.
 
     Returns the finished rows, stored, and the rows left for :func:`match_hot_series`, if any: those
     of series that are too long for a task, or that would multiply to be.
@@ -70,8 +73,9 @@ def match_in_tasks(
             for matched, starts in matches.within(limit, value, at_once):
                 yield from marked(finish(matched, starts), False)
 
-    ordinary, long = split_hot(rows, hot_keys(keyed))
-    stored = scratch_table(spread(ordinary, keys, keyed).mapInArrow(match, schema))
+    sizes = sizes or KeySizes.of(keyed)
+    ordinary, long = split_hot(rows, sizes.hot)
+    stored = scratch_table(spread(ordinary, keys, sizes.rows).mapInArrow(match, schema))
     hot = stored.where("_hot").select(*rows.columns)
     if long is not None:
         hot = checkpoint(hot.unionByName(long))

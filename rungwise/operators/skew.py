@@ -14,10 +14,11 @@ They choose between plans and never change a result.
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -42,6 +43,19 @@ _BYTES_PER_FIELD = 16
 _ROWS_WORTH_A_TASK = 10_000
 
 
+@dataclass(frozen=True)
+class KeySizes:
+    """What a shuffle by key has to know: the ``rows`` to size its tasks by, and the hot keys."""
+
+    rows: int
+    hot: DataFrame | None
+
+    @classmethod
+    def of(cls, keyed: DataFrame) -> "KeySizes":
+        """Measure rows that consist of key columns only, in two passes."""
+        return cls(keyed.count(), hot_keys(keyed))
+
+
 def hot_group_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task is asked to handle."""
     return int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
@@ -57,14 +71,14 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
-def spread(rows: DataFrame, keys: Sequence[str], sized_by: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | int) -> DataFrame:
     """Shuffle rows by key to as many tasks as keep each task's share the same at any size.
 
     Spark sizes tasks by compressed bytes, which says little about the memory that narrow rows
-    take. ``sized_by`` is counted instead; it should be cheap and have at least as many rows.
+    take. ``sized_by`` is a number of rows instead, or a cheap table with at least as many rows.
     Few rows get few tasks, unless the session has turned the coalescing of small shuffles off.
     """
-    spark, size = rows.sparkSession, sized_by.count()
+    spark, size = rows.sparkSession, sized_by if isinstance(sized_by, int) else sized_by.count()
     fewest = min(spark.sparkContext.defaultParallelism, size // _ROWS_WORTH_A_TASK + 1)
     if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled").lower() == "false":
         fewest = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -88,16 +102,32 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def hot_keys(keyed: DataFrame, limit: int | None = None) -> DataFrame | None:
+def sample_weight(spark: SparkSession, *drawn_by: str) -> Column:
+    """How many rows a row stands for in a sample that shows hot keys; 0 if it is not drawn.
+
+    The draw is a hash of columns that tell rows apart, so a task that is run again repeats it.
+    """
+    step = max(1, hot_group_rows(spark) // _SIGHTINGS_AT_LIMIT)
+    return F.when(F.pmod(F.xxhash64(*drawn_by), F.lit(step)) == 0, step).otherwise(0)
+
+
+def hot_keys(
+    keyed: DataFrame, limit: int | None = None, weight: str | None = None
+) -> DataFrame | None:
     """The hot keys among rows that consist of key columns only, or None if there is none.
 
     Sizes are estimated from a sample, so that the probe shuffles next to nothing. A group near the
-    limit may fall on either side, which changes only the way it takes.
+    limit may fall on either side, which changes only the way it takes. Rows that are a sample
+    already have their :func:`sample_weight` in a further column, ``weight``.
     """
     limit = limit or hot_group_rows(keyed.sparkSession)
-    fraction = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
-    groups = keyed.sample(fraction, seed=1).groupBy(*keyed.columns)
-    return heavy_keys(groups.agg((F.count("*") / fraction).alias("_rows")), "_rows", limit)
+    keys = [column for column in keyed.columns if column != weight]
+    if weight is None:
+        fraction = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
+        sample, size = keyed.sample(fraction, seed=1), F.count("*") / fraction
+    else:
+        sample, size = keyed.where(F.col(weight) > 0), F.sum(weight)
+    return heavy_keys(sample.groupBy(*keys).agg(size.alias("_rows")), "_rows", limit)
 
 
 def heavy_keys(sized: DataFrame, size: str, limit: int) -> DataFrame | None:

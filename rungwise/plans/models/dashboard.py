@@ -28,34 +28,48 @@ def run_cycle(
     Every step commits on its own and skips what is done. So a failed export keeps the import, and
     calling again completes the cycle. Its report is added to ``cycle_reports`` and returned.
     """
+    reported = _reported_version(warehouse)
     import_feeds(warehouse, runs, pages, archives)
     overview = refresh_overview(warehouse)
     refresh_streaks(warehouse)
     export_overview(overview, target)
 
     cycle, version = warehouse.notes.get("cycles", 0) + 1, warehouse.version
-    export = read_published_csv(warehouse.spark, target, "division", "ts", "downtime_1d")
-    report = _cycle_report(warehouse, cycle, export)
+    report = _cycle_report(warehouse, cycle, reported, target)
     notes = {"cycles": cycle, CYCLE_REPORTS: version}
     warehouse.commit(warehouse.appending(CYCLE_REPORTS, report), notes=notes)
     return warehouse.read_new(CYCLE_REPORTS, version)
 
 
-def _cycle_report(warehouse: Warehouse, cycle: int, export: DataFrame) -> DataFrame:
+def _reported_version(warehouse: Warehouse) -> int:
+    """A version up to which no imported standings wait for their report."""
+    if "page_id" not in warehouse.read("division_stats", parts=()).columns:
+        return warehouse.version
+    return warehouse.notes.get(CYCLE_REPORTS, 0)
+
+
+def _export_summary(spark: SparkSession, target: str) -> DataFrame:
+    """Per division, what a reader finds in the current export."""
+    # Finding the greatest text takes a sort, so each poll's lines are first merged by hashing.
+    rest = F.sum("downtime_1d").alias("downtime_1d")
+    polls = read_published_csv(spark, target, "division", "ts", totals=[rest])
+    return polls.groupBy("division").agg(
+        F.sum("lines").alias("exported_rows"),
+        F.min("line_no").alias("first_line"),
+        F.max("ts").alias("latest_ts"),
+        F.sum("downtime_1d").alias("downtime_sum"),
+    )
+
+
+def _cycle_report(warehouse: Warehouse, cycle: int, reported: int, target: str) -> DataFrame:
     """Per division: the ids of the standings imported since the last report, and what is shown."""
-    written = warehouse.read_new("division_stats", warehouse.notes.get(CYCLE_REPORTS, 0))
-    imported = written.where(all_present("page_id"))
+    imported = warehouse.read_new("division_stats", reported).where(all_present("page_id"))
     extreme_ids = F.min("id").alias("first_id"), F.max("id").alias("last_id")
     summaries = [
         imported.groupBy("division").agg(*extreme_ids),
         warehouse.read("games").groupBy("division").agg(F.count("*").alias("games")),
         warehouse.read("win_streaks").groupBy("division").agg(F.count("*").alias("streaks")),
-        export.groupBy("division").agg(
-            F.count("*").alias("exported_rows"),
-            F.min("line_no").alias("first_line"),
-            F.max("ts").alias("latest_ts"),
-            F.sum("downtime_1d").alias("downtime_sum"),
-        ),
+        _export_summary(warehouse.spark, target),
     ]
     report = warehouse.read("divisions").select(F.col("id").alias("division"), "is_active")
     for summary in summaries:

@@ -17,6 +17,7 @@ from rungwise.plans.models.views import publish
 from rungwise.plans.readings import (
     POLL_MINUTES,
     SERIES_KEYS,
+    Outline,
     active_divisions,
     in_active_divisions,
     with_minute,
@@ -67,15 +68,19 @@ def build_overview(
     top_ranks: int = TOP_RANKS,
     watched: Sequence[str] = (WATCHED_PLAYER,),
     carry: Sequence[str] = (),
+    outline: Outline | None = None,
 ) -> DataFrame:
     """Trophy gains and rolling rest time in active divisions, for the top and the watched players.
 
     Gains compare with the poll exactly an hour, a day and two days earlier, and are null without
     one. A player stored twice in such a minute multiplies the row. Rows outside the top still count
     in the sums of rest, so the filter comes last. ``carry`` names further columns to keep. The
-    result is stored, so it is cheap to read more than once.
+    result is stored, so it is cheap to read more than once. A caller that has the ``outline`` of
+    the standings saves a pass over them.
     """
-    last_polls = stats.groupBy("division").agg(epoch_minute(F.max("ts")).alias("last_minute"))
+    outline = outline or Outline.of(stats)
+    last_minute = epoch_minute(F.max("ts")).alias("last_minute")
+    last_polls = outline.groups.groupBy("division").agg(last_minute)
     last_polls = checkpoint(last_polls.join(active_divisions(divisions), "division", "semi"))
     rows = with_minute(lookup(stats, last_polls, ["division"])).select(
         "id",
@@ -100,7 +105,9 @@ def build_overview(
 
     added = {"downtime": "int", **dict.fromkeys(REST_SUM_ROWS, "long")}
     keyed = stats.select(*SERIES_KEYS)
-    shown, hot = match_in_tasks(rows, keyed, "minute", "trophy", LOOKBACKS, finish, added)
+    shown, hot = match_in_tasks(
+        rows, keyed, "minute", "trophy", LOOKBACKS, finish, added, outline.sizes
+    )
     if hot is not None:
         hot = (
             match_hot_series(hot, SERIES_KEYS, "minute", "trophy", LOOKBACKS)

@@ -4,6 +4,7 @@ A series is the rows of one player in one division. A reading is a row that says
 were how high, and when.
 """
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -13,7 +14,8 @@ from rungwise.functions.clock import epoch_minute
 from rungwise.functions.columns import all_present, difference
 from rungwise.operators.keyed import first_per_key, with_one_shuffle
 from rungwise.operators.series import Series
-from rungwise.operators.skew import lookup
+from rungwise.operators.skew import KeySizes, hot_keys, lookup, sample_weight
+from rungwise.sources.scratch import checkpoint
 
 SERIES_KEYS = ["division", "username"]
 POLL_MINUTES = 5
@@ -22,6 +24,35 @@ POLL_MINUTES = 5
 LONGEST_STEP = timedelta(minutes=10)
 
 
+@dataclass(frozen=True)
+class Outline:
+    """What has to be known of standings before they are shuffled by series.
+
+    ``groups`` is stored, and has a few rows per division. Each stands for ``row_count`` standings,
+    and has their first ``id`` and last ``ts``. ``sizes`` are those of the series.
+    """
+
+    groups: DataFrame
+    sizes: KeySizes
+
+    @classmethod
+    def of(cls, stats: DataFrame) -> "Outline":
+        """Outline standings in one pass. Only a sample of the rows is told apart by player."""
+        weighted = stats.withColumn("weight", sample_weight(stats.sparkSession, "id", "ts"))
+        player = F.when(F.col("weight") > 0, F.col("username")).alias("username")
+        groups = checkpoint(
+            weighted.groupBy("division", player).agg(
+                F.min("id").alias("id"),
+                F.max("ts").alias("ts"),
+                F.count("*").alias("row_count"),
+                F.sum("weight").alias("weight"),
+            )
+        )
+        (rows,) = groups.agg(F.sum("row_count")).first()
+        hot = hot_keys(groups.select(*SERIES_KEYS, "weight"), weight="weight")
+        return cls(groups, KeySizes(rows or 0, hot))
+
+
 def readings(stats: DataFrame) -> DataFrame:
     """The rows with a division, username, time and trophy count."""
     return stats.where(all_present("division", "username", "ts", "trophy"))

@@ -1,10 +1,11 @@
 """CSV in and out: lines that landed in a table, and ordered exports."""
 
 import re
+from collections.abc import Sequence
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -61,20 +62,30 @@ def publish_csv(ordered: DataFrame, target: str) -> str:
     return f"{folder.root}/{_CURRENT}"
 
 
-def read_published_csv(spark: SparkSession, target: str, *columns: str) -> DataFrame:
-    """The current export under ``target``, or some of its columns, with ``line_no`` from 1."""
+def read_published_csv(
+    spark: SparkSession, target: str, *columns: str, totals: Sequence[Column] = ()
+) -> DataFrame:
+    """The current export under ``target``, or some of its columns, with ``line_no`` from 1.
+
+    With ``totals``, the lines of one file that agree in ``columns`` are merged as they are read.
+    Their row has the first ``line_no``, the number of ``lines`` and these aggregates.
+    """
     folder = Folder(spark, target)
     schema = StructType.fromJson(folder.read_json(f"{_CURRENT}/{_SCHEMA_FILE}"))
     # With a null marker that no text equals, an empty field reads as null and "" as empty text.
     reader = spark.read.options(**_FILE_OPTIONS, multiLine="true", nullValue=uuid4().hex)
     rows = reader.csv(f"{folder.root}/{_CURRENT}", schema)
     columns = columns or schema.names
-    rows = scratch_table(
-        rows.select(*columns, "_metadata.file_name", F.monotonically_increasing_id().alias("_row"))
-    )
+    rows = rows.select("*", "_metadata.file_name", F.monotonically_increasing_id().alias("_row"))
+    if totals:
+        extent = F.min("_row").alias("_row"), F.count("*").alias("lines")
+        rows, length = rows.groupBy(*columns, "file_name").agg(*extent, *totals), F.sum("lines")
+    else:
+        rows, length = rows.select(*columns, "file_name", "_row"), F.count("*")
+    rows = scratch_table(rows)
 
     # A file is read by one task, so its rows have consecutive numbers that only need shifting.
-    files = rows.groupBy("file_name").agg(F.min("_row"), F.count("*")).collect()
+    files = rows.groupBy("file_name").agg(F.min("_row"), length).collect()
     shifts, lines = {}, 0
     for name, first_row, count in sorted(files, key=lambda file: _place_of_file(file[0])):
         shifts[name] = lines + 1 - first_row
@@ -83,7 +94,8 @@ def read_published_csv(spark: SparkSession, target: str, *columns: str) -> DataF
         {"file_name": pa.array([*shifts], "string"), "_shift": pa.array(shifts.values(), "int64")}
     )
     numbered = rows.join(spark.createDataFrame(shift_table), "file_name")
-    return numbered.select((F.col("_row") + F.col("_shift")).alias("line_no"), *columns)
+    line_no = (F.col("_row") + F.col("_shift")).alias("line_no")
+    return numbered.select(line_no, *rows.drop("file_name", "_row").columns)
 
 
 def _place_of_file(name: str) -> list[int]:

@@ -3,7 +3,7 @@
 from collections import namedtuple
 from uuid import uuid4
 
-Stage = namedtuple("Stage", "tasks rows_fetched rows_shuffled")
+Stage = namedtuple("Stage", "tasks rows_fetched rows_shuffled rows_read")
 
 
 def stages_of(spark, work):
@@ -21,7 +21,7 @@ def stages_of(spark, work):
     known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
     attempts = map(store.lastStageAttempt, known)
     return result, [
-        Stage(a.numTasks(), a.shuffleReadRecords(), a.shuffleWriteRecords())
+        Stage(a.numTasks(), a.shuffleReadRecords(), a.shuffleWriteRecords(), a.inputRecords())
         for a in attempts
         if a.numCompleteTasks()
     ]
@@ -30,3 +30,8 @@ def stages_of(spark, work):
 def most_rows_per_task(stages):
     """The greatest mean number of shuffled rows that the tasks of a stage had to take in."""
     return max(stage.rows_fetched / stage.tasks for stage in stages)
+
+
+def rows_read(stages):
+    """The rows that the stages read from files."""
+    return sum(stage.rows_read for stage in stages)

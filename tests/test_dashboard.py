@@ -8,7 +8,9 @@ from rungwise.cli import main
 from rungwise.plans.models import dashboard
 from rungwise.plans.models.views import open_warehouse
 from rungwise.plans.upkeep.players import apply_edits, change_players
+from rungwise.sources.csv_files import publish_csv
 from rungwise.sources.warehouse import Warehouse
+from tests.costs import rows_read, stages_of
 from tests.rows import at, division, game, league_response, page, run, standing, standings_html
 from tests.support import frame, land, store, values
 
@@ -42,6 +44,36 @@ def test_failed_export_keeps_the_import_and_a_retry_completes_the_cycle(
     ]
 
 
+def test_report_reads_the_export_once_and_no_standings_from_before_the_first_import(
+    spark, warehouse, tmp_path
+):
+    stats = [standing(at(0), 1) for _ in range(2000)]
+    divisions = [division(), division("blank"), division("unseen")]
+    store(warehouse, warehouse.replacing, divisions=divisions, division_stats=stats, games=[])
+    reported = dashboard._reported_version(warehouse)
+    imported = frame(spark, "id long, division string, page_id long", [(10**9, "d", 1)])
+    warehouse.commit(
+        warehouse.appending("division_stats", imported),
+        warehouse.replacing("win_streaks", frame(spark, "division string", [])),
+    )
+    lines = [(None, "x", 1), ("blank", None, None), *(("d", f"t{n % 3}", 5) for n in range(2000))]
+    export = frame(spark, "division string, ts string, downtime_1d long", lines)
+    order = "division", "ts"
+    publish_csv(export.repartitionByRange(3, *order).sortWithinPartitions(*order), tmp_path)
+
+    def report():
+        columns = "division", "first_id", "exported_rows", "first_line", "latest_ts", "downtime_sum"
+        return values(dashboard._cycle_report(warehouse, 1, reported, tmp_path), *columns)
+
+    found, stages = stages_of(spark, report)
+    assert found == [
+        ("blank", None, 1, 2, None, None),
+        ("d", 10**9, 2000, 3, "t2", 10_000),
+        ("unseen", None, 0, None, None, None),
+    ]
+    assert rows_read(stages) < 1.1 * len(lines)
+
+
 def test_another_session_sees_a_rebuild_on_opening_again(spark, landing, warehouse):
     def cards():
         columns = "username", "trophy", "games", "wins", "longest_streak"

@@ -7,12 +7,13 @@ from rungwise import jobs
 from rungwise.plans.models.build import BUILD_INPUTS, build_target
 from rungwise.plans.models.games import count_streaks, from_user_side, with_duration
 from rungwise.plans.models.standings import build_overview
+from rungwise.plans.readings import Outline
 from rungwise.plans.upkeep.repair import interpolate_gaps
-from rungwise.sources.tables import read_table
+from rungwise.sources.tables import read_table, read_tables
 from rungwise.sources.warehouse import Warehouse
-from tests.costs import stages_of
+from tests.costs import rows_read, stages_of
 from tests.rows import at, division, game, standing
-from tests.support import frame, land, values
+from tests.support import assert_as_defined, frame, land, session_settings, values
 
 
 @pytest.fixture
@@ -123,3 +124,29 @@ def test_overview_shuffles_each_reading_once(spark, divisions):
     shown, stages = stages_of(spark, lambda: build_overview(stats, divisions).collect())
     assert len(shown) == len(rows)
     assert sum(stage.rows_shuffled for stage in stages) < 1.2 * len(rows)
+
+
+def test_overview_reads_the_standings_twice(spark, landing):
+    rows = [standing(at(5 * poll), poll, f"p{n}") for poll in range(100) for n in range(10)]
+    land(landing, divisions=[division()], division_stats=rows)
+    tables = read_tables(spark, landing, "division_stats", "divisions")
+    _, stages = stages_of(spark, lambda: build_overview(*tables))
+    assert rows_read(stages) < 2.5 * len(rows)
+
+
+def test_outline_tells_hot_series_from_a_crowded_division(spark):
+    names = [*["ann", None] * 3000, *(f"p{n % 50}" for n in range(5000))]
+    stats = frame(spark, "division_stats", [standing(at(0), 1, name) for name in names])
+    with session_settings(spark, {"spark.rungwise.hotGroupRows": "2000"}):
+        sizes = Outline.of(stats).sizes
+    assert sizes.rows == len(names)
+    assert {row.username for row in sizes.hot.collect()} == {"ann", None}
+
+
+def test_overview_keeps_rows_with_nulls_in_a_division_that_is_listed_twice(spark, landing):
+    rows = [standing(at(0), 1), standing(None, 2), standing(at(5), None, None)]
+    rows += [standing(None, 3, division="untimed"), standing(at(9), 4, division=None)]
+    land(landing, divisions=[division(), division("untimed")], division_stats=rows)
+    stats, divisions = read_tables(spark, landing, "division_stats", "divisions")
+    overview = build_overview(stats, divisions.union(divisions))
+    assert_as_defined(overview, "standings_overview", landing)
