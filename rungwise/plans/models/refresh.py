@@ -19,6 +19,7 @@ from rungwise.plans.ingest.games import load_games
 from rungwise.plans.ingest.standings import standings_writes
 from rungwise.plans.models.games import PLAYER_KEYS, count_streaks
 from rungwise.plans.models.standings import build_overview
+from rungwise.plans.readings import Outline
 from rungwise.plans.roster import Roster
 from rungwise.sources.scratch import checkpoint, scratch_table
 from rungwise.sources.tables import read_table, working_copy
@@ -27,10 +28,15 @@ from rungwise.sources.warehouse import PART, Warehouse
 
 def refresh_overview(warehouse: Warehouse) -> DataFrame:
     """Bring the written overview up to date, division by division, and return it."""
-    _refresh(warehouse, "standings_overview", "division_stats", ["division"], build_overview)
+    _refresh(warehouse, "standings_overview", "division_stats", ["division"], _stored_overview)
     return warehouse.read("standings_overview")
 
 
+def _stored_overview(stats: DataFrame, divisions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    outline = Outline.of(stats)
+    return build_overview(stats, divisions, outline=outline), outline.groups
+
+
 def overview_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview of the stored tables, refreshed with the landed responses and pages."""
     warehouse = working_copy(spark, data_dir, "divisions", "division_stats")
@@ -55,8 +61,8 @@ def refresh_streaks(warehouse: Warehouse) -> DataFrame:
     return streak_changes(before, after)
 
 
-def _stored_streaks(games: DataFrame, divisions: DataFrame) -> DataFrame:
-    return checkpoint(count_streaks(games, divisions))
+def _stored_streaks(games: DataFrame, divisions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return checkpoint(count_streaks(games, divisions)), games
 
 
 def streak_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -83,36 +89,36 @@ def _refresh(
     model: str,
     source: str,
     keys: Sequence[str],
-    build: Callable[[DataFrame, DataFrame], DataFrame],
+    build: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]],
 ) -> DataFrame | None:
     """Update a model of a source table and the divisions; return the keys redone, None for all.
 
     A key is redone if it has new source rows, or if its division was switched on or off. Everything
     is, if the source has been rewritten rather than appended to. Each key comes with its ``PART``.
-    ``build`` must return stored rows, as they are read more than once.
+    ``build`` returns the model's rows, stored, and for the roster either its input or a summary of
+    it that has each division's first id.
     """
     divisions = warehouse.read("divisions")
     basis = warehouse.as_of(warehouse.notes.get(model, 0))
     only_grew = source in basis and set(basis.folders(source)) <= set(warehouse.folders(source))
-    is_incremental = only_grew and warehouse.part_by(model) == PART
-    since = basis.version if is_incremental else 0
-    new = warehouse.read_new(source, since)
-    roster = Roster(warehouse, model, divisions, new, since)
-
-    if is_incremental:
-        switched = roster.switched().select("division")
-        changed = switched.union(new.select("division").distinct())
-        recent = warehouse.read_new(source, roster.version_before(changed))
-        if keys != switched.columns:
-            switched = lookup(recent, switched, ["division"], "semi").select(*keys)
-        touched = checkpoint(switched.union(new.select(*keys)).distinct())
+
+    if only_grew and warehouse.part_by(model) == PART:
+        new = warehouse.read_new(source, basis.version)
+        roster = Roster(warehouse, model, divisions, new, basis.version)
+        touched = roster.changed()
+        recent = warehouse.read_new(source, roster.version_before(touched))
+        if keys != touched.columns:
+            switched = lookup(recent, roster.switched().select("division"), ["division"], "semi")
+            touched = checkpoint(switched.select(*keys).union(new.select(*keys)).distinct())
         history = having_keys(roster.since_start(recent, touched), touched)
         # Selecting by broadcast keys is a mere scan, which costs less to repeat than to store.
-        redone = build(history if fits_broadcast(touched) else scratch_table(history), divisions)
+        history = history if fits_broadcast(touched) else scratch_table(history)
+        redone, _ = build(history, divisions)
         stale = roster.placed(touched, spread_by=keys[-1])
-        change = warehouse.merging(model, roster.placed(redone), stale, PART, is_stored=True)
+        change = warehouse.merging(model, roster.placed(redone), stale, PART, same_parts=True)
     else:
-        whole = roster.placed(build(new, divisions))
-        stale, change = None, warehouse.replacing(model, whole, PART)
+        whole, mentioned = build(warehouse.read(source), divisions)
+        roster = Roster(warehouse, model, divisions, mentioned)
+        stale, change = None, warehouse.replacing(model, roster.placed(whole), PART)
     warehouse.commit(change, roster.recording(), notes={model: warehouse.version})
     return stale

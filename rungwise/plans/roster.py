@@ -37,6 +37,7 @@ class Roster:
             F.col("start_time").cast("date").alias("week"),
             "is_active",
             F.lit(False).alias("was_active"),
+            F.lit(False).alias("is_mentioned"),
             F.lit(None).cast("string").alias("part"),
             F.lit(None).cast("long").alias("first_id"),
             F.lit(None).cast("long").alias("since"),
@@ -46,7 +47,7 @@ class Roster:
             # The grouping below sorts its input, so the many rows are first shrunk by hashing.
             ids = F.col("id") if _has_rising_ids(mentioned) else F.lit(None).cast("long")
             firsts = mentioned.groupBy("division").agg(F.min(ids).alias("first_id"))
-            others.append(firsts.withColumn("since", F.lit(since)))
+            others.append(firsts.withColumns({"since": F.lit(since), "is_mentioned": F.lit(True)}))
         if self._name in warehouse:
             stored = warehouse.read(self._name).withColumnRenamed("is_active", "was_active")
             if "since" not in stored.columns:
@@ -61,6 +62,7 @@ class Roster:
                 F.coalesce(F.max("part"), F.concat_ws("_", F.max("week"), bucket)).alias("part"),
                 F.bool_or("is_active").eqNullSafe(True).alias("is_active"),
                 F.bool_or("was_active").eqNullSafe(True).alias("was_active"),
+                F.bool_or("is_mentioned").alias("is_mentioned"),
                 F.min("first_id").alias("first_id"),
                 F.min("since").alias("since"),
             )
@@ -71,6 +73,10 @@ class Roster:
         switched = self._rows.where("is_active <> was_active")
         return switched.select("division", F.col("part").alias(PART))
 
+    def changed(self) -> DataFrame:
+        """The divisions that were switched, or that the ``mentioned`` rows name."""
+        return self._rows.where("is_mentioned OR is_active <> was_active").select("division")
+
     def placed(self, rows: DataFrame, spread_by: str = "username") -> DataFrame:
         """The rows of known divisions, each with the ``PART`` that it belongs in."""
         parts = self._rows.select("division", F.col("part").alias(PART))
@@ -90,7 +96,7 @@ class Roster:
 
     def recording(self) -> Write:
         """Plan to store the roster. It belongs in every commit that writes placed rows."""
-        return self._warehouse.replacing(self._name, self._rows.drop("was_active"))
+        return self._warehouse.replacing(self._name, self._rows.drop("was_active", "is_mentioned"))
 
 
 def _has_rising_ids(rows: DataFrame) -> bool:

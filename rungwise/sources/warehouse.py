@@ -9,6 +9,7 @@ is what makes reruns and restarts safe. Nothing is ever deleted; see ``retired_f
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import groupby
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -116,17 +117,18 @@ class Warehouse:
         return self.appending(table, self.unseen(table, rows, keys))
 
     def merging(
-        self, table: str, rows: DataFrame, stale: DataFrame, part_by: str, is_stored: bool = False
+        self, table: str, rows: DataFrame, stale: DataFrame, part_by: str, same_parts: bool = False
     ) -> Write:
         """Plan to drop the stored rows that agree with a row of ``stale``, and to add ``rows``.
 
         ``stale`` should be cheap to compute, and must have the columns that ``part_by`` uses. A
-        table that exists keeps the ``part_by`` that it was made with. The rows are read twice, so
-        they are written down first, unless ``is_stored`` says that they are already.
+        table that exists keeps the ``part_by`` that it was made with. The rows are written down and
+        searched for their parts, unless ``same_parts`` says that ``stale`` has all of those.
         """
         if table not in self:
             return self.replacing(table, rows, part_by)
-        return self._merge(table, rows if is_stored else checkpoint(rows), stale, part_by)
+        rows = rows if same_parts else checkpoint(rows)
+        return self._merge(table, rows, stale, part_by, same_parts)
 
     def upserting(self, table: str, rows: DataFrame, keys: Sequence[str], part_by: str) -> Write:
         """Plan to add rows in place of the stored ones with the same keys."""
@@ -146,17 +148,14 @@ class Warehouse:
         self._manifests.publish(self.version + 1, {"tables": tables, "notes": notes})
         self.version, self._tables, self.notes = self.version + 1, tables, notes
 
-    def _merge(self, table: str, rows: DataFrame, stale: DataFrame, part_by: str) -> Write:
-        touched = self._parts_of(table, stale.unionByName(rows.select(*stale.columns)))
+    def _merge(
+        self, table: str, rows: DataFrame, stale: DataFrame, part_by: str, same_parts: bool = False
+    ) -> Write:
+        affected = stale if same_parts else stale.unionByName(rows.select(*stale.columns))
+        touched = self._parts_of(table, affected)
         rewritten = set(self._folders_of_parts(table, touched))
-        stored = self.read(table, touched)
-        if part_by == PART:
-            if self.part_by(table) != PART:
-                raise ValueError(f"{table} was not written with the parts of its rows")
-            # One scan per part costs far less than reading the part off the path of every row.
-            scans = [self.read(table, [part]).withColumn(PART, F.lit(part)) for part in touched]
-            stored = reduce(DataFrame.union, scans, stored.limit(0).withColumn(PART, F.lit("")))
-        survivors = having_keys(stored, stale, "anti")
+        read = self._read_with_parts if part_by == PART else self.read
+        survivors = having_keys(read(table, touched), stale, "anti")
         return Write(
             table,
             survivors.unionByName(rows),
@@ -164,6 +163,16 @@ class Warehouse:
             self.part_by(table) or part_by,
         )
 
+    def _read_with_parts(self, table: str, parts: Collection[str] | None) -> DataFrame:
+        """The rows of some parts, each with its ``PART``. Parts written together share a scan."""
+        if self.part_by(table) != PART:
+            raise ValueError(f"{table} was not written with the parts of its rows")
+        reader = self.spark.read.schema(self._schema(table).add(PART, "string"))
+        paths = [f"{self.root}/{folder}" for folder in self._folders_of_parts(table, parts)]
+        writes = groupby(paths, lambda path: path.rpartition("/")[0])
+        scans = [reader.option("basePath", base).parquet(*own) for base, own in writes]
+        return reduce(DataFrame.union, scans) if scans else reader.parquet()
+
     def _parts_of(self, table: str, rows: DataFrame) -> set[str] | None:
         """The parts of a table that the rows fall into; None if it is not stored in parts."""
         part_by = self.part_by(table)

@@ -15,8 +15,9 @@ from rungwise.plans.upkeep.backfill import backfill_games
 from rungwise.plans.upkeep.close_out import close_divisions
 from rungwise.plans.upkeep.condense import compact_standings
 from rungwise.plans.upkeep.repair import fill_gaps
+from rungwise.sources.scratch import checkpoint
 from rungwise.sources.warehouse import PART, Warehouse
-from tests.costs import most_rows_per_task, stages_of
+from tests.costs import most_rows_per_task, rows_read, stages_of
 from tests.rows import (
     WEEK_START,
     archive,
@@ -131,6 +132,44 @@ def test_refresh_leaves_the_files_of_other_weeks_in_place(warehouse):
     assert len(before) == 4 and len(before & set(warehouse.folders("standings_overview"))) == 3
 
 
+def test_refresh_does_not_scan_again_for_its_divisions_and_parts(spark, warehouse):
+    def passes_to_refresh(name):
+        rows = [standing(at(5 * poll), poll, division=name) for poll in range(2000)]
+        store(warehouse, warehouse.appending, division_stats=rows)
+        _, stages = stages_of(spark, lambda: refresh_overview(warehouse))
+        return round(rows_read(stages) / len(rows))
+
+    store(warehouse, warehouse.replacing, divisions=[division("old"), division("new")])
+    # Rows are outlined, shuffled and put in their parts. Later loads are first read for divisions.
+    assert [passes_to_refresh(name) for name in ("old", "new")] == [3, 4]
+
+
+def test_empty_overview_is_refreshed_with_nulls_and_repeated_ids(warehouse):
+    divisions = [division(), division("undated", start_time=None)]
+    store(warehouse, warehouse.replacing, divisions=divisions, division_stats=[])
+    assert refresh_overview(warehouse).isEmpty()
+    rows = [standing(at(0), 1, division=name) for name in ("d", "undated", "unlisted", None)]
+    store(warehouse, warehouse.appending, division_stats=[*rows, *rows, standing(None, None, None)])
+    assert values(refresh_overview(warehouse), "division", "username", "is_most_recent") == [
+        ("d", None, 0), *[("d", "ann", 1)] * 2, *[("undated", "ann", 1)] * 2
+    ]
+
+
+def test_merge_takes_no_more_stages_for_more_parts(spark, warehouse):
+    def stages_to_merge(table, parts):
+        def rows(*keys):
+            placed = [(key, f"{part:02d}") for key in keys for part in range(parts)]
+            return checkpoint(frame(spark, f"key int, {PART} string", placed))
+
+        warehouse.commit(warehouse.replacing(table, rows(1, 2, None), PART))
+        change = warehouse.merging(table, rows(3), rows(2, None), PART)
+        _, stages = stages_of(spark, lambda: warehouse.commit(change))
+        assert values(warehouse.read(table, ["01"]), "key") == [(1,), (3,)]
+        return len(stages)
+
+    assert stages_to_merge("many", 8) == stages_to_merge("few", 2)
+
+
 def test_late_loss_splits_a_written_streak_once(warehouse):
     games = [game(at(minute)) for minute in range(5)] + [game(white="bob", division="ending")] * 2
     store(warehouse, warehouse.replacing, divisions=[division(), division("ending")], games=games)
