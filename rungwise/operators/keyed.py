Build overview_after_repair without a cleaned copy of the standings

Symptom: overview_after_repair read six rows for each stored standing and shuffled the standings twice by the same keys.
Evidence: Three scans and a 244 MB shuffle made a cleaned table of 86 MB. It was then read for gaps, for their ends, for its outline and for a second shuffle of 118 MB.
Fix: Drop double polls inside the overview's own shuffle instead of storing a cleaned table. One summary per polled minute gives gaps, sizes and last polls; only the rows at the ends of gaps are cleaned apart.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1319 -> 1255 s, shuffle 4.13 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 2.55 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 776 -> 841 MB; at 6 GB of input CPU 7223 -> 6908 s, shuffle 38.48 -> 33.09 GB, spill 0.00 -> 0.00 GB, read 31.03 -> 18.05 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 856 -> 856 MB; with hot keys, at 1 GB of input CPU 1197 -> 1147 s, shuffle 3.58 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 2.74 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 675 -> 740 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rungwise.functions.columns import ColumnOrName
-from rungwise.operators.skew import fits_broadcast, hot_keys, split_hot, spread
+from rungwise.operators.skew import KeySizes, fits_broadcast, split_hot, spread
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) -> DataFrame:
@@ -58,14 +58,19 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
 
 
 def with_one_shuffle(
-    rows: DataFrame, keyed: DataFrame, step: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    keyed: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    sizes: KeySizes | None = None,
 ) -> DataFrame:
     """Apply a step that groups within keys, and that shrinks any hot group itself.
 
     ``keyed`` holds the key columns of these rows or of their source. Ordinary keys are shuffled
     once up front, to tasks of bounded size, which then serves all of the step's groupings and
-    windows. Hot keys are left to the step's own map-side aggregation.
+    windows. Hot keys are left to the step's own map-side aggregation. A caller that knows the
+    ``sizes`` of the keys saves the passes over ``keyed``.
     """
-    ordinary, hot = split_hot(rows, hot_keys(keyed))
-    result = step(spread(ordinary, keyed.columns, keyed))
+    sizes = sizes or KeySizes.of(keyed)
+    ordinary, hot = split_hot(rows, sizes.hot)
+    result = step(spread(ordinary, keyed.columns, sizes.rows))
     return result if hot is None else result.unionByName(step(hot))

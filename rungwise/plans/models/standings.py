@@ -1,6 +1,7 @@
 """The standings models: aligned poll times, and the dashboard's overview of gains and rest."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from rungwise.functions.clock import MINUTES_PER_DAY, dashboard_minute, epoch_mi
 from rungwise.functions.columns import ColumnOrName, as_column, difference
 from rungwise.operators.offsets import match_hot_series, match_in_tasks
 from rungwise.operators.series_arrays import trailing_sum
-from rungwise.operators.skew import lookup
+from rungwise.operators.skew import KeySizes, lookup
 from rungwise.plans.models.views import publish
 from rungwise.plans.readings import (
     POLL_MINUTES,
@@ -21,6 +22,7 @@ from rungwise.plans.readings import (
     active_divisions,
     in_active_divisions,
     with_minute,
+    without_copies,
 )
 from rungwise.sources.scratch import checkpoint, scratch_table
 from rungwise.sources.tables import read_tables
@@ -62,6 +64,18 @@ def downtime(trophy_5min: ColumnOrName, trophy_15min: ColumnOrName) -> Column:
     return F.when(resting, POLL_MINUTES).otherwise(0)
 
 
+def _one_row_per_minute(rows: DataFrame, sizes: KeySizes) -> tuple[DataFrame, KeySizes]:
+    """The rows without copies, and sizes with which the matching can share their shuffle."""
+    # A task holds its rows twice, to sort and to match them, so it gets half as many.
+    sizes = replace(sizes, rows=2 * sizes.rows)
+    rows = without_copies(rows, rows, sizes)
+    if sizes.hot is None:
+        return rows, sizes
+    # Setting hot series apart reads the rows twice, and some may be hot by their copies alone.
+    rows = scratch_table(rows)
+    return rows, KeySizes.of(rows.select(*SERIES_KEYS))
+
+
 def build_overview(
     stats: DataFrame,
     divisions: DataFrame,
@@ -69,6 +83,7 @@ def build_overview(
     watched: Sequence[str] = (WATCHED_PLAYER,),
     carry: Sequence[str] = (),
     outline: Outline | None = None,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Trophy gains and rolling rest time in active divisions, for the top and the watched players.
 
@@ -76,7 +91,8 @@ def build_overview(
     one. A player stored twice in such a minute multiplies the row. Rows outside the top still count
     in the sums of rest, so the filter comes last. ``carry`` names further columns to keep. The
     result is stored, so it is cheap to read more than once. A caller that has the ``outline`` of
-    the standings saves a pass over them.
+    the standings saves a pass over them. With ``drop_copies``, only the last stored row of a
+    player and minute counts.
     """
     outline = outline or Outline.of(stats)
     last_minute = epoch_minute(F.max("ts")).alias("last_minute")
@@ -91,6 +107,7 @@ def build_overview(
         F.when(F.col("minute") == F.col("last_minute"), 1).otherwise(0).alias("is_most_recent"),
         *carry,
     )
+    rows, sizes = _one_row_per_minute(rows, outline.sizes) if drop_copies else (rows, outline.sizes)
     watched = list(watched)
 
     def finish(matched: pa.Table, starts: np.ndarray) -> pa.Table:
@@ -105,9 +122,7 @@ def build_overview(
 
     added = {"downtime": "int", **dict.fromkeys(REST_SUM_ROWS, "long")}
     keyed = stats.select(*SERIES_KEYS)
-    shown, hot = match_in_tasks(
-        rows, keyed, "minute", "trophy", LOOKBACKS, finish, added, outline.sizes
-    )
+    shown, hot = match_in_tasks(rows, keyed, "minute", "trophy", LOOKBACKS, finish, added, sizes)
     if hot is not None:
         hot = (
             match_hot_series(hot, SERIES_KEYS, "minute", "trophy", LOOKBACKS)

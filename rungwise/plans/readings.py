@@ -28,8 +28,7 @@ LONGEST_STEP = timedelta(minutes=10)
 class Outline:
     """What has to be known of standings before they are shuffled by series.
 
-    ``groups`` is stored, and has a few rows per division. Each stands for ``row_count`` standings,
-    and has their first ``id`` and last ``ts``. ``sizes`` are those of the series.
+    ``groups`` are their stored :func:`outline_groups`, and ``sizes`` are those of the series.
     """
 
     groups: DataFrame
@@ -37,22 +36,32 @@ class Outline:
 
     @classmethod
     def of(cls, stats: DataFrame) -> "Outline":
-        """Outline standings in one pass. Only a sample of the rows is told apart by player."""
-        weighted = stats.withColumn("weight", sample_weight(stats.sparkSession, "id", "ts"))
-        player = F.when(F.col("weight") > 0, F.col("username")).alias("username")
-        groups = checkpoint(
-            weighted.groupBy("division", player).agg(
-                F.min("id").alias("id"),
-                F.max("ts").alias("ts"),
-                F.count("*").alias("row_count"),
-                F.sum("weight").alias("weight"),
-            )
-        )
+        """Outline standings in one pass."""
+        return cls.of_groups(checkpoint(outline_groups(stats)))
+
+    @classmethod
+    def of_groups(cls, groups: DataFrame) -> "Outline":
+        """The outline of standings whose groups the caller has already stored."""
         (rows,) = groups.agg(F.sum("row_count")).first()
         hot = hot_keys(groups.select(*SERIES_KEYS, "weight"), weight="weight")
         return cls(groups, KeySizes(rows or 0, hot))
 
 
+def outline_groups(stats: DataFrame, *apart: Column) -> DataFrame:
+    """A few groups per division, each with its ``row_count``, first ``id`` and last ``ts``.
+
+    Rows that differ in ``apart`` are in different groups. Only a sample is told apart by player.
+    """
+    weighted = stats.withColumn("weight", sample_weight(stats.sparkSession, "id", "ts"))
+    player = F.when(F.col("weight") > 0, F.col("username")).alias("username")
+    return weighted.groupBy("division", player, *apart).agg(
+        F.min("id").alias("id"),
+        F.max("ts").alias("ts"),
+        F.count("*").alias("row_count"),
+        F.sum("weight").alias("weight"),
+    )
+
+
 def readings(stats: DataFrame) -> DataFrame:
     """The rows with a division, username, time and trophy count."""
     return stats.where(all_present("division", "username", "ts", "trophy"))
@@ -97,13 +106,15 @@ def last_stored_per_minute(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, [*SERIES_KEYS, "minute"], F.desc("id"))
 
 
-def without_copies(rows: DataFrame, source: DataFrame) -> DataFrame:
+def without_copies(rows: DataFrame, source: DataFrame, sizes: KeySizes | None = None) -> DataFrame:
     """One row per series and minute, of rows selected from ``source``.
 
-    Copies are rare, so thinning before the shuffle is worth its sort only in hot series.
+    Copies are rare, so thinning before the shuffle is worth its sort only in hot series. The rows
+    need a ``minute`` or a ``ts``. With the ``sizes`` of the series, the source is not read.
     """
     keyed = source.select(*SERIES_KEYS)
-    return with_one_shuffle(with_minute(rows), keyed, last_stored_per_minute).drop("minute")
+    timed = rows if "minute" in rows.columns else with_minute(rows)
+    return with_one_shuffle(timed, keyed, last_stored_per_minute, sizes).select(*rows.columns)
 
 
 def by_minute() -> WindowSpec:

@@ -5,22 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rungwise.functions.clock import epoch_minute
 from rungwise.functions.columns import ColumnOrName, all_present, as_column, difference, floor_div
 from rungwise.operators.ids import with_ids_above
-from rungwise.operators.keyed import with_one_shuffle
+from rungwise.operators.keyed import first_per_key, with_one_shuffle
 from rungwise.operators.series import Series
 from rungwise.operators.skew import balanced_join, hot_keys, split_hot
 from rungwise.plans.ingest.standings import highest_standings_id
 from rungwise.plans.models.standings import build_overview
 from rungwise.plans.readings import (
     SERIES_KEYS,
+    Outline,
     complete_rows,
     in_active_divisions,
     last_stored_per_minute,
+    outline_groups,
     readings,
     trophy_ago,
     with_minute,
-    without_copies,
 )
 from rungwise.plans.upkeep.gaps import GAP_KEYS, anchor_rows, find_gaps, slot_time
 from rungwise.sources.scratch import checkpoint, scratch_table
@@ -35,13 +37,24 @@ def _interpolate(
     return (as_column(first) + floor_div(difference(last, first) * step, steps)).cast("int")
 
 
-def interpolate_gaps(stats: DataFrame, divisions: DataFrame) -> DataFrame:
+def interpolate_gaps(
+    stats: DataFrame,
+    divisions: DataFrame,
+    polls: DataFrame | None = None,
+    drop_copies: bool = False,
+) -> DataFrame:
     """Standings rows for the absent slots, for the players present at both ends of a gap.
 
     Trophies are interpolated in whole numbers, always downward. Players may have passed each other
     in the gap, so every slot is ranked afresh, with unknown scores first and ties by name.
+
+    ``polls`` are fewer rows with the same divisions and minutes, in which to look for the gaps.
+    With ``drop_copies``, only the last stored row of a player and minute counts.
     """
-    anchors = scratch_table(anchor_rows(stats, find_gaps(stats, divisions)))
+    anchors = anchor_rows(stats, find_gaps(stats if polls is None else polls, divisions))
+    if drop_copies:
+        anchors = first_per_key(anchors, [*GAP_KEYS, "minute", "username"], F.desc("id"))
+    anchors = scratch_table(anchors)
     hot = hot_keys(anchors.select(*GAP_KEYS))
     earlier = anchors.where("minute = before")
     later = anchors.where("minute > before").select(
@@ -117,13 +130,20 @@ def gap_fill_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_repaired_overview(stats: DataFrame, divisions: DataFrame) -> DataFrame:
-    """The overview of standings with one row per minute and no gaps; see ``is_filled``."""
-    complete = in_active_divisions(complete_rows(stats), divisions)
-    clean = scratch_table(without_copies(complete, source=stats))
-    filled = scratch_table(interpolate_gaps(clean, divisions))
-    repaired = clean.unionByName(filled, allowMissingColumns=True)
-    repaired = repaired.withColumn("is_filled", F.col("id").isNull())
-    return build_overview(repaired, divisions, carry=["is_filled"])
+    """The overview of standings with one row per minute and no gaps; see ``is_filled``.
+
+    Copies do not change which minutes were polled, so the gaps are found with them still in. They
+    are dropped in the overview's own shuffle, and no cleaned table has to be written.
+    """
+    complete, minute = complete_rows(stats), epoch_minute("ts").alias("minute")
+    polls = outline_groups(in_active_divisions(complete, divisions), minute)
+    polls = scratch_table(polls.drop("minute"))
+    filled = scratch_table(interpolate_gaps(complete, divisions, polls, drop_copies=True))
+    filled = filled.withColumn("id", F.lit(None).cast("long"))
+    outline = Outline.of_groups(polls.unionByName(checkpoint(outline_groups(filled))))
+    rows = complete.unionByName(filled, allowMissingColumns=True)
+    rows = rows.withColumn("is_filled", F.col("id").isNull())
+    return build_overview(rows, divisions, carry=["is_filled"], outline=outline, drop_copies=True)
 
 
 def overview_after_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
-"""What the overview of repaired standings writes to the shared folder."""
+"""What the overview of repaired standings reads, shuffles, stores and returns."""
 
 from rungwise.plans.upkeep.repair import build_repaired_overview
+from rungwise.sources.tables import read_tables
+from tests.costs import rows_read, stages_of
 from tests.rows import at, division, standing
-from tests.support import frame
+from tests.support import frame, land, values
 
 
 def test_repaired_standings_are_not_stored_row_by_row(spark, monkeypatch):
@@ -18,3 +20,30 @@ def test_repaired_standings_are_not_stored_row_by_row(spark, monkeypatch):
     monkeypatch.setattr(type(stats), "checkpoint", counting_rows)
     assert build_repaired_overview(stats, divisions).count() == 401 * 20
     assert sum(sizes) < len(rows) / 10
+
+
+def test_standings_are_read_three_times_and_shuffled_once(spark, landing):
+    polls = [poll for poll in range(100) if poll != 50]
+    rows = [standing(at(5 * poll), poll, f"p{n}") for poll in polls for n in range(120)]
+    land(landing, divisions=[division()], division_stats=rows)
+    tables = read_tables(spark, landing, "division_stats", "divisions")
+    _, stages = stages_of(spark, lambda: build_repaired_overview(*tables))
+    assert rows_read(stages) < 3.5 * len(rows)
+    assert sum(stage.rows_shuffled for stage in stages) < 1.5 * len(rows)
+
+
+def test_gaps_are_filled_between_the_last_stored_complete_rows(spark, either_way):
+    rows = [standing(at(0, 50), 90) for _ in range(15)]
+    rows += [standing(at(0, 10), 10), standing(at(0, 20), None), standing(None, 7)]
+    rows += [standing(at(5), 3, None), standing(at(5), 3, division=None)]
+    rows += [standing(at(10), 20)] * 2
+    rows += [standing(at(20), 40), standing(at(25), 50, ranking=None)]
+    stats, divisions = frame(spark, "division_stats", rows), frame(spark, "divisions", [division()])
+    overview = build_repaired_overview(stats, divisions)
+    assert values(overview, "ts", "trophy", "is_filled", "is_most_recent") == [
+        (at(60), 10, False, 0),
+        (at(65), 15, True, 0),
+        (at(70), 20, False, 0),
+        (at(75), 30, True, 0),
+        (at(80), 40, False, 1),
+    ]
